@@ -29,7 +29,7 @@ def update_history(requests: DataFrame, path: str, retention: timedelta = RETENT
     """
     history = store.latest(requests.sparkSession, path)
     earlier = history.properties.get("cutoff", str(datetime.min))
-    present = requests.agg(F.max("requested_at")).first()[0]
+    present = requests.agg(F.max("requested_at").cast("timestamp_ntz")).first()[0]
     cutoff = max(earlier, str(present - retention)) if present else earlier
     cutoff_date = cutoff.split()[0]
 

@@ -34,8 +34,9 @@ def profile_clusters(
     shapes, counted = measure(shapes, n_stations=F.count("*"))
     shapes = shapes.withColumn("features", array_to_vector(F.col("shape")))
     if counted["n_stations"] > 1:
-        means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster_id")
-        assigned = means.fit(shapes).transform(shapes)
+        # The block solver fails when there are fewer than k different shapes.
+        means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-5, solver="row")
+        assigned = means.setPredictionCol("cluster_id").fit(shapes).transform(shapes)
     else:
         assigned = shapes.withColumn("cluster_id", F.lit(0))
     found = dict(assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features"))).collect())

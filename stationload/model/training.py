@@ -120,10 +120,9 @@ def _first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
     """The model as it was after `n_trees` trees. Only MLlib's JVM class can be built from trees."""
     if n_trees == model.getNumTrees:
         return model
-    whole, jvm = model._java_obj, model._new_java_obj
-    trees = jvm("java.util.Arrays.copyOf", whole.trees(), n_trees)
-    weights = jvm("java.util.Arrays.copyOf", whole.treeWeights(), n_trees)
-    first = jvm(whole.getClass().getName(), model.uid, trees, weights, model.numFeatures)
+    whole = model._java_obj
+    parts = model.uid, whole.trees()[:n_trees], whole.treeWeights()[:n_trees], model.numFeatures
+    first = model._new_java_obj(whole.getClass().getName(), *parts)
     return model._copyValues(GBTRegressionModel(first))
 
 
