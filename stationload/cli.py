@@ -139,8 +139,7 @@ def _publish(spark: SparkSession, args: Arguments) -> dict:
 @_job("fact", "models", *_TRAINING)
 def _train(spark: SparkSession, args: Arguments) -> dict:
     """Train and save the validation and production models, with a report."""
-    train.train_models(spark, args.fact, args.models, _parameters(args))
-    return train.read_report(spark, args.models)
+    return train.train_models(spark, args.fact, args.models, _parameters(args))
 
 
 @_job("tables", "fact", "bundle", "output")

@@ -1,6 +1,6 @@
 """Quality checks and first looks at the raw sheets of all years, before anything is dropped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload.demand.sheets import SHEET, slot_columns, to_lines
@@ -18,6 +18,11 @@ _BLOCK = ("survey_year", "day_type")
 _TOTAL_TOLERANCE = 1e-6
 
 
+def _zero_slots() -> Column:
+    """A line's number of zero slots; null if it has no traffic at all."""
+    return F.when(slots.has_traffic(), slots.zero_count(F.col("slots"))).alias("zero_slots")
+
+
 def sheet_report(sheets: DataFrame) -> DataFrame:
     """Per sheet: size, nulls, rows without traffic, zero slots and gaps to the published totals."""
     lines = to_lines(sheets)
@@ -25,7 +30,7 @@ def sheet_report(sheets: DataFrame) -> DataFrame:
     rows = lines.select(
         *SHEET,
         (F.expr(other_null) | slots.has_null_slot()).alias("has_null"),
-        F.when(slots.has_traffic(), slots.zero_count(F.col("slots"))).alias("zero_slots"),
+        _zero_slots(),
         F.abs(slots.slot_sum() - F.col("total")).alias("gap"),
     )
     gap = F.when(F.col("gap") < _TOTAL_TOLERANCE, 0.0).otherwise(F.col("gap"))
@@ -59,9 +64,8 @@ def rows_without_traffic(sheets: DataFrame) -> DataFrame:
 
 def zero_slots_per_row(sheets: DataFrame) -> DataFrame:
     """Each row with traffic, its number of zero slots, and that number's quartiles in its block."""
-    counted = to_lines(sheets).where(slots.has_traffic())
-    zero_slots = slots.zero_count(F.col("slots")).alias("zero_slots")
-    counted = materialize(counted.select("row_id", *_BLOCK, "nlc", zero_slots))
+    counted = materialize(to_lines(sheets).select("row_id", *_BLOCK, "nlc", _zero_slots()))
+    counted = counted.where("zero_slots IS NOT NULL")
     usual = (
         counted.groupBy(*_BLOCK)
         .agg(F.expr("percentile(zero_slots, array(0.25, 0.5, 0.75)) AS q"))
@@ -72,11 +76,12 @@ def zero_slots_per_row(sheets: DataFrame) -> DataFrame:
 
 def zero_rows_per_slot(sheets: DataFrame, k: int = 10) -> DataFrame:
     """Per year, day type and slot, how many rows with traffic are at 0; marks `k` at each end."""
-    valid = to_lines(sheets).where(slots.has_traffic())
+    valid = to_lines(sheets).withColumn("slots", F.when(slots.has_traffic(), F.col("slots")))
     counts = (
-        valid.select(*_BLOCK, F.posexplode_outer("slots").alias("slot_index", "passengers"))
-        .groupBy(*_BLOCK, "slot_index")
-        .agg(F.expr("count(*) AS n_valid"), F.expr("count_if(passengers = 0) AS n_zero"))
+        valid.groupBy(*_BLOCK)
+        .agg(F.count("slots").alias("n_valid"), slots.slot_zero_counts().alias("zeros"))
+        .where("n_valid > 0")
+        .select("*", F.posexplode_outer("zeros").alias("slot_index", "n_zero"))
     )
     band = F.when(F.col("rank") <= k, "most").when(F.col("rank") > SLOTS_PER_DAY - k, "fewest")
     slot = slot_label(F.col("slot_index")).alias("slot")

@@ -82,11 +82,8 @@ def unroll(lines: DataFrame) -> DataFrame:
 
 
 def roll_up(fact: DataFrame) -> DataFrame:
-    """The inverse of `unroll`. A line's rows lie together, so one row per line is shuffled."""
+    """The inverse of `unroll`. A line's 96 rows lie together, so one row per line is shuffled."""
     per_slot = {"slot", "slot_index", "passengers", *schemas.SLOT_TIME}
-    cells = (f"max(passengers) FILTER (WHERE slot_index = {i})" for i in range(domain.SLOTS_PER_DAY))
-    return (
-        fact.withColumn("slot_index", clock.slot_index(F.col("hour"), F.col("minute")))
-        .groupBy(*(name for name in fact.columns if name not in per_slot))
-        .agg(F.expr(f"array({', '.join(cells)}) AS slots"))
-    )
+    cell = F.struct(clock.slot_index(F.col("hour"), F.col("minute")), "passengers")
+    lines = fact.groupBy(*(name for name in fact.columns if name not in per_slot))
+    return lines.agg(F.sort_array(F.collect_list(cell))["passengers"].alias("slots"))

@@ -93,17 +93,12 @@ def distribution(lines: DataFrame) -> DataFrame:
 
 
 def approximate_quantiles(lines: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """The same quantiles per network and overall from one scan, within n / `accuracy` ranks."""
+    """The same quantiles per network and overall from sketches, within n / `accuracy` ranks."""
     levels = list(DISTRIBUTION.values())
     per_mille = constant([round(1000 * q) for q in levels], "array<int>")
-    sketched = (
-        unroll(lines)
-        .rollup("network_id")
-        .agg(
-            F.count("passengers").alias("n"),
-            F.percentile_approx("passengers", levels, accuracy).alias("quantiles"),
-        )
-    )
+    sketch = F.percentile_approx("passengers", levels, accuracy).alias("quantiles")
+    figures, rows = (F.count("passengers").alias("n"), sketch), unroll(lines)
+    sketched = profiling.union_all(rows.groupBy("network_id").agg(*figures), rows.agg(*figures))
     return sketched.select("*", F.posexplode("quantiles").alias("place", "passengers")).select(
         F.expr("coalesce(string(network_id), 'all') AS scope"),
         F.get(per_mille, "place").alias("per_mille"),
@@ -134,9 +129,8 @@ def log_box_stats(lines: DataFrame) -> DataFrame:
 
 def correlations(lines: DataFrame) -> DataFrame:
     """How each numeric column goes with passengers. The lines need their numeric attributes."""
-    features = ["passengers", "hour", "minute", *NUMERIC_ATTRIBUTES]
-    features += ["is_peak", "is_night", "survey_year"]
-    return profiling.correlations(unroll(lines), features, "passengers")
+    of_time = ["survey_year", *schemas.SLOT_TIME]
+    return profiling.correlations(unroll(lines), [of_time, NUMERIC_ATTRIBUTES], "passengers")
 
 
 def hourly_means(lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -22,6 +22,7 @@ from stationload.sources import schemas, store
 # Parts beside the rows: revised lines not yet folded in, and a note of every applied revision.
 _PENDING = "pending"
 _APPLIED = "applied"
+_MAX_LISTED_NETWORKS = 1000
 
 
 def write_rows(draft: store.Draft, lines: DataFrame, *extra: str) -> None:
@@ -39,12 +40,22 @@ def open_fact(spark: SparkSession, path: str) -> "StoredFact":
 class StoredFact:
     """One version of the stored fact. It stays readable when later versions are written."""
 
-    def __init__(self, snapshot: store.Snapshot):
+    def __init__(self, snapshot: store.Snapshot, scope: str = "true"):
         self.snapshot = snapshot
+        self._scope = scope
+
+    def around(self, rows: DataFrame) -> "StoredFact":
+        """A view with at least the networks of some rows. If they are few, scans skip the rest."""
+        networks = rows.select("network_id").distinct().limit(_MAX_LISTED_NETWORKS + 1).collect()
+        if len(networks) > _MAX_LISTED_NETWORKS:
+            return self
+        listed = ", ".join(str(row.network_id) for row in networks)
+        return StoredFact(self.snapshot, f"network_id IN ({listed})" if listed else "false")
 
     def _base(self) -> DataFrame:
         schema = schemas.ddl({**schemas.FACT, "revision_id": "bigint"})
-        return self.snapshot.spark.read.schema(schema).parquet(*self.snapshot.folders())
+        rows = self.snapshot.spark.read.schema(schema).parquet(*self.snapshot.folders())
+        return rows.where(self._scope)
 
     def _first_slots(self) -> DataFrame:
         """One stored row per line."""
@@ -54,7 +65,7 @@ class StoredFact:
         """The keys of the lines that revisions replace, and the lines that replace them."""
         if not self.snapshot.sections(_PENDING):
             return None
-        pending = last_per_key(self.snapshot.read(_PENDING), LINE, RECENCY)
+        pending = last_per_key(self.snapshot.read(_PENDING).where(self._scope), LINE, RECENCY)
         live = pending.where("is_live").drop("is_live", "published_at")
         return Lookup(pending.select(*LINE)), live
 
@@ -102,7 +113,7 @@ class StoredFact:
         in any order, in any batches and more than once.
         """
         # A sheet's own line counts as a live revision that is older than all others.
-        states = self._first_slots().where("revision_id IS NULL")
+        states = self.around(revisions)._first_slots().where("revision_id IS NULL")
         states = states.selectExpr(*LINE, "row_id", "true AS is_live")
         if self.snapshot.sections(_APPLIED):
             states = union_all(states, self.snapshot.read(_APPLIED))

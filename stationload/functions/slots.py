@@ -4,11 +4,15 @@ The wide ones are written as SQL text: building a hundred columns one Python cal
 longer than running them on a small table.
 """
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stationload import domain
 
+_CELLS = [f"get(slots, {index})" for index in range(domain.SLOTS_PER_DAY)]
+
 
 def slot_sum() -> Column:
     """A line's entries over the whole day, null slots as 0."""
@@ -35,30 +39,34 @@ def zero_count(values: Column) -> Column:
     return F.size(values) - F.size(F.array_remove(values, 0.0))
 
 
-def _cells_by_clock_hour() -> list[list[str]]:
-    starts = ((hour - domain.FIRST_HOUR) % 24 * domain.SLOTS_PER_HOUR for hour in range(24))
-    return [[f"slots[{start + i}]" for i in range(domain.SLOTS_PER_HOUR)] for start in starts]
-
+def _array(elements: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(elements)})")
 
-def _sum_sql(cells: list[str]) -> str:
-    return "sum(" + " + ".join(f"coalesce({cell}, 0D)" for cell in cells) + ")"
 
-
-def _count_sql(cells: list[str]) -> str:
-    return "sum(" + " + ".join(f"int({cell} IS NOT NULL)" for cell in cells) + ")"
+def _hourly_totals(term: str) -> Iterator[str]:
+    """For each clock hour, SQL that adds up a term of its slots over all lines."""
+    for hour in range(24):
+        start = (hour - domain.FIRST_HOUR) % 24 * domain.SLOTS_PER_HOUR
+        cells = _CELLS[start : start + domain.SLOTS_PER_HOUR]
+        yield f"sum({' + '.join(map(term.format, cells))})"
 
 
 def hourly_sums() -> Column:
     """Aggregate lines to 24 sums, indexed by clock hour, null slots as 0."""
-    return F.expr(f"array({', '.join(map(_sum_sql, _cells_by_clock_hour()))})")
+    return _array(_hourly_totals("coalesce({}, 0D)"))
 
 
 def hourly_means() -> Column:
     """Aggregate lines to 24 means per slot, indexed by clock hour; null where all slots are."""
-    means = (f"try_divide({_sum_sql(c)}, {_count_sql(c)})" for c in _cells_by_clock_hour())
-    return F.expr(f"array({', '.join(means)})")
+    sums, counts = _hourly_totals("coalesce({}, 0D)"), _hourly_totals("double({} IS NOT NULL)")
+    return _array(map("try_divide({}, {})".format, sums, counts))
 
 
 def slot_means() -> Column:
     """Aggregate lines to 96 means in service-day order; null where all values are."""
-    return F.expr(f"array({', '.join(f'avg(slots[{i}])' for i in range(domain.SLOTS_PER_DAY))})")
+    return _array(f"avg({cell})" for cell in _CELLS)
+
+
+def slot_zero_counts() -> Column:
+    """Aggregate lines to 96 counts of exact zeros in service-day order."""
+    return _array(f"count_if({cell} = 0D)" for cell in _CELLS)

@@ -7,62 +7,51 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from stationload import domain
-from stationload.demand.stations import station_table
 from stationload.demand.stored import open_fact
 from stationload.functions.literals import constant_table
 from stationload.model import evaluation, training
 from stationload.model.bundle import PRODUCTION, VALIDATION, load_bundle
 from stationload.model.features import FEATURES
 from stationload.model.forecasts import model_residuals
+from stationload.model.training import Parameters
+from stationload.operators.concurrency import concurrently
 from stationload.operators.lineage import materialize
 from stationload.sources import files, store
+from stationload.sources.schemas import ddl
 
 REPORT = "report"
-_METRICS = "stratum string, n bigint, mae double, rmse double, r2 double, mape double, mape_n bigint"
+_METRICS = {
+    "n": "bigint",
+    "mae": "double",
+    "rmse": "double",
+    "r2": "double",
+    "mape": "double",
+    "mape_n": "bigint",
+}
 _TOP_FEATURES = 10
 
 
 def _read_fact(spark: SparkSession, fact_path: str) -> tuple[DataFrame, DataFrame]:
-    """The stored fact's lines and stations, from one scan."""
-    lines = materialize(open_fact(spark, fact_path).lines())
-    return lines.select("row_id", "nlc", "survey_year", "day_type", "slots"), station_table(lines)
+    """The stored fact's lines and stations, each computed once."""
+    fact = open_fact(spark, fact_path)
+    return materialize(fact.lines(described=False)), materialize(fact.stations())
 
 
-def train_models(
-    spark: SparkSession,
-    fact_path: str,
-    models_folder: str,
-    parameters: training.Parameters = training.Parameters(),
-    **properties,
-) -> DataFrame:
-    """Save a validation bundle, a production bundle and a JSON report. Returns the metrics.
-
-    The validation model learns from the training year and is judged on the unseen test year. The
-    production model is then refitted on both. The report is written last and marks a finished run.
-    """
-    lines, stations = _read_fact(spark, fact_path)
+def _validate(
+    lines: DataFrame, stations: DataFrame, parameters: Parameters, path: str, **properties
+) -> dict:
+    """Fit, save and judge the validation model. Returns its part of the report."""
     data = training.validation_set(lines, stations, parameters)
     started = time.monotonic()
     validation = training.validate(data, parameters)
     seconds = time.monotonic() - started
-    validated = validation.bundle()
-    validated.save(f"{models_folder}/{VALIDATION}", **properties)
-    accuracy = evaluation.accuracy(model_residuals(lines, stations, validated))
-    strata = accuracy.drop("mape5", "mape5_n").collect()
-
-    production = training.fit_production(lines, stations, parameters, validation.best_iteration)
-    production.save(f"{models_folder}/{PRODUCTION}", **properties)
-
-    chosen = validation.best_iteration, production.properties["trees_used"]
-    metrics = {
-        f"{row.stratum}_{name}": value
-        for row in sorted(strata, key=lambda row: evaluation.STRATA.index(row.stratum))
-        for name, value in row.asDict().items()
-        if name != "stratum"
-    }
-    report = metrics | {
-        "best_iteration": chosen[0],
-        "production_trees": chosen[1],
+    bundle = validation.bundle()
+    bundle.save(path, **properties)
+    strata = evaluation.accuracy(model_residuals(lines, stations, bundle)).collect()
+    metrics = {f"{row.stratum}_{name}": row[name] for row in sorted(strata) for name in _METRICS}
+    return metrics | {
+        "best_iteration": validation.best_iteration,
+        "production_trees": parameters.production_trees(validation.best_iteration),
         "training_seconds": round(seconds, 1),
         "n_features": len(FEATURES),
         "n_train": data.n_fit + data.n_holdout,
@@ -71,14 +60,52 @@ def train_models(
         "train_year": domain.TRAIN_YEAR,
         "test_year": domain.TEST_YEAR,
         "parameters": asdict(parameters),
-        "top_features": dict(list(validated.importances().items())[:_TOP_FEATURES]),
+        "top_features": dict(list(bundle.importances().items())[:_TOP_FEATURES]),
     }
+
+
+def train_models(
+    spark: SparkSession,
+    fact_path: str,
+    models_folder: str,
+    parameters: Parameters = Parameters(),
+    **properties,
+) -> dict:
+    """Save a validation bundle, a production bundle and a JSON report. Returns the report.
+
+    The validation model learns from the training year and is judged on the unseen test year. The
+    production model is refitted on both. The report is written last and marks a finished run.
+    """
+    lines, stations = _read_fact(spark, fact_path)
+
+    def validate() -> dict:
+        return _validate(lines, stations, parameters, f"{models_folder}/{VALIDATION}", **properties)
+
+    def refit(best_iteration: int | None = None) -> None:
+        bundle = training.fit_production(lines, stations, parameters, best_iteration)
+        bundle.save(f"{models_folder}/{PRODUCTION}", **properties)
+
+    if parameters.production_awaits_validation:
+        report = validate()
+        refit(report["best_iteration"])
+    else:
+        report, _ = concurrently(spark, validate, refit)
+
     text = json.dumps(report, indent=2)
     draft = store.replacement(spark, f"{models_folder}/{REPORT}")
     draft.save("json", lambda folder: files.create_text(spark, f"{folder}/metrics.json", text))
     draft.commit(**properties)
-    schema = f"{_METRICS}, best_iteration int, production_trees int"
-    return constant_table(spark, ((*row, *chosen) for row in strata), schema)
+    return report
+
+
+def metrics_table(spark: SparkSession, report: dict) -> DataFrame:
+    """A report's metrics with one row per stratum, and the sizes of both models on each."""
+    sizes = {"best_iteration": "int", "production_trees": "int"}
+    rows = (
+        (stratum, *(report[f"{stratum}_{name}"] for name in _METRICS), *map(report.get, sizes))
+        for stratum in evaluation.STRATA
+    )
+    return constant_table(spark, rows, ddl({"stratum": "string"} | _METRICS | sizes))
 
 
 def read_report(spark: SparkSession, models_folder: str) -> dict:

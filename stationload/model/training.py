@@ -2,10 +2,9 @@
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from stationload.functions.literals import constant_table
 from stationload.model import encoding
 from stationload.model.bundle import PRODUCTION, VALIDATION, Bundle
 from stationload.model.features import draw_holdout, of_year
+from stationload.operators.concurrency import concurrently
 from stationload.operators.joins import Lookup
 from stationload.operators.lineage import materialize, measure
 
@@ -39,6 +39,11 @@ class Parameters:
     min_production_trees: int = 50
     max_bins: int = 256
 
+    @property
+    def production_awaits_validation(self) -> bool:
+        """False if the cap is so low that it alone decides the production model's size."""
+        return self.max_trees > self.min_production_trees
+
     def production_trees(self, best_iteration: int) -> int:
         """A tenth more trees than validation chose, since production learns from both years."""
         return min(max(best_iteration * 11 // 10, self.min_production_trees), self.max_trees)
@@ -189,7 +194,7 @@ def fit_production(
 
     Without `best_iteration` a validation fit finds it, unless the tree cap decides anyway.
     """
-    if best_iteration is None and parameters.max_trees > parameters.min_production_trees:
+    if best_iteration is None and parameters.production_awaits_validation:
         data = validation_set(lines, stations, parameters)
         best_iteration = validate(data, parameters).best_iteration
     n_trees = parameters.production_trees(best_iteration or 0)
@@ -210,14 +215,11 @@ def tune(
     """Validate some pairs of depth and learning rate side by side and mark the best."""
     spark = data.cells.sparkSession
 
-    @inheritable_thread_target(spark)
-    def trial(candidate: tuple[int, float]) -> tuple:
-        depth, rate = candidate
+    def trial(depth: int, rate: float) -> tuple:
         result = validate(data, replace(parameters, max_depth=depth, learning_rate=rate))
         return result.holdout_errors[result.best_iteration], depth, rate, result.best_iteration
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        trials = sorted(pool.map(trial, candidates))
+    trials = sorted(concurrently(spark, *(partial(trial, *pair) for pair in candidates)))
     rows = (
         (depth, rate, data.n_fit, data.n_holdout, best_iteration, error, place == 0)
         for place, (error, depth, rate, best_iteration) in enumerate(trials)

@@ -7,13 +7,13 @@ something nearer than a point it has already seen.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationload.operators.joins import Lookup, lookup_join
 from stationload.operators.lineage import materialize
+from stationload.operators.profiling import union_all
 from stationload.operators.ranking import first_per_key
 
 EARTH_RADIUS_M = 6_371_000
@@ -58,22 +58,20 @@ def nearest_within(
         _located(["latitude", "longitude"]).alias("seeker"),
         F.lit(float(radius_m)).alias("reach"),
     )
+    # Pairing every seeker with nothing keeps those who have no point nearby.
+    pairs = [frontier]
     frontier = _into_cubes_within_reach(frontier, side)
-
-    pairs = []
+    in_reach = _box_distance("point.{a}", "point.{a}") <= F.col("reach") + _NOISE_M
     while True:
         places = places.withColumn("cube", _cube(side))
         if side < _NOISE_M:
             places = first_per_key(places, in_cube, ["point.id"])
         placed = Lookup(places)
         crowded = _crowded_cubes(placed.table, in_cube, side, points_per_cube)
-        # The first join keeps the seekers who have nothing nearby.
-        how = "inner" if pairs else "left"
-        if crowded is None:
-            pairs.append(placed.join(frontier, in_cube, how))
-            return _closest(reduce(DataFrame.unionByName, pairs), keys, details, radius_m)
-        sparse = crowded.join(placed.table, in_cube, "left_anti")
-        pairs.append(lookup_join(frontier, sparse, in_cube, how))
+        sparse = Lookup(crowded.join(placed.table, in_cube, "left_anti")) if crowded else placed
+        pairs.append(sparse.join(frontier, in_cube, "inner").where(in_reach))
+        if not crowded:
+            return _closest(union_all(*pairs), keys, details, radius_m)
         places = crowded.join(placed.table, in_cube, "left_semi")
         side /= _SPLIT
         frontier = materialize(_descend(crowded.join(frontier, in_cube, "inner"), keys, side))

@@ -142,8 +142,8 @@ DEMAND_DISTRIBUTION_SQL = statement("""
 
 
 def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of passengers per network and overall, from a single scan."""
-    return statistics.approximate_quantiles(Inputs(spark, data_dir).spread_lines)
+    """Approximate quantiles of passengers per network and overall, from mergeable sketches."""
+    return statistics.approximate_quantiles(Inputs(spark, data_dir).lines)
 
 
 def fact_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

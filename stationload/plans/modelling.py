@@ -1,7 +1,9 @@
 """Queries that prepare, train and examine the demand model.
 
-Each trains what it needs from the tables. To answer in seconds they cap the models at ten trees,
-which the session setting `spark.stationload.maxTrees` changes; the `train` job's cap is 800.
+Those that only use a model load it from the folder in the session setting
+`spark.stationload.models`, where the `train` job has put it. Without that setting they first train
+and save one. To answer in seconds, queries cap training at ten trees, which the setting
+`spark.stationload.maxTrees` changes; the `train` job's own cap is 800.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +13,14 @@ from stationload.demand.inputs import Inputs
 from stationload.functions.literals import constant_table
 from stationload.jobs import train
 from stationload.model import clusters, evaluation, features, intervals, sequence, training
-from stationload.model.bundle import VALIDATION, load_bundle
+from stationload.model.bundle import VALIDATION, Bundle, load_bundle
 from stationload.model.forecasts import RESIDUALS, last_year_residuals, model_residuals
 from stationload.operators.profiling import union_all
 from stationload.plans.common_sql import DAY_LIST, statement
 from stationload.plans.preparation import stored_fact
 from stationload.sources.scratch import new_folder
 
+MODELS_SETTING = "spark.stationload.models"
 TREE_CAP_SETTING = "spark.stationload.maxTrees"
 _DEFAULT_TREE_CAP = "10"
 
@@ -33,11 +36,23 @@ def _validation(inputs: Inputs) -> training.Validation:
     return training.validate(data, parameters)
 
 
+def new_bundle(inputs: Inputs, version: str) -> Bundle:
+    """Train a validation or production bundle with the session's parameters."""
+    if version == VALIDATION:
+        return _validation(inputs).bundle()
+    parameters = session_parameters(inputs.spark)
+    return training.fit_production(inputs.spread_lines, inputs.stations, parameters)
+
+
+def saved_bundle(inputs: Inputs, version: str) -> str:
+    """The path of the session's bundle of a version, or else of one trained and saved now."""
+    if models := inputs.spark.conf.get(MODELS_SETTING, None):
+        return f"{models}/{version}"
+    return new_bundle(inputs, version).save(new_folder(inputs.spark, version)).root
+
+
 def _saved_model_residuals(inputs: Inputs) -> DataFrame:
-    """The test year against a validation bundle that is trained, saved and loaded again."""
-    path = new_folder(inputs.spark, VALIDATION)
-    _validation(inputs).bundle().save(path)
-    bundle = load_bundle(inputs.spark, path, VALIDATION)
+    bundle = load_bundle(inputs.spark, saved_bundle(inputs, VALIDATION), VALIDATION)
     return model_residuals(inputs.spread_lines, inputs.stations, bundle)
 
 
@@ -66,7 +81,8 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, train and save both models with a report, and return the 2024 metrics."""
     fact_path = stored_fact(Inputs(spark, data_dir)).snapshot.root
-    return train.train_models(spark, fact_path, new_folder(spark, "models"), session_parameters(spark))
+    models, parameters = new_folder(spark, "models"), session_parameters(spark)
+    return train.metrics_table(spark, train.train_models(spark, fact_path, models, parameters))
 
 
 def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationload.demand.revisions import hourly_sheet_demand
 from stationload.demand.sheets import SHEET, in_fact_period
 from stationload.demand.stored import open_fact
-from stationload.domain import SLOTS_PER_DAY
+from stationload.domain import FACT_YEARS, SLOTS_PER_DAY
 from stationload.jobs.prepare import workbook_slot_rows
 from stationload.operators.joins import Lookup, lookup_join
 from stationload.operators.lineage import materialize
@@ -36,7 +36,7 @@ def ingest_workbooks(
         draft.compact(FILES)
         draft.commit()
 
-    return StreamJob(arriving.where(in_fact_period()), apply, output)
+    return StreamJob(arriving.where(F.col("survey_year").isin(*FACT_YEARS)), apply, output)
 
 
 def ingestion_report(stored: store.Snapshot) -> DataFrame:
@@ -66,7 +66,7 @@ def follow_revisions(
             store.replace(hourly_sheet_demand(fact.lines(described=False)), output)
             return
         touched = Lookup(batch.select(*SHEET).distinct())
-        fresh = hourly_sheet_demand(fact.lines(described=False, only=touched))
+        fresh = hourly_sheet_demand(fact.around(batch).lines(described=False, only=touched))
         store.replace(touched.join(stored.read(), SHEET, "left_anti").unionByName(fresh), output)
 
     return StreamJob(revisions.where(in_fact_period()), apply, output)
