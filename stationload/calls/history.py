@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationload.calls.arrivals import request_date, unseen
 from stationload.calls.validation import CROWDING_ROUTES
-from stationload.operators.profiling import side_by_side
+from stationload.operators.unions import side_by_side
 from stationload.sources import store
 
 RETENTION = timedelta(days=30)
@@ -21,7 +21,9 @@ def _is_kept(cutoff: str) -> Column:
     return F.col("requested_at") >= F.lit(cutoff).cast("timestamp_ntz")
 
 
-def update_history(requests: DataFrame, path: str, retention: timedelta = RETENTION) -> store.Snapshot:
+def update_history(
+    requests: DataFrame, path: str, retention: timedelta = RETENTION
+) -> store.Snapshot:
     """Add a log's new calls to the history and expire the old ones, in one step.
 
     The present is the latest call ever loaded, so loading an old log brings nothing back. Whole
@@ -39,7 +41,7 @@ def update_history(requests: DataFrame, path: str, retention: timedelta = RETENT
         draft.drop(sections=[cutoff_date])
         draft.add(history.read(sections=[cutoff_date]).where(_is_kept(cutoff)), section=cutoff_date)
     recent = _crowding_calls(requests).where(_is_kept(cutoff))
-    draft.add_by_date(unseen(recent, "request_id", history, store.ROWS), request_date())
+    draft.add_by_section(unseen(recent, "request_id", history, store.ROWS), request_date())
     draft.compact()
     return draft.commit(cutoff=cutoff)
 

@@ -5,6 +5,7 @@ equally good stations the first in list order wins.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,26 +14,33 @@ from stationload.calls.validation import MISSING_STATION, STATION_NOT_FOUND
 from stationload.functions.text import display_name, is_blank, strip, to_integer
 from stationload.operators.joins import Lookup, lookup_join
 from stationload.operators.lineage import materialize
-from stationload.operators.profiling import union_all
 from stationload.operators.substrings import first_containing
+from stationload.operators.unions import union_all
 
 MAX_SUGGESTIONS = 5
 
-# What a station answers to: (SQL for the alias, tier, matched_by). Lower tiers win. The first
-# character keeps keys apart from names that happen to be numbers.
-_KEY = ("'#' || nlc", 0, "nlc")
-_STRICT_ALIASES = (
-    _KEY,
-    ("'=' || lower(unique_name)", 1, "name"),
-    ("'=' || lower(station_name)", 1, "name"),
-    ("'=' || lower(asc_code)", 1, "code"),
+
+class _Alias(NamedTuple):
+    """Something that a station answers to. Lower tiers win."""
+
+    sql: str
+    tier: int
+    matched_by: str
+
+
+# The first character keeps keys apart from names that happen to be numbers.
+_KEY = _Alias("'#' || nlc", 0, "nlc")
+_NAMES = (
+    _Alias("'=' || lower(unique_name)", 1, "name"),
+    _Alias("'=' || lower(station_name)", 1, "name"),
 )
+_STRICT_ALIASES = (_KEY, *_NAMES, _Alias("'=' || lower(asc_code)", 1, "code"))
+_DETAIL_ALIASES = (_Alias("'=' || nlc", 1, "nlc"), *_NAMES)
 _LOOSE_ALIASES = (
     _KEY,
-    ("'=' || lower(unique_name)", 1, "exact"),
-    ("'=' || lower(asc_code)", 1, "exact"),
+    _Alias("'=' || lower(unique_name)", 1, "exact"),
+    _Alias("'=' || lower(asc_code)", 1, "exact"),
 )
-_DETAIL_ALIASES = (("'=' || nlc", 1, "nlc"), *_STRICT_ALIASES[1:3])
 
 
 def typed_texts(calls: DataFrame) -> DataFrame:
@@ -65,11 +73,13 @@ class StationIndex:
         self.stations = self._lookup.table
 
     def _by_alias(
-        self, texts: DataFrame, probes: Sequence[Column], aliases: Sequence[tuple[str, int, str]]
+        self, texts: DataFrame, probes: Sequence[Column], aliases: Sequence[_Alias]
     ) -> DataFrame:
+        """Look each text up under all of its `probes` and keep the best station's claim."""
         claims = ", ".join(
-            f"{alias}, struct({tier} tier, first_row_id, {place} place, nlc, '{kind}' matched_by)"
-            for place, (alias, tier, kind) in enumerate(aliases)
+            f"{alias.sql}, struct({alias.tier} AS tier, first_row_id, {place} AS place,"
+            f" nlc, '{alias.matched_by}' AS matched_by)"
+            for place, alias in enumerate(aliases)
         )
         owners = (
             self.stations.selectExpr(f"stack({len(aliases)}, {claims}) AS (alias, claim)")
@@ -104,7 +114,8 @@ class StationIndex:
         names = self.stations.selectExpr(
             "lower(unique_name) AS text", "length(unique_name) AS size", "first_row_id", "nlc"
         )
-        shortest = first_containing(rest.select("term").distinct(), names, ["size", "first_row_id"], 1)
+        terms = rest.select("term").distinct()
+        shortest = first_containing(terms, names, ["size", "first_row_id"], k=1)
         partial = shortest.selectExpr("term", "nlc", "'partial' AS matched_by")
         found = lookup_join(rest, partial, ["term"]).drop("term")
         return matches.where("nlc IS NOT NULL").unionByName(found)
@@ -127,6 +138,15 @@ class StationIndex:
             return matched
         return self._lookup.join(matched, ["nlc"], "inner").select("station_text", "nlc", *columns)
 
+    def matched_calls(self, calls: DataFrame, log: DataFrame | None = None) -> DataFrame:
+        """The calls whose text matches strictly, with its `nlc`, whatever else they send.
+
+        `log` may give the same calls with their copies, if that is cheaper to scan for texts.
+        """
+        log = calls if log is None else log
+        matches = self.records(self.strict(typed_texts(log)), ())
+        return lookup_join(calls, matches, ["station_text"], "inner", key_source=log)
+
     def resolve_calls(
         self,
         calls: DataFrame,
@@ -134,27 +154,29 @@ class StationIndex:
         suggest: bool = False,
         log: DataFrame | None = None,
     ) -> DataFrame:
-        """Add the strictly matched station to checked calls, or 'station_not_found'.
+        """Add the strictly matched station's `columns` to checked calls, or 'station_not_found'.
 
         With `suggest`, calls that fail this way get `suggestions`, a list of names in one text.
-        `log` may give the same calls with their copies, if that is cheaper to scan for texts.
         """
         log = calls if log is None else log
         matches = self.strict(typed_texts(log))
         if suggest:
             matches = materialize(matches)
-            names = "array_join(sort_array(collect_list((rank, display_name))).display_name, ', ')"
-            hints = self.suggestions(matches.where("nlc IS NULL")).groupBy("station_text")
-            table = union_all(self.records(matches, columns), hints.agg(F.expr(f"{names} hints")))
+            table = union_all(self.records(matches, columns), self._suggestion_lists(matches))
         else:
             table = self.records(matches, columns)
-        error = F.coalesce("error_code", F.when(F.isnull("nlc"), STATION_NOT_FOUND))
         resolved = lookup_join(calls, table, ["station_text"], key_source=log)
         if suggest:
-            suggestions = F.when(F.isnull("error_code"), F.col("hints"))
-            resolved = resolved.withColumn("suggestions", suggestions).drop("hints")
+            without_other_fault = F.when(F.isnull("error_code"), F.col("suggestions"))
+            resolved = resolved.withColumn("suggestions", without_other_fault)
+        error = F.coalesce("error_code", F.when(F.isnull("nlc"), STATION_NOT_FOUND))
         return resolved.withColumn("error_code", error)
 
+    def _suggestion_lists(self, matches: DataFrame) -> DataFrame:
+        names = F.sort_array(F.collect_list(F.struct("rank", "display_name")))["display_name"]
+        per_text = self.suggestions(matches.where("nlc IS NULL")).groupBy("station_text")
+        return per_text.agg(F.array_join(names, ", ").alias("suggestions"))
+
     def resolve_calls_loosely(
         self, calls: DataFrame, columns: Sequence[str] = (), log: DataFrame | None = None
     ) -> DataFrame:

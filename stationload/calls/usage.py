@@ -3,27 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationload.calls.resolution import StationIndex, counted_texts, typed_texts
+from stationload.calls.arrivals import request_date
+from stationload.calls.resolution import StationIndex, counted_texts
 from stationload.functions.clock import hour_start
-from stationload.operators.joins import lookup_join
 from stationload.operators.lineage import measure
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def with_station(calls: DataFrame, index: StationIndex, log: DataFrame | None = None) -> DataFrame:
-    """The calls whose text matches strictly, with its `nlc`, whatever else they send."""
-    log = calls if log is None else log
-    matches = index.records(index.strict(typed_texts(log)), ())
-    return lookup_join(calls, matches, ["station_text"], "inner", key_source=log)
-
-
 def distinct_texts(requests: DataFrame) -> DataFrame:
     """Estimated distinct station texts per day, week and overall, from merged daily sketches."""
     # Hashing first makes the empty text count; the sketch would ignore it.
     sketch = F.hll_sketch_agg(F.xxhash64(F.lower("station_text")), _SKETCH_BITS)
-    days = requests.where("station_text IS NOT NULL").groupBy(F.to_date("requested_at").alias("day"))
+    typed = requests.where("station_text IS NOT NULL")
+    days = typed.groupBy(request_date().alias("day"))
     periods = days.agg(sketch.alias("sketch")).selectExpr(
         "*", "stack(3, 'day', day, 'week', trunc(day, 'week'), 'all', NULL) AS (grain, start)"
     )
@@ -34,7 +28,9 @@ def distinct_texts(requests: DataFrame) -> DataFrame:
     return merged.drop("start")
 
 
-def frequent_misses(requests: DataFrame, index: StationIndex, min_share: float = 0.0015) -> DataFrame:
+def frequent_misses(
+    requests: DataFrame, index: StationIndex, min_share: float = 0.0015
+) -> DataFrame:
     """The lower-cased texts that make up at least `min_share` of the calls that match no station.
 
     Matching needs the calls counted per text anyway, so no sketch is used and counts are exact.
@@ -50,7 +46,7 @@ def frequent_misses(requests: DataFrame, index: StationIndex, min_share: float =
 
 def station_interest(calls: DataFrame, index: StationIndex) -> DataFrame:
     """Calls per station and clock hour, and how many reached the log over an hour late."""
-    hours = with_station(calls, index).groupBy(
+    hours = index.matched_calls(calls).groupBy(
         hour_start(F.col("requested_at")).alias("window_start"), "nlc"
     )
     return hours.agg(
@@ -62,7 +58,9 @@ def station_interest(calls: DataFrame, index: StationIndex) -> DataFrame:
 def body_outcomes(items: DataFrame, index: StationIndex) -> DataFrame:
     """Checked items and their bodies per day and outcome, which is 'ok' or the error code."""
     outcomes = index.resolve_calls(items).groupBy(
-        F.to_date("requested_at").alias("request_date"),
+        request_date().alias("request_date"),
         F.coalesce("error_code", F.lit("ok")).alias("outcome"),
     )
-    return outcomes.agg(F.count("*").alias("n_items"), F.count_distinct("body_id").alias("n_bodies"))
+    return outcomes.agg(
+        F.count("*").alias("n_items"), F.count_distinct("body_id").alias("n_bodies")
+    )

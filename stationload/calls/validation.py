@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload import domain
+from stationload.calls.bodies import parse_items
 from stationload.functions import clock
 from stationload.functions.text import is_blank, is_integer, strip, to_integer
+from stationload.operators.lineage import materialize
 
 MISSING_STATION = "missing_station"
 STATION_NOT_FOUND = "station_not_found"
@@ -59,24 +61,30 @@ def check_calls(requests: DataFrame, *routes: str) -> DataFrame:
     minute = F.coalesce(F.when(is_bundle, F.col("minute_no")), F.lit(0))
     bad_station, bad_hour, bad_day = _errors()
     error = F.coalesce(bad_station, F.when(is_bundle, bad_day), bad_hour, bad_day)
+    parsed = {"day_type": day_type, "hour": hour.try_cast("int"), "minute": minute}
+    kept = ("request_id", "requested_at", "route", "station_text")
     return (
         requests.where(F.col("route").isin(*routes))
-        .withColumns({"day_type": day_type, "hour": hour.try_cast("int"), "minute": minute})
+        .withColumns(parsed)
         .withColumn("error_code", error)
-        .select(
-            *("request_id", "requested_at", "route", "station_text", "error_code"),
-            *if_valid("day_type", "hour", "minute"),
-        )
+        .select(*kept, "error_code", *if_valid(*parsed))
     )
 
 
-def check_items(items: DataFrame) -> DataFrame:
-    """Check the items of batch calls like 'query' calls, but forgive the day's case and padding."""
+def checked_items(bodies: DataFrame) -> DataFrame:
+    """The items of distinct batch calls, computed once because parsing is their main cost.
+
+    They are checked like 'query' calls, except that the day's case and padding are forgiven.
+    """
+    items = parse_items(bodies)
+    kept = [name for name in items.columns if name not in ("day_text", "hour_text")]
     parsed = {
         "day_type": clock.lenient_day(F.col("day_text")),
         "hour": to_integer(_hour_text()).try_cast("int"),
         "minute": F.lit(0),
     }
-    kept = [name for name in items.columns if name not in ("day_text", "hour_text")]
-    checked = items.withColumns(parsed).withColumn("error_code", F.coalesce("error_code", *_errors()))
-    return checked.select(*kept, *if_valid(*parsed))
+    return materialize(
+        items.withColumns(parsed)
+        .withColumn("error_code", F.coalesce("error_code", *_errors()))
+        .select(*kept, *if_valid(*parsed))
+    )

@@ -16,7 +16,7 @@ from stationload.calls.resolution import StationIndex
 from stationload.calls.validation import CROWDING_ROUTES
 from stationload.demand.inputs import Inputs
 from stationload.demand.stored import open_fact
-from stationload.jobs import prepare, publish, refresh, revise, score, sync, train
+from stationload.jobs import prepare, publish, refresh, report, revise, score, sync, train
 from stationload.model.training import Parameters
 from stationload.plans.lookup import ready_made_queries
 from stationload.session import build_session
@@ -44,6 +44,8 @@ _OPTIONS = {
     "stages": {"nargs": "+", "choices": refresh.STAGES, "default": refresh.STAGES},
     "every": {"metavar": "INTERVAL", "help": "keep running, with one batch per interval"},
     "files-per-batch": {"type": int, "default": 10_000, "help": "most input files in one batch"},
+    "part": {"default": store.ROWS, "help": "which of the output's tables to read"},
+    "rows": {"type": int, "default": 10, "help": "how many rows to print"},
     "name": {"required": True, "choices": ready_made_queries(), "metavar": "QUERY"},
 }
 _TRAINING = {
@@ -105,6 +107,12 @@ def _import_workbooks(spark: SparkSession, args: Arguments) -> dict:
     return _by_status(prepare.import_workbooks(published, _manifest(spark, args), args.tables))
 
 
+@_job("tables", "output")
+def _audit(spark: SparkSession, args: Arguments) -> dict:
+    """Store a quality report on the raw sheets and definitions."""
+    return _summary(report.audit_sheets(Inputs(spark, args.tables), args.output))
+
+
 @_job("tables", "fact")
 def _prepare(spark: SparkSession, args: Arguments) -> dict:
     """Build the demand fact from the sheet and definition tables."""
@@ -124,10 +132,16 @@ def _revise(spark: SparkSession, args: Arguments) -> dict:
     """Merge the republished sheet lines into the stored fact."""
     inputs = Inputs(spark, args.tables)
     revisions = inputs.read("entry_revisions")
-    report = revise.revise_fact(revisions, inputs.dimension, args.fact, args.quartiles)
+    changes = revise.revise_fact(revisions, inputs.dimension, args.fact, args.quartiles)
     if args.compact:
         open_fact(spark, args.fact).compact()
-    return report
+    return changes
+
+
+@_job("fact", "output")
+def _explore(spark: SparkSession, args: Arguments) -> dict:
+    """Store a report that describes the stored fact."""
+    return _summary(report.explore_fact(spark, args.fact, args.output))
 
 
 @_job("fact", "stations", "export")
@@ -144,10 +158,9 @@ def _train(spark: SparkSession, args: Arguments) -> dict:
 
 @_job("tables", "fact", "bundle", "output")
 def _diagnose(spark: SparkSession, args: Arguments) -> dict:
-    """Store where a validation bundle errs on the test year."""
+    """Store a report on where a validation bundle errs on the test year."""
     hubs = Inputs(spark, args.tables).read("hub_names")
-    slices = train.diagnose_model(spark, args.fact, args.bundle, hubs)
-    return _summary(store.replace(slices, args.output))
+    return _summary(report.diagnose_model(spark, args.fact, args.bundle, hubs, args.output))
 
 
 @_job("bundle", "output")
@@ -186,7 +199,8 @@ def _history(spark: SparkSession, args: Arguments) -> dict:
 @_job("tables", "output", "stages", *_TRAINING)
 def _refresh(spark: SparkSession, args: Arguments) -> dict:
     """Prepare, publish, train and score, skipping the stages that are up to date."""
-    stages = refresh.refresh(Inputs(spark, args.tables), args.output, _parameters(args), args.stages)
+    inputs = Inputs(spark, args.tables)
+    stages = refresh.refresh(inputs, args.output, _parameters(args), args.stages)
     return {"stages": [row.asDict() for row in stages.collect()]}
 
 
@@ -227,11 +241,10 @@ def _stream_workbooks(spark: SparkSession, args: Arguments) -> dict:
 
 @_job("fact", *_STREAM)
 def _stream_revisions(spark: SparkSession, args: Arguments) -> dict:
-    """Merge revisions as they arrive and keep each sheet's hourly demand current."""
-    inputs = Inputs(spark, args.tables)
-    revisions = inputs.stream("entry_revisions", args.files_per_batch)
-    job = sheet_streams.follow_revisions(revisions, args.fact, inputs.dimension, args.output)
-    return _run_stream(job, args)
+    """Keep each sheet's hourly demand current while revisions arrive."""
+    revisions = Inputs(spark, args.tables).stream("entry_revisions", args.files_per_batch)
+    lines = open_fact(spark, args.fact).lines(described=False)
+    return _run_stream(sheet_streams.follow_revisions(revisions, lines, args.output), args)
 
 
 @_job("name", "tables", "output")
@@ -247,6 +260,13 @@ def _show(spark: SparkSession, args: Arguments) -> dict:
     return _summary(stored) | {"superseded": stored.superseded()}
 
 
+@_job("output", "part", "rows")
+def _head(spark: SparkSession, args: Arguments) -> dict:
+    """Print a few rows of a stored output."""
+    rows = store.require(spark, args.output, "stored output").read(args.part).take(args.rows)
+    return {"rows": [row.asDict(recursive=True) for row in rows]}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stationload", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -268,5 +288,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     except FileNotFoundError as missing:
         print(f"stationload {args.job}: {missing}", file=sys.stderr)
         return 2
-    print(json.dumps(summary, indent=2))
+    print(json.dumps(summary, indent=2, default=str))
     return 1 if summary.get("blocked") else 0

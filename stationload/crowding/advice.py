@@ -1,10 +1,11 @@
 """Advice for travellers from measured demand: which option to take, and whether to wait."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload import domain
 from stationload.crowding.thresholds import STATION_DAY
+from stationload.demand.sheets import of_year
 from stationload.functions import clock
 from stationload.functions.estimates import estimate
 from stationload.functions.levels import crowding_level, level_rank
@@ -44,20 +45,25 @@ def best_wait(
     timed = calls.select(
         "request_id", "nlc", clock.day_type_of(moment).alias("day_type"), index.alias("slot_index")
     )
-    of_year = lines.where(F.col("survey_year") == year)
-    demand = of_year.groupBy(*STATION_DAY).agg(slot_means().alias("demand"))
-    candidates = []
-    for step in range(max_wait_minutes // domain.SLOT_MINUTES + 1):
-        value = f"demand[(slot_index + {step}) % {domain.SLOTS_PER_DAY}]"
-        candidate = f"struct({value} best_passengers, {step * domain.SLOT_MINUTES} wait_minutes)"
-        candidates.append(f"if({value} > 0, {candidate}, NULL)")
-    best = F.expr(f"array_min(array({', '.join(candidates)}))")
+    demand = of_year(lines, year).groupBy(*STATION_DAY).agg(slot_means().alias("demand"))
+    waits = range(0, max_wait_minutes + 1, domain.SLOT_MINUTES)
     return (
         lookup_join(timed, demand, STATION_DAY)
-        .withColumns({"slot": clock.slot_label(F.col("slot_index")), "best": best})
-        .selectExpr(
-            *("request_id", "nlc", "day_type", "slot"),
-            "demand[slot_index] AS now_passengers",
-            *("best.wait_minutes", "best.best_passengers"),
+        .withColumn("best", F.array_min(F.array(*map(_after_waiting, waits))))
+        .select(
+            "request_id",
+            *STATION_DAY,
+            clock.slot_label(F.col("slot_index")).alias("slot"),
+            F.get("demand", "slot_index").alias("now_passengers"),
+            "best.wait_minutes",
+            "best.best_passengers",
         )
     )
+
+
+def _after_waiting(minutes: int) -> Column:
+    """The demand after a wait and the wait, which sort in that order; null if closed by then."""
+    index = (F.col("slot_index") + minutes // domain.SLOT_MINUTES) % domain.SLOTS_PER_DAY
+    passengers = F.get("demand", index)
+    option = F.struct(passengers.alias("best_passengers"), F.lit(minutes).alias("wait_minutes"))
+    return F.when(passengers > 0, option)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationload.crowding.thresholds import typical_levels
+from stationload.demand.sheets import of_year
 from stationload.domain import TEST_YEAR
 from stationload.functions.levels import level_of_rank, level_rank
 from stationload.operators.components import connected_components
@@ -42,8 +43,9 @@ def merged_groups(
     # Linking each member to its complex's lowest station keeps the links as few as the members.
     anchors = Lookup(members.groupBy("complex_id").agg(F.min("nlc").alias("anchor")))
     roots = connected_components(anchors.join(members, ["complex_id"]).select("nlc", "anchor"))
+    # A complex is counted at its anchor alone, so a group's counts add up to its complexes.
     anchored = anchors.table.groupBy(F.col("anchor").alias("nlc")).count()
-    of_day = lines.where((F.col("survey_year") == year) & (F.col("day_type") == day_type))
+    of_day = of_year(lines, year).where(F.col("day_type") == day_type)
     stations = materialize(
         members.select("nlc")
         .distinct()

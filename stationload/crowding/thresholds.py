@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationload import domain
+from stationload.demand.sheets import of_year
 from stationload.functions import slots
 from stationload.functions.levels import QUARTILES, crowding_level, quartile_level
 from stationload.operators.quantiles import exact_quantiles, grouped_quantiles
@@ -18,8 +19,7 @@ def daytime_quartiles(lines: DataFrame) -> DataFrame:
 
 def hourly_means(lines: DataFrame, year: int) -> DataFrame:
     """Per station and day type, `hourly`: a year's mean passengers per slot by clock hour."""
-    of_year = lines.where(F.col("survey_year") == year)
-    return of_year.groupBy(*STATION_DAY).agg(slots.hourly_means().alias("hourly"))
+    return of_year(lines, year).groupBy(*STATION_DAY).agg(slots.hourly_means().alias("hourly"))
 
 
 def typical_days(lines: DataFrame, year: int = domain.TEST_YEAR) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationload.demand.sheets import SHEET, slot_columns, to_lines
+from stationload.demand.sheets import SHEET, to_lines
 from stationload.domain import SLOTS_PER_DAY
 from stationload.functions import slots
 from stationload.functions.clock import slot_label
 from stationload.operators.joins import lookup_join
 from stationload.operators.lineage import materialize
+from stationload.operators.profiling import null_profile
 from stationload.operators.ranking import top_per_group
 from stationload.operators.substrings import all_containing
 from stationload.sources import schemas
@@ -52,6 +53,11 @@ def sheet_report(sheets: DataFrame) -> DataFrame:
     return sizes.join(figures, list(SHEET))
 
 
+def nulls_per_column(sheets: DataFrame) -> DataFrame:
+    """The nulls in each published column, worst first."""
+    return null_profile(sheets, sheets.drop("row_id", *SHEET).columns)
+
+
 def rows_without_traffic(sheets: DataFrame) -> DataFrame:
     """The rows whose slots add up to 0, and whether their published total claims otherwise."""
     return (
@@ -76,12 +82,12 @@ def zero_slots_per_row(sheets: DataFrame) -> DataFrame:
 
 def zero_rows_per_slot(sheets: DataFrame, k: int = 10) -> DataFrame:
     """Per year, day type and slot, how many rows with traffic are at 0; marks `k` at each end."""
-    valid = to_lines(sheets).withColumn("slots", F.when(slots.has_traffic(), F.col("slots")))
+    values = F.posexplode(F.when(slots.has_traffic(), F.col("slots")))
     counts = (
-        valid.groupBy(*_BLOCK)
-        .agg(F.count("slots").alias("n_valid"), slots.slot_zero_counts().alias("zeros"))
-        .where("n_valid > 0")
-        .select("*", F.posexplode_outer("zeros").alias("slot_index", "n_zero"))
+        to_lines(sheets)
+        .select(*_BLOCK, values.alias("slot_index", "passengers"))
+        .groupBy(*_BLOCK, "slot_index")
+        .agg(F.count("*").alias("n_valid"), F.count_if(F.col("passengers") == 0).alias("n_zero"))
     )
     band = F.when(F.col("rank") <= k, "most").when(F.col("rank") > SLOTS_PER_DAY - k, "fewest")
     slot = slot_label(F.col("slot_index")).alias("slot")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationload.operators.lineage import measure
-from stationload.operators.profiling import union_all
 from stationload.operators.ranking import first_per_key
+from stationload.operators.unions import union_all
 from stationload.sources import schemas
 
 

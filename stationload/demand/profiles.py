@@ -1,8 +1,10 @@
 """Daily profiles of stations, compared across day types and years."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import add, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload import domain
@@ -42,44 +44,53 @@ def named_profiles(sheets: DataFrame, names: DataFrame) -> DataFrame:
 def side_by_side_profiles(sheets: DataFrame, blocks: Mapping[str, tuple[int, str]]) -> DataFrame:
     """Every named station's 96 slots with one column per block, from its first row in each."""
     station = ("network_id", "station_name")
-    tests = {name: f"survey_year = {y} AND day_type = '{d}'" for name, (y, d) in blocks.items()}
     wanted = sheets.where("nlc IS NOT NULL AND station_name IS NOT NULL")
-    firsts = (F.expr(f"min_by(slots, row_id) FILTER (WHERE {t}) {n}") for n, t in tests.items())
+    wanted = wanted.where(reduce(or_, (_in_block(*block) for block in blocks.values())))
+    profiles = (_first_in_block("slots", *block).alias(name) for name, block in blocks.items())
+    index = F.col("slot_index")
     return (
-        to_lines(wanted.where(" OR ".join(tests.values())))
+        to_lines(wanted)
         .groupBy(*station)
-        .agg(*firsts)
+        .agg(*profiles)
         .withColumn("slot_index", F.expr(f"explode(sequence(0, {domain.SLOTS_PER_DAY - 1}))"))
-        .withColumn("slot", slot_label(F.col("slot_index")))
-        .selectExpr(*station, "slot_index", "slot", *(f"{n}[slot_index] AS {n}" for n in blocks))
+        .withColumns({"slot": slot_label(index)} | {name: F.get(name, index) for name in blocks})
+        .select(*station, "slot_index", "slot", *blocks)
     )
 
 
 def recovery(sheets: DataFrame) -> DataFrame:
     """Each station's daily entries in the fact's years against the base year, by old day type."""
+    base = f"entries_{BASE_YEAR}"
 
-    def daily(year: int, day_type: str) -> str:
-        test = f"survey_year = {year} AND day_type = '{day_type}'"
-        return f"min_by(entries, row_id) FILTER (WHERE {test})"
+    def folded(year: int, days: dict[str, int]) -> Column:
+        weighted = (n * _first_in_block("entries", year, day) for day, n in days.items())
+        return (reduce(add, weighted) / sum(days.values())).alias(f"entries_{year}")
 
-    def compared(old_type: str, days: dict[str, int]) -> str:
-        later = (
-            f"({' + '.join(f'{n} * {daily(year, day)}' for day, n in days.items())})"
-            f" / {sum(days.values())} AS entries_{year}"
-            for year in domain.FACT_YEARS
+    day_types = (
+        F.struct(
+            F.lit(old_type).alias("day_type"),
+            _first_in_block("entries", BASE_YEAR, old_type).alias(base),
+            *(folded(year, days) for year in domain.FACT_YEARS),
         )
-        base = f"{daily(BASE_YEAR, old_type)} AS entries_{BASE_YEAR}"
-        return f"struct('{old_type}' AS day_type, {base}, {', '.join(later)})"
-
+        for old_type, days in _DAYS_OF_OLD_TYPE.items()
+    )
+    ratios = {f"recovery_{y}": F.try_divide(f"entries_{y}", base) for y in domain.FACT_YEARS}
     wanted = sheets.where(is_measured() & F.col("survey_year").isin(BASE_YEAR, *domain.FACT_YEARS))
-    day_types = ", ".join(compared(*item) for item in _DAYS_OF_OLD_TYPE.items())
-    ratio = f"try_divide(entries_{{0}}, entries_{BASE_YEAR}) AS recovery_{{0}}"
     return (
         to_lines(wanted)
         .withColumn("entries", slot_sum())
         .groupBy("nlc")
-        .agg(F.expr(f"array({day_types}) AS day_types"))
-        .selectExpr("nlc", "inline_outer(day_types)")
-        .where(f"entries_{BASE_YEAR} IS NOT NULL")
-        .selectExpr("*", *map(ratio.format, domain.FACT_YEARS))
+        .agg(F.array(*day_types).alias("day_types"))
+        .select("nlc", F.inline_outer("day_types"))
+        .where(F.col(base).isNotNull())
+        .withColumns(ratios)
     )
+
+
+def _in_block(year: int, day_type: str) -> Column:
+    return (F.col("survey_year") == year) & (F.col("day_type") == day_type)
+
+
+def _first_in_block(column: str, year: int, day_type: str) -> Column:
+    """Aggregate to a column's value in the first row of one year and day type."""
+    return F.min_by(column, F.when(_in_block(year, day_type), F.col("row_id")))

@@ -1,44 +1,62 @@
 """Republished sheet lines: which revision of a line counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload.demand.sheets import SHEET, in_fact_period, is_measured, to_lines
 from stationload.functions.slots import hourly_sums
 from stationload.operators.joins import lookup_join
-from stationload.operators.lineage import materialize
-from stationload.operators.profiling import union_all
 from stationload.operators.ranking import last_per_key
+from stationload.operators.unions import union_all
 from stationload.sources import schemas
 
 LINE = (*SHEET, "nlc")
 RECENCY = ("published_at", "revision_id")
 # Set in the row_id of a line that a revision inserts, which lists it after all sheet rows.
 _INSERTED_BIT = 1 << 62
+_MAX_LISTED_NETWORKS = 1000
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """The latest revision of each of the fact's lines. One that is not `is_live` withdraws it."""
     lines = to_lines(revisions.where(in_fact_period() & F.col("nlc").isNotNull()))
-    live = is_measured().alias("is_live")
-    stated = lines.select(*RECENCY, *SHEET, *schemas.STATION, "slots", live)
-    return last_per_key(stated, LINE, RECENCY)
+    is_live = is_measured().alias("is_live")
+    return latest_per_line(lines.select(*RECENCY, *SHEET, *schemas.STATION, "slots", is_live))
 
 
-def apply_revisions(lines: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The lines after revisions have replaced, inserted and withdrawn some, without storing them."""
-    winners = materialize(winning_revisions(revisions))
+def latest_per_line(winners: DataFrame) -> DataFrame:
+    """The overall winners among the `winning_revisions` of several batches."""
+    return last_per_key(winners, LINE, RECENCY)
+
+
+def live_lines(winners: DataFrame) -> DataFrame:
+    """The lines that some winning revisions put into the fact."""
+    return winners.where("is_live").drop("is_live", "published_at")
+
+
+def apply_revisions(lines: DataFrame, winners: DataFrame) -> DataFrame:
+    """The lines after winning revisions have replaced, inserted and withdrawn some."""
     kept = lookup_join(lines, winners.select(*LINE), LINE, "left_anti")
-    return union_all(kept, winners.where("is_live").drop("is_live", "published_at"))
+    return union_all(kept, live_lines(winners))
+
+
+def in_networks_of(revisions: DataFrame) -> Column:
+    """A condition that holds at least for the revised networks. If they are few, it lists them.
+
+    Scans can push such a list down and skip the other networks' data, which a join would not.
+    """
+    networks = revisions.select("network_id").distinct().limit(_MAX_LISTED_NETWORKS + 1).collect()
+    if len(networks) > _MAX_LISTED_NETWORKS:
+        return F.lit(True)
+    return F.col("network_id").isin([row.network_id for row in networks])
 
 
 def newer_than(winners: DataFrame, states: DataFrame) -> DataFrame:
     """The winners that are newer than every known state of their line.
 
-    A state has `row_id`, `is_live` and, if a revision set it, that one's `RECENCY`. Winners get the
-    latest state's `was_live` and keep the line's `row_id`, and so its place in reading order.
+    A state has `row_id`, `is_live` and `RECENCY`, which is null for a sheet's own line. Winners get
+    the latest state's `was_live` and keep the line's `row_id`, and so its place in reading order.
     """
-    states = union_all(states, winners.select(*RECENCY).limit(0))
     recency = F.struct(*RECENCY)
     latest = states.groupBy(*LINE).agg(
         F.max(recency).alias("latest"),
@@ -48,7 +66,7 @@ def newer_than(winners: DataFrame, states: DataFrame) -> DataFrame:
     return (
         winners.join(latest, list(LINE), "left")
         .where(F.isnull("latest") | (recency > F.col("latest")))
-        .withColumn("row_id", F.expr(f"coalesce(row_id, revision_id | {_INSERTED_BIT})"))
+        .withColumn("row_id", F.coalesce("row_id", F.col("revision_id").bitwiseOR(_INSERTED_BIT)))
         .fillna({"was_live": False})
         .drop("latest")
     )

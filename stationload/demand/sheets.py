@@ -51,6 +51,11 @@ def measured_lines(sheets: DataFrame) -> DataFrame:
     return to_lines(sheets.where(in_fact_period() & is_measured())).drop(*schemas.SUBTOTALS)
 
 
+def of_year(rows: DataFrame, year: int) -> DataFrame:
+    """The rows of one survey year."""
+    return rows.where(F.col("survey_year") == year)
+
+
 def row_counts(sheets: DataFrame, *extra: Column) -> DataFrame:
     """How many rows of each of the fact's sheets are kept, and how many dropped as unmeasured."""
     kept = F.count_if(is_measured()).alias("kept_rows")
@@ -81,6 +86,11 @@ def unroll(lines: DataFrame) -> DataFrame:
     return rows.drop("slots").withColumns(slot_time(F.col("slot_index")))
 
 
+def observed_slots(lines: DataFrame) -> DataFrame:
+    """The slot rows that have passengers, the only ones to learn from or be judged on."""
+    return unroll(lines).where("passengers IS NOT NULL")
+
+
 def roll_up(fact: DataFrame) -> DataFrame:
     """The inverse of `unroll`. A line's 96 rows lie together, so one row per line is shuffled."""
     per_slot = {"slot", "slot_index", "passengers", *schemas.SLOT_TIME}

@@ -8,6 +8,8 @@ from stationload.operators.joins import lookup_join
 from stationload.operators.ranking import first_per_key, number_rows, with_positions
 from stationload.sources import schemas
 
+_LISTED = ("asc_code", "fare_zone", "inner_zone", "num_lines", "num_modes", "latitude", "longitude")
+
 
 def station_table(lines: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
     """One record per station, from its first line. `first_row_id` is the list order.
@@ -22,11 +24,7 @@ def station_table(lines: DataFrame, dimension: DataFrame | None = None) -> DataF
 
 def directory(stations: DataFrame) -> DataFrame:
     """The station list with each station's place in list order and in code-point order of names."""
-    listed = stations.withColumn("display_name", display_name()).select(
-        "first_row_id",
-        *("nlc", "display_name", "asc_code", "fare_zone", "inner_zone"),
-        *("num_lines", "num_modes", "latitude", "longitude"),
-    )
+    listed = stations.select("nlc", display_name().alias("display_name"), *_LISTED, "first_row_id")
     listed, _ = number_rows(listed, ["first_row_id"], "list_pos")
     listed = with_positions(listed, ["display_name", "first_row_id"], "name_pos", "n_stations")
     return listed.fillna(0, ["num_lines", "num_modes"]).drop("first_row_id")
@@ -58,6 +56,7 @@ def with_hub_name(rows: DataFrame, hubs: DataFrame) -> DataFrame:
     return lookup_join(rows, watched, ["unique_name"])
 
 
-def hub_stations(catalogue: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The `nlc` and `hub_name` of the watched stations."""
-    return with_hub_name(catalogue.select("nlc", "unique_name"), hubs).select("nlc", "hub_name").dropna()
+def at_hubs(rows: DataFrame, catalogue: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The rows whose `nlc` is that of a watched station, with its `hub_name`."""
+    watched = with_hub_name(catalogue.select("nlc", "unique_name"), hubs)
+    return lookup_join(rows, watched.select("nlc", "hub_name").dropna(), ["nlc"], "inner")

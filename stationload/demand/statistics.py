@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationload import domain
-from stationload.demand.sheets import unroll
+from stationload.demand.sheets import observed_slots, of_year, unroll
 from stationload.functions import slots
 from stationload.functions.estimates import log_target
 from stationload.functions.literals import constant
 from stationload.operators import profiling
 from stationload.operators.histograms import histograms
 from stationload.operators.ranking import top
+from stationload.operators.unions import union_all
 from stationload.sources import schemas
 
 DISTRIBUTION = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99, "p999": 0.999}
@@ -45,9 +46,9 @@ def shape(lines: DataFrame) -> DataFrame:
 
 def block_balance(lines: DataFrame) -> DataFrame:
     """Fact rows per year and day type, and whether all of those counts are equal."""
-    days = [day.lower() for day in domain.DAY_TYPES]
+    days = {day.lower(): F.count_if(F.col("day_type") == day) for day in domain.DAY_TYPES}
     counts = lines.groupBy("survey_year").agg(
-        *(F.expr(f"count_if(day_type = '{d.upper()}') * {domain.SLOTS_PER_DAY} {d}") for d in days),
+        *((n_lines * domain.SLOTS_PER_DAY).alias(day) for day, n_lines in days.items()),
         (F.count("*") * domain.SLOTS_PER_DAY).alias("n_rows"),
     )
     both_years = Window.partitionBy()
@@ -87,6 +88,12 @@ def zero_share(lines: DataFrame) -> DataFrame:
     ).selectExpr("*", "try_divide(100D * zero_rows, n_rows) AS zero_percent")
 
 
+def line_and_mode_counts(stations: DataFrame) -> DataFrame:
+    """How many stations have each number of lines and of modes."""
+    counts = profiling.value_counts(stations, ["num_lines", "num_modes"])
+    return counts.withColumnRenamed("count", "n_stations")
+
+
 def distribution(lines: DataFrame) -> DataFrame:
     """One row with the exact summary and tail quantiles of passengers per slot."""
     return profiling.describe(unroll(lines), "passengers", DISTRIBUTION)
@@ -98,7 +105,7 @@ def approximate_quantiles(lines: DataFrame, accuracy: int = 5000) -> DataFrame:
     per_mille = constant([round(1000 * q) for q in levels], "array<int>")
     sketch = F.percentile_approx("passengers", levels, accuracy).alias("quantiles")
     figures, rows = (F.count("passengers").alias("n"), sketch), unroll(lines)
-    sketched = profiling.union_all(rows.groupBy("network_id").agg(*figures), rows.agg(*figures))
+    sketched = union_all(rows.groupBy("network_id").agg(*figures), rows.agg(*figures))
     return sketched.select("*", F.posexplode("quantiles").alias("place", "passengers")).select(
         F.expr("coalesce(string(network_id), 'all') AS scope"),
         F.get(per_mille, "place").alias("per_mille"),
@@ -127,10 +134,16 @@ def log_box_stats(lines: DataFrame) -> DataFrame:
     return profiling.box_stats(unroll(lines), ["day_type"], log_target(F.col("passengers")))
 
 
-def correlations(lines: DataFrame) -> DataFrame:
-    """How each numeric column goes with passengers. The lines need their numeric attributes."""
-    of_time = ["survey_year", *schemas.SLOT_TIME]
-    return profiling.correlations(unroll(lines), [of_time, NUMERIC_ATTRIBUTES], "passengers")
+def correlations(lines: DataFrame, dimension: DataFrame) -> DataFrame:
+    """How each numeric column goes with passengers.
+
+    Attributes are joined to one summary per station, so the demand itself is never shuffled.
+    """
+    rows = unroll(lines)
+    by_time = profiling.summarize(rows, ["survey_year", *schemas.SLOT_TIME], "passengers")
+    by_station = profiling.summarize(rows, ["nlc"], "passengers")
+    by_station = by_station.join(dimension.select("nlc", *NUMERIC_ATTRIBUTES), "nlc").drop("nlc")
+    return profiling.correlations("passengers", by_time, by_station)
 
 
 def hourly_means(lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -142,7 +155,7 @@ def hourly_means(lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 def hourly_by_day_type(lines: DataFrame, year: int = domain.TEST_YEAR) -> DataFrame:
     """One year's mean demand by hour, with one column per day type."""
     columns = {day.lower(): F.col("day_type") == day for day in domain.DAY_TYPES}
-    return hourly_means(lines.where(F.col("survey_year") == year), columns)
+    return hourly_means(of_year(lines, year), columns)
 
 
 def hourly_by_year(lines: DataFrame, day_type: str = "TWT") -> DataFrame:
@@ -155,7 +168,7 @@ def busiest_slots(lines: DataFrame, catalogue: DataFrame, k: int = 20) -> DataFr
     """The `k` fact rows with the most passengers. They lie in the `k` lines that peak highest."""
     peaks = lines.select("row_id", "nlc", "survey_year", "day_type", "slots")
     peaks = peaks.withColumn("peak", F.array_max("slots")).orderBy(F.desc("peak"), "row_id")
-    rows = unroll(peaks.limit(k)).where("passengers IS NOT NULL")
+    rows = observed_slots(peaks.limit(k))
     busiest = top(rows, [F.desc("passengers"), "row_id", "slot_index"], k)
     return busiest.join(catalogue, "nlc", "left").select(
         "rank", "row_id", "nlc", "unique_name", "survey_year", "day_type", "slot", "passengers"
@@ -176,4 +189,4 @@ def volume_extremes(lines: DataFrame, catalogue: DataFrame, k: int = 15) -> Data
         top(volumes, [order, "unique_name"], k).withColumn("side", F.lit(side))
         for side, order in (("top", F.desc("volume")), ("bottom", F.asc("volume")))
     )
-    return profiling.union_all(*sides).select("side", "rank", "unique_name", "volume")
+    return union_all(*sides).select("side", "rank", "unique_name", "volume")

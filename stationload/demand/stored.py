@@ -5,31 +5,34 @@ stored beside it and take the place of the lines they restate when the fact is r
 folds them in for good.
 """
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationload import domain
+from stationload.demand import revisions as revising
 from stationload.demand.fact import fact_rows, with_attributes
-from stationload.demand.revisions import LINE, RECENCY, newer_than, winning_revisions
-from stationload.demand.sheets import roll_up
+from stationload.demand.revisions import LINE, RECENCY
+from stationload.demand.sheets import of_year, roll_up
 from stationload.demand.stations import station_table
 from stationload.operators.joins import Lookup
 from stationload.operators.lineage import materialize, measure
-from stationload.operators.profiling import union_all
-from stationload.operators.ranking import last_per_key
+from stationload.operators.unions import union_all
 from stationload.sources import schemas, store
 
 # Parts beside the rows: revised lines not yet folded in, and a note of every applied revision.
 _PENDING = "pending"
 _APPLIED = "applied"
-_MAX_LISTED_NETWORKS = 1000
+_DESCRIPTION = ("asc_code", "station_name", "fare_zone", *schemas.ATTRIBUTES)
 
 
 def write_rows(draft: store.Draft, lines: DataFrame, *extra: str) -> None:
     """Add the fact rows of some lines that have their attributes to a new version."""
     # One write per year, because `partitionBy` would sort all the unrolled rows first.
     for year in domain.FACT_YEARS:
-        draft.add(fact_rows(lines.where(F.col("survey_year") == year), *extra), section=str(year))
+        draft.add(fact_rows(of_year(lines, year), *extra), section=str(year))
 
 
 def open_fact(spark: SparkSession, path: str) -> "StoredFact":
@@ -37,73 +40,35 @@ def open_fact(spark: SparkSession, path: str) -> "StoredFact":
     return StoredFact(store.require(spark, path, "demand fact"))
 
 
+@dataclass(frozen=True)
 class StoredFact:
     """One version of the stored fact. It stays readable when later versions are written."""
 
-    def __init__(self, snapshot: store.Snapshot, scope: str = "true"):
-        self.snapshot = snapshot
-        self._scope = scope
-
-    def around(self, rows: DataFrame) -> "StoredFact":
-        """A view with at least the networks of some rows. If they are few, scans skip the rest."""
-        networks = rows.select("network_id").distinct().limit(_MAX_LISTED_NETWORKS + 1).collect()
-        if len(networks) > _MAX_LISTED_NETWORKS:
-            return self
-        listed = ", ".join(str(row.network_id) for row in networks)
-        return StoredFact(self.snapshot, f"network_id IN ({listed})" if listed else "false")
-
-    def _base(self) -> DataFrame:
-        schema = schemas.ddl({**schemas.FACT, "revision_id": "bigint"})
-        rows = self.snapshot.spark.read.schema(schema).parquet(*self.snapshot.folders())
-        return rows.where(self._scope)
-
-    def _first_slots(self) -> DataFrame:
-        """One stored row per line."""
-        return self._base().where(F.col("slot") == domain.SLOT_LABELS[0])
-
-    def _pending(self) -> tuple[Lookup, DataFrame] | None:
-        """The keys of the lines that revisions replace, and the lines that replace them."""
-        if not self.snapshot.sections(_PENDING):
-            return None
-        pending = last_per_key(self.snapshot.read(_PENDING).where(self._scope), LINE, RECENCY)
-        live = pending.where("is_live").drop("is_live", "published_at")
-        return Lookup(pending.select(*LINE)), live
+    snapshot: store.Snapshot
 
     def rows(self) -> DataFrame:
         """The fact's columns and `revision_id`, which is null on rows that come from a sheet."""
-        if not (pending := self._pending()):
-            return self._base()
-        replaced, revised = pending
-        if not replaced.is_small:
+        if not self._has_pending:
+            return self._stored_rows()
+        if not self._revised_keys.is_small:
             # The join needs a shuffle, so let it move lines rather than slot rows.
             return fact_rows(self.lines(), "revision_id")
-        kept = replaced.join(self._base(), LINE, "left_anti")
-        return fact_rows(revised, "revision_id").unionByName(kept)
-
-    def lines(self, described: bool = True, only: Lookup | None = None) -> DataFrame:
-        """The fact as lines: all of them, or those that match `only` on that table's columns.
+        revised = fact_rows(self._revised_lines(), "revision_id")
+        return revised.unionByName(self._unrevised(self._stored_rows()))
 
-        Unless they are `described`, the stations' names and attributes are not even read.
-        """
-        unwanted = () if described else (*list(schemas.STATION)[1:], *schemas.ATTRIBUTES)
-        base = self._base().drop(*unwanted)
-        if only and only.is_small:
-            base = only.join(base, only.table.columns, "left_semi")
-        lines = roll_up(base)
-        if pending := self._pending():
-            replaced, revised = pending
-            kept = replaced.join(lines, LINE, "left_anti", key_source=self._first_slots())
-            lines = kept.unionByName(revised.drop(*unwanted))
-        if only:
-            return only.join(lines, only.table.columns, "left_semi", key_source=self._first_slots())
-        return lines
+    def lines(self, described: bool = True) -> DataFrame:
+        """The fact as lines. Unless they are `described`, names and attributes are not read."""
+        unwanted = () if described else _DESCRIPTION
+        lines = roll_up(self._stored_rows().drop(*unwanted))
+        if not self._has_pending:
+            return lines
+        return self._unrevised(lines).unionByName(self._revised_lines().drop(*unwanted))
 
     def stations(self) -> DataFrame:
         """One record per station of the fact."""
         lines = self._first_slots()
-        if pending := self._pending():
-            replaced, revised = pending
-            lines = union_all(replaced.join(lines, LINE, "left_anti"), revised)
+        if self._has_pending:
+            lines = union_all(self._unrevised(lines), self._revised_lines())
         return station_table(lines)
 
     def merge(self, revisions: DataFrame, dimension: DataFrame) -> tuple["StoredFact", dict]:
@@ -112,13 +77,9 @@ class StoredFact:
         Revisions that are no newer than what their line already has are ignored, so they can come
         in any order, in any batches and more than once.
         """
-        # A sheet's own line counts as a live revision that is older than all others.
-        states = self.around(revisions)._first_slots().where("revision_id IS NULL")
-        states = states.selectExpr(*LINE, "row_id", "true AS is_live")
-        if self.snapshot.sections(_APPLIED):
-            states = union_all(states, self.snapshot.read(_APPLIED))
+        states = self._line_states().where(revising.in_networks_of(revisions))
         changes, report = measure(
-            newer_than(winning_revisions(revisions), states),
+            revising.newer_than(revising.winning_revisions(revisions), states),
             applied=F.count("*"),
             replaced=F.expr("count_if(is_live AND was_live)"),
             inserted=F.expr("count_if(is_live AND NOT was_live)"),
@@ -135,10 +96,41 @@ class StoredFact:
 
     def compact(self) -> "StoredFact":
         """Rewrite the rows with all revisions folded in, so that reading is a plain scan again."""
-        if not self.snapshot.sections(_PENDING):
+        if not self._has_pending:
             return self
         draft = self.snapshot.amend()
         draft.drop()
         draft.drop(_PENDING)
         write_rows(draft, materialize(self.lines()), "revision_id")
         return StoredFact(draft.commit())
+
+    def _stored_rows(self) -> DataFrame:
+        schema = schemas.ddl({**schemas.FACT, "revision_id": "bigint"})
+        return self.snapshot.spark.read.schema(schema).parquet(*self.snapshot.folders())
+
+    def _first_slots(self) -> DataFrame:
+        """One stored row per line."""
+        return self._stored_rows().where(F.col("slot") == domain.SLOT_LABELS[0])
+
+    def _line_states(self) -> DataFrame:
+        """The applied revisions, and each sheet's own lines as live ones older than all others."""
+        of_sheets = self._first_slots().where("revision_id IS NULL")
+        undated = "CAST(NULL AS timestamp_ntz) AS published_at"
+        states = of_sheets.selectExpr(*LINE, undated, "revision_id", "row_id", "true AS is_live")
+        if not self.snapshot.sections(_APPLIED):
+            return states
+        return states.unionByName(self.snapshot.read(_APPLIED))
+
+    @property
+    def _has_pending(self) -> bool:
+        return bool(self.snapshot.sections(_PENDING))
+
+    @cached_property
+    def _revised_keys(self) -> Lookup:
+        return Lookup(self.snapshot.read(_PENDING).select(*LINE).distinct())
+
+    def _revised_lines(self) -> DataFrame:
+        return revising.live_lines(revising.latest_per_line(self.snapshot.read(_PENDING)))
+
+    def _unrevised(self, rows: DataFrame) -> DataFrame:
+        return self._revised_keys.join(rows, LINE, "left_anti", key_source=self._first_slots())

@@ -65,8 +65,3 @@ def hourly_means() -> Column:
 def slot_means() -> Column:
     """Aggregate lines to 96 means in service-day order; null where all values are."""
     return _array(f"avg({cell})" for cell in _CELLS)
-
-
-def slot_zero_counts() -> Column:
-    """Aggregate lines to 96 counts of exact zeros in service-day order."""
-    return _array(f"count_if({cell} = 0D)" for cell in _CELLS)

@@ -11,8 +11,8 @@ from stationload.domain import SLOTS_PER_DAY
 from stationload.functions.clock import day_code, parse_slot
 from stationload.operators.joins import Lookup, lookup_join
 from stationload.operators.lineage import materialize
-from stationload.operators.profiling import side_by_side, union_all
 from stationload.operators.ranking import number_rows
+from stationload.operators.unions import side_by_side, union_all
 from stationload.sources import landing, schemas, store, workbooks
 
 # Parts that are stored beside the rows.
@@ -53,9 +53,9 @@ def _add_report(draft: store.Draft, inputs: Inputs, dimension: Lookup) -> dict[s
     rows = dimension.join(inputs.sheets.select(*sheets.SHEET, "nlc", "total"), ["nlc"])
     draft.add(sheets.row_counts(rows, unmatched.alias("rows_without_metadata")), SHEET_REPORT)
     totals = draft.read(SHEET_REPORT).drop(*sheets.SHEET)
-    totals = totals.selectExpr(*(f"coalesce(sum({name}), 0) {name}" for name in totals.columns))
+    totals = totals.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in totals.columns))
     repeats = (
-        inputs.read(name).selectExpr(f"count(nlc) - count(DISTINCT nlc) repeated_in_{name}")
+        inputs.read(name).selectExpr(f"count(nlc) - count(DISTINCT nlc) AS repeated_in_{name}")
         for name in DEFINITION_TABLES
     )
     return side_by_side(totals, *repeats).first().asDict()
@@ -86,11 +86,9 @@ def _refusals(entries: DataFrame, definitions: DataFrame) -> DataFrame:
     """The files that cannot be used, and the networks that have data but no definitions file."""
     columns = ("network", "file_path", "status", "damage")
     undefined = entries.select("network").distinct().join(definitions, "network", "left_anti")
-    return union_all(
-        entries.select(*columns),
-        definitions.select(*columns),
-        undefined.withColumn("status", F.lit("no_definitions")),
-    ).where("status != 'ok'").distinct()
+    undefined = undefined.withColumn("status", F.lit("no_definitions"))
+    statuses = union_all(entries.select(*columns), definitions.select(*columns), undefined)
+    return statuses.where("status != 'ok'").distinct()
 
 
 def prepare_from_workbooks(published: DataFrame, manifest: DataFrame, path: str) -> store.Snapshot:

@@ -42,12 +42,12 @@ def refresh_quartiles(lines: DataFrame, affected: Lookup, path: str) -> DataFram
 def revise_fact(
     revisions: DataFrame, dimension: DataFrame, fact_path: str, quartiles_path: str | None = None
 ) -> dict[str, int]:
-    """Merge revisions into the stored fact and its quartiles. Returns the counts of changed lines."""
+    """Merge revisions into the stored fact and its quartiles. Returns counts of changed lines."""
     spark = revisions.sparkSession
     fact, report = open_fact(spark, fact_path).merge(revisions, dimension)
     if quartiles_path and store.latest(spark, quartiles_path).version:
         affected = revised_stations(revisions)
-        lines = materialize(fact.lines(described=False, only=affected))
+        lines = materialize(affected.join(fact.lines(described=False), ["nlc"], "left_semi"))
         refresh_quartiles(lines, affected, quartiles_path)
     elif quartiles_path:
         store_quartiles(materialize(fact.lines(described=False)), quartiles_path)

@@ -56,7 +56,8 @@ def sync_raw_folder(
     try:
         copy = partial(copying.copy_files, folder_uri=folder_uri, staging_uri=staging_uri)
         outcomes = wanted.select("file_path", "file_bytes").mapInArrow(copy, "copied boolean")
-        done = outcomes.selectExpr("count_if(copied) copied", "count_if(NOT copied) skipped").first()
+        counts = ("count_if(copied) AS copied", "count_if(NOT copied) AS skipped")
+        done = outcomes.selectExpr(*counts).first()
     finally:
         filesystem.delete_dir(staging)
     return SyncResult(status, tally | done.asDict())

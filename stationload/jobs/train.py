@@ -1,4 +1,4 @@
-"""Train, judge and save the demand models, and diagnose a saved one."""
+"""Train, judge and save the demand models."""
 
 import json
 import time
@@ -10,7 +10,7 @@ from stationload import domain
 from stationload.demand.stored import open_fact
 from stationload.functions.literals import constant_table
 from stationload.model import evaluation, training
-from stationload.model.bundle import PRODUCTION, VALIDATION, load_bundle
+from stationload.model.bundle import PRODUCTION, VALIDATION
 from stationload.model.features import FEATURES
 from stationload.model.forecasts import model_residuals
 from stationload.model.training import Parameters
@@ -31,12 +31,6 @@ _METRICS = {
 _TOP_FEATURES = 10
 
 
-def _read_fact(spark: SparkSession, fact_path: str) -> tuple[DataFrame, DataFrame]:
-    """The stored fact's lines and stations, each computed once."""
-    fact = open_fact(spark, fact_path)
-    return materialize(fact.lines(described=False)), materialize(fact.stations())
-
-
 def _validate(
     lines: DataFrame, stations: DataFrame, parameters: Parameters, path: str, **properties
 ) -> dict:
@@ -76,7 +70,12 @@ def train_models(
     The validation model learns from the training year and is judged on the unseen test year. The
     production model is refitted on both. The report is written last and marks a finished run.
     """
-    lines, stations = _read_fact(spark, fact_path)
+    fact = open_fact(spark, fact_path)
+    lines, stations = concurrently(
+        spark,
+        lambda: materialize(fact.lines(described=False)),
+        lambda: materialize(fact.stations()),
+    )
 
     def validate() -> dict:
         return _validate(lines, stations, parameters, f"{models_folder}/{VALIDATION}", **properties)
@@ -112,9 +111,3 @@ def read_report(spark: SparkSession, models_folder: str) -> dict:
     """The report of the latest finished training run."""
     (folder,) = store.require(spark, f"{models_folder}/{REPORT}", "training report").folders("json")
     return json.loads(files.read_text(spark, f"{folder}/metrics.json"))
-
-
-def diagnose_model(spark: SparkSession, fact_path: str, bundle_path: str, hubs: DataFrame) -> DataFrame:
-    """Where a saved validation model errs on the stored fact's test year."""
-    bundle = load_bundle(spark, bundle_path, VALIDATION)
-    return evaluation.diagnose(model_residuals(*_read_fact(spark, fact_path), bundle), hubs)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from stationload import domain
 from stationload.functions.estimates import inverse_target
 from stationload.model import features
-from stationload.model.encoding import INPUT_SOURCES, VECTOR, with_inputs
+from stationload.model.encoding import INPUT_SOURCES, VECTOR, with_prediction
+from stationload.operators.concurrency import concurrently
 from stationload.sources import store
 
 VALIDATION = "v1_validacion"
@@ -22,6 +23,7 @@ SIGNATURE = {
     "numeric_features": list(features.NUMERIC_FEATURES),
     "day_types": list(domain.DAY_TYPES),
     "target_transform": "log1p",
+    "station_encoding": "effects with offset",
 }
 
 
@@ -43,8 +45,8 @@ class Bundle:
         return self.properties["model_version"]
 
     def log_output(self, rows: DataFrame) -> DataFrame:
-        """Add the trees' raw `prediction` to rows with the features and the station's encoding."""
-        return self.trees.transform(with_inputs(rows)).drop(VECTOR)
+        """Add `prediction`, in log terms, to rows with the features and the station's encoding."""
+        return with_prediction(rows, self.trees).drop(VECTOR)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Like `log_output`, but add `predicted`, in passengers per slot."""
@@ -61,8 +63,11 @@ class Bundle:
     def save(self, path: str, **properties) -> store.Snapshot:
         """Replace the bundle at a path. Until this returns, readers get the earlier one."""
         draft = store.replacement(self.stations.sparkSession, path)
-        draft.save("trees", self.trees.save)
-        draft.add(features.with_station_codes(self.stations), "stations")
+        concurrently(
+            draft.spark,
+            lambda: draft.save("trees", self.trees.save),
+            lambda: draft.add(features.with_station_codes(self.stations), "stations"),
+        )
         return draft.commit(**(SIGNATURE | self.properties | properties))
 
 

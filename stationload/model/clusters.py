@@ -3,14 +3,14 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationload.demand.sheets import of_year
 from stationload.domain import TEST_YEAR
 from stationload.functions.clock import slot_label
 from stationload.functions.literals import constant
 from stationload.functions.slots import has_traffic, slot_sum
-from stationload.model.features import of_year
 from stationload.operators.lineage import measure
 from stationload.operators.ranking import first_per_key
 
@@ -22,26 +22,33 @@ def profile_clusters(
 
     A shape is the share of the day's entries in each slot, from the station's first line.
     """
+    shapes, counted = measure(_shapes(lines, year, day_type), n_stations=F.count("*"))
+    shapes = shapes.withColumn("features", array_to_vector(F.col("shape")))
+    if counted["n_stations"] > 1:
+        # The block solver fails when there are fewer than k different shapes.
+        means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-5, solver="row")
+        assigned = means.setPredictionCol("cluster_id").fit(shapes).transform(shapes)
+    else:
+        assigned = shapes.withColumn("cluster_id", F.lit(0))
+    distance = _distance_from_cluster_mean(assigned, k)
+    return assigned.withColumn("distance", distance).drop("shape", "features")
+
+
+def _shapes(lines: DataFrame, year: int, day_type: str) -> DataFrame:
     days = of_year(lines, year).where((F.col("day_type") == day_type) & has_traffic())
     days = first_per_key(days.select("nlc", "row_id", "slots"), ["nlc"], ["row_id"])
     peak = F.expr("int(array_position(slots, array_max(slots))) - 1")
-    shapes = days.withColumn("daily_entries", slot_sum()).select(
+    return days.withColumn("daily_entries", slot_sum()).select(
         "nlc",
         "daily_entries",
         slot_label(peak).alias("peak_slot"),
         F.expr("transform(slots, value -> coalesce(value, 0D) / daily_entries) AS shape"),
     )
-    shapes, counted = measure(shapes, n_stations=F.count("*"))
-    shapes = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    if counted["n_stations"] > 1:
-        # The block solver fails when there are fewer than k different shapes.
-        means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-5, solver="row")
-        assigned = means.setPredictionCol("cluster_id").fit(shapes).transform(shapes)
-    else:
-        assigned = shapes.withColumn("cluster_id", F.lit(0))
-    found = dict(assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features"))).collect())
-    centres = [found[cluster].tolist() if cluster in found else None for cluster in range(k)]
+
+
+def _distance_from_cluster_mean(assigned: DataFrame, k: int) -> Column:
+    means = dict(assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features"))).collect())
+    centres = [means[cluster].tolist() if cluster in means else None for cluster in range(k)]
     centre = F.get(constant(centres, "array<array<double>>"), "cluster_id")
     squares = F.zip_with("shape", centre, lambda share, mean: (share - mean) * (share - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.withColumn("distance", distance).drop("shape", "features")
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

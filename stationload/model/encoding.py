@@ -5,19 +5,25 @@ station is encoded by its *effects*: how far its log demand lies above that of a
 each hour of a working day and of the weekend, and over the whole daytime. A station that training
 never saw has no effects and is treated as average.
 
+The hourly effect is also the *offset* from which boosting starts. Leaves are too few to tell all
+sizes of station apart, least of all the rare huge ones, so the trees learn what the offset leaves
+open: the shape of the day, the day types, and how these differ between kinds of station.
+
 Slots with equal features are merged into one weighted *cell*. For squared error this gives the
 same splits and leaf values as the slots themselves, from a quarter to an eighth of the rows.
 """
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload import domain
+from stationload.demand.sheets import observed_slots
 from stationload.functions import clock
 from stationload.functions.estimates import log_target
 from stationload.functions.literals import constant
-from stationload.model.features import NUMERIC_FEATURES, feature_columns, observed_slots
+from stationload.model.features import NUMERIC_FEATURES, feature_columns
 
 CELL = ("nlc", "day_type", "hour", "is_peak")
 ENCODED = ("daytime_effect", "hourly_effects")
@@ -72,15 +78,22 @@ def station_effects(cells: DataFrame) -> DataFrame:
     )
 
 
+def offset(hour: Column | None = None) -> Column:
+    """The effect of a row's station at an hour, by default the row's own; 0 if it has none."""
+    index = period(F.col("day_type"), F.col("hour") if hour is None else hour)
+    return F.coalesce(F.get("hourly_effects", index), F.lit(0.0))
+
+
+def with_prediction(rows: DataFrame, trees: GBTRegressionModel) -> DataFrame:
+    """Like `with_inputs`, and add `prediction`, the estimate of ln(1 + passengers)."""
+    predicted = trees.transform(with_inputs(rows))
+    return predicted.withColumn("prediction", offset() + F.col("prediction"))
+
+
 def with_inputs(rows: DataFrame) -> DataFrame:
     """Add the input vector to rows that have the features and their station's `ENCODED` columns."""
     _, day_type, *numeric = feature_columns()
-    values = [
-        F.get("hourly_effects", period(day_type, F.col("hour"))),
-        F.col("daytime_effect"),
-        clock.day_code(day_type),
-        *numeric,
-    ]
+    values = [offset(), F.col("daytime_effect"), clock.day_code(day_type), *numeric]
     nominal = {"ml_attr": {"type": "nominal", "vals": list(domain.DAY_TYPES)}}
     names = [f"input_{place}" for place in range(len(values))]
     columns = (

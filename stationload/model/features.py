@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationload.demand.sheets import unroll
+from stationload.demand.sheets import observed_slots, of_year
 from stationload.domain import TRAIN_YEAR
 from stationload.functions import clock
 from stationload.functions.estimates import log_target
@@ -13,8 +13,8 @@ from stationload.operators.sampling import Draw, draw
 
 CATEGORICAL_FEATURES = ("nlc", "day_type")
 NUMERIC_FEATURES = (
-    *("hour", "num_lines", "num_modes", "has_mode", "inner_zone", "outer_zone"),
-    *("latitude", "longitude", "is_peak", "is_night"),
+    "hour", "num_lines", "num_modes", "has_mode", "inner_zone", "outer_zone",
+    "latitude", "longitude", "is_peak", "is_night",
 )
 FEATURES = (*CATEGORICAL_FEATURES, *NUMERIC_FEATURES)
 STATION_FEATURES = ("num_lines", "num_modes", "inner_zone", "outer_zone", "latitude", "longitude")
@@ -34,16 +34,6 @@ def feature_columns() -> list[Column]:
     return [derived[name].alias(name) if name in derived else F.col(name) for name in FEATURES]
 
 
-def of_year(lines: DataFrame, year: int) -> DataFrame:
-    """The lines of one year."""
-    return lines.where(F.col("survey_year") == year)
-
-
-def observed_slots(lines: DataFrame) -> DataFrame:
-    """The slot rows that have passengers, the only ones to learn from or be judged on."""
-    return unroll(lines).where("passengers IS NOT NULL")
-
-
 def with_station_codes(stations: DataFrame) -> DataFrame:
     """Add `nlc_code`, the station's place from 0 in numeric order of the keys."""
     numbered, _ = number_rows(stations, ["nlc"], "nlc_code")
@@ -58,7 +48,10 @@ def feature_table(lines: DataFrame, stations: DataFrame) -> DataFrame:
         "row_id",
         "slot",
         F.when(F.col("survey_year") == TRAIN_YEAR, "train").otherwise("test").alias("split"),
-        *(nlc, "nlc_code", day_type, clock.day_code(day_type).alias("day_code")),
+        nlc,
+        "nlc_code",
+        day_type,
+        clock.day_code(day_type).alias("day_code"),
         *numeric,
         "passengers",
         log_target(F.col("passengers")).alias("target"),

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from stationload import domain
 from stationload.crowding.thresholds import STATION_DAY, hourly_means
-from stationload.demand.sheets import slot_time
+from stationload.demand.sheets import observed_slots, of_year, slot_time
 from stationload.functions import clock
 from stationload.functions.estimates import residual_columns
 from stationload.functions.levels import QUARTILES, crowding_level
 from stationload.functions.literals import constant
 from stationload.model.bundle import Bundle
 from stationload.model.encoding import ENCODED
-from stationload.model.features import STATION_FEATURES, observed_slots, of_year
+from stationload.model.features import STATION_FEATURES
 from stationload.operators.joins import lookup_join
 
 RESIDUALS = ("actual", "predicted", "residual", "abs_residual", "rel_residual")
@@ -71,7 +71,7 @@ def observed_in(stretches: DataFrame) -> DataFrame:
 
 def model_residuals(lines: DataFrame, stations: DataFrame, bundle: Bundle) -> DataFrame:
     """The test year's observed slots against a bundle's predictions, with the stations' names."""
-    encoded = stations.join(bundle.stations.select("nlc", *ENCODED), "nlc", "left")
+    encoded = stations.drop(*ENCODED).join(bundle.stations.select("nlc", *ENCODED), "nlc", "left")
     predicted = bundle.predict(by_stretch(of_year(lines, domain.TEST_YEAR), encoded))
     return with_residuals(observed_in(predicted), F.col("predicted"))
 

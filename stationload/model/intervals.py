@@ -10,19 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationload.functions.estimates import inverse_target, log_target, round_even
-from stationload.model.encoding import CELL, VECTOR, with_inputs
+from stationload.model.encoding import CELL, VECTOR, with_prediction
 from stationload.model.forecasts import by_stretch, observed_in
 from stationload.model.training import Parameters, TrainingSet
-from stationload.operators.joins import lookup_join
+from stationload.operators.lineage import materialize
 
 LEVELS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 _SPREAD_DEPTH = 5
 _MIN_SLOTS_PER_GROUP = 200
+_SKETCH_ACCURACY = 1000
 # Going to logarithms and back must not move a quantile off the very value that it stands on.
 _DIGITS = 10
 
 
-def prediction_intervals(lines: DataFrame, stations: DataFrame, parameters: Parameters) -> DataFrame:
+def prediction_intervals(
+    lines: DataFrame, stations: DataFrame, parameters: Parameters
+) -> DataFrame:
     """Per cell of both years, its `n` slots, the learned `LEVELS`, and how many lie inside them."""
     data = TrainingSet(lines, stations)
     centre = data.fit(parameters, parameters.production_trees(0))
@@ -37,16 +40,17 @@ def prediction_intervals(lines: DataFrame, stations: DataFrame, parameters: Para
         seed=parameters.seed,
     ).fit(centre.transform(data.cells).withColumn("spread", spread))
 
-    stretches = grouping.transform(centre.transform(with_inputs(by_stretch(lines, data.stations))))
+    stretches = grouping.transform(with_prediction(by_stretch(lines, data.stations), centre))
     group = ["usual_spread", "is_night"]
     residual = log_target(F.col("passengers")) - F.col("prediction")
-    offsets = observed_in(stretches).groupBy(*group)
-    offsets = offsets.agg(F.percentile_approx(residual, list(LEVELS.values()), 1000).alias("offsets"))
+    quantiles = F.percentile_approx(residual, list(LEVELS.values()), _SKETCH_ACCURACY)
+    margins = materialize(observed_in(stretches).groupBy(*group).agg(quantiles.alias("margins")))
     bounds = {
-        name: round_even(inverse_target(F.col("prediction") + F.get("offsets", place)), _DIGITS)
+        name: round_even(inverse_target(F.col("prediction") + F.get("margins", place)), _DIGITS)
         for place, name in enumerate(LEVELS)
     }
-    bounded = lookup_join(stretches, offsets, group, "inner").withColumns(bounds)
+    # There are at most two groups per leaf of the shallow tree, 64 in all.
+    bounded = stretches.join(F.broadcast(margins), group).withColumns(bounds)
     cells = observed_in(bounded).groupBy(*CELL)
     return cells.agg(
         F.count("*").alias("n"),

@@ -12,30 +12,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationload import domain
+from stationload.demand.sheets import observed_slots, of_year
 from stationload.functions import clock
 from stationload.functions.estimates import inverse_target, log_target
-from stationload.model import encoding
-from stationload.model.features import observed_slots, of_year
-from stationload.model.forecasts import with_residuals
+from stationload.model import encoding, evaluation, training
+from stationload.model.forecasts import last_year_residuals, model_residuals, with_residuals
+from stationload.operators.concurrency import concurrently
 from stationload.operators.joins import lookup_join
 from stationload.operators.lineage import materialize
+from stationload.operators.unions import union_all
 from stationload.tasks import recurrent
 
 
-def _sequences(lines: DataFrame, stations: DataFrame) -> DataFrame:
-    day_type = F.col("day_type")
+def compare_models(
+    lines: DataFrame, stations: DataFrame, parameters: training.Parameters
+) -> DataFrame:
+    """The test-year accuracy of the network, the boosted trees and the last-year forecast."""
+    data = training.validation_set(lines, stations, parameters)
+    forecasts = {
+        "recurrent_network": lambda: recurrent_residuals(lines, data.stations),
+        "boosted_trees": lambda: model_residuals(
+            lines, data.stations, training.validate(data, parameters).bundle()
+        ),
+        "last_year": lambda: last_year_residuals(lines),
+    }
 
-    def effect(_, index):
-        at_slot = F.get("hourly_effects", encoding.period(day_type, clock.slot_hour(index)))
-        return F.coalesce(at_slot, F.lit(0.0))
+    def judge(model: str) -> DataFrame:
+        accuracy = evaluation.accuracy(forecasts[model]())
+        return materialize(accuracy.select(F.lit(model).alias("model"), "*"))
 
-    return lookup_join(lines, stations.select("nlc", *encoding.ENCODED), ["nlc"]).select(
-        *("row_id", "survey_year", "day_type", "slots"),
-        clock.day_code(day_type).alias("day_code"),
-        clock.is_working_day(day_type).cast("double").alias("is_working_day"),
-        F.coalesce("daytime_effect", F.lit(0.0)).alias("daytime_effect"),
-        F.transform("slots", effect).alias("effects"),
-    )
+    return union_all(*concurrently(lines.sparkSession, *(partial(judge, m) for m in forecasts)))
+
+
+def _sequences(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    """Lines with the network's inputs: a few figures for the day, and one effect per slot."""
+    day_type = F.col("day_type")
+    effects = F.transform("slots", lambda _, index: encoding.offset(clock.slot_hour(index)))
+    inputs = {
+        "day_code": clock.day_code(day_type),
+        "is_working_day": clock.is_working_day(day_type).cast("double"),
+        "daytime_effect": F.coalesce("daytime_effect", F.lit(0.0)),
+        "effects": effects,
+    }
+    encoded = lookup_join(lines, stations.select("nlc", *encoding.ENCODED), ["nlc"])
+    return encoded.withColumns(inputs).select("row_id", "survey_year", "day_type", "slots", *inputs)
 
 
 def _usual_days(days: DataFrame) -> np.ndarray:
@@ -57,17 +77,18 @@ def recurrent_residuals(
 ) -> DataFrame:
     """Train the network and compare it with the test year. `stations` have their encoding."""
     days = _sequences(lines, stations)
-    training = of_year(days, domain.TRAIN_YEAR)
-    training = materialize(training.sortWithinPartitions(F.xxhash64(F.lit(seed), "row_id")))
-    usual = _usual_days(training)
+    shuffled = F.xxhash64(F.lit(seed), "row_id")
+    examples = materialize(of_year(days, domain.TRAIN_YEAR).sortWithinPartitions(shuffled))
+    usual = _usual_days(examples)
 
     shape = recurrent.N_INPUTS + hidden_units, hidden_units + 1
     weights = np.random.default_rng(seed).normal(scale=0.15, size=shape)
+    # The output starts as the sum of the first two inputs: the usual day and the station's effect.
     weights[:, -1] = np.arange(len(weights)) < 2
     for epoch in range(epochs):
         rate = learning_rate * (1 - epoch / epochs)
         step = partial(recurrent.train, weights=weights, usual=usual, rate=rate)
-        copies = training.mapInArrow(step, "weights array<double>, n_days bigint")
+        copies = examples.mapInArrow(step, "weights array<double>, n_days bigint")
         averaged = copies.select("n_days", F.posexplode("weights")).groupBy("pos")
         averaged = averaged.agg(F.expr("sum(col * n_days) / sum(n_days)"))
         weights = np.reshape([weight for _, weight in sorted(averaged.collect())], shape)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from stationload import domain
 from stationload.crowding.thresholds import daytime_quartiles
+from stationload.demand.sheets import of_year
 from stationload.functions.literals import constant_table
 from stationload.model import encoding
 from stationload.model.bundle import PRODUCTION, VALIDATION, Bundle
-from stationload.model.features import draw_holdout, of_year
+from stationload.model.features import draw_holdout
 from stationload.operators.concurrency import concurrently
 from stationload.operators.joins import Lookup
 from stationload.operators.lineage import materialize, measure
@@ -22,6 +23,11 @@ from stationload.operators.lineage import materialize, measure
 # Tuning candidates as (tree depth, learning rate).
 CANDIDATES = ((6, 0.08), (6, 0.16), (8, 0.08), (8, 0.16))
 
+_CURVE_SCHEMA = """iteration int, n_fit bigint, n_holdout bigint,
+    fit_rmse double, holdout_rmse double, is_best boolean"""
+_TRIALS_SCHEMA = """max_depth int, learning_rate double, n_fit bigint, n_holdout bigint,
+    best_iteration int, holdout_rmse double, is_best boolean"""
+
 
 @dataclass(frozen=True)
 class Parameters:
@@ -37,7 +43,7 @@ class Parameters:
     patience: int = 40
     holdout_percent: int = 15
     min_production_trees: int = 50
-    max_bins: int = 256
+    max_bins: int = 64
 
     @property
     def production_awaits_validation(self) -> bool:
@@ -50,7 +56,7 @@ class Parameters:
 
 
 class TrainingSet:
-    """Encoded, weighted cells, prepared once for any number of fits.
+    """Encoded, weighted cells, labelled net of their offset and prepared once for many fits.
 
     Their order and partitioning depend on the data alone, so equal data gives equal trees.
     """
@@ -70,11 +76,13 @@ class TrainingSet:
         effects = encoding.station_effects(cells.where("NOT is_holdout"))
         encoded = Lookup(stations.join(effects, "nlc", "left"))
         self.stations = encoded.table
-        vectors = encoding.with_inputs(encoded.join(cells, ["nlc"]))
-        vectors = vectors.repartition(_task_count(self._totals["n_cells"]), *encoding.CELL)
-        vectors = vectors.sortWithinPartitions(*encoding.CELL, "is_holdout")
+        label = (F.col("label") - encoding.offset()).alias("label")
         self.cells = materialize(
-            vectors.select(encoding.VECTOR, "label", "weight", "scatter", "is_holdout")
+            encoding.with_inputs(encoded.join(cells, ["nlc"]))
+            .select(*encoding.CELL, encoding.VECTOR, label, "weight", "scatter", "is_holdout")
+            .repartition(_task_count(self._totals["n_cells"]), *encoding.CELL)
+            .sortWithinPartitions(*encoding.CELL, "is_holdout")
+            .drop(*encoding.CELL)
         )
 
     def fit(self, parameters: Parameters, n_trees: int) -> GBTRegressionModel:
@@ -156,13 +164,12 @@ class Validation:
     def learning_curve(self) -> DataFrame:
         """The errors on fit and holdout rows after each iteration until training stopped."""
         errors = zip(self.data.errors(self.grown, held_out=False), self.holdout_errors)
+        sizes = self.data.n_fit, self.data.n_holdout
         rows = (
-            (iteration, self.data.n_fit, self.data.n_holdout, *pair, iteration == self.best_iteration)
-            for iteration, pair in enumerate(errors)
+            (iteration, *sizes, fit_error, holdout_error, iteration == self.best_iteration)
+            for iteration, (fit_error, holdout_error) in enumerate(errors)
         )
-        schema = "iteration int, n_fit bigint, n_holdout bigint, fit_rmse double"
-        schema += ", holdout_rmse double, is_best boolean"
-        return constant_table(self.data.cells.sparkSession, rows, schema)
+        return constant_table(self.data.cells.sparkSession, rows, _CURVE_SCHEMA)
 
 
 def validation_set(lines: DataFrame, stations: DataFrame, parameters: Parameters) -> TrainingSet:
@@ -183,7 +190,8 @@ def validate(data: TrainingSet, parameters: Parameters) -> Validation:
         errors = data.errors(grown, held_out=True)
         best, last = early_stop(errors, parameters.patience)
         if last is not None or n_trees == parameters.max_trees:
-            return Validation(data, parameters, grown, errors[: best + parameters.patience + 1], best)
+            until_stop = errors[: best + parameters.patience + 1]
+            return Validation(data, parameters, grown, until_stop, best)
         n_trees = min(parameters.max_trees, 4 * n_trees)
 
 
@@ -224,6 +232,4 @@ def tune(
         (depth, rate, data.n_fit, data.n_holdout, best_iteration, error, place == 0)
         for place, (error, depth, rate, best_iteration) in enumerate(trials)
     )
-    schema = "max_depth int, learning_rate double, n_fit bigint, n_holdout bigint"
-    schema += ", best_iteration int, holdout_rmse double, is_best boolean"
-    return constant_table(spark, rows, schema)
+    return constant_table(spark, rows, _TRIALS_SCHEMA)

@@ -25,9 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         by_node = links.mapInArrow(to_stars, _LINK).repartition("node")
         links = materialize(by_node.mapInArrow(to_stars, _LINK))
         ends = links.selectExpr("stack(2, node, parent, parent, node) AS (parent, neighbour)")
-        lowest = ends.groupBy("parent").agg(F.expr("min(neighbour) lowest"), F.expr("count(*) n"))
+        lowest = ends.groupBy("parent").agg(
+            F.min("neighbour").alias("lowest"), F.count("*").alias("n")
+        )
         # In a finished star, every node but the root has one link, and that leads to the root.
         inner = Lookup(lowest.where("lowest < parent AND n > 1").drop("n"))
         if not inner.n_rows:
             return links.withColumnRenamed("parent", "root")
-        links = inner.join(links, ["parent"]).selectExpr("node", "coalesce(lowest, parent) parent")
+        links = inner.join(links, ["parent"])
+        links = links.select("node", F.coalesce("lowest", "parent").alias("parent"))

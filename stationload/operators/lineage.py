@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from stationload.sources.scratch import shared_folder
+from stationload.sources.scratch import new_folder, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,3 +19,13 @@ def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder as Parquet and continue from there.
+
+    For very many narrow rows that are scanned repeatedly, this is much cheaper than a checkpoint.
+    """
+    path = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

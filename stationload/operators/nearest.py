@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationload.operators.joins import Lookup, lookup_join
+from stationload.operators.joins import Lookup
 from stationload.operators.lineage import materialize
-from stationload.operators.profiling import union_all
 from stationload.operators.ranking import first_per_key
+from stationload.operators.unions import union_all
 
 EARTH_RADIUS_M = 6_371_000
 _AXES = ("x", "y", "z")

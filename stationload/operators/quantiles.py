@@ -63,7 +63,7 @@ def grouped_quantiles(
 def _sorted_quantiles(
     rows: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:
-    ordered = rows.groupBy(*keys).agg(F.expr("sort_array(flatten(collect_list(values))) values"))
+    ordered = rows.groupBy(*keys).agg(F.expr("sort_array(flatten(collect_list(values))) AS values"))
     # Nulls sort first, so the values start where the smallest one is found.
     count = "coalesce(size(values) + 1 - array_position(values, array_min(values)), 0)"
     neighbours = (
@@ -106,6 +106,7 @@ def exact_quantiles(
         narrowed = ranges.table.where(~too_wide).unionByName(narrowed)
         ranges = Lookup(narrowed, too_wide=F.count_if(too_wide))
 
+    # A range with equal ends is known already. Only the values of the others are fetched.
     mixed = inside(ranges, F.col("low") < F.col("high")).groupBy(*keys, "n", "below", "size")
     mixed = mixed.agg(F.expr("sort_array(collect_list(value)) AS values"))
     known = ranges.table.where("low <=> high").unionByName(mixed, allowMissingColumns=True)
@@ -127,7 +128,9 @@ def _band(value: Column) -> Column:
 
 
 def _extent() -> list[Column]:
-    return [F.expr("count(value) size"), F.expr("min(value) low"), F.expr("max(value) high")]
+    """Aggregates for how many values a range holds, and for its ends."""
+    value = F.col("value")
+    return [F.count(value).alias("size"), F.min(value).alias("low"), F.max(value).alias("high")]
 
 
 def _wanted(pieces: DataFrame, parent: Sequence[str], levels: Mapping[str, float]) -> DataFrame:

@@ -20,7 +20,8 @@ def _extreme_per_key(
 ) -> DataFrame:
     ordering = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.expr(f"{pick}(`{c}`, {ordering}) `{c}`") for c in others))
+    picked = (F.expr(f"{pick}(`{name}`, {ordering}) AS `{name}`") for name in others)
+    return rows.groupBy(*keys).agg(*picked)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

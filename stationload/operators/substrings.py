@@ -23,7 +23,7 @@ def all_containing(terms: DataFrame, texts: DataFrame) -> DataFrame:
 
     Terms are distinct and not empty. Every character is literal and case matters.
     """
-    return _matches(terms, texts, lambda pieces: pieces).distinct()
+    return _matches(terms, texts).distinct()
 
 
 def first_containing(terms: DataFrame, texts: DataFrame, order: Sequence[str], k: int) -> DataFrame:
@@ -40,7 +40,7 @@ def first_containing(terms: DataFrame, texts: DataFrame, order: Sequence[str], k
 
 
 def _matches(
-    terms: DataFrame, texts: DataFrame, thin_out: Callable[[DataFrame], DataFrame]
+    terms: DataFrame, texts: DataFrame, thin_out: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """Matches, some more than once. `thin_out` may drop needless rows ahead of a shuffle."""
     length = F.least(F.length("term"), F.lit(PIECE_LENGTH + 1))
@@ -55,10 +55,15 @@ def _matches(
         .where("length <= available")
         .select(F.expr("substring(piece, 1, length) AS term"), *payload)
     )
-    matches = wanted.join(pieces if wanted.is_small else thin_out(pieces), ["term"], "left_semi")
+    if wanted.is_small or not thin_out:
+        matches = wanted.join(pieces, ["term"], "inner")
+    else:
+        # Thinned out, no term is frequent any more, so there are no hot keys to look for.
+        matches = wanted.join(thin_out(pieces), ["term"], "inner", key_source=wanted.table)
 
     long_texts = texts.where(F.length("text") > PIECE_LENGTH)
-    if len(lengths) == len(wanted.metrics["lengths"]) or long_texts.isEmpty():
+    has_long_terms = PIECE_LENGTH + 1 in wanted.metrics["lengths"]
+    if not has_long_terms or long_texts.isEmpty():
         return matches
     long_terms = wanted.table.where(F.length("term") > PIECE_LENGTH)
     return matches.unionByName(_long_matches(long_terms, long_texts).select("term", *payload))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationload.demand.inputs import Inputs
-from stationload.demand.stations import hub_stations
+from stationload.demand.sheets import observed_slots, of_year
+from stationload.demand.stations import at_hubs
+from stationload.domain import TEST_YEAR
 from stationload.model import evaluation
 from stationload.model.forecasts import RESIDUALS, last_year_residuals
-from stationload.operators.joins import lookup_join
 from stationload.plans.common_sql import DAY_LIST, histogram, statement
 
 
@@ -16,7 +17,8 @@ def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-year forecast and its residuals for every observed slot of 2024."""
-    return _residuals(spark, data_dir).select("row_id", "slot", "nlc", "day_type", "hour", *RESIDUALS)
+    residuals = _residuals(spark, data_dir)
+    return residuals.select("row_id", "slot", "nlc", "day_type", "hour", *RESIDUALS)
 
 
 BASELINE_RESIDUALS_SQL = statement("""
@@ -65,9 +67,8 @@ BASELINE_BIAS_BY_TIME_SQL = statement(f"""
 def baseline_hub_peak_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the last-year forecast falls short at the watched stations in the rush hour."""
     inputs = Inputs(spark, data_dir)
-    hubs = hub_stations(inputs.catalogue, inputs.read("hub_names"))
-    at_hubs = lookup_join(inputs.lines, hubs, ["nlc"], "inner")
-    return evaluation.hub_peak_bias(last_year_residuals(at_hubs))
+    lines = at_hubs(inputs.lines, inputs.catalogue, inputs.read("hub_names"))
+    return evaluation.hub_peak_bias(last_year_residuals(lines))
 
 
 BASELINE_HUB_PEAK_BIAS_SQL = statement("""
@@ -114,4 +115,6 @@ BASELINE_RESIDUAL_HISTOGRAM_SQL = statement(f"""
 
 def baseline_residual_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 20,000 actual and predicted pairs for a scatter plot."""
-    return evaluation.scatter_sample(_residuals(spark, data_dir))
+    lines = Inputs(spark, data_dir).lines
+    slots = observed_slots(of_year(lines, TEST_YEAR))
+    return evaluation.scatter_sample(last_year_residuals(lines), slots=slots)

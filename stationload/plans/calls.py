@@ -107,7 +107,8 @@ ANSWER_STATION_DETAILS_SQL = statement("""
         SELECT text, nlc, display_name, station_name, asc_code, fare_zone,
                coalesce(COLUMNS('er_zone$|^num_'), 0),
                fully_gated, hub, is_active, is_operated, coalesce(COLUMNS('itude$'), 0)
-        FROM (SELECT *, lower(unnest([nlc::TEXT, unique_name, station_name])) AS text FROM v_station)
+        FROM (SELECT *, lower(unnest([nlc::TEXT, unique_name, station_name])) AS text
+              FROM v_station)
         WHERE text != '' QUALIFY row_number() OVER (PARTITION BY text ORDER BY first_row_id) = 1
     ) records ON text = lower(station_text)
     WHERE route = 'detail'
@@ -140,7 +141,7 @@ REQUEST_FEATURES_SQL = statement(f"""
 
 
 def request_history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the log into a 30-day history, and count the kept and expired calls per day and route."""
+    """Load the log into a 30-day history, and count kept and expired calls per day and route."""
     requests = Inputs(spark, data_dir).read("api_requests")
     stored = history.update_history(requests, new_folder(spark, "history"))
     return history.retention_report(requests, stored)

@@ -144,7 +144,8 @@ _VIEWS = {
     "v_checked_item": f"""
         SELECT body_id, requested_at, pos, nlc, day_type,
                try_cast(trim(hour_text, {SPACE}) AS INT) AS hour,
-               coalesce(error_code, {TEXT_ERROR}, if(nlc IS NULL, 'station_not_found', 'ok')) outcome
+               coalesce(error_code, {TEXT_ERROR},
+                        if(nlc IS NULL, 'station_not_found', 'ok')) AS outcome
         FROM v_item LEFT JOIN v_day ON lower(spelling) = lower(trim(day_text, {SPACE}))
         LEFT JOIN v_match USING (station_text)""",
 }
@@ -171,5 +172,6 @@ def histogram(values: str) -> str:
             FROM ({values}) JOIN spans USING (variable, bins) WHERE x IS NOT NULL GROUP BY ALL)
         SELECT variable, bin::INT AS bin, lo + bin * (hi - lo) / bins AS lower_edge,
                lo + (bin + 1) * (hi - lo) / bins AS upper_edge, coalesce(n, 0) AS n
-        FROM (SELECT *, unnest(range(bins)) AS bin FROM spans) LEFT JOIN counts USING (variable, bin)
+        FROM (SELECT *, unnest(range(bins)) AS bin FROM spans)
+        LEFT JOIN counts USING (variable, bin)
     """

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationload.calls.answers import checked_items
 from stationload.calls.resolution import StationIndex
-from stationload.calls.usage import with_station
+from stationload.calls.validation import checked_items
 from stationload.crowding import advice, interchanges, places, thresholds
 from stationload.crowding.thresholds import typical_days
 from stationload.demand.inputs import Inputs
@@ -67,7 +66,8 @@ QUIETER_NEARBY_STATION_SQL = statement("""
                    pow(sin(radians(b.latitude - a.latitude) / 2), 2)
                    + cos(radians(a.latitude)) * cos(radians(b.latitude))
                      * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS distance_m
-        FROM v_station a JOIN v_station b ON b.latitude BETWEEN a.latitude - 0.1 AND a.latitude + 0.1
+        FROM v_station a
+        JOIN v_station b ON b.latitude BETWEEN a.latitude - 0.1 AND a.latitude + 0.1
         WHERE a.longitude + b.longitude IS NOT NULL AND distance_m <= 1000),
     best AS (
         SELECT near.*, day_type, hour, crowding_level AS other_level
@@ -87,7 +87,8 @@ def interchange_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
     return interchanges.complex_crowding(inputs.read("interchanges"), typical_days(inputs.lines))
 
 
-_MEMBERS_SQL = "SELECT DISTINCT * FROM interchanges WHERE complex_id IS NOT NULL AND nlc IS NOT NULL"
+_MEMBERS_SQL = """
+    SELECT DISTINCT * FROM interchanges WHERE complex_id IS NOT NULL AND nlc IS NOT NULL"""
 INTERCHANGE_CROWDING_SQL = statement(f"""
     SELECT complex_id, day_type, hour, n_members, count(*) AS n_measured, sum(typical) AS typical,
            {LEVEL_LIST}[max(list_position({LEVEL_LIST}, crowding_level))] AS worst_level
@@ -126,7 +127,7 @@ def least_crowded_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     bodies = inputs.read_spread("request_bodies").select("body_id", "body_text").distinct()
     items = checked_items(bodies).where("error_code IS NULL")
-    options = with_station(items, StationIndex(inputs.named_stations))
+    options = StationIndex(inputs.named_stations).matched_calls(items)
     return advice.least_crowded(options, typical_days(inputs.lines))
 
 
@@ -144,7 +145,7 @@ def travel_now_or_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     log = inputs.read("api_requests").where("route = 'now'")
     log = log.select("request_id", "requested_at", "station_text")
-    calls = with_station(log.distinct(), StationIndex(inputs.named_stations), log)
+    calls = StationIndex(inputs.named_stations).matched_calls(log.distinct(), log)
     return advice.best_wait(calls, inputs.lines)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationload.demand import stations, statistics
-from stationload.demand.fact import preview, with_attributes
+from stationload.demand.fact import preview
 from stationload.demand.inputs import Inputs
-from stationload.operators.profiling import value_counts
+from stationload.demand.statistics import NUMERIC_ATTRIBUTES
 from stationload.plans.common_sql import DAY_LIST, histogram, statement
 from stationload.plans.preparation import stored_fact
 from stationload.sources import schemas
@@ -104,8 +104,7 @@ ZERO_SHARE_SQL = statement("""
 
 def station_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many measured stations have each number of lines and of modes."""
-    counts = value_counts(Inputs(spark, data_dir).stations, ["num_lines", "num_modes"])
-    return counts.withColumnRenamed("count", "n_stations")
+    return statistics.line_and_mode_counts(Inputs(spark, data_dir).stations)
 
 
 STATION_VALUE_COUNTS_SQL = statement("""
@@ -169,7 +168,8 @@ def demand_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 DEMAND_BOX_STATS_SQL = statement("""
     WITH logs AS (SELECT day_type, ln(1 + passengers) AS x FROM v_demand WHERE x IS NOT NULL)
     SELECT day_type, count(*) AS n, q1, median, q3,
-           min(x) FILTER (x >= q1 - reach) whisker_low, max(x) FILTER (x <= q3 + reach) whisker_high,
+           min(x) FILTER (x >= q1 - reach) AS whisker_low,
+           max(x) FILTER (x <= q3 + reach) AS whisker_high,
            count(*) FILTER (x < q1 - reach) AS outliers_low,
            count(*) FILTER (x > q3 + reach) AS outliers_high
     FROM logs JOIN (SELECT day_type, quantile_cont(x, 0.25) AS q1, median(x) AS median,
@@ -182,19 +182,16 @@ DEMAND_BOX_STATS_SQL = statement("""
 def demand_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear correlation of each numeric fact column with passengers."""
     inputs = Inputs(spark, data_dir)
-    attributes = inputs.dimension.select("nlc", *statistics.NUMERIC_ATTRIBUTES)
-    return statistics.correlations(with_attributes(inputs.spread_lines, attributes))
+    return statistics.correlations(inputs.lines, inputs.dimension)
 
 
 DEMAND_CORRELATIONS_SQL = statement(
     " UNION ALL ".join(
         f"""SELECT '{name}' AS feature, count(*) AS n,
                    if(count(DISTINCT x) > 1 AND count(DISTINCT y) > 1, corr(x, y), NULL) AS r
-            FROM (SELECT {name}::DOUBLE AS x, passengers AS y FROM v_fact) WHERE x + y IS NOT NULL"""
-        for name in (
-            *("passengers", "hour", "minute", *statistics.NUMERIC_ATTRIBUTES),
-            *("is_peak", "is_night", "survey_year"),
-        )
+            FROM (SELECT {name}::DOUBLE AS x, passengers AS y FROM v_fact)
+            WHERE x + y IS NOT NULL"""
+        for name in ("passengers", "survey_year", *schemas.SLOT_TIME, *NUMERIC_ATTRIBUTES)
     )
 )
 

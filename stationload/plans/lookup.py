@@ -16,8 +16,10 @@ def ready_made_queries() -> dict[str, Query]:
     """Every public function of this package that takes `spark` and `data_dir`."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, query in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-            if name[0] != "_" and list(inspect.signature(query).parameters) == ["spark", "data_dir"]:
+        module = importlib.import_module(entry.name)
+        for name, query in inspect.getmembers(module, inspect.isfunction):
+            parameters = list(inspect.signature(query).parameters)
+            if parameters == ["spark", "data_dir"] and not name.startswith("_"):
                 found[name] = query
     return found
 

@@ -7,15 +7,13 @@ and save one. To answer in seconds, queries cap training at ten trees, which the
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationload.demand.inputs import Inputs
 from stationload.functions.literals import constant_table
 from stationload.jobs import train
 from stationload.model import clusters, evaluation, features, intervals, sequence, training
 from stationload.model.bundle import VALIDATION, Bundle, load_bundle
-from stationload.model.forecasts import RESIDUALS, last_year_residuals, model_residuals
-from stationload.operators.profiling import union_all
+from stationload.model.forecasts import RESIDUALS, model_residuals
 from stationload.plans.common_sql import DAY_LIST, statement
 from stationload.plans.preparation import stored_fact
 from stationload.sources.scratch import new_folder
@@ -97,7 +95,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         (name, features.FEATURES.index(name) + 1, share, rank)
         for rank, (name, share) in enumerate(shares.items(), 1)
     )
-    return constant_table(spark, rows, "feature string, feature_pos int, importance double, rank int")
+    schema = "feature string, feature_pos int, importance double, rank int"
+    return constant_table(spark, rows, schema)
 
 
 def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +113,7 @@ def score_test_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnose_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the saved validation model errs: by hour, day type, station, and at hubs in the peak."""
+    """Where the saved validation model errs: by hour, day type, station and at hubs in the peak."""
     inputs = Inputs(spark, data_dir)
     return evaluation.diagnose(_saved_model_residuals(inputs), inputs.read("hub_names"))
 
@@ -143,15 +142,5 @@ def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2024 accuracy of a recurrent network, the boosted trees and the last-year forecast."""
-    inputs = Inputs(spark, data_dir)
-    bundle = _validation(inputs).bundle()
-    forecasts = {
-        "recurrent_network": sequence.recurrent_residuals(inputs.spread_lines, bundle.stations),
-        "boosted_trees": model_residuals(inputs.spread_lines, inputs.stations, bundle),
-        "last_year": last_year_residuals(inputs.lines),
-    }
-    scores = (
-        evaluation.accuracy(residuals).select(F.lit(model).alias("model"), "*")
-        for model, residuals in forecasts.items()
-    )
-    return union_all(*scores)
+    inputs, parameters = Inputs(spark, data_dir), session_parameters(spark)
+    return sequence.compare_models(inputs.spread_lines, inputs.stations, parameters)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationload.demand import definitions, fact, sheets, stations
 from stationload.demand.inputs import DEFINITION_TABLES, Inputs
-from stationload.demand.revisions import apply_revisions
+from stationload.demand.revisions import apply_revisions, winning_revisions
 from stationload.demand.stored import StoredFact
 from stationload.jobs import prepare, publish, revise
-from stationload.plans.common_sql import CATALOGUE, DAY_LIST, SHEET, statement
+from stationload.plans.common_sql import DAY_LIST, SHEET, statement
 from stationload.sources import schemas
 from stationload.sources.scratch import new_folder
 
@@ -62,7 +62,7 @@ DEFINITION_DUPLICATES_SQL = f"""
 
 
 def metadata_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per network, proof that adding station attributes keeps the row count, and what lacks them."""
+    """Per network, proof that adding attributes keeps the row count, and what lacks them."""
     inputs = Inputs(spark, data_dir)
     return fact.join_audit(inputs.lines, inputs.dimension)
 
@@ -113,10 +113,11 @@ def upsert_sheet_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the republished lines into a stored fact, and return all rows with their origin."""
     inputs = Inputs(spark, data_dir)
     merged, _ = stored_fact(inputs).merge(inputs.read("entry_revisions"), inputs.dimension)
+    kept = ("slot", *sheets.SHEET, "nlc", "station_name", "passengers", "is_peak", "is_night")
     return merged.rows().selectExpr(
         "nvl2(revision_id, 'revision', 'sheet') AS origin",
         "coalesce(revision_id, row_id) AS source_id",
-        *("slot", *sheets.SHEET, "nlc", "station_name", "passengers", "is_peak", "is_night"),
+        *kept,
     )
 
 
@@ -132,7 +133,8 @@ def refresh_changed_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     revisions = inputs.read("entry_revisions")
     revise.store_quartiles(inputs.lines, path)
     affected = revise.revised_stations(revisions)
-    merged = apply_revisions(affected.join(inputs.lines, ["nlc"], "left_semi"), revisions)
+    of_affected = affected.join(inputs.lines, ["nlc"], "left_semi")
+    merged = apply_revisions(of_affected, winning_revisions(revisions))
     return revise.refresh_quartiles(merged, affected, path)
 
 
@@ -142,6 +144,7 @@ REFRESH_CHANGED_QUARTILES_SQL = statement("""
     FROM (SELECT DISTINCT nlc FROM entry_revisions
           WHERE nlc IS NOT NULL AND survey_year IN (2023, 2024))
     LEFT JOIN v_quartile USING (nlc)
-    LEFT JOIN (SELECT nlc, count(passengers) merged_n, quantile_cont(passengers, [0.25, 0.5, 0.75]) q
+    LEFT JOIN (SELECT nlc, count(passengers) AS merged_n,
+                      quantile_cont(passengers, [0.25, 0.5, 0.75]) AS q
                FROM v_merged WHERE hour >= 5 GROUP BY nlc) USING (nlc)
 """)

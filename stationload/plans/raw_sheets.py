@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationload.demand import audit, profiles, sheets
+from stationload.demand import audit, profiles
 from stationload.demand.inputs import Inputs
-from stationload.demand.stations import hub_stations
-from stationload.operators.joins import lookup_join
-from stationload.operators.profiling import null_profile
+from stationload.demand.stations import at_hubs
 from stationload.plans.common_sql import SHEET, statement
 from stationload.sources import schemas
 
@@ -30,8 +28,7 @@ AUDIT_RAW_SHEETS_SQL = statement(f"""
 
 def sheet_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in each column of the sheets, worst first."""
-    rows = Inputs(spark, data_dir).sheets
-    return null_profile(rows, rows.drop("row_id", *sheets.SHEET).columns)
+    return audit.nulls_per_column(Inputs(spark, data_dir).sheets)
 
 
 _SHEET_COLUMNS = [*schemas.STATION, *schemas.COUNTS]
@@ -77,7 +74,8 @@ def zero_stations_per_slot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ZERO_STATIONS_PER_SLOT_SQL = statement("""
     SELECT *, CASE WHEN rank <= 10 THEN 'most' WHEN rank >= 87 THEN 'fewest' END AS band
-    FROM (SELECT survey_year, day_type, slot, count(*) AS n_valid, count(*) FILTER (x = 0) AS n_zero,
+    FROM (SELECT survey_year, day_type, slot, count(*) AS n_valid,
+                 count(*) FILTER (x = 0) AS n_zero,
                  row_number() OVER (PARTITION BY survey_year, day_type
                                     ORDER BY n_zero DESC, slot_index)::INT AS rank
           FROM (SELECT survey_year, day_type, unnest(cells) AS x, unnest(range(96)) AS slot_index
@@ -129,9 +127,8 @@ STATION_NAME_SEARCH_SQL = """
 def hub_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 96-slot profile of each watched station in every sheet, under its sheet name."""
     inputs = Inputs(spark, data_dir)
-    hubs = hub_stations(inputs.catalogue, inputs.read("hub_names"))
-    names = lookup_join(inputs.sheets, hubs, ["nlc"], "left_semi").select("station_name")
-    return profiles.named_profiles(inputs.sheets, names)
+    watched = at_hubs(inputs.sheets, inputs.catalogue, inputs.read("hub_names"))
+    return profiles.named_profiles(inputs.sheets, watched.select("station_name"))
 
 
 HUB_DAILY_PROFILES_SQL = statement(f"""

@@ -119,13 +119,17 @@ class Draft(Snapshot):
         rows.write.parquet(f"{self.root}/{path}")
         self._record(part, {path: section}, rows)
 
-    def add_by_date(self, rows: DataFrame, date: Column, part: str = ROWS) -> None:
-        """Add rows to one section per date. Busy dates are split and quiet ones share a task."""
+    def add_by_section(self, rows: DataFrame, section: Column, part: str = ROWS) -> None:
+        """Add each row to the section that it names. Large ones are written by several tasks."""
         path = self._new_path(part)
-        dated = rows.withColumn(_SECTION, date).hint("rebalance", _SECTION)
-        dated.write.partitionBy(_SECTION).parquet(f"{self.root}/{path}")
-        names = files.names_in(self.spark, f"{self.root}/{path}")
-        self._record(part, {f"{path}/{n}": n.split("=")[1] for n in names if "=" in n}, rows)
+        labelled = rows.withColumn(_SECTION, section).hint("rebalance", _SECTION)
+        labelled.write.partitionBy(_SECTION).parquet(f"{self.root}/{path}")
+        written = {
+            f"{path}/{name}": name.removeprefix(f"{_SECTION}=")
+            for name in files.names_in(self.spark, f"{self.root}/{path}")
+            if name.startswith(f"{_SECTION}=")
+        }
+        self._record(part, written, rows)
 
     def drop(self, part: str = ROWS, sections: Iterable[str] | None = None) -> None:
         """Leave a part's rows, or those of some sections, out of this version."""

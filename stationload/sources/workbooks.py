@@ -80,13 +80,15 @@ def sheet_blocks(
     Every file gives at least one row with `block` 0: one per sheet found, else one without a sheet
     whose `damage` says what is wrong, if anything is.
     """
-    schema = StructType(workbooks.drop("file_bytes").schema.fields + StructType.fromDDL(_BLOCK).fields)
+    kept = workbooks.drop("file_bytes").schema
+    schema = StructType(kept.fields + StructType.fromDDL(_BLOCK).fields)
     options = {"wanted": sheets, "header_row": header_row, "with_rows": with_rows}
     decode = partial(xlsx.decode, schema=to_arrow_schema(schema), **options)
     return workbooks.mapInArrow(decode, schema)
 
 
 def _cell_sql(cell: str, data_type: str) -> str:
+    """SQL for the value of a (kind, text) cell in a column of some type."""
     number = f"if({cell}.kind = '{xlsx.NUMBER}', try_cast({cell}.text AS double), NULL)"
     number = f"nanvl({number}, NULL)"
     exact = f"coalesce(try_cast({cell}.text AS bigint), try_cast({number} AS bigint))"
@@ -126,7 +128,9 @@ def sheet_catalog(landing: DataFrame) -> DataFrame:
         "file_path",
         "coalesce(sheet_pos, 0) AS sheet_pos",
         "sheet_pos IS NOT NULL AS readable",
-        *("sheet_name", "n_rows", "n_columns"),
+        "sheet_name",
+        "n_rows",
+        "n_columns",
         f"array_join({leading}, '|') AS first_headers",
     )
 

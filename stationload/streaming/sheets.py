@@ -1,11 +1,10 @@
 """Loading workbooks and revisions as they are published."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationload.demand.revisions import hourly_sheet_demand
+from stationload.demand import revisions as revising
 from stationload.demand.sheets import SHEET, in_fact_period
-from stationload.demand.stored import open_fact
 from stationload.domain import FACT_YEARS, SLOTS_PER_DAY
 from stationload.jobs.prepare import workbook_slot_rows
 from stationload.operators.joins import Lookup, lookup_join
@@ -15,11 +14,13 @@ from stationload.streaming.runner import StreamJob
 
 # The part that lists every workbook that has arrived, with its status and any damage.
 FILES = "files"
+# The part that holds each batch's winning revisions.
+_REVISIONS = "revisions"
+# Hourly demand is stored in this many sections by network, so a small batch rewrites little of it.
+_NETWORK_SECTIONS = 64
 
 
-def ingest_workbooks(
-    published: DataFrame, manifest: DataFrame, output: str
-) -> StreamJob:
+def ingest_workbooks(published: DataFrame, manifest: DataFrame, output: str) -> StreamJob:
     """Append the slot rows of each arriving data workbook once, and note the refused ones."""
     arriving = workbooks.data_workbooks(published, landing.expected_files(manifest))
 
@@ -48,25 +49,45 @@ def ingestion_report(stored: store.Snapshot) -> DataFrame:
     return listed.selectExpr("file_path", "status", dropped, "long_rows", "passengers")
 
 
-def follow_revisions(
-    revisions: DataFrame, fact_path: str, dimension: DataFrame, output: str
-) -> StreamJob:
-    """Merge arriving revisions into the stored fact and keep each sheet's hourly demand current.
+def follow_revisions(revisions: DataFrame, lines: DataFrame, output: str) -> StreamJob:
+    """Keep each sheet's hourly demand current while revisions of the fact's `lines` arrive.
 
-    The sheets that a batch names are summed afresh rather than adjusted, so neither a repeated
-    batch nor the order of arrival can change a sum.
+    The first batch sums all sheets. After that, the sheets that a batch names are summed afresh
+    rather than adjusted, so neither a repeated batch nor the order of arrival can change a sum.
     """
-    dimension = materialize(dimension)
 
     def apply(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        fact, _ = open_fact(spark, fact_path).merge(batch, dimension)
-        stored = store.latest(spark, output)
-        if not stored.version:
-            store.replace(hourly_sheet_demand(fact.lines(described=False)), output)
-            return
-        touched = Lookup(batch.select(*SHEET).distinct())
-        fresh = hourly_sheet_demand(fact.around(batch).lines(described=False, only=touched))
-        store.replace(touched.join(stored.read(), SHEET, "left_anti").unionByName(fresh), output)
+        stored = store.latest(batch.sparkSession, output)
+        draft = stored.amend()
+        draft.add(revising.winning_revisions(batch), _REVISIONS)
+        if stored.version:
+            _update_named_sheets(draft, lines, batch)
+        else:
+            draft.add_by_section(_hourly_demand(lines, draft.read(_REVISIONS)), _network_section())
+        draft.compact(_REVISIONS)
+        draft.commit()
 
     return StreamJob(revisions.where(in_fact_period()), apply, output)
+
+
+def _network_section() -> Column:
+    return F.pmod(F.xxhash64("network_id"), F.lit(_NETWORK_SECTIONS)).cast("string")
+
+
+def _hourly_demand(lines: DataFrame, revisions: DataFrame) -> DataFrame:
+    revised = revising.apply_revisions(lines, revising.latest_per_line(revisions))
+    return revising.hourly_sheet_demand(revised)
+
+
+def _update_named_sheets(draft: store.Draft, lines: DataFrame, batch: DataFrame) -> None:
+    named = Lookup(batch.select(*SHEET).distinct(), sections=F.collect_set(_network_section()))
+    in_named_networks = revising.in_networks_of(named.table)
+
+    def of_named(rows: DataFrame) -> DataFrame:
+        return named.join(rows.where(in_named_networks), SHEET, "left_semi")
+
+    sections = named.metrics["sections"]
+    fresh = _hourly_demand(of_named(lines), of_named(draft.read(_REVISIONS)))
+    others = named.join(draft.read(sections=sections), SHEET, "left_anti")
+    draft.drop(sections=sections)
+    draft.add_by_section(others.unionByName(fresh), _network_section())

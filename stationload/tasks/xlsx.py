@@ -14,10 +14,8 @@ import pyarrow as pa
 NUMBER, TEXT, BOOLEAN, ERROR = "n", "s", "b", "e"
 
 _ROWS_PER_BLOCK = 500
-_DAMAGE = (
-    *(zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError),
-    *(ElementTree.ParseError, expat.ExpatError, LookupError, ValueError),
-)
+_BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+_BROKEN_CONTENT = (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError)
 
 
 def _text(holder: ElementTree.Element) -> str:
@@ -76,9 +74,10 @@ def read_sheets(content: bytes, wanted: tuple[str, ...] | None) -> list[tuple[in
 
 
 def _blocks(content: bytes, wanted: tuple | None, header_row: int, with_rows: bool) -> Iterator:
+    """One file's records: at least one, and per sheet one for each block of rows."""
     try:
         sheets = read_sheets(content, wanted)
-    except _DAMAGE as damage:
+    except _BROKEN_ARCHIVE + _BROKEN_CONTENT as damage:
         yield {"damage": f"{type(damage).__name__}: {damage}", "block": 0}
         return
     book = {"sheets_found": [name for _, name, _ in sheets], "block": 0}

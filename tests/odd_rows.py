@@ -13,13 +13,15 @@ from tests.builders import body, call, entries_sheet, published, revision, sheet
 
 LONG_NAME = "Halt of " + "the long and winding valley " * 4 + "End"
 STATION_TEXTS = [
-    *("502", "0502", "+502", " 502 ", "-7", "1000", "77", "9" * 30, "502\n"),
-    *("ALDER GATE", "alder gate ml", " Alder Gate", "s502u", "S503u", "Stop 1000", "stop"),
-    *("Water", "waterside", "Waterside East", "ébro", "ÉBRO CROSS", "ebro", "a", "%", "_", ".*"),
-    *("100%", LONG_NAME, LONG_NAME[3:-2], LONG_NAME[3:-2] + "x", "x" * 300, "nowhere"),
-    *("", " \t\n", None),
+    "502", "0502", "+502", " 502 ", "-7", "1000", "77", "9" * 30, "502\n",
+    "ALDER GATE", "alder gate ml", " Alder Gate", "s502u", "S503u", "Stop 1000", "stop",
+    "Water", "waterside", "Waterside East", "ébro", "ÉBRO CROSS", "ebro", "a", "%", "_", ".*",
+    "100%", LONG_NAME, LONG_NAME[3:-2], LONG_NAME[3:-2] + "x", "x" * 300, "nowhere",
+    "", " \t\n", None,
+]
+DAY_TEXTS = [
+    "MON", "TWT", "SAT", "jueves", "domingo", None, "mon", " Viernes ", "sábado", "", "MTT",
 ]
-DAY_TEXTS = ["MON", "TWT", "SAT", "jueves", "domingo", None, "mon", " Viernes ", "sábado", "", "MTT"]
 HOUR_TEXTS = ["8", "9", "19", "03", " +7\t", "-0", None, "24", "-1", "9.5", "", "9" * 25]
 
 

@@ -17,10 +17,10 @@ from tests.compare import rows_of
 
 # Deliberately broken and misleading bodies, made up for the test.
 AWKWARD_BODIES = [
-    *(None, "", " ", "3", "null", '"[1]"', '"{}"', "{}", "{ }", "[]", " [ ] ", "[[]]", "[{}]"),
-    *('{"estaciones": []}', '{"estaciones": null}', '{"estaciones": "[1]"}', '{"estaciones": {}}'),
-    *('{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, 2', "[1]]", "[1], [2]", '[{"a": 1},]', "[1,"),
-    *("{'estacion': 'a'}", '{"hora": NaN}', '{"hora": 08}', '{"dia": "a\tb"}', "[1] // c", "{a: 1}"),
+    None, "", " ", "3", "null", '"[1]"', '"{}"', "{}", "{ }", "[]", " [ ] ", "[[]]", "[{}]",
+    '{"estaciones": []}', '{"estaciones": null}', '{"estaciones": "[1]"}', '{"estaciones": {}}',
+    '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, 2', "[1]]", "[1], [2]", '[{"a": 1},]', "[1,",
+    "{'estacion': 'a'}", '{"hora": NaN}', '{"hora": 08}', '{"dia": "a\tb"}', "[1] // c", "{a: 1}",
     '{"estacion": "a", "estacion": "b", "Dia": "MON", "hora": 1, "hora": null}',
     '{"estaciones": [{"estacion": "a"}], "estaciones": [{"estacion": "b"}, 7]}',
     '{"estaciones": [{"estacion": "a"}], "estaciones": null}',

@@ -31,7 +31,8 @@ def test_approximate_quantiles_are_values_near_the_exact_rank(spark, folder):
 
 def test_distinct_texts_are_within_five_percent(spark, folder):
     exact = """
-        SELECT CASE WHEN day NOTNULL THEN 'day' WHEN week NOTNULL THEN 'week' ELSE 'all' END AS grain,
+        SELECT CASE WHEN day NOTNULL THEN 'day' WHEN week NOTNULL THEN 'week' ELSE 'all' END
+                   AS grain,
                coalesce(day, week, min(requested_at::DATE)) AS start, count(DISTINCT text) AS n
         FROM (SELECT *, requested_at::DATE AS day, date_trunc('week', requested_at)::DATE AS week,
                      lower(station_text) AS text FROM api_requests WHERE text IS NOT NULL)
@@ -42,7 +43,8 @@ def test_distinct_texts_are_within_five_percent(spark, folder):
 
 def test_the_holdout_is_exactly_fifteen_percent_and_even(spark, folder):
     split = modelling.holdout_split(spark, folder).toPandas()
-    slots = frame("SELECT row_id, slot FROM v_demand WHERE survey_year = 2023 AND passengers >= 0", folder)
+    observed = "SELECT row_id, slot FROM v_demand WHERE survey_year = 2023 AND passengers >= 0"
+    slots = frame(observed, folder)
     assert sorted(zip(split.row_id, split.slot)) == sorted(zip(slots.row_id, slots.slot))
     assert set(split.n_holdout) == {split.is_holdout.sum()} == {15 * len(slots) // 100}
     for key in ("hour", "day_type"):
@@ -52,7 +54,8 @@ def test_the_holdout_is_exactly_fifteen_percent_and_even(spark, folder):
 
 def test_the_scatter_sample_is_drawn_evenly_from_the_residuals(spark, folder):
     sample = backtest.baseline_residual_sample(spark, folder).toPandas()
-    rows = frame("SELECT row_id, slot, actual, predicted AS exact, hour, day_type FROM v_residual", folder)
+    residuals = "SELECT row_id, slot, actual, predicted AS exact, hour, day_type FROM v_residual"
+    rows = frame(residuals, folder)
     drawn = rows.merge(sample.drop_duplicates(["row_id", "slot"]))
     assert set(sample.sample_size) == {len(sample)} == {len(drawn)} == {min(20_000, len(rows))}
     np.testing.assert_allclose(drawn.predicted, drawn.exact)

@@ -26,7 +26,8 @@ def fact(inputs, tmp_path):
 
 
 def test_a_sheet_needs_exactly_the_96_slots(inputs):
-    for broken in (inputs.sheets.drop("q0800_0815"), inputs.sheets.withColumn("q2400_2415", F.lit(0))):
+    whole = inputs.sheets
+    for broken in (whole.drop("q0800_0815"), whole.withColumn("q2400_2415", F.lit(0))):
         with pytest.raises(sheets.LayoutError, match="found 9[57]"):
             sheets.measured_lines(broken)
 
@@ -45,7 +46,8 @@ def test_preparation_reports_what_it_dropped(spark, tmp_path):
     inputs = Inputs(spark, write_tables(tmp_path, station_entries=rows, **definitions))
     prepare.prepare_fact(inputs, str(tmp_path / "fact"))
     fact = prepare.prepare_fact(inputs, str(tmp_path / "fact"))
-    assert rows_of(fact.rows().groupBy("nlc", "num_modes").count()) == [(502, 1, 96), (503, None, 96)]
+    counts = fact.rows().groupBy("nlc", "num_modes").count()
+    assert rows_of(counts) == [(502, 1, 96), (503, None, 96)]
     assert rows_of(fact.snapshot.read(prepare.SHEET_REPORT)) == [(1, 2024, "TWT", 2, 2, 96)]
     assert fact.snapshot.properties["report"] == {
         "kept_rows": 2,
@@ -120,7 +122,8 @@ def test_a_withdrawn_line_can_return_in_its_old_place(spark, inputs, fact):
     restored, report = merge(withdrawn.compact(), revision(2, 2, 502, 4.0))
     assert report["inserted"] == 1
     columns = ("row_id", "slot", "unique_name")
-    assert rows_of(restored.rows().where(line), *columns) == rows_of(fact.rows().where(line), *columns)
+    before, after = (version.rows().where(line) for version in (fact, restored))
+    assert rows_of(after, *columns) == rows_of(before, *columns)
 
 
 def test_refreshed_quartiles_equal_fresh_ones(spark, inputs, fact, tmp_path):

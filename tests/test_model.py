@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationload.demand.inputs import Inputs
+from stationload.demand.sheets import observed_slots, of_year
 from stationload.functions.literals import constant_table
 from stationload.jobs import prepare, score, train
+from stationload.jobs.report import diagnose_model
 from stationload.model import evaluation, features, forecasts, training
 from stationload.model.bundle import PRODUCTION, VALIDATION, load_bundle
 from stationload.model.intervals import LEVELS, prediction_intervals
@@ -64,7 +66,8 @@ def test_the_report_matches_the_saved_model_on_the_unseen_year(spark, run, resid
     assert np.isfinite(rows.predicted).all() and (rows.predicted >= 0).all()
     assert (report["n_test"], report["diurno_n"]) == (len(rows), len(day))
     assert report["diurno_mae"] == pytest.approx(day.abs_residual.mean())
-    assert report["diurno_r2"] == pytest.approx(1 - (day.residual**2).mean() / day.actual.var(ddof=0))
+    unexplained = (day.residual**2).mean() / day.actual.var(ddof=0)
+    assert report["diurno_r2"] == pytest.approx(1 - unexplained)
     assert report["diurno_mae"] < daytime_bar
     assert report["parameters"]["max_trees"] == report["production_trees"] == 4
     assert len(report["top_features"]) == 10
@@ -73,7 +76,8 @@ def test_the_report_matches_the_saved_model_on_the_unseen_year(spark, run, resid
 def test_predictions_depend_on_neither_partitioning_nor_test_values(inputs, residuals):
     doubled = F.expr("if(survey_year = 2024, transform(slots, x -> 2 * x), slots)")
     lines = inputs.lines.withColumn("slots", doubled).repartition(5)
-    bundle = training.validate(training.validation_set(lines, inputs.stations, QUICK), QUICK).bundle()
+    data = training.validation_set(lines, inputs.stations, QUICK)
+    bundle = training.validate(data, QUICK).bundle()
     columns = ["row_id", "slot", "predicted"]
     again = forecasts.model_residuals(lines, inputs.stations, bundle)
     assert_same_rows(again.select(columns), residuals.select(columns))
@@ -85,7 +89,7 @@ def test_the_learning_curve_is_the_error_of_single_slots(inputs, validation):
     assert list(curve.iteration[curve.is_best]) == [curve.holdout_rmse.idxmin()]
 
     after_two_trees = replace(validation, best_iteration=1).bundle()
-    slots = features.observed_slots(features.of_year(inputs.lines, 2023))
+    slots = observed_slots(of_year(inputs.lines, 2023))
     slots = after_two_trees.log_output(slots.join(after_two_trees.stations, "nlc"))
     measured = slots.groupBy(features.draw_holdout(inputs.lines).chosen).agg(
         F.count("*"), F.expr("sqrt(avg(pow(log1p(passengers) - prediction, 2)))")
@@ -119,7 +123,8 @@ def test_training_stops_early_on_noise_and_the_cut_model_can_be_saved(spark, tmp
     assert loaded.trees.getNumTrees == result.best_iteration + 1
     assert loaded.predict(forecasts.at_times(loaded.stations, ["SUN"], [8])).count() == 8
     shares = loaded.importances()
-    assert sum(shares.values()) == pytest.approx(1) and shares["day_type"] == shares["latitude"] == 0
+    assert sum(shares.values()) == pytest.approx(1)
+    assert shares["day_type"] == shares["latitude"] == 0
     production = training.fit_production(noise.lines, noise.stations, parameters)
     assert production.trees.getNumTrees == parameters.production_trees(result.best_iteration)
 
@@ -131,7 +136,8 @@ def test_training_on_nothing_fails_clearly(spark, empty_dir):
 
 
 def test_tuning_agrees_with_the_default_fit(validation):
-    trials = training.tune(validation.data, QUICK).toPandas().set_index(["max_depth", "learning_rate"])
+    trials = training.tune(validation.data, QUICK).toPandas()
+    trials = trials.set_index(["max_depth", "learning_rate"])
     assert trials.holdout_rmse[8, 0.08] == pytest.approx(min(validation.holdout_errors))
     assert len(trials) == 4 and list(trials.index[trials.is_best]) == [trials.holdout_rmse.idxmin()]
 
@@ -146,7 +152,8 @@ def test_diagnosis_agrees_with_the_scored_rows(spark, inputs, run, residuals, sa
     }
     sql = " UNION ALL ".join(
         f"""SELECT '{name}' AS slice, label, count(*) AS n, avg(actual) AS mean_actual,
-                   avg(predicted) AS mean_predicted, avg(residual) AS bias, avg(abs_residual) AS mae,
+                   avg(predicted) AS mean_predicted, avg(residual) AS bias,
+                   avg(abs_residual) AS mae,
                    avg(abs_residual / actual) FILTER (actual > 5) AS mape,
                    count(*) FILTER (actual > 5) AS mape_n,
                    row_number() OVER (ORDER BY mae DESC, label) AS mae_rank
@@ -154,8 +161,23 @@ def test_diagnosis_agrees_with_the_scored_rows(spark, inputs, run, residuals, sa
             WHERE label IS NOT NULL AND actual = passengers GROUP BY label"""
         for name, label in slices.items()
     )
-    found = train.diagnose_model(spark, f"{run}/fact", f"{run}/{VALIDATION}", inputs.read("hub_names"))
-    assert_same_rows(found, run_sql(statement(sql), sample_dir, scored=residuals))
+    hubs = inputs.read("hub_names")
+    stored = diagnose_model(spark, f"{run}/fact", f"{run}/{VALIDATION}", hubs, f"{run}/diagnosis")
+    slices = stored.read("slices")
+    assert_same_rows(slices, run_sql(statement(sql), sample_dir, scored=residuals))
+
+    worst = stored.read("worst_stations").where("ranking = 'mae'")
+    assert_same_rows(
+        worst.selectExpr("unique_name AS label", "n", "mae"),
+        slices.where("slice = 'station' AND mae_rank <= 20").select("label", "n", "mae"),
+    )
+    assert_same_rows(
+        stored.read("hub_peak_bias").selectExpr("hub_name AS label", "n", "bias"),
+        slices.where("slice = 'hub_peak'").select("label", "n", "bias"),
+    )
+    counts, _ = np.histogram(residuals["residual"], bins=120)
+    assert rows_of(stored.read("histogram"), "bin", "n") == list(enumerate(counts))
+    assert stored.read("sample").count() == min(20_000, residuals.num_rows)
 
 
 def test_accuracy_by_hand(spark):

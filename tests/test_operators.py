@@ -130,8 +130,13 @@ def test_histogram_edges(spark):
 
 def test_correlation_with_a_constant_is_null(spark):
     rows = spark.range(0, 99, 1, 7).selectExpr("id y", "0.1D flat", "-2 * id down", "NULL none")
-    found = rows_of(profiling.correlations(rows, [["flat", "none"], ["down"]], "y"))
-    assert found == [("down", 99, pytest.approx(-1)), ("flat", 99, None), ("none", 0, None), ("y", 99, 1)]
+    summaries = (profiling.summarize(rows, keys, "y") for keys in (["flat", "none"], ["down"]))
+    assert rows_of(profiling.correlations("y", *summaries)) == [
+        ("down", 99, pytest.approx(-1)),
+        ("flat", 99, None),
+        ("none", 0, None),
+        ("y", 99, 1),
+    ]
 
 
 def test_substring_search(spark, either_join):

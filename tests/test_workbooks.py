@@ -21,7 +21,9 @@ MANIFEST = [
     dict(file_name="twt.xlsx", survey_year=2024, day_type="TWT", is_required=True),
     dict(file_name="the stations.xlsx", survey_year=2024, day_type=None, is_required=False),
 ]
-RICH = RawCell(' t="inlineStr"><is><r><t>Ébro </t></r><r><t>&amp; Co</t></r><rPh><t>x</t></rPh></is>')
+RICH = RawCell(
+    ' t="inlineStr"><is><r><t>Ébro </t></r><r><t>&amp; Co</t></r><rPh><t>x</t></rPh></is>'
+)
 ERROR = RawCell(' t="e"><v>#N/A</v>')
 FORMULA = RawCell("><f>SUM(L4:M4)</f><v>9.765625E-4</v>")
 ROWS = [
@@ -73,7 +75,8 @@ def folder(tmp_path_factory):
         "a/notes.txt": b"notes",
     }
     rows = [published(*file) for file in files.items()]
-    return write_tables(tmp_path_factory.mktemp("books"), landing_files=rows, file_manifest=MANIFEST)
+    target = tmp_path_factory.mktemp("books")
+    return write_tables(target, landing_files=rows, file_manifest=MANIFEST)
 
 
 def test_sheet_catalog(spark, folder):
@@ -137,8 +140,8 @@ def test_long_table_and_refusals(spark, folder, tmp_path):
         ("a", 505, 1.0, None, 9, 15, True),
         ("reversed", 502, 78 / 8, None, 9, 15, True),
     ]
-    refused = rows_of(stored.read(prepare.REFUSED), "network", "status")
-    assert {("few", "bad_slots"), ("few", "no_definitions"), ("reversed", "no_sheet")} < set(refused)
+    refused = set(rows_of(stored.read(prepare.REFUSED), "network", "status"))
+    assert {("few", "bad_slots"), ("few", "no_definitions"), ("reversed", "no_sheet")} < refused
     assert "a" not in dict(refused)
 
 
@@ -194,7 +197,8 @@ def test_sync_copies_exactly_the_ok_files_and_resumes(spark, tmp_path):
 
 def test_sync_writes_nothing_outside_the_raw_folder(spark, tmp_path):
     files = [published("../2024/twt.xlsx", b"a" * 100_000)]
-    inputs = Inputs(spark, write_tables(tmp_path / "in", landing_files=files, file_manifest=MANIFEST))
+    tables = write_tables(tmp_path / "in", landing_files=files, file_manifest=MANIFEST)
+    inputs = Inputs(spark, tables)
     raw = tmp_path / "out" / "raw"
     sync.sync_raw_folder(inputs.read("landing_files"), inputs.read("file_manifest"), str(raw))
     assert contents(raw.parent) == {}
