@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationload.calls.arrivals import request_date
 from stationload.calls.resolution import StationIndex, counted_texts
-from stationload.functions.clock import hour_start
+from stationload.functions.clock import exact_day, hour_start, normalize_day
 from stationload.operators.lineage import measure
 
 # 2^14 registers give a standard error of 0.8%.
@@ -44,6 +44,17 @@ def frequent_misses(
     return counts.where(F.col("approx_count") >= min_share * F.col("n_misses"))
 
 
+def day_spellings(requests: DataFrame) -> DataFrame:
+    """Each `day_text` sent, with its calls, its normal form and whether it passes as it is."""
+    text = F.col("day_text")
+    sent = requests.where(text.isNotNull()).groupBy("day_text")
+    return sent.agg(
+        F.count_distinct("request_id").alias("n_requests"),
+        normalize_day(text).alias("normalized"),
+        exact_day(text).isNotNull().alias("is_accepted"),
+    )
+
+
 def station_interest(calls: DataFrame, index: StationIndex) -> DataFrame:
     """Calls per station and clock hour, and how many reached the log over an hour late."""
     hours = index.matched_calls(calls).groupBy(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationload.functions.text import display_name
-from stationload.operators.joins import lookup_join
+from stationload.operators.joins import Lookup, lookup_join, scan_filter
 from stationload.operators.ranking import first_per_key, number_rows, with_positions
 from stationload.sources import schemas
 
@@ -58,5 +58,6 @@ def with_hub_name(rows: DataFrame, hubs: DataFrame) -> DataFrame:
 
 def at_hubs(rows: DataFrame, catalogue: DataFrame, hubs: DataFrame) -> DataFrame:
     """The rows whose `nlc` is that of a watched station, with its `hub_name`."""
-    watched = with_hub_name(catalogue.select("nlc", "unique_name"), hubs)
-    return lookup_join(rows, watched.select("nlc", "hub_name").dropna(), ["nlc"], "inner")
+    named = with_hub_name(catalogue.select("nlc", "unique_name"), hubs)
+    watched = Lookup(named.select("nlc", "hub_name").dropna())
+    return watched.join(rows.where(scan_filter(watched.table, "nlc")), ["nlc"], "inner")

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from stationload import domain
 from stationload.demand.sheets import observed_slots, of_year, unroll
 from stationload.functions import slots
+from stationload.functions.clock import slot_hour, slot_minute
 from stationload.functions.estimates import log_target
 from stationload.functions.literals import constant
 from stationload.operators import profiling
 from stationload.operators.histograms import histograms
+from stationload.operators.lineage import materialize
 from stationload.operators.ranking import top
 from stationload.operators.unions import union_all
 from stationload.sources import schemas
@@ -77,13 +79,13 @@ def coverage_gaps(lines: DataFrame) -> DataFrame:
 def zero_share(lines: DataFrame) -> DataFrame:
     """One row: how many fact rows are exactly 0, by night and by day."""
     counts = lines.select(
-        slots.zero_count(F.col("slots")).alias("zeros"),
+        slots.zero_count(slots.night_slots()).alias("by_night"),
         slots.zero_count(slots.daytime_slots()).alias("by_day"),
     )
     return counts.selectExpr(
         f"count(*) * {domain.SLOTS_PER_DAY} AS n_rows",
-        "coalesce(sum(zeros), 0) AS zero_rows",
-        "coalesce(sum(zeros - by_day), 0) AS night_zero_rows",
+        "coalesce(sum(by_night + by_day), 0) AS zero_rows",
+        "coalesce(sum(by_night), 0) AS night_zero_rows",
         "coalesce(sum(by_day), 0) AS day_zero_rows",
     ).selectExpr("*", "try_divide(100D * zero_rows, n_rows) AS zero_percent")
 
@@ -117,16 +119,26 @@ def approximate_quantiles(lines: DataFrame, accuracy: int = 5000) -> DataFrame:
 def fact_histograms(lines: DataFrame, dimension: DataFrame) -> DataFrame:
     """Histograms of passengers, their logarithm, the slot's time and the numeric attributes.
 
-    An attribute is the same on all of a station's rows, so it is binned once, with their weight.
+    Times and attributes repeat, so each slot and station is binned once, weighted by its rows.
     """
     rows = unroll(lines).withColumn("log_passengers", log_target(F.col("passengers")))
-    bins = dict.fromkeys(("passengers", "log_passengers"), _DEMAND_BINS)
-    of_slots = histograms(rows, bins | dict.fromkeys(("hour", "minute"), _FEATURE_BINS))
-    stations = lines.groupBy("nlc").count().join(dimension, "nlc")
-    weight = F.col("count") * domain.SLOTS_PER_DAY
-    return of_slots.union(
-        histograms(stations, dict.fromkeys(NUMERIC_ATTRIBUTES, _FEATURE_BINS), weight)
+    of_demand = histograms(rows, dict.fromkeys(("passengers", "log_passengers"), _DEMAND_BINS))
+
+    index = F.col("slot_index")
+    times = (
+        lines.agg(F.count("*").alias("weight"))
+        .where("weight > 0")
+        .withColumn("slot_index", F.expr(f"explode(sequence(0, {domain.SLOTS_PER_DAY - 1}))"))
+        .select(slot_hour(index).alias("hour"), slot_minute(index).alias("minute"), "weight")
     )
+    stations = (
+        lines.groupBy("nlc")
+        .agg((F.count("*") * domain.SLOTS_PER_DAY).alias("weight"))
+        .join(dimension.select("nlc", *NUMERIC_ATTRIBUTES), "nlc")
+    )
+    bins = dict.fromkeys(("hour", "minute", *NUMERIC_ATTRIBUTES), _FEATURE_BINS)
+    features = materialize(union_all(times, stations))
+    return of_demand.union(histograms(features, bins, F.col("weight")))
 
 
 def log_box_stats(lines: DataFrame) -> DataFrame:

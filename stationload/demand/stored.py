@@ -6,7 +6,7 @@ folds them in for good.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from stationload.demand.fact import fact_rows, with_attributes
 from stationload.demand.revisions import LINE, RECENCY
 from stationload.demand.sheets import of_year, roll_up
 from stationload.demand.stations import station_table
-from stationload.operators.joins import Lookup
+from stationload.operators.concurrency import concurrently
+from stationload.operators.joins import Lookup, scan_filter
 from stationload.operators.lineage import materialize, measure
 from stationload.operators.unions import union_all
 from stationload.sources import schemas, store
@@ -31,8 +32,11 @@ _DESCRIPTION = ("asc_code", "station_name", "fare_zone", *schemas.ATTRIBUTES)
 def write_rows(draft: store.Draft, lines: DataFrame, *extra: str) -> None:
     """Add the fact rows of some lines that have their attributes to a new version."""
     # One write per year, because `partitionBy` would sort all the unrolled rows first.
-    for year in domain.FACT_YEARS:
-        draft.add(fact_rows(of_year(lines, year), *extra), section=str(year))
+    writes = (
+        partial(draft.add, fact_rows(of_year(lines, year), *extra), section=str(year))
+        for year in domain.FACT_YEARS
+    )
+    concurrently(draft.spark, *writes)
 
 
 def open_fact(spark: SparkSession, path: str) -> "StoredFact":
@@ -77,7 +81,7 @@ class StoredFact:
         Revisions that are no newer than what their line already has are ignored, so they can come
         in any order, in any batches and more than once.
         """
-        states = self._line_states().where(revising.in_networks_of(revisions))
+        states = self._line_states().where(scan_filter(revisions, "network_id"))
         changes, report = measure(
             revising.newer_than(revising.winning_revisions(revisions), states),
             applied=F.count("*"),
@@ -88,8 +92,9 @@ class StoredFact:
         if not report["applied"]:
             return self, report
         draft = self.snapshot.amend()
-        draft.add(with_attributes(changes.drop("was_live"), dimension), _PENDING)
-        draft.add(changes.select(*LINE, *RECENCY, "row_id", "is_live"), _APPLIED)
+        pending = with_attributes(changes.drop("was_live"), dimension)
+        applied = changes.select(*LINE, *RECENCY, "row_id", "is_live")
+        draft.add_parts({_PENDING: pending, _APPLIED: applied})
         draft.compact(_PENDING)
         draft.compact(_APPLIED)
         return StoredFact(draft.commit()), report

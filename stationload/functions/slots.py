@@ -30,8 +30,13 @@ def has_null_slot() -> Column:
 
 
 def daytime_slots() -> Column:
-    """The slots from 05:00 to midnight."""
-    return F.slice("slots", 1, domain.DAYTIME_SLOTS)
+    """The slots from 05:00 to midnight. Unlike a slice, this lets scans leave out the others."""
+    return _array(_CELLS[: domain.DAYTIME_SLOTS])
+
+
+def night_slots() -> Column:
+    """The slots from midnight to 05:00."""
+    return _array(_CELLS[domain.DAYTIME_SLOTS :])
 
 
 def zero_count(values: Column) -> Column:

@@ -10,7 +10,7 @@ from stationload.demand.stored import StoredFact, write_rows
 from stationload.domain import SLOTS_PER_DAY
 from stationload.functions.clock import day_code, parse_slot
 from stationload.operators.joins import Lookup, lookup_join
-from stationload.operators.lineage import materialize
+from stationload.operators.lineage import materialize_all
 from stationload.operators.ranking import number_rows
 from stationload.operators.unions import side_by_side, union_all
 from stationload.sources import landing, schemas, store, workbooks
@@ -19,6 +19,9 @@ from stationload.sources import landing, schemas, store, workbooks
 SHEET_REPORT = "sheet_report"
 REFUSED = "refused"
 
+# The most rows that a sheet of an XLSX workbook can have.
+_MAX_SHEET_ROWS = 1 << 20
+
 WORKBOOK_SLOTS = {
     "file_path": "string",
     "sheet_row": "int",
@@ -79,7 +82,8 @@ def _unpack(published: DataFrame, manifest: DataFrame, wanted: Column) -> list[D
     """The blocks of the wanted data workbooks and of the definitions, each file unpacked once."""
     expected = landing.expected_files(manifest)
     entries = workbooks.entry_blocks(workbooks.data_workbooks(published, expected).where(wanted))
-    return [materialize(entries), materialize(workbooks.definition_blocks(published, expected))]
+    definitions = workbooks.definition_blocks(published, expected)
+    return materialize_all(entries, definitions)
 
 
 def _refusals(entries: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -100,24 +104,32 @@ def prepare_from_workbooks(published: DataFrame, manifest: DataFrame, path: str)
     lines = workbooks.entry_lines(entries)
     lines = lookup_join(lines, workbook_dimension(definitions), ["network", "nlc"])
     draft = store.replacement(published.sparkSession, path)
-    draft.add(workbook_slot_rows(lines, *schemas.ATTRIBUTES))
-    draft.add(_refusals(entries, definitions), REFUSED)
+    rows = workbook_slot_rows(lines, *schemas.ATTRIBUTES)
+    draft.add_parts({store.ROWS: rows, REFUSED: _refusals(entries, definitions)})
     return draft.commit()
 
 
 def import_workbooks(published: DataFrame, manifest: DataFrame, tables_folder: str) -> DataFrame:
     """Write the sheet and definition tables that all other jobs read. Returns the refused files.
 
-    Networks are numbered in order of their names and rows in reading order. The tables must not
-    exist yet.
+    Networks are numbered in order of their names, and `row_id` rises in reading order. The tables
+    must not exist yet.
     """
     entries, definitions = _unpack(published, manifest, F.lit(True))
-    networks, _ = number_rows(entries.select("network").distinct(), ["network"], "network_id")
-    rows = lookup_join(workbooks.entry_rows(entries), networks, ["network"], key_source=entries)
-    reading_order = ["survey_year", day_code(F.col("day_type")), "file_path", "sheet_row"]
-    tables = {"station_entries": number_rows(rows, reading_order, "row_id")[0]}
+    tables = {"station_entries": _numbered_entry_rows(entries)}
     for name, table in workbooks.definition_tables(definitions).items():
         tables[name], _ = number_rows(table, ["network", "row_id"], "row_id")
     for name, table in tables.items():
         table.select(*schemas.INPUTS[name]).write.parquet(f"{tables_folder}/{name}.parquet")
     return _refusals(entries, definitions)
+
+
+def _numbered_entry_rows(entries: DataFrame) -> DataFrame:
+    """The rows of data workbooks with `network_id` and `row_id`. Only the files are sorted."""
+    files = entries.where("block = 0").select(*workbooks.DATA_FILE)
+    networks, _ = number_rows(files.select("network").distinct(), ["network"], "network_id")
+    reading_order = ["survey_year", day_code(F.col("day_type")), "file_path"]
+    files, _ = number_rows(files.join(networks, "network"), reading_order, "file_no")
+    numbers = files.select("file_path", "file_no", "network_id")
+    rows = lookup_join(workbooks.entry_rows(entries), numbers, ["file_path"], key_source=entries)
+    return rows.withColumn("row_id", F.col("file_no") * _MAX_SHEET_ROWS + F.col("sheet_row"))

@@ -89,8 +89,8 @@ def diagnose_model(
     draft.add(model_residuals(lines, stations, bundle).select(*_SCORED), "residuals")
     residuals = draft.read("residuals")
     tables = {
+        store.ROWS: lambda: evaluation.diagnose(residuals, hubs),
         "accuracy": lambda: evaluation.accuracy(residuals),
-        "slices": lambda: evaluation.diagnose(residuals, hubs),
         "histogram": lambda: evaluation.residual_histogram(residuals),
         "sample": lambda: evaluation.scatter_sample(residuals),
         "worst_stations": lambda: evaluation.worst_stations(residuals, stations),

@@ -7,7 +7,7 @@ from stationload.crowding.thresholds import daytime_quartiles
 from stationload.demand.stored import open_fact
 from stationload.domain import FACT_YEARS
 from stationload.functions.levels import QUARTILES
-from stationload.operators.joins import Lookup
+from stationload.operators.joins import Lookup, scan_filter
 from stationload.operators.lineage import materialize
 from stationload.sources import store
 
@@ -47,7 +47,8 @@ def revise_fact(
     fact, report = open_fact(spark, fact_path).merge(revisions, dimension)
     if quartiles_path and store.latest(spark, quartiles_path).version:
         affected = revised_stations(revisions)
-        lines = materialize(affected.join(fact.lines(described=False), ["nlc"], "left_semi"))
+        lines = fact.lines(described=False).where(scan_filter(affected.table, "nlc"))
+        lines = materialize(affected.join(lines, ["nlc"], "left_semi"))
         refresh_quartiles(lines, affected, quartiles_path)
     elif quartiles_path:
         store_quartiles(materialize(fact.lines(described=False)), quartiles_path)

@@ -15,7 +15,7 @@ from stationload.model.features import FEATURES
 from stationload.model.forecasts import model_residuals
 from stationload.model.training import Parameters
 from stationload.operators.concurrency import concurrently
-from stationload.operators.lineage import materialize
+from stationload.operators.lineage import materialize_all
 from stationload.sources import files, store
 from stationload.sources.schemas import ddl
 
@@ -71,11 +71,7 @@ def train_models(
     production model is refitted on both. The report is written last and marks a finished run.
     """
     fact = open_fact(spark, fact_path)
-    lines, stations = concurrently(
-        spark,
-        lambda: materialize(fact.lines(described=False)),
-        lambda: materialize(fact.stations()),
-    )
+    lines, stations = materialize_all(fact.lines(described=False), fact.stations())
 
     def validate() -> dict:
         return _validate(lines, stations, parameters, f"{models_folder}/{VALIDATION}", **properties)

@@ -23,7 +23,6 @@ SIGNATURE = {
     "numeric_features": list(features.NUMERIC_FEATURES),
     "day_types": list(domain.DAY_TYPES),
     "target_transform": "log1p",
-    "station_encoding": "effects with offset",
 }
 
 
@@ -32,11 +31,12 @@ class Bundle:
     """Boosted trees, one row per station of their vocabulary, and facts about the training.
 
     `stations` holds each station's record and encoding. In a production bundle it also holds the
-    daytime quartiles, and in a saved bundle `nlc_code`.
+    daytime quartiles, and in a saved bundle `nlc_code`. The encoding is relative to `usual_demand`.
     """
 
     trees: GBTRegressionModel
     stations: DataFrame
+    usual_demand: list[float]
     properties: dict
 
     @property
@@ -46,7 +46,7 @@ class Bundle:
 
     def log_output(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, in log terms, to rows with the features and the station's encoding."""
-        return with_prediction(rows, self.trees).drop(VECTOR)
+        return with_prediction(rows, self.trees, self.usual_demand).drop(VECTOR)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Like `log_output`, but add `predicted`, in passengers per slot."""
@@ -54,7 +54,10 @@ class Bundle:
         return self.log_output(rows).withColumn("predicted", predicted).drop("prediction")
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share in the error reduction by the splits, largest first."""
+        """Each feature's share in the error reduction by the splits, largest first.
+
+        What the offset explains before the first split is not counted.
+        """
         shares = dict.fromkeys(features.FEATURES, 0.0)
         for feature, share in zip(INPUT_SOURCES, self.trees.featureImportances.toArray()):
             shares[feature] += float(share)
@@ -68,7 +71,8 @@ class Bundle:
             lambda: draft.save("trees", self.trees.save),
             lambda: draft.add(features.with_station_codes(self.stations), "stations"),
         )
-        return draft.commit(**(SIGNATURE | self.properties | properties))
+        properties = SIGNATURE | self.properties | properties | {"usual_demand": self.usual_demand}
+        return draft.commit(**properties)
 
 
 def load_bundle(spark: SparkSession, path: str, version: str) -> Bundle:
@@ -77,5 +81,5 @@ def load_bundle(spark: SparkSession, path: str, version: str) -> Bundle:
     for name, expected in (SIGNATURE | {"model_version": version}).items():
         if (found := saved.properties.get(name)) != expected:
             raise ValueError(f"The bundle at {path} has {name} {found}, not {expected}")
-    stations = saved.read("stations")
-    return Bundle(GBTRegressionModel.load(*saved.folders("trees")), stations, saved.properties)
+    stations, trees = saved.read("stations"), GBTRegressionModel.load(*saved.folders("trees"))
+    return Bundle(trees, stations, saved.properties["usual_demand"], saved.properties)

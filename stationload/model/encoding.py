@@ -1,18 +1,20 @@
 """Turning features into the numbers that trees split on.
 
 A category with one value per station would need as many tree bins as there are stations. So a
-station is encoded by its *effects*: how far its log demand lies above that of all stations, for
-each hour of a working day and of the weekend, and over the whole daytime. A station that training
-never saw has no effects and is treated as average.
+station is encoded by its *effects*: how far its log demand lies above the *usual* one of all
+stations, for each hour of a working day and of the weekend, and over the whole daytime. A station
+that training never saw has no effects and is treated as average.
 
-The hourly effect is also the *offset* from which boosting starts. Leaves are too few to tell all
-sizes of station apart, least of all the rare huge ones, so the trees learn what the offset leaves
-open: the shape of the day, the day types, and how these differ between kinds of station.
+The usual demand plus the hourly effect is the *offset* from which boosting starts. A tree has too
+few leaves to tell all sizes of station apart, least of all the rare huge ones. So the trees learn
+what the offset leaves open: day types, rush hours, and how these differ between kinds of station.
 
 Slots with equal features are merged into one weighted *cell*. For squared error this gives the
 same splits and leaf values as the slots themselves, from a quarter to an eighth of the rows.
 """
 
+from statistics import fmean
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -43,7 +45,7 @@ def period(day_type: Column, hour: Column) -> Column:
 
 def demand_cells(lines: DataFrame, is_holdout: Column | bool = False) -> DataFrame:
     """Cells with `weight` slots, their mean target `label`, and `scatter` around that mean."""
-    target = F.rint(log_target(F.col("passengers")) / _TARGET_STEP) * _TARGET_STEP
+    target = _on_grid(log_target(F.col("passengers")))
     rows = observed_slots(lines).withColumns({"target": target, "is_holdout": F.lit(is_holdout)})
     return rows.groupBy(*CELL, "is_holdout").agg(
         F.expr("count(*) AS weight"),
@@ -53,15 +55,34 @@ def demand_cells(lines: DataFrame, is_holdout: Column | bool = False) -> DataFra
     )
 
 
-def station_effects(cells: DataFrame) -> DataFrame:
-    """Each station's `ENCODED` columns, learned from some cells."""
-    cells = cells.withColumn("period", period(F.col("day_type"), F.col("hour")))
-    mean = F.expr("sum(total) / sum(weight)")
-    overall = dict(cells.groupBy("period").agg(mean).collect())
-    usual = constant([overall.get(index) for index in range(_PERIODS)], "array<double>")
-    effect = F.rint((mean - F.get(usual, "period")) / _TARGET_STEP) * _TARGET_STEP
+def usual_demand(cells: DataFrame) -> list[float]:
+    """The mean target of all stations in each `period`.
+
+    An unobserved hour borrows from the same hour of the other days, else from all hours.
+    """
+    found = dict(_with_period(cells).groupBy("period").agg(_mean_target()).collect())
+    overall = fmean(found.values())
+    return [found.get(p, found.get((p + 24) % _PERIODS, overall)) for p in range(_PERIODS)]
+
+
+def _with_period(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("period", period(F.col("day_type"), F.col("hour")))
+
+
+def _mean_target() -> Column:
+    return F.sum("total") / F.sum("weight")
+
+
+def _on_grid(value: Column) -> Column:
+    return F.rint(value / _TARGET_STEP) * _TARGET_STEP
+
+
+def station_effects(cells: DataFrame, usual: list[float]) -> DataFrame:
+    """Each station's `ENCODED` columns, learned from some cells and their `usual_demand`."""
+    effect = _on_grid(_mean_target() - F.get(constant(usual, "array<double>"), "period"))
     stations = (
-        cells.groupBy("nlc", "period")
+        _with_period(cells)
+        .groupBy("nlc", "period")
         .agg(effect.alias("effect"))
         .groupBy("nlc")
         .agg(
@@ -78,22 +99,28 @@ def station_effects(cells: DataFrame) -> DataFrame:
     )
 
 
-def offset(hour: Column | None = None) -> Column:
-    """The effect of a row's station at an hour, by default the row's own; 0 if it has none."""
-    index = period(F.col("day_type"), F.col("hour") if hour is None else hour)
-    return F.coalesce(F.get("hourly_effects", index), F.lit(0.0))
+def hourly_effect(hour: Column) -> Column:
+    """The effect of a row's station at an hour of the row's day type; 0 if it has none."""
+    return F.coalesce(F.get("hourly_effects", period(F.col("day_type"), hour)), F.lit(0.0))
+
+
+def offset(usual: list[float]) -> Column:
+    """The estimate of a row's target to which the trees add their output."""
+    day_type, hour = F.col("day_type"), F.col("hour")
+    return F.get(constant(usual, "array<double>"), period(day_type, hour)) + hourly_effect(hour)
 
 
-def with_prediction(rows: DataFrame, trees: GBTRegressionModel) -> DataFrame:
+def with_prediction(rows: DataFrame, trees: GBTRegressionModel, usual: list[float]) -> DataFrame:
     """Like `with_inputs`, and add `prediction`, the estimate of ln(1 + passengers)."""
     predicted = trees.transform(with_inputs(rows))
-    return predicted.withColumn("prediction", offset() + F.col("prediction"))
+    return predicted.withColumn("prediction", offset(usual) + F.col("prediction"))
 
 
 def with_inputs(rows: DataFrame) -> DataFrame:
     """Add the input vector to rows that have the features and their station's `ENCODED` columns."""
     _, day_type, *numeric = feature_columns()
-    values = [offset(), F.col("daytime_effect"), clock.day_code(day_type), *numeric]
+    station = hourly_effect(F.col("hour")), F.col("daytime_effect")
+    values = [*station, clock.day_code(day_type), *numeric]
     nominal = {"ml_attr": {"type": "nominal", "vals": list(domain.DAY_TYPES)}}
     names = [f"input_{place}" for place in range(len(values))]
     columns = (

@@ -40,7 +40,8 @@ def prediction_intervals(
         seed=parameters.seed,
     ).fit(centre.transform(data.cells).withColumn("spread", spread))
 
-    stretches = grouping.transform(with_prediction(by_stretch(lines, data.stations), centre))
+    stretches = with_prediction(by_stretch(lines, data.stations), centre, data.usual_demand)
+    stretches = grouping.transform(stretches)
     group = ["usual_spread", "is_night"]
     residual = log_target(F.col("passengers")) - F.col("prediction")
     quantiles = F.percentile_approx(residual, list(LEVELS.values()), _SKETCH_ACCURACY)

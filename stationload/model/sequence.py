@@ -47,7 +47,7 @@ def compare_models(
 def _sequences(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Lines with the network's inputs: a few figures for the day, and one effect per slot."""
     day_type = F.col("day_type")
-    effects = F.transform("slots", lambda _, index: encoding.offset(clock.slot_hour(index)))
+    effects = F.transform("slots", lambda _, index: encoding.hourly_effect(clock.slot_hour(index)))
     inputs = {
         "day_code": clock.day_code(day_type),
         "is_working_day": clock.is_working_day(day_type).cast("double"),

@@ -73,10 +73,11 @@ class TrainingSet:
         if not self.n_fit:
             raise ValueError("There are no slots with passengers to learn from")
 
-        effects = encoding.station_effects(cells.where("NOT is_holdout"))
+        self.usual_demand = encoding.usual_demand(cells.where("NOT is_holdout"))
+        effects = encoding.station_effects(cells.where("NOT is_holdout"), self.usual_demand)
         encoded = Lookup(stations.join(effects, "nlc", "left"))
         self.stations = encoded.table
-        label = (F.col("label") - encoding.offset()).alias("label")
+        label = (F.col("label") - encoding.offset(self.usual_demand)).alias("label")
         self.cells = materialize(
             encoding.with_inputs(encoded.join(cells, ["nlc"]))
             .select(*encoding.CELL, encoding.VECTOR, label, "weight", "scatter", "is_holdout")
@@ -115,7 +116,7 @@ class TrainingSet:
 
 def _task_count(n_cells: int) -> int:
     """Many small jobs follow, so tasks are small while they are few, and large after that."""
-    return max(2, min(math.ceil(n_cells / 30_000), 32), math.ceil(n_cells / 2_000_000))
+    return max(2, min(math.ceil(n_cells / 20_000), 32), math.ceil(n_cells / 2_000_000))
 
 
 def early_stop(errors: Sequence[float], patience: int) -> tuple[int, int | None]:
@@ -159,7 +160,7 @@ class Validation:
             "parameters": asdict(self.parameters),
         }
         trees = _first_trees(self.grown, self.best_iteration + 1)
-        return Bundle(trees, self.data.stations, properties)
+        return Bundle(trees, self.data.stations, self.data.usual_demand, properties)
 
     def learning_curve(self) -> DataFrame:
         """The errors on fit and holdout rows after each iteration until training stopped."""
@@ -214,7 +215,7 @@ def fit_production(
         "trees_used": n_trees,
         "parameters": asdict(parameters),
     }
-    return Bundle(data.fit(parameters, n_trees), data.stations, properties)
+    return Bundle(data.fit(parameters, n_trees), data.stations, data.usual_demand, properties)
 
 
 def tune(

@@ -11,6 +11,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 from stationload.functions.literals import constant_table
 from stationload.operators.lineage import measure
 
+_MAX_LISTED_VALUES = 1000
+
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
     """SQL for the approximate size of a value in Spark's row format."""
@@ -63,6 +65,7 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
+        # The hints keep Spark from broadcasting the table after all, on a mere estimate.
         salts = hot_key_salts(rows if key_source is None else key_source, keys)
         if not salts:
             return rows.join(self.table.hint("merge"), list(keys), how)
@@ -80,6 +83,17 @@ def lookup_join(
     return Lookup(table).join(rows, keys, how, key_source)
 
 
+def scan_filter(table: DataFrame, column: str) -> Column:
+    """A condition that holds at least for a table's values of a column; if they are few, a list.
+
+    Put ahead of a join with that table, it lets scans skip the other values' data unread.
+    """
+    found = table.select(column).distinct().limit(_MAX_LISTED_VALUES + 1).collect()
+    if len(found) > _MAX_LISTED_VALUES:
+        return F.lit(True)
+    return F.col(column).isin([value for (value,) in found])
+
+
 def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The number of pieces to split each hot key into, by the key's hash.
 
@@ -91,6 +105,7 @@ def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     largest = counts.orderBy(F.desc("count")).limit(pieces + 1).collect()
     if not largest:
         return {}
+    # The rollup's grand total comes first.
     share = math.ceil(largest[0]["count"] / pieces)
     return {
         digest: math.ceil(count / share)

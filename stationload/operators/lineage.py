@@ -1,7 +1,10 @@
 """Computing a DataFrame once, in a way that survives the loss of executors."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Observation
 
+from stationload.operators.concurrency import concurrently
 from stationload.sources.scratch import new_folder, shared_folder
 
 
@@ -11,6 +14,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent tables at the same time."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Checkpoint rows and compute some aggregates over them in the same job.
 

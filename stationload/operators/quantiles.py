@@ -54,7 +54,8 @@ def grouped_quantiles(
     large = Lookup(sizes.where(F.col("count") * values_per_row > sort_limit).select(*keys))
     if not large.n_rows:
         return _sorted_quantiles(rows, keys, levels)
-    of_large = large.join(rows, keys, "left_semi").select(*keys, F.explode("values").alias("value"))
+    of_large = large.join(rows, keys, "left_semi")
+    of_large = of_large.select(*keys, F.explode_outer("values").alias("value"))
     return _sorted_quantiles(large.join(rows, keys, "left_anti"), keys, levels).unionByName(
         exact_quantiles(of_large, keys, "value", levels, sort_limit)
     )

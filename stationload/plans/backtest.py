@@ -86,15 +86,21 @@ def baseline_worst_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.worst_stations(last_year_residuals(inputs.lines), inputs.catalogue)
 
 
-BASELINE_WORST_STATIONS_SQL = statement(f"""
-    SELECT ranking, row_number() OVER (PARTITION BY ranking ORDER BY
-               if(ranking = 'mae', mae, mape_percent) DESC, unique_name)::INT AS rank,
-           * EXCLUDE (ranking)
-    FROM (SELECT unnest(['mae', 'mape']) AS ranking, unique_name, {_ERRORS_SQL},
-                 100 * avg(abs_residual / actual) FILTER (actual > 5) AS mape_percent
-          FROM v_residual WHERE unique_name IS NOT NULL GROUP BY unique_name)
-    WHERE ranking = 'mae' OR mape_percent IS NOT NULL QUALIFY rank <= if(ranking = 'mae', 20, 15)
-""")
+def worst_stations_sql(residuals: str) -> str:
+    """The statement for both rankings over some relation of residual rows."""
+    return statement(f"""
+        SELECT ranking, row_number() OVER (PARTITION BY ranking ORDER BY
+                   if(ranking = 'mae', mae, mape_percent) DESC, unique_name)::INT AS rank,
+               * EXCLUDE (ranking)
+        FROM (SELECT unnest(['mae', 'mape']) AS ranking, unique_name, {_ERRORS_SQL},
+                     100 * avg(abs_residual / actual) FILTER (actual > 5) AS mape_percent
+              FROM {residuals} WHERE unique_name IS NOT NULL GROUP BY unique_name)
+        WHERE ranking = 'mae' OR mape_percent IS NOT NULL
+        QUALIFY rank <= if(ranking = 'mae', 20, 15)
+    """)
+
+
+BASELINE_WORST_STATIONS_SQL = worst_stations_sql("v_residual")
 
 
 def baseline_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,15 +108,21 @@ def baseline_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame
     return evaluation.residual_histogram(_residuals(spark, data_dir))
 
 
-BASELINE_RESIDUAL_HISTOGRAM_SQL = statement(f"""
-    SELECT * EXCLUDE (variable, summary), summary.*
-    FROM (SELECT *, (SELECT struct_pack(mean_value := avg(residual), stddev := stddev(residual),
-                                        p25 := quantile_cont(residual, 0.25),
-                                        p50 := median(residual),
-                                        p75 := quantile_cont(residual, 0.75))
-                     FROM v_residual) AS summary
-          FROM ({histogram("SELECT 'residual' variable, 120 bins, residual x FROM v_residual")}))
-""")
+def residual_histogram_sql(residuals: str) -> str:
+    """The statement for the histogram of some relation of residual rows."""
+    values = f"SELECT 'residual' AS variable, 120 AS bins, residual AS x FROM {residuals}"
+    return statement(f"""
+        SELECT * EXCLUDE (variable, summary), summary.*
+        FROM (SELECT *, (SELECT struct_pack(mean_value := avg(residual), stddev := stddev(residual),
+                                            p25 := quantile_cont(residual, 0.25),
+                                            p50 := median(residual),
+                                            p75 := quantile_cont(residual, 0.75))
+                         FROM {residuals}) AS summary
+              FROM ({histogram(values)}))
+    """)
+
+
+BASELINE_RESIDUAL_HISTOGRAM_SQL = residual_histogram_sql("v_residual")
 
 
 def baseline_residual_sample(spark: SparkSession, data_dir: str) -> DataFrame:

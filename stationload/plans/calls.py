@@ -46,6 +46,19 @@ VALIDATE_REQUESTS_SQL = statement(f"""
 """)
 
 
+def day_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How callers spell days, which shows the refusals that are due to case or padding alone."""
+    return usage.day_spellings(Inputs(spark, data_dir).read("api_requests"))
+
+
+DAY_SPELLINGS_SQL = statement(f"""
+    SELECT day_text, count(*) AS n_requests, coalesce(day_type, upper(day_text)) AS normalized,
+           (day_text = spelling) IS TRUE AS is_accepted
+    FROM v_call LEFT JOIN v_day ON lower(spelling) = lower(trim(day_text, {SPACE}))
+    WHERE day_text IS NOT NULL GROUP BY ALL
+""")
+
+
 def resolve_stations_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed station text with the station that has this key, exact name or code."""
     requests, index = _log_and_index(spark, data_dir)

@@ -21,3 +21,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start or join a session. Master, memory and partition counts come from `spark-submit`."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of a session with some settings changed. The session itself stays as it is."""
+    sibling = spark.newSession()
+    inherited = {
+        key: value
+        for key, value in spark.conf.getAll.items()
+        if spark.conf.isModifiable(key) or not key.startswith("spark.")
+    }
+    for key, value in {**inherited, **settings}.items():
+        sibling.conf.set(key, value)
+    return sibling

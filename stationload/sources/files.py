@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# As a stream's `maxFileAge`, this keeps it from ignoring files that carry an old modification time.
+ANY_AGE = "36500d"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,6 +33,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def sizes(spark: SparkSession, folder: str, names: list[str]) -> dict[str, int | None]:
     """The bytes under each of some relative paths of a folder; None for an absent path."""
     filesystem, parent = _locate(spark, folder)

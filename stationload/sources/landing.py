@@ -126,5 +126,5 @@ def read_folder(spark: SparkSession, folder: str, with_empty_files: bool = False
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The files under a real folder as a stream of landing rows, however old they claim to be."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": files.ANY_AGE}
     return _as_landing(reader.load(folder, recursiveFileLookup=True, **options), folder)

@@ -11,12 +11,14 @@ Nothing is overwritten or deleted. `superseded` lists the folders that may be cl
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stationload.operators.concurrency import concurrently
 from stationload.sources import files
 
 ROWS = "rows"
@@ -119,6 +121,10 @@ class Draft(Snapshot):
         rows.write.parquet(f"{self.root}/{path}")
         self._record(part, {path: section}, rows)
 
+    def add_parts(self, parts: Mapping[str, DataFrame]) -> None:
+        """Add rows to several parts, writing them at the same time."""
+        concurrently(self.spark, *(partial(self.add, rows, part) for part, rows in parts.items()))
+
     def add_by_section(self, rows: DataFrame, section: Column, part: str = ROWS) -> None:
         """Add each row to the section that it names. Large ones are written by several tasks."""
         path = self._new_path(part)

@@ -5,11 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationload.functions.literals import constant_table
+from stationload.session import with_settings
 from stationload.sources import files, schemas
 
 # With less input than this per core, a scan leaves cores idle.
 _BYTES_PER_CORE = 32 << 20
 
+# Settings for the scans of single tables. A row of landing_files holds a whole file, so the usual
+# batch of 4,096 rows would take about a gigabyte in every task.
+_SCAN_SETTINGS = {"landing_files": {"spark.sql.parquet.columnarReaderBatchSize": "32"}}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -27,35 +33,39 @@ class Tables:
 
     def size(self, name: str) -> int:
         """A table's bytes on disk."""
-        self.path(name)
-        return files.sizes(self.spark, self.folder, [f"{name}.parquet"])[f"{name}.parquet"]
+        return files.size(self.spark, self.path(name))
+
+    def fingerprint(self, *names: str) -> int | None:
+        """A number that changes when any file of some tables does. No file is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load([self.path(name) for name in names])
+        return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
-        return self.spark.read.schema(schemas.ddl(schemas.INPUTS[name])).parquet(self.path(name))
+        session, schema = self._scan_session(name), schemas.ddl(schemas.INPUTS[name])
+        rows = session.read.schema(schema).parquet(self.path(name))
+        if session is self.spark:
+            return rows
+        # The scan keeps its own settings, and the union hands its rows to the caller's session.
+        return constant_table(self.spark, [], schema).limit(0).union(rows)
 
     def read_spread(self, name: str) -> DataFrame:
         """A table with its declared schema, ready for costly work per row; see `spread`."""
         return self.spread(self.read(name), name)
 
-    def fingerprint(self, *names: str) -> int | None:
-        """A number that changes when any file of some tables does. No file is opened."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load([self.path(name) for name in names])
-        return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-
     def read_as_stored(self, name: str) -> DataFrame:
         """A table with the columns that its files really have, for jobs that check the layout."""
         return self.spark.read.parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and that are added to it."""
-        reader = self.spark.readStream.schema(schemas.ddl(schemas.INPUTS[name]))
+        reader = self._scan_session(name).readStream.schema(schemas.ddl(schemas.INPUTS[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a plain path to a single file, but takes a pattern for it.
         escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path(name))
-        return reader.parquet(f"{escaped[:-1]}[{escaped[-1]}]")
+        return reader.option("maxFileAge", files.ANY_AGE).parquet(f"{escaped[:-1]}[{escaped[-1]}]")
 
     def spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Deal rows read from a small table out to all cores, ahead of costly work per row.
@@ -66,3 +76,7 @@ class Tables:
         if self.size(name) >= cores * _BYTES_PER_CORE:
             return rows
         return rows.repartition(cores, next(iter(schemas.INPUTS[name])))
+
+    def _scan_session(self, name: str) -> SparkSession:
+        settings = _SCAN_SETTINGS.get(name)
+        return with_settings(self.spark, settings) if settings else self.spark

@@ -7,7 +7,7 @@ from stationload.demand import revisions as revising
 from stationload.demand.sheets import SHEET, in_fact_period
 from stationload.domain import FACT_YEARS, SLOTS_PER_DAY
 from stationload.jobs.prepare import workbook_slot_rows
-from stationload.operators.joins import Lookup, lookup_join
+from stationload.operators.joins import Lookup, lookup_join, scan_filter
 from stationload.operators.lineage import materialize
 from stationload.sources import landing, store, workbooks
 from stationload.streaming.runner import StreamJob
@@ -32,8 +32,8 @@ def ingest_workbooks(published: DataFrame, manifest: DataFrame, output: str) ->
             known = lookup_join(stored.read(FILES), arrived, ["file_path"], "left_semi")
             blocks = lookup_join(blocks, known.select("file_path"), ["file_path"], "left_anti")
         draft = stored.amend()
-        draft.add(workbook_slot_rows(workbooks.entry_lines(blocks)))
-        draft.add(workbooks.layout_report(blocks, "damage"), FILES)
+        rows = workbook_slot_rows(workbooks.entry_lines(blocks))
+        draft.add_parts({store.ROWS: rows, FILES: workbooks.layout_report(blocks, "damage")})
         draft.compact(FILES)
         draft.commit()
 
@@ -81,7 +81,7 @@ def _hourly_demand(lines: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def _update_named_sheets(draft: store.Draft, lines: DataFrame, batch: DataFrame) -> None:
     named = Lookup(batch.select(*SHEET).distinct(), sections=F.collect_set(_network_section()))
-    in_named_networks = revising.in_networks_of(named.table)
+    in_named_networks = scan_filter(named.table, "network_id")
 
     def of_named(rows: DataFrame) -> DataFrame:
         return named.join(rows.where(in_named_networks), SHEET, "left_semi")

@@ -40,11 +40,12 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(table(name, rows), ddl(INPUTS[name]))
 
 
-def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
+def deliver(folder: Path | str, name: str, rows: list[dict]) -> Path:
     """Add one file of rows to an input table."""
-    target = Path(folder) / f"{name}.parquet"
-    target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table(name, rows), target / f"{uuid.uuid4().hex}.parquet")
+    file = Path(folder) / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table(name, rows), file)
+    return file
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:

@@ -14,7 +14,9 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # A task may fail once, as it may on a cluster.
+        "spark.master": "local[*,2]",
+        "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # A half-hour offset with daylight saving shows any dependence on the session's zone.

@@ -16,6 +16,7 @@ from stationload.model import evaluation, features, forecasts, training
 from stationload.model.bundle import PRODUCTION, VALIDATION, load_bundle
 from stationload.model.intervals import LEVELS, prediction_intervals
 from stationload.model.sequence import recurrent_residuals
+from stationload.plans.backtest import BASELINE_METRICS_SQL
 from stationload.plans.common_sql import statement
 from stationload.tasks import recurrent
 from tests.builders import sheet_row, write_tables
@@ -73,6 +74,11 @@ def test_the_report_matches_the_saved_model_on_the_unseen_year(spark, run, resid
     assert len(report["top_features"]) == 10
 
 
+def test_a_few_trees_beat_the_last_year_forecast_by_day(spark, run, sample_dir):
+    last_year = run_sql(f"FROM ({BASELINE_METRICS_SQL}) WHERE stratum = 'diurno'", sample_dir)
+    assert train.read_report(spark, run)["diurno_mae"] < last_year["mae"][0].as_py()
+
+
 def test_predictions_depend_on_neither_partitioning_nor_test_values(inputs, residuals):
     doubled = F.expr("if(survey_year = 2024, transform(slots, x -> 2 * x), slots)")
     lines = inputs.lines.withColumn("slots", doubled).repartition(5)
@@ -163,7 +169,7 @@ def test_diagnosis_agrees_with_the_scored_rows(spark, inputs, run, residuals, sa
     )
     hubs = inputs.read("hub_names")
     stored = diagnose_model(spark, f"{run}/fact", f"{run}/{VALIDATION}", hubs, f"{run}/diagnosis")
-    slices = stored.read("slices")
+    slices = stored.read()
     assert_same_rows(slices, run_sql(statement(sql), sample_dir, scored=residuals))
 
     worst = stored.read("worst_stations").where("ranking = 'mae'")

@@ -1,27 +1,44 @@
-"""Every ready-made query that SQL can state returns what that statement does."""
+"""Every ready-made query that SQL can state returns what that statement does.
+
+Each runs on the sample tables, on empty ones, and on the odd rows. There nothing may be broadcast,
+so that joins take the path that they take when both sides are huge.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stationload.plans.lookup import ready_made_queries, sql_of
+from stationload.session import with_settings
 from tests.compare import assert_same_rows, run_sql
 
-each_query = pytest.mark.parametrize("query", list(filter(sql_of, ready_made_queries().values())))
+QUERIES = [query for query in ready_made_queries().values() if sql_of(query)]
+TABLES = ("sample_dir", "odd_dir", "empty_dir")
+UNSCALABLE_NODES = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
-@each_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_same_rows(query(spark, sample_dir), run_sql(sql_of(query), sample_dir))
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected queries, started ahead of their tests, as a small one keeps few cores busy."""
+    folders = {tables: request.getfixturevalue(tables) for tables in TABLES}
+    without_broadcast = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
+    def run(query, tables):
+        result = query(without_broadcast if tables == "odd_dir" else spark, folders[tables])
+        return result, result.toArrow()
 
-@each_query
-def test_on_odd_rows_with_nothing_broadcast(spark, odd_dir, no_broadcast, capsys, query):
-    result = query(spark, odd_dir)
-    assert_same_rows(result, run_sql(sql_of(query), odd_dir))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not any(node in plan for node in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_same_rows(query(spark, empty_dir), run_sql(sql_of(query), empty_dir))
+@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_equals_its_sql(request, capsys, runs, query, tables):
+    result, rows = runs[query, tables].result()
+    assert_same_rows(rows, run_sql(sql_of(query), request.getfixturevalue(tables)))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert not [node for node in UNSCALABLE_NODES if node in plan]

@@ -3,6 +3,10 @@
 The error pages and damaged files in here are made up for the tests.
 """
 
+import html
+import io
+import re
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -168,6 +172,39 @@ def test_sample_workbooks_agree_with_their_own_totals(spark, sample_dir):
     assert long.passengers.sum() == pytest.approx(measured[list(SLOT_COLUMNS)].sum().sum())
 
 
+def entry_cells_by_pattern(content: bytes) -> dict[int, dict[str, float | str]]:
+    """The entries sheet's values by row and header, found without an XML parser."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: book.read(name).decode() for name in book.namelist() if name.endswith(".xml")}
+
+    def text(xml: str) -> str:
+        return html.unescape("".join(re.findall(r"<[tv](?: [^>]*)?>([^<]*)<", xml)))
+
+    strings = re.findall(r"<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
+    sheet = max((xml for name, xml in parts.items() if "worksheets" in name), key=len)
+    rows = {}
+    for column, row, cell in re.findall(r'<c r="([A-Z]+)(\d+)"(.*?)</c>', sheet, re.DOTALL):
+        kind = re.match(r'(?:[^>]* t="(\w+)")?', cell)[1] or "n"
+        value = text(strings[int(text(cell))] if kind == "s" else cell)
+        if kind != "e":
+            rows.setdefault(int(row), {})[column] = float(value) if kind == "n" else value
+    return {n: {rows[3][c]: value for c, value in row.items()} for n, row in rows.items() if n > 3}
+
+
+def test_sample_workbooks_equal_a_plain_reading(spark, sample_dir):
+    files = dict(Inputs(spark, sample_dir).read("landing_files").drop("modified_at").collect())
+    rows = queries.workbook_entry_rows(spark, sample_dir).collect()
+    sheets = {path: entry_cells_by_pattern(files[path]) for path in {r.file_path for r in rows}}
+    assert len(rows) == sum(map(len, sheets.values())) > 0
+    for row in rows:
+        for name, header in (ENTRY_HEADERS | dict(zip(SLOT_COLUMNS, SLOT_LABELS))).items():
+            cell = sheets[row.file_path][row.sheet_row].get(header)
+            if name in ("asc_code", "station_name", "fare_zone"):
+                assert row[name] == (f"{cell:g}" if isinstance(cell, float) else cell)
+            else:
+                assert row[name] == (cell if isinstance(cell, float) else None)
+
+
 def contents(root: Path) -> dict[str, bytes]:
     return {str(p.relative_to(root)): p.read_bytes() for p in root.rglob("*") if p.is_file()}
 
