@@ -19,8 +19,9 @@ from stationload.demand.stored import open_fact
 from stationload.jobs import prepare, publish, refresh, report, revise, score, sync, train
 from stationload.model.training import Parameters
 from stationload.plans.lookup import ready_made_queries
-from stationload.session import build_session
+from stationload.session import build_session, changed_settings
 from stationload.sources import landing, store
+from stationload.sources.tables import WHOLE_FILE_SCANS
 from stationload.streaming import calls as call_streams
 from stationload.streaming import sheets as sheet_streams
 from stationload.streaming.runner import StreamJob
@@ -236,7 +237,8 @@ def _stream_workbooks(spark: SparkSession, args: Arguments) -> dict:
     else:
         published = Inputs(spark, args.tables).stream("landing_files", args.files_per_batch)
     job = sheet_streams.ingest_workbooks(published, _manifest(spark, args), args.output)
-    return _run_stream(job, args)
+    with changed_settings(spark, WHOLE_FILE_SCANS):
+        return _run_stream(job, args)
 
 
 @_job("fact", *_STREAM)

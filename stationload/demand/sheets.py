@@ -52,7 +52,7 @@ def measured_lines(sheets: DataFrame) -> DataFrame:
 
 
 def of_year(rows: DataFrame, year: int) -> DataFrame:
-    """The rows of one survey year."""
+    """The rows of one year."""
     return rows.where(F.col("survey_year") == year)
 
 

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,21 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
         for key, value in spark.conf.getAll.items()
         if spark.conf.isModifiable(key) or not key.startswith("spark.")
     }
-    for key, value in {**inherited, **settings}.items():
-        sibling.conf.set(key, value)
+    _apply(sibling, {**inherited, **settings})
     return sibling
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's own SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    _apply(spark, settings)
+    try:
+        yield
+    finally:
+        _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that paths mean what they mean to `spark.read`."""
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,18 +27,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is absent."""
-    filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or under a folder."""
+def names_in(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern, the highest first, fetched as needed."""
+    filesystem, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
+    for status in reversed(filesystem.globStatus(location) or []):
+        yield status.getPath().getName()
+
+
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The numbers of bytes and of files at or under a path."""
     filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    summary = filesystem.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()
 
 
 def sizes(spark: SparkSession, folder: str, names: list[str]) -> dict[str, int | None]:

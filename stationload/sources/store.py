@@ -11,7 +11,7 @@ Nothing is overwritten or deleted. `superseded` lists the folders that may be cl
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -23,7 +23,8 @@ from stationload.sources import files
 
 ROWS = "rows"
 _SECTION = "section"
-_MAX_FOLDERS_PER_SECTION = 32
+_SMALL_FOLDER_BYTES = 1 << 30
+_MAX_SMALL_FOLDERS = 32
 
 
 class MissingOutputError(FileNotFoundError):
@@ -55,17 +56,23 @@ class Snapshot:
 
     def folders(self, part: str = ROWS, sections: Iterable[str] | None = None) -> list[str]:
         """The current folders of a part, after checking that they are as they were written."""
-        written = {entry["path"]: entry["bytes"] for entry in self._entries(part, sections)}
-        if files.sizes(self.spark, self.root, list(written)) != written:
-            raise MissingOutputError(f"{self.root} is incomplete: '{part}' has lost files")
-        return [f"{self.root}/{path}" for path in written]
+        return self._checked(part, self._entries(part, sections))
 
     def read(self, part: str = ROWS, sections: Iterable[str] | None = None) -> DataFrame:
         """A Parquet part, or some of its sections, with the schema it was written with."""
         if part not in self.parts:
-            raise MissingOutputError(f"{self.root} is incomplete: it has no '{part}'")
+            raise MissingOutputError(f"{self.root} has no '{part}', only {sorted(self.parts)}")
+        return self._read(part, self._entries(part, sections))
+
+    def _checked(self, part: str, entries: list[dict]) -> list[str]:
+        written = {entry["path"]: entry["bytes"] for entry in entries}
+        if files.sizes(self.spark, self.root, list(written)) != written:
+            raise MissingOutputError(f"{self.root} is incomplete: '{part}' has lost files")
+        return [f"{self.root}/{path}" for path in written]
+
+    def _read(self, part: str, entries: list[dict]) -> DataFrame:
         schema = StructType.fromDDL(self.parts[part]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(part, sections))
+        return self.spark.read.schema(schema).parquet(*self._checked(part, entries))
 
     def is_complete(self) -> bool:
         """Whether a version was committed and all of its files are still there."""
@@ -132,25 +139,25 @@ class Draft(Snapshot):
         labelled.write.partitionBy(_SECTION).parquet(f"{self.root}/{path}")
         written = {
             f"{path}/{name}": name.removeprefix(f"{_SECTION}=")
-            for name in files.names_in(self.spark, f"{self.root}/{path}")
-            if name.startswith(f"{_SECTION}=")
+            for name in files.names_in(self.spark, f"{self.root}/{path}", f"{_SECTION}=*")
         }
         self._record(part, written, rows)
 
     def drop(self, part: str = ROWS, sections: Iterable[str] | None = None) -> None:
         """Leave a part's rows, or those of some sections, out of this version."""
-        dropped = {entry["path"] for entry in self._entries(part, sections)}
-        if dropped:
-            kept = [entry for entry in self._entries(part) if entry["path"] not in dropped]
-            self.parts[part]["folders"] = kept
+        self._forget(part, self._entries(part, sections))
 
     def compact(self, part: str = ROWS) -> None:
-        """Rewrite the sections that many small additions have scattered over many folders."""
+        """Merge a section's small folders once they are many. Large ones are never rewritten."""
         for section in self.sections(part):
-            if len(self._entries(part, [section])) > _MAX_FOLDERS_PER_SECTION:
-                rows = self.read(part, [section]).hint("rebalance")
-                self.drop(part, [section])
-                self.add(rows, part, section)
+            small = [e for e in self._entries(part, [section]) if e["bytes"] < _SMALL_FOLDER_BYTES]
+            if len(small) > _MAX_SMALL_FOLDERS:
+                self.add(self._read(part, small).hint("rebalance"), part, section)
+                self._forget(part, small)
+
+    def _forget(self, part: str, entries: list[dict]) -> None:
+        for entry in entries:
+            self.parts[part]["folders"].remove(entry)
 
     def commit(self, **properties) -> Snapshot:
         """Make this version current, with some JSON properties added or changed."""
@@ -160,8 +167,9 @@ class Draft(Snapshot):
         return Snapshot(self.spark, self.root, self.version, **json.loads(text))
 
 
-def _manifest_names(spark: SparkSession, root: str) -> list[str]:
-    return [name for name in files.names_in(spark, f"{root}/_versions") if name.endswith(".json")]
+def _manifest_names(spark: SparkSession, root: str) -> Iterator[str]:
+    """The newest comes first."""
+    return files.names_in(spark, f"{root}/_versions", "*.json")
 
 
 def _load(spark: SparkSession, root: str, name: str) -> Snapshot:
@@ -171,8 +179,8 @@ def _load(spark: SparkSession, root: str, name: str) -> Snapshot:
 
 def latest(spark: SparkSession, root: str) -> Snapshot:
     """The current version of an output; version 0, without parts, if there is none yet."""
-    names = _manifest_names(spark, root)
-    return _load(spark, root, names[-1]) if names else Snapshot(spark, root)
+    newest = next(_manifest_names(spark, root), None)
+    return _load(spark, root, newest) if newest else Snapshot(spark, root)
 
 
 def require(spark: SparkSession, root: str, what: str = "table") -> Snapshot:

@@ -1,6 +1,5 @@
 """The folder of input tables, each stored as the Parquet file or folder `<name>.parquet`."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,9 @@ from stationload.sources import files, schemas
 # With less input than this per core, a scan leaves cores idle.
 _BYTES_PER_CORE = 32 << 20
 
-# Settings for the scans of single tables. A row of landing_files holds a whole file, so the usual
-# batch of 4,096 rows would take about a gigabyte in every task.
-_SCAN_SETTINGS = {"landing_files": {"spark.sql.parquet.columnarReaderBatchSize": "32"}}
+# A row of landing_files holds a whole file, so Spark's usual batch of 4,096 rows would take about a
+# gigabyte in every task. `Tables.read` applies this itself; a stream needs it in its session.
+WHOLE_FILE_SCANS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
 
 
 @dataclass(frozen=True)
@@ -31,10 +30,6 @@ class Tables:
             raise FileNotFoundError(f"The input table {name} is missing: {path}")
         return path
 
-    def size(self, name: str) -> int:
-        """A table's bytes on disk."""
-        return files.size(self.spark, self.path(name))
-
     def fingerprint(self, *names: str) -> int | None:
         """A number that changes when any file of some tables does. No file is opened."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -43,11 +38,11 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
-        session, schema = self._scan_session(name), schemas.ddl(schemas.INPUTS[name])
-        rows = session.read.schema(schema).parquet(self.path(name))
-        if session is self.spark:
-            return rows
+        schema, path = schemas.ddl(schemas.INPUTS[name]), self.path(name)
+        if name != "landing_files":
+            return self.spark.read.schema(schema).parquet(path)
         # The scan keeps its own settings, and the union hands its rows to the caller's session.
+        rows = with_settings(self.spark, WHOLE_FILE_SCANS).read.schema(schema).parquet(path)
         return constant_table(self.spark, [], schema).limit(0).union(rows)
 
     def read_spread(self, name: str) -> DataFrame:
@@ -60,23 +55,20 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and that are added to it."""
-        reader = self._scan_session(name).readStream.schema(schemas.ddl(schemas.INPUTS[name]))
+        reader = self.spark.readStream.schema(schemas.ddl(schemas.INPUTS[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a plain path to a single file, but takes a pattern for it.
-        escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path(name))
+        escaped = files.as_pattern(self.path(name))
         return reader.option("maxFileAge", files.ANY_AGE).parquet(f"{escaped[:-1]}[{escaped[-1]}]")
 
     def spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Deal rows read from a small table out to all cores, ahead of costly work per row.
 
-        A table that is large enough to keep the cluster busy by itself is not shuffled.
+        A table with enough bytes or files to keep the cluster busy by itself is not shuffled.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        if self.size(name) >= cores * _BYTES_PER_CORE:
+        n_bytes, n_files = files.extent(self.spark, self.path(name))
+        if n_bytes >= cores * _BYTES_PER_CORE or n_files >= cores:
             return rows
         return rows.repartition(cores, next(iter(schemas.INPUTS[name])))
-
-    def _scan_session(self, name: str) -> SparkSession:
-        settings = _SCAN_SETTINGS.get(name)
-        return with_settings(self.spark, settings) if settings else self.spark

@@ -34,6 +34,7 @@ def ingest_workbooks(published: DataFrame, manifest: DataFrame, output: str) ->
         draft = stored.amend()
         rows = workbook_slot_rows(workbooks.entry_lines(blocks))
         draft.add_parts({store.ROWS: rows, FILES: workbooks.layout_report(blocks, "damage")})
+        draft.compact()
         draft.compact(FILES)
         draft.commit()
 

@@ -8,10 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationload.calls import history
+from stationload.calls.answers import station_details
 from stationload.calls.bodies import parse_items, read_body_files
 from stationload.calls.resolution import StationIndex
 from stationload.calls.validation import check_calls
 from stationload.functions.literals import constant_table
+from stationload.sources import schemas
 from tests.builders import call, frame
 from tests.compare import rows_of
 
@@ -132,6 +134,15 @@ def test_the_three_matching_rules(spark, index):
         assert found == {text: stations[place] for text, stations in cases.items()}
 
 
+def test_details_match_white_space_but_never_empty_text(spark):
+    columns = {"first_row_id": "bigint", **schemas.STATION, **schemas.ATTRIBUTES}
+    station = {"first_row_id": 1, "nlc": 7, "unique_name": "", "station_name": " "}
+    index = StationIndex(constant_table(spark, [map(station.get, columns)], schemas.ddl(columns)))
+    calls = [call(i, text, "detail") for i, text in enumerate([None, "", " ", "  "])]
+    details = station_details(frame(spark, "api_requests", calls), index)
+    assert rows_of(details, "request_id", "nlc") == [(0, None), (1, None), (2, 7), (3, None)]
+
+
 def test_suggestions_keep_list_order_and_name_a_station_once(spark, index):
     texts = constant_table(spark, [["WATERSIDE"], ["nothing"]], "station_text string")
     suggested = rows_of(index.suggestions(texts), "rank", "display_name")
