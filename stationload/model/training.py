@@ -73,17 +73,23 @@ class TrainingSet:
         if not self.n_fit:
             raise ValueError("There are no slots with passengers to learn from")
 
-        self.usual_demand = encoding.usual_demand(cells.where("NOT is_holdout"))
-        effects = encoding.station_effects(cells.where("NOT is_holdout"), self.usual_demand)
+        fitted = cells.where("NOT is_holdout")
+        self.usual_demand = encoding.usual_demand(fitted)
+        effects = encoding.station_effects(fitted, self.usual_demand)
         encoded = Lookup(stations.join(effects, "nlc", "left"))
         self.stations = encoded.table
-        label = (F.col("label") - encoding.offset(self.usual_demand)).alias("label")
-        self.cells = materialize(
-            encoding.with_inputs(encoded.join(cells, ["nlc"]))
-            .select(*encoding.CELL, encoding.VECTOR, label, "weight", "scatter", "is_holdout")
+        # A station has a few hundred cells at most, so there are no hot keys to look for.
+        self.cells = self._as_vectors(encoded.join(cells, ["nlc"], key_source=self.stations))
+
+    def _as_vectors(self, cells: DataFrame) -> DataFrame:
+        label = F.col("label") - encoding.offset(self.usual_demand)
+        kept = (encoding.VECTOR, "label", "weight", "scatter", "is_holdout")
+        return materialize(
+            encoding.with_inputs(cells.withColumn("label", label))
+            .select(*encoding.CELL, *kept)
             .repartition(_task_count(self._totals["n_cells"]), *encoding.CELL)
             .sortWithinPartitions(*encoding.CELL, "is_holdout")
-            .drop(*encoding.CELL)
+            .select(*kept)
         )
 
     def fit(self, parameters: Parameters, n_trees: int) -> GBTRegressionModel:

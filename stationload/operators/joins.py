@@ -12,6 +12,7 @@ from stationload.functions.literals import constant_table
 from stationload.operators.lineage import measure
 
 _MAX_LISTED_VALUES = 1000
+_BUCKETS_PER_PARTITION = 64
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
@@ -35,6 +36,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class Lookup:
     """A table with few rows per key, computed once and measured, ready for other rows to join.
 
@@ -94,40 +100,38 @@ def scan_filter(table: DataFrame, column: str) -> Column:
     return F.col(column).isin([value for (value,) in found])
 
 
+def _bucket(spark: SparkSession, keys: Sequence[str]) -> Column:
+    """Keys are counted and salted by hash bucket, so counting stays cheap when they are many."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * shuffle_partitions(spark)))
+
+
 def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The number of pieces to split each hot key into, by the key's hash.
+    """The number of pieces to split each hot bucket of keys into.
 
-    A key is hot above half of a shuffle partition's fair share of the rows, so there are fewer
-    hot keys than twice the number of partitions.
+    A bucket is hot above half of a shuffle partition's fair share of the rows, so there are fewer
+    hot buckets than twice the number of partitions.
     """
-    pieces = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(F.xxhash64(*keys).alias("digest")).rollup("digest").count()
-    largest = counts.orderBy(F.desc("count")).limit(pieces + 1).collect()
-    if not largest:
-        return {}
-    # The rollup's grand total comes first.
-    share = math.ceil(largest[0]["count"] / pieces)
-    return {
-        digest: math.ceil(count / share)
-        for digest, count in largest
-        if digest is not None and count > share
-    }
+    spark = rows.sparkSession
+    pieces = 2 * shuffle_partitions(spark)
+    counts = rows.select(_bucket(spark, keys).alias("bucket")).rollup("bucket").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(pieces + 1).collect())
+    share = math.ceil(largest.pop(None, 0) / pieces)
+    return {bucket: math.ceil(n / share) for bucket, n in largest.items() if n > share}
 
 
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: dict[int, int]
 ) -> DataFrame:
-    hot = constant_table(rows.sparkSession, salts.items(), "_digest bigint, _pieces int")
-    pieces = F.coalesce("_pieces", F.lit(1))
+    # Equal keys must hash equally on both sides.
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
+        raise TypeError(f"The join keys {list(keys)} must have the same types on both sides")
+    hot = constant_table(rows.sparkSession, salts.items(), "_bucket bigint, _pieces int")
+    bucket, pieces = _bucket(rows.sparkSession, keys), F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_digest", F.xxhash64(*keys))
-        marked = marked.join(F.broadcast(hot), "_digest", "left")
-        return marked.withColumn("_salt", salt).drop("_digest", "_pieces")
+        marked = side.withColumn("_bucket", bucket).join(F.broadcast(hot), "_bucket", "left")
+        return marked.withColumn("_salt", salt).drop("_bucket", "_pieces")
 
-    # Equal keys must hash equally on both sides.
-    if any(rows.schema[k].dataType.simpleString() != dict(table.dtypes)[k] for k in keys):
-        raise TypeError(f"The join keys {list(keys)} must have the same types on both sides")
     # The partition number separates even identical rows and, unlike a random number, comes out
     # the same when a lost task runs again.
     spread = salted(rows, F.spark_partition_id() % pieces)

@@ -2,7 +2,7 @@
 
 Comparing every term with every text would grow with their product. Instead each text is cut into
 its substrings of the lengths that the terms have, and these are looked up among the terms. The
-work grows with the texts alone, however alike they are.
+work grows with the texts alone, however alike they are. A mere handful of terms becomes a filter.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationload.functions.literals import constant
-from stationload.operators.joins import Lookup, lookup_join
+from stationload.operators.joins import Lookup, lookup_join, shuffle_partitions
 from stationload.operators.ranking import first_per_key
 
 # Longer terms are looked up by one piece of this length and then compared in full.
 PIECE_LENGTH = 48
+_MAX_TERMS_IN_A_FILTER = 64
+
+_ThinOut = Callable[[DataFrame], DataFrame]
 
 
 def all_containing(terms: DataFrame, texts: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ def all_containing(terms: DataFrame, texts: DataFrame) -> DataFrame:
 
     Terms are distinct and not empty. Every character is literal and case matters.
     """
-    return _matches(terms, texts).distinct()
+    return _matches(terms, texts, thin_out=None).distinct()
 
 
 def first_containing(terms: DataFrame, texts: DataFrame, order: Sequence[str], k: int) -> DataFrame:
@@ -39,34 +42,28 @@ def first_containing(terms: DataFrame, texts: DataFrame, order: Sequence[str], k
     return first(_matches(terms, texts, lambda pieces: first(pieces).drop("rank"))).distinct()
 
 
-def _matches(
-    terms: DataFrame, texts: DataFrame, thin_out: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def _matches(terms: DataFrame, texts: DataFrame, thin_out: _ThinOut | None) -> DataFrame:
     """Matches, some more than once. `thin_out` may drop needless rows ahead of a shuffle."""
     length = F.least(F.length("term"), F.lit(PIECE_LENGTH + 1))
     wanted = Lookup(terms.select("term"), lengths=F.collect_set(length))
-    lengths = sorted(n for n in wanted.metrics["lengths"] if n <= PIECE_LENGTH)
-    payload = [name for name in texts.columns if name != "text"]
-
-    pieces = (
-        _pieces(texts, shortest=1)
-        .withColumn("available", F.length("piece"))
-        .withColumn("length", F.explode(constant(lengths, "array<int>")))
-        .where("length <= available")
-        .select(F.expr("substring(piece, 1, length) AS term"), *payload)
-    )
-    if wanted.is_small or not thin_out:
-        matches = wanted.join(pieces, ["term"], "inner")
-    else:
-        # Thinned out, no term is frequent any more, so there are no hot keys to look for.
-        matches = wanted.join(thin_out(pieces), ["term"], "inner", key_source=wanted.table)
-
+    if wanted.is_small and wanted.n_rows <= _MAX_TERMS_IN_A_FILTER:
+        listed = constant([row.term for row in wanted.table.collect()], "array<string>")
+        found = F.filter(listed, lambda term: F.contains("text", term))
+        return texts.select(F.explode(found).alias("term"), *_payload(texts))
+
+    # A text gives hundreds of pieces, so even a small table of them is work for many tasks.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), *texts.columns)
+    matches = _short_matches(wanted, spread, thin_out)
     long_texts = texts.where(F.length("text") > PIECE_LENGTH)
     has_long_terms = PIECE_LENGTH + 1 in wanted.metrics["lengths"]
     if not has_long_terms or long_texts.isEmpty():
         return matches
     long_terms = wanted.table.where(F.length("term") > PIECE_LENGTH)
-    return matches.unionByName(_long_matches(long_terms, long_texts).select("term", *payload))
+    return matches.unionByName(_long_matches(long_terms, long_texts))
+
+
+def _payload(texts: DataFrame) -> list[str]:
+    return [name for name in texts.columns if name != "text"]
 
 
 def _pieces(rows: DataFrame, shortest: int, column: str = "text") -> DataFrame:
@@ -79,6 +76,22 @@ def _pieces(rows: DataFrame, shortest: int, column: str = "text") -> DataFrame:
     )
 
 
+def _short_matches(wanted: Lookup, texts: DataFrame, thin_out: _ThinOut | None) -> DataFrame:
+    """Look up every substring that is as long as one of the short terms."""
+    lengths = sorted(n for n in wanted.metrics["lengths"] if n <= PIECE_LENGTH)
+    pieces = (
+        _pieces(texts, shortest=1)
+        .withColumn("available", F.length("piece"))
+        .withColumn("length", F.explode(constant(lengths, "array<int>")))
+        .where("length <= available")
+        .select(F.expr("substring(piece, 1, length) AS term"), *_payload(texts))
+    )
+    if wanted.is_small or not thin_out:
+        return wanted.join(pieces, ["term"], "inner")
+    # Thinned out, no term is frequent any more, so there are no hot keys to look for.
+    return wanted.join(thin_out(pieces), ["term"], "inner", key_source=wanted.table)
+
+
 def _long_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
     """Look each term up by the piece that the fewest texts have, then compare the whole term."""
     pieces = _pieces(texts, PIECE_LENGTH).drop("start")
@@ -87,4 +100,5 @@ def _long_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
     )
     rated = lookup_join(tiles, pieces.groupBy("piece").count(), ["piece"]).fillna({"count": 0})
     anchors = first_per_key(rated, ["term"], ["count", "start"]).select("piece", "term")
-    return lookup_join(pieces, anchors, ["piece"], "inner").where("contains(text, term)")
+    candidates = lookup_join(pieces, anchors, ["piece"], "inner")
+    return candidates.where("contains(text, term)").select("term", *_payload(texts))

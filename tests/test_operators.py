@@ -139,13 +139,15 @@ def test_correlation_with_a_constant_is_null(spark):
     ]
 
 
-def test_substring_search(spark, either_join):
+@pytest.mark.parametrize("every_nth_term", [1, 12])
+def test_substring_search(spark, either_join, every_nth_term):
     rng = random.Random(2)
     sizes = [0, 1, 5, 20, 47, 48, 49, 130] * 5
     texts = ["".join(rng.choices("aab%é🚉", k=size)) for size in sizes] + ["a" * 200] * 3
     cuts = ((text, rng.randrange(len(text) or 1) // 3) for text in texts)
     terms = {t[at : at + n] for t, at in cuts for n in (1, 3, 9, 47, 48, 49, 97, 500)} - {""}
     terms |= {term[:-1] + "z" for term in terms} | {texts[7][:48] + texts[7][60:108]}
+    terms = sorted(terms)[::every_nth_term]
     wanted = constant_table(spark, zip(terms), "term string")
     rows = constant_table(spark, [*enumerate(texts), (99, None)], "id int, text string")
     matches = {term: [i for i, text in enumerate(texts) if term in text] for term in terms}
