@@ -18,6 +18,7 @@ INVALID_DAY = "invalid_day"
 # Routes that ask about crowding. The first two match stations strictly, the third loosely.
 STRICT_ROUTES = ("query", "now")
 CROWDING_ROUTES = (*STRICT_ROUTES, "bundle")
+ROUTES = (*CROWDING_ROUTES, "detail")
 
 
 def _day_text() -> Column:

@@ -7,20 +7,22 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationload.calls import history
 from stationload.calls.bodies import read_body_files
 from stationload.calls.resolution import StationIndex
-from stationload.calls.validation import CROWDING_ROUTES
+from stationload.calls.validation import ROUTES
 from stationload.demand.inputs import Inputs
 from stationload.demand.stored import open_fact
+from stationload.functions.literals import constant_table
 from stationload.jobs import prepare, publish, refresh, report, revise, score, sync, train
 from stationload.model.training import Parameters
 from stationload.plans.lookup import ready_made_queries
 from stationload.session import build_session, changed_settings
-from stationload.sources import landing, store
+from stationload.sources import landing, schemas, store
 from stationload.sources.tables import WHOLE_FILE_SCANS
 from stationload.streaming import calls as call_streams
 from stationload.streaming import sheets as sheet_streams
@@ -41,7 +43,11 @@ _OPTIONS = {
     "compact": {"action": "store_true", "help": "fold the revisions into the fact's files"},
     "export": {"metavar": "FORMAT", "help": "also write the records in this format, such as json"},
     "json-files": {"help": "folder of bodies; by default the table request_bodies is read"},
-    "route": {"choices": CROWDING_ROUTES, "default": "query", "help": "which calls to answer"},
+    "route": {"choices": ROUTES, "default": "query", "help": "which kind of call to answer"},
+    "station": {"required": True, "help": "a station's name, key or code"},
+    "day": {"help": "a day type or Spanish weekday name; by default TWT"},
+    "hour": {"help": "0 to 23; by default 12"},
+    "minute": {"type": int, "help": "only the route 'bundle' heeds it"},
     "stages": {"nargs": "+", "choices": refresh.STAGES, "default": refresh.STAGES},
     "every": {"metavar": "INTERVAL", "help": "keep running, with one batch per interval"},
     "files-per-batch": {"type": int, "default": 10_000, "help": "most input files in one batch"},
@@ -183,11 +189,19 @@ def _score_bodies(spark: SparkSession, args: Arguments) -> dict:
 @_job("tables", "bundle", "route", "output")
 def _score_calls(spark: SparkSession, args: Arguments) -> dict:
     """Answer the logged single calls of one route."""
-    service = score.open_service(spark, args.bundle)
     requests = Inputs(spark, args.tables).read("api_requests")
-    if args.route == "bundle":
-        return _summary(store.replace(service.answer_loosely(requests), args.output))
-    return _summary(store.replace(service.answer_requests(requests, args.route), args.output))
+    answers = score.open_service(spark, args.bundle).answer_route(requests, args.route)
+    return _summary(store.replace(answers, args.output))
+
+
+@_job("bundle", "route", "station", "day", "hour", "minute")
+def _ask(spark: SparkSession, args: Arguments) -> dict:
+    """Answer one call, to try a bundle out."""
+    now = datetime.now()
+    call = (0, now, now, args.route, args.station, args.day, args.hour, args.minute)
+    requests = constant_table(spark, [call], schemas.ddl(schemas.INPUTS["api_requests"]))
+    service = score.open_service(spark, args.bundle)
+    return service.answer_route(requests, args.route).first().asDict()
 
 
 @_job("tables", "output")

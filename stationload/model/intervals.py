@@ -5,6 +5,7 @@ tree groups the cells by how widely their slots scatter around that centre, and
 residual quantiles are added back, as in Meinshausen, "Quantile Regression Forests" (2006).
 """
 
+from pyspark.ml import Model
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from stationload.functions.estimates import inverse_target, log_target, round_ev
 from stationload.model.encoding import CELL, VECTOR, with_prediction
 from stationload.model.forecasts import by_stretch, observed_in
 from stationload.model.training import Parameters, TrainingSet
-from stationload.operators.lineage import materialize
+from stationload.operators.lineage import materialize, stage
 
 LEVELS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+_GROUP = ("usual_spread", "is_night")
 _SPREAD_DEPTH = 5
 _MIN_SLOTS_PER_GROUP = 200
 _SKETCH_ACCURACY = 1000
@@ -29,32 +31,37 @@ def prediction_intervals(
     """Per cell of both years, its `n` slots, the learned `LEVELS`, and how many lie inside them."""
     data = TrainingSet(lines, stations)
     centre = data.fit(parameters, parameters.production_trees(0))
-    spread = F.expr("sqrt(scatter / weight + pow(label - prediction, 2))")
-    grouping = DecisionTreeRegressor(
-        featuresCol=VECTOR,
-        labelCol="spread",
-        predictionCol="usual_spread",
-        weightCol="weight",
-        maxDepth=_SPREAD_DEPTH,
-        minWeightFractionPerNode=data.weight_share(_MIN_SLOTS_PER_GROUP),
-        seed=parameters.seed,
-    ).fit(centre.transform(data.cells).withColumn("spread", spread))
-
     stretches = with_prediction(by_stretch(lines, data.stations), centre, data.usual_demand)
-    stretches = grouping.transform(stretches)
-    group = ["usual_spread", "is_night"]
+    stretches = _fit_spread(data, centre, parameters.seed).transform(stretches)
+    stretches = stage(stretches.select(*CELL, *_GROUP, "prediction", "first_slot", "slots"))
+
     residual = log_target(F.col("passengers")) - F.col("prediction")
     quantiles = F.percentile_approx(residual, list(LEVELS.values()), _SKETCH_ACCURACY)
-    margins = materialize(observed_in(stretches).groupBy(*group).agg(quantiles.alias("margins")))
+    margins = materialize(observed_in(stretches).groupBy(*_GROUP).agg(quantiles.alias("margins")))
     bounds = {
         name: round_even(inverse_target(F.col("prediction") + F.get("margins", place)), _DIGITS)
         for place, name in enumerate(LEVELS)
     }
     # There are at most two groups per leaf of the shallow tree, 64 in all.
-    bounded = stretches.join(F.broadcast(margins), group).withColumns(bounds)
+    bounded = stretches.join(F.broadcast(margins), list(_GROUP)).withColumns(bounds)
     cells = observed_in(bounded).groupBy(*CELL)
     return cells.agg(
         F.count("*").alias("n"),
         *(F.min(name).alias(name) for name in LEVELS),
         F.expr("count_if(passengers BETWEEN p10 AND p90) AS n_inside"),
     )
+
+
+def _fit_spread(data: TrainingSet, centre: Model, seed: int) -> Model:
+    """A shallow tree that predicts `usual_spread`, how far a cell's slots lie from the centre."""
+    spread = F.expr("sqrt(scatter / weight + pow(label - prediction, 2))")
+    regressor = DecisionTreeRegressor(
+        featuresCol=VECTOR,
+        labelCol="spread",
+        predictionCol="usual_spread",
+        weightCol="weight",
+        maxDepth=_SPREAD_DEPTH,
+        minWeightFractionPerNode=data.weight_share(_MIN_SLOTS_PER_GROUP),
+        seed=seed,
+    )
+    return regressor.fit(centre.transform(data.cells).withColumn("spread", spread))

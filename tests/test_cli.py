@@ -1,6 +1,7 @@
 """The command line, and the refresh that resumes."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,15 @@ import pytest
 from stationload import cli
 from stationload.sources import store
 from tests import odd_rows
-from tests.builders import body, deliver, published, write_tables
+from tests.builders import (
+    body,
+    deliver,
+    entries_sheet,
+    published,
+    sheet_row,
+    workbook,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -63,15 +72,43 @@ def test_jobs_hand_over_through_their_paths(spark, run, odd_dir, tmp_path):
         ("score-bodies", {"tables": odd_dir, "json_files": tmp_path / "bodies", **production}),
         ("score-calls", {"tables": odd_dir, "route": "bundle", **production}),
         ("stream-outcomes", {"tables": odd_dir, "stations": stations}),
+        ("stream-interest", {"tables": odd_dir, "stations": stations}),
+        ("stream-answers", {"tables": odd_dir, **production}),
+        ("stream-revisions", {"tables": odd_dir, "fact": fact}),
         ("history", {"tables": odd_dir}),
         ("query", {"tables": odd_dir, "name": "zero_share"}),
     ]
     for job, options in jobs:
         assert run(job, output=tmp_path / job, **options)[0] == 0
         assert not store.require(spark, str(tmp_path / job)).read().isEmpty()
+    asked = {"station": "alder gate", **production}
+    assert run("ask", day="lunes", hour=9, **asked)[1]["estimate"] > 0
+    assert run("ask", route="detail", **asked)[1]["fare_zone"] == "2/3"
     assert all(Path(folder).is_dir() for folder in run("show", output=fact)[1]["folders"]["rows"])
 
 
+def test_from_a_published_workbook_to_the_reports(run, tmp_path):
+    landing, tables, raw, fact = (tmp_path / name for name in ("landing", "tables", "raw", "fact"))
+    padding = {"docProps/thumbnail.txt": random.Random(0).randbytes(100_000).hex()}
+    book = workbook({"Station_Entries": entries_sheet([sheet_row(1, 502, 2.0)])}, padding)
+    (landing / "n1" / "2024").mkdir(parents=True)
+    (landing / "n1" / "2024" / "midweek.xlsx").write_bytes(book)
+    deliver(tables, "file_manifest", odd_rows.tables()["file_manifest"])
+
+    assert run("sync", tables=tables, landing=landing, raw=raw)[1]["copied"] == 1
+    assert run("import-workbooks", tables=tables, raw=raw)[1] == {"refused": {"no_definitions": 1}}
+    assert run("prepare", tables=tables, fact=fact)[1]["report"]["rows_without_metadata"] == 96
+
+    def first_row(job: str, part: str, **options) -> dict:
+        assert run(job, output=tmp_path / job, **options)[0] == 0
+        return run("head", output=tmp_path / job, part=part, rows=1)[1]["rows"][0]
+
+    assert first_row("prepare-workbooks", "rows", tables=tables, raw=raw)["passengers"] == 2
+    assert first_row("stream-workbooks", "rows", tables=tables, landing=raw)["passengers"] == 2
+    assert first_row("audit", "busiest_rows", tables=tables)["daily_entries"] == 192
+    assert first_row("explore", "distribution", fact=fact)["p50"] == 2
+
+
 @pytest.mark.parametrize(("size", "status"), [(100_000, 0), (99_999, 1)])
 def test_sync_fails_only_for_required_files(run, tmp_path, size, status):
     files = [published("n1/2024/midweek.xlsx", b"x" * size)]
