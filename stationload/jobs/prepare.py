@@ -9,6 +9,7 @@ from stationload.demand.inputs import DEFINITION_TABLES, Inputs
 from stationload.demand.stored import StoredFact, write_rows
 from stationload.domain import SLOTS_PER_DAY
 from stationload.functions.clock import day_code, parse_slot
+from stationload.operators.concurrency import concurrently
 from stationload.operators.joins import Lookup, lookup_join
 from stationload.operators.lineage import materialize_all
 from stationload.operators.ranking import number_rows
@@ -42,12 +43,17 @@ def prepare_fact(
     The part `SHEET_REPORT` counts each sheet's kept and dropped rows and its fact rows without
     station metadata. The property `report` has the totals and the repeated definition rows.
     """
-    lines = inputs.spread_lines
     dimension = Lookup(inputs.dimension.withColumn("is_known", F.lit(True)))
+    lines = dimension.join(inputs.spread_lines, ["nlc"], key_source=inputs.lines)
     draft = store.replacement(inputs.spark, fact_path)
-    write_rows(draft, dimension.join(lines, ["nlc"], key_source=inputs.lines))
     if with_report:
-        properties["report"] = _add_report(draft, inputs, dimension)
+        _, properties["report"] = concurrently(
+            inputs.spark,
+            lambda: write_rows(draft, lines),
+            lambda: _add_report(draft, inputs, dimension),
+        )
+    else:
+        write_rows(draft, lines)
     return StoredFact(draft.commit(**properties))
 
 

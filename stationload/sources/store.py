@@ -139,7 +139,7 @@ class Draft(Snapshot):
         labelled.write.partitionBy(_SECTION).parquet(f"{self.root}/{path}")
         written = {
             f"{path}/{name}": name.removeprefix(f"{_SECTION}=")
-            for name in files.names_in(self.spark, f"{self.root}/{path}", f"{_SECTION}=*")
+            for name in sorted(files.names_in(self.spark, f"{self.root}/{path}", f"{_SECTION}=*"))
         }
         self._record(part, written, rows)
 

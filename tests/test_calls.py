@@ -83,8 +83,12 @@ def test_any_json_and_its_cut_off_form(spark, texts):
 def test_bodies_from_files(spark, tmp_path):
     (tmp_path / "a.json").write_text('{\n"estaciones": [{"estacion": "Alder"},\n{"hora": 9}]}')
     (tmp_path / "notes.txt").write_text("not a body")
-    items = rows_of(parse_items(read_body_files(spark, str(tmp_path))), "station_text", "hour_text")
-    assert items == [("", "9"), ("Alder", "12")]
+    (tmp_path / "empty.json").touch()
+    assert rows_of(parse_items(read_body_files(spark, str(tmp_path)))) == [
+        ("a.json", 0, "Alder", "TWT", "12", None),
+        ("a.json", 1, "", "TWT", "9", None),
+        ("empty.json", -1, None, None, None, "invalid_json"),
+    ]
 
 
 def test_each_route_checks_in_its_own_order(spark):
