@@ -44,6 +44,14 @@ def is_working_day(day_type: Column) -> Column:
     return day_type.isin(*domain.WORKING_DAY_TYPES)
 
 
+def is_weekend(day_type: Column, hour: Column) -> Column:
+    """Whether an hour falls on a calendar Saturday or Sunday.
+
+    A service day ends with its night, so Friday's night does and Sunday's does not.
+    """
+    return F.when(is_night(hour), day_type.isin("FRI", "SAT")).otherwise(~is_working_day(day_type))
+
+
 def is_peak(day_type: Column, hour: Column, minute: Column | int = 0) -> Column:
     """Whether a time lies in a rush hour of a working day. The minute may be any integer."""
     minutes = hour.cast("bigint") * 60 + minute

@@ -39,8 +39,8 @@ _TARGET_STEP = 2.0**-24
 
 
 def period(day_type: Column, hour: Column) -> Column:
-    """The index into `hourly_effects`: 0 to 23 on working days, 24 to 47 at the weekend."""
-    return hour + F.when(clock.is_working_day(day_type), 0).otherwise(24)
+    """The index into `hourly_effects`: 0 to 23 in the working week, 24 to 47 at the weekend."""
+    return hour + F.when(clock.is_weekend(day_type, hour), 24).otherwise(0)
 
 
 def demand_cells(lines: DataFrame, is_holdout: Column | bool = False) -> DataFrame:

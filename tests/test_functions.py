@@ -39,6 +39,12 @@ def test_night_ends_at_five(spark):
     check(spark, "h int", clock.is_night(x("h")), [(0, True), (4, True), (5, False), (23, False)])
 
 
+def test_the_weekend_runs_from_midnight_to_midnight(spark):
+    cases = [("FRI", 23, False), ("FRI", 0, True), ("SAT", 5, True), ("SAT", 4, True)]
+    cases += [("SUN", 23, True), ("SUN", 0, False), ("TWT", 2, False)]
+    check(spark, "d string, h int", clock.is_weekend(x("d"), x("h")), cases)
+
+
 def test_day_spellings(spark):
     exact = [("jueves", "TWT"), ("SUN", "SUN"), ("mon", None), (" lunes", None), (None, None)]
     check(spark, "d string", clock.exact_day(x("d")), exact)
