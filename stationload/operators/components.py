@@ -1,29 +1,33 @@
 """Connected components of a graph."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationload.operators.joins import Lookup
-from stationload.operators.lineage import materialize
+from stationload.operators.lineage import measure
 from stationload.tasks.links import to_stars
 
-_LINK = "node bigint, parent bigint"
+LINK = "node bigint, parent bigint"
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = 250_000) -> DataFrame:
     """Each `node` with `root`, the lowest node of its component; roots themselves have no row.
 
     `edges` has two non-null bigint columns. The method alternates the small-star and large-star
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so chains shrink
     geometrically and the number of links never grows. The small-star step joins up all that meets
     in a partition, and it runs before the shuffle too, so a node with very many neighbours sends
-    one link per task.
+    one link per task. There are as many tasks as give each about `links_per_task` links.
     """
     a, b = edges.columns
     links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
-    while True:
-        by_node = links.mapInArrow(to_stars, _LINK).repartition("node")
-        links = materialize(by_node.mapInArrow(to_stars, _LINK))
+    links, size = measure(links, n_links=F.count("*"))
+    while size["n_links"]:
+        n_tasks = math.ceil(size["n_links"] / links_per_task)
+        by_node = links.mapInArrow(to_stars, LINK).repartition(n_tasks, "node")
+        links, size = measure(by_node.mapInArrow(to_stars, LINK), n_links=F.count("*"))
         ends = links.selectExpr("stack(2, node, parent, parent, node) AS (parent, neighbour)")
         lowest = ends.groupBy("parent").agg(
             F.min("neighbour").alias("lowest"), F.count("*").alias("n")
@@ -31,6 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # In a finished star, every node but the root has one link, and that leads to the root.
         inner = Lookup(lowest.where("lowest < parent AND n > 1").drop("n"))
         if not inner.n_rows:
-            return links.withColumnRenamed("parent", "root")
+            break
         links = inner.join(links, ["parent"])
         links = links.select("node", F.coalesce("lowest", "parent").alias("parent"))
+    return links.withColumnRenamed("parent", "root")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,5 +13,6 @@ _MAX_AT_ONCE = 4
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The results of some actions, whose jobs fill the gaps in each other's use of the cluster."""
     with ThreadPoolExecutor(_MAX_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]

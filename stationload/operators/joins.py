@@ -6,9 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from stationload.functions.literals import constant_table
+from stationload.functions.names import quoted, unused_names
 from stationload.operators.lineage import measure
 
 _MAX_LISTED_VALUES = 1000
@@ -63,11 +72,13 @@ class Lookup:
         keys: Sequence[str],
         how: str = "left",
         key_source: DataFrame | None = None,
+        row_key: Sequence[str] | None = None,
     ) -> DataFrame:
         """Join `rows` to the table; `how` is left, inner, left_semi or left_anti.
 
         Hot keys are counted in `key_source`, by default `rows` itself. Pass a cheaper DataFrame
-        with about the same keys when `rows` is costly to compute twice.
+        with about the same keys when `rows` is costly to compute twice. The rows of a hot key are
+        dealt out by the columns in `row_key`, by default all that hold integers or text.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
@@ -75,7 +86,10 @@ class Lookup:
         salts = hot_key_salts(rows if key_source is None else key_source, keys)
         if not salts:
             return rows.join(self.table.hint("merge"), list(keys), how)
-        return _salted_join(rows, self.table, keys, how, salts)
+        if row_key is None:
+            exact = IntegralType | StringType
+            row_key = [field.name for field in rows.schema if isinstance(field.dataType, exact)]
+        return _salted_join(rows, self.table, keys, how, salts, row_key)
 
 
 def lookup_join(
@@ -120,20 +134,28 @@ def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: dict[int, int]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    salts: dict[int, int],
+    row_key: Sequence[str],
 ) -> DataFrame:
     # Equal keys must hash equally on both sides.
     if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"The join keys {list(keys)} must have the same types on both sides")
-    hot = constant_table(rows.sparkSession, salts.items(), "_bucket bigint, _pieces int")
-    bucket, pieces = _bucket(rows.sparkSession, keys), F.coalesce("_pieces", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_bucket", bucket).join(F.broadcast(hot), "_bucket", "left")
-        return marked.withColumn("_salt", salt).drop("_bucket", "_pieces")
-
-    # The partition number separates even identical rows and, unlike a random number, comes out
-    # the same when a lost task runs again.
-    spread = salted(rows, F.spark_partition_id() % pieces)
+    spark = rows.sparkSession
+    bucket, n_pieces, salt = unused_names(rows, table, wanted="bucket pieces salt")
+    hot = constant_table(spark, salts.items(), f"{bucket} bigint, {n_pieces} int")
+    pieces = F.coalesce(n_pieces, F.lit(1))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.withColumn(bucket, _bucket(spark, keys))
+        marked = marked.join(F.broadcast(hot), bucket, "left")
+        return marked.withColumn(salt, value).drop(bucket, n_pieces)
+
+    # The row key separates the rows of one partition, and the partition number separates identical
+    # rows. Unlike a random number, both come out the same when a lost task runs again.
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *map(quoted, row_key)), pieces))
     copied = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge"), [*keys, salt], how).drop(salt)

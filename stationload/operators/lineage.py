@@ -1,12 +1,18 @@
 """Computing a DataFrame once, in a way that survives the loss of executors."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 
 from stationload.operators.concurrency import concurrently
+from stationload.sources import files
 from stationload.sources.scratch import new_folder, shared_folder
 
+_RELEASES: ContextVar[list[Callable[[], None]]] = ContextVar("releases")
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Checkpoint rows in the cluster's shared folder and continue from there."""
@@ -35,5 +41,19 @@ def stage(rows: DataFrame) -> DataFrame:
     For very many narrow rows that are scanned repeatedly, this is much cheaper than a checkpoint.
     """
     path = new_folder(rows.sparkSession, "staged")
+    _RELEASES.get([]).append(partial(files.remove_own, rows.sparkSession, path))
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_staged() -> Iterator[None]:
+    """At the end of a block, remove the tables that it has staged. Store its results within it."""
+    releases = []
+    outer = _RELEASES.set(releases)
+    try:
+        yield
+    finally:
+        _RELEASES.reset(outer)
+        for release in releases:
+            release()

@@ -39,11 +39,13 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
         yield status.getPath().getName()
 
 
-def extent(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The numbers of bytes and of files at or under a path."""
+def is_small(spark: SparkSession, path: str, n_bytes: int, n_files: int) -> bool:
+    """Whether fewer than so many bytes and files lie under a path. No more files are looked at."""
     filesystem, location = _locate(spark, path)
-    summary = filesystem.getContentSummary(location)
-    return summary.getLength(), summary.getFileCount()
+    found = filesystem.listFiles(location, True)
+    while n_bytes > 0 and n_files > 0 and found.hasNext():
+        n_bytes, n_files = n_bytes - found.next().getLen(), n_files - 1
+    return n_bytes > 0 and n_files > 0
 
 
 def sizes(spark: SparkSession, folder: str, names: list[str]) -> dict[str, int | None]:
@@ -79,3 +81,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     if filesystem.exists(location) or not filesystem.rename(draft, location):
         filesystem.delete(draft, False)
         raise FileExistsError(f"{path} was written by someone else in the meantime")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has named and made itself; never one that it was given."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)

@@ -1,6 +1,7 @@
 """The folder of input tables, each stored as the Parquet file or folder `<name>.parquet`."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,8 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    columns: ClassVar[dict[str, dict[str, str]]] = schemas.INPUTS
+
     def path(self, name: str) -> str:
         """Where a table lies. Fails clearly if it is missing."""
         path = f"{self.folder}/{name}.parquet"
@@ -38,7 +41,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
-        schema, path = schemas.ddl(schemas.INPUTS[name]), self.path(name)
+        schema, path = schemas.ddl(self.columns[name]), self.path(name)
         if name != "landing_files":
             return self.spark.read.schema(schema).parquet(path)
         # The scan keeps its own settings, and the union hands its rows to the caller's session.
@@ -55,7 +58,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and that are added to it."""
-        reader = self.spark.readStream.schema(schemas.ddl(schemas.INPUTS[name]))
+        reader = self.spark.readStream.schema(schemas.ddl(self.columns[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a plain path to a single file, but takes a pattern for it.
@@ -68,7 +71,6 @@ class Tables:
         A table with enough bytes or files to keep the cluster busy by itself is not shuffled.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        n_bytes, n_files = files.extent(self.spark, self.path(name))
-        if n_bytes >= cores * _BYTES_PER_CORE or n_files >= cores:
+        if not files.is_small(self.spark, self.path(name), cores * _BYTES_PER_CORE, cores):
             return rows
-        return rows.repartition(cores, next(iter(schemas.INPUTS[name])))
+        return rows.repartition(cores, next(iter(self.columns[name])))

@@ -1,17 +1,30 @@
 """Shortening the links of one partition of a graph."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 
-def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's links by one link from each node to the lowest that it reaches."""
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
+def to_stars(
+    batches: Iterable[pa.RecordBatch], max_links: int = 500_000
+) -> Iterator[pa.RecordBatch]:
+    """Replace links by one link from each node to the lowest that it reaches through them.
+
+    About `max_links` links are in memory at a time. What is connected stays so across these runs.
+    """
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= max_links:
+            yield _stars(pa.Table.from_batches(held))
+            held, n_held = [], 0
+    if n_held:
+        yield _stars(pa.Table.from_batches(held))
+
+
+def _stars(links: pa.Table) -> pa.RecordBatch:
     ends = np.concatenate([links["node"].to_numpy(), links["parent"].to_numpy()])
     nodes, places = np.unique(ends, return_inverse=True)
     left, right = places.reshape(2, -1)
@@ -22,4 +35,4 @@ def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while (root[root] != root).any():
             root = root[root]
     linked = nodes[root] != nodes
-    yield pa.record_batch({"node": nodes[linked], "parent": nodes[root][linked]})
+    return pa.record_batch({"node": nodes[linked], "parent": nodes[root][linked]})

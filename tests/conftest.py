@@ -17,10 +17,13 @@ def spark(tmp_path_factory):
         # A task may fail once, as it may on a cluster.
         "spark.master": "local[*,2]",
         "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         # A half-hour offset with daylight saving shows any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # Spark keeps the text of each plan that it runs, and the plan checks read all of them.
+        "spark.sql.ui.retainedExecutions": "1000000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -58,6 +61,8 @@ def either_join(request):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

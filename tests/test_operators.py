@@ -35,14 +35,22 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, either_join, how):
     assert_same_rows(lookup_join(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, skewed, no_broadcast, configure):
+@pytest.mark.parametrize("clustered", [False, True])
+def test_a_hot_key_is_spread_over_tasks(spark, skewed, no_broadcast, configure, clustered):
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", "32")
-    joined = lookup_join(skewed, spark.range(997).toDF("key"), ["key"])
+    rows = skewed.repartition(16, "key") if clustered else skewed
+    joined = lookup_join(rows, spark.range(997).toDF("key"), ["key"])
     loads = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 30_000 and max(loads) < 3_500
 
 
+def test_salting_leaves_columns_of_any_name_alone(spark, skewed, no_broadcast):
+    rows = skewed.selectExpr("*", "id AS _salt", "id AS _BUCKET", "id AS `a.b`")
+    table = spark.range(997).selectExpr("id AS key", "id AS _pieces")
+    assert rows_of(lookup_join(rows, table, ["key"])) == rows_of(rows.join(table, "key", "left"))
+
+
 def test_only_a_table_that_is_measured_as_small_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "100k")
     assert Lookup(spark.range(100)).is_small
