@@ -1,8 +1,6 @@
 """The hashed terms of a text, and the factorization machine that scores them."""
 
 import re
-import zlib
-from collections import Counter
 from collections.abc import Iterable
 from itertools import batched
 from typing import NamedTuple
@@ -12,24 +10,34 @@ import pyarrow as pa
 
 from stationload.llm.tasks.texts import Counts, each_string
 
-_WORD = re.compile(r"\w+")
+_SIGN_BEYOND_ASCII = re.compile(r"[^\x00-\x7F\w]")
+# By ASCII code; the last entry stands for all other characters.
+_IS_IN_WORD = np.array([chr(code).isalnum() for code in range(128)] + [True])
 _STEM_LETTERS = (4, 6)
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE_BASE = pow(_BASE, -1, 2**64)
 # The constants of BM25: how soon repeats stop counting, and how much a text's length dilutes them.
 _SATURATION, _LENGTH_EFFECT, _USUAL_TERMS = 1.2, 0.75, 600
 _TEXTS_AT_ONCE = 500
 
 
 def hashed_terms(text: str) -> Counts:
-    """The 32-bit ids and counts of a text's words and of their beginnings, which act as stems."""
-    words = Counter(_WORD.findall(text.lower()))
-    terms, times = list(words), list(words.values())
+    """The 32-bit ids and counts of a text's words and of their beginnings, which act as stems.
+
+    One running polynomial over the whole text gives the hash of any stretch by a subtraction.
+    """
+    text = text.lower() if text.isascii() else _SIGN_BEYOND_ASCII.sub(" ", text.lower())
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    in_word = _IS_IN_WORD.take(points, mode="clip")
+    before, last = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    running = np.cumsum(points * np.full(len(points), _BASE, np.uint64).cumprod())
+    unshift = np.full(len(points), _INVERSE_BASE, np.uint64).cumprod()[before]
+
+    hashes = [(running[last] - running[before]) * unshift]
     for letters in _STEM_LETTERS:
-        longer = [word for word in words if len(word) > letters]
-        terms += [word[:letters] + "-" for word in longer]
-        times += map(words.get, longer)
-    hashes = np.fromiter(map(zlib.crc32, map(str.encode, terms)), np.uint32).view(np.int32)
-    ids, place = np.unique(hashes, return_inverse=True)
-    return ids, np.bincount(place, times)
+        stems = (running.take(before + letters, mode="clip") - running[before]) * unshift
+        hashes.append(~stems[last - before > letters])
+    return np.unique((np.concatenate(hashes) >> 32).astype(np.int32), return_counts=True)
 
 
 def known_terms(terms: Counts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -98,9 +98,9 @@ def _telling_terms(
 
 def _collect(examples: DataFrame, vocabulary: np.ndarray) -> tuple[Matrix, np.ndarray]:
     """The sample's known terms and its labels."""
-    entries = pa.struct([("columns", pa.list_(pa.int64())), ("values", pa.list_(pa.float64()))])
+    entries = pa.struct([("columns", pa.list_(pa.int32())), ("values", pa.list_(pa.float32()))])
 
-    @F.arrow_udf("struct<columns array<bigint>, values array<double>>")
+    @F.arrow_udf("struct<columns array<int>, values array<float>>")
     def known(terms: pa.Array) -> pa.Array:
         return pa.array([known_terms(each, vocabulary) for each in unpack_counts(terms)], entries)
 
