@@ -3,11 +3,13 @@
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 # As a stream's `maxFileAge`, this keeps it from ignoring files that carry an old modification time.
 ANY_AGE = "36500d"
+_REQUESTS_AT_ONCE = 8
 
 
 def _locate(spark: SparkSession, path: str):
@@ -51,12 +53,15 @@ def is_small(spark: SparkSession, path: str, n_bytes: int, n_files: int) -> bool
 def sizes(spark: SparkSession, folder: str, names: list[str]) -> dict[str, int | None]:
     """The bytes under each of some relative paths of a folder; None for an absent path."""
     filesystem, parent = _locate(spark, folder)
-    found = {}
-    for name in names:
+
+    def size(name: str) -> int | None:
         child = parent.suffix(f"/{name}")
-        present = filesystem.exists(child)
-        found[name] = filesystem.getContentSummary(child).getLength() if present else None
-    return found
+        return filesystem.getContentSummary(child).getLength() if filesystem.exists(child) else None
+
+    if len(names) < _REQUESTS_AT_ONCE:
+        return {name: size(name) for name in names}
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return dict(zip(names, pool.map(size, names)))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -3,29 +3,34 @@
 A file that the manifest expects lies at `<network>/<survey_year>/<file_name>`.
 """
 
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationload.functions.literals import constant, constant_table
+from stationload.operators.joins import shuffle_partitions
+from stationload.operators.lineage import measure
 from stationload.operators.ranking import with_positions
+from stationload.operators.unions import union_all
 from stationload.sources import files
+from stationload.sources.tables import FILES_PER_BATCH
+from stationload.tasks import copying
 
 # A smaller file is an error page or a broken download, not a workbook.
 MIN_WORKBOOK_BYTES = 100_000
-_MAX_MANIFEST_ROWS = 1000
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def expected_files(manifest: DataFrame) -> Column:
+def expected_files(manifest: DataFrame, max_rows: int = 1000) -> Column:
     """The manifest as a constant map from '<survey_year>/<file_name>' to the file's description.
 
     The manifest is configuration: one row per year and day type, whatever the number of networks.
     """
-    rows = manifest.limit(_MAX_MANIFEST_ROWS + 1).collect()
-    if len(rows) > _MAX_MANIFEST_ROWS:
-        raise ValueError(f"A manifest lists one network's files, at most {_MAX_MANIFEST_ROWS}")
+    rows = manifest.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"A manifest lists one network's files, at most {max_rows}")
     described = {f"{row.survey_year}/{row.file_name}": row.asDict() for row in rows}
     description = "struct<survey_year int, day_type string, is_required boolean>"
     return constant(described, f"map<string, {description}>")
@@ -112,18 +117,29 @@ def _as_landing(listing: DataFrame, folder: str) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str, with_empty_files: bool = False) -> DataFrame:
     """The files under a real folder as landing rows, with paths relative to it.
 
-    Spark's scan passes over empty files. For audits they can be added from its file listing.
+    Spark's scan passes over empty files. For audits, tasks can look for them and add them.
     """
     listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    if with_empty_files:
-        paths = constant_table(spark, ([unquote(p)] for p in listing.inputFiles()), "path string")
-        empty = paths.selectExpr("path", "NULL modificationTime", "0L length", "X'' content")
-        filled = _as_landing(listing, folder)
-        return filled.union(_as_landing(empty, folder).join(filled, "file_path", "left_anti"))
-    return _as_landing(listing, folder)
+    filled = _as_landing(listing, folder)
+    return union_all(filled, _empty_files(spark, folder)) if with_empty_files else filled
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty files under a folder. The folders of each depth are listed side by side."""
+    look_inside = partial(copying.list_folders, root_uri=files.qualified(spark, folder))
+    folders, n_folders, levels = constant_table(spark, [[""]], "file_path string"), 1, []
+    while n_folders:
+        spread = folders.repartition(min(n_folders, shuffle_partitions(spark)), "file_path")
+        inside = spread.mapInArrow(look_inside, "file_path string, is_folder boolean")
+        inside, counts = measure(inside, n_folders=F.count_if("is_folder"))
+        folders, n_folders = inside.where("is_folder"), counts["n_folders"]
+        levels.append(inside.where("NOT is_folder"))
+    return union_all(*levels).selectExpr("file_path", "X'' AS file_bytes", "0L AS size_bytes")
+
+
+def stream_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The files under a real folder as a stream of landing rows, however old they claim to be."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": files.ANY_AGE}

@@ -11,7 +11,8 @@ Nothing is overwritten or deleted. `superseded` lists the folders that may be cl
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -86,10 +87,8 @@ class Snapshot:
     def superseded(self) -> list[str]:
         """Folders that earlier versions used and this one does not."""
         used = set()
-        for name in _manifest_names(self.spark, self.root):
-            earlier = _load(self.spark, self.root, name)
-            if earlier.version < self.version:
-                used.update(earlier.contents())
+        for version in range(1, self.version):
+            used.update(_load(self.spark, self.root, version).contents())
         paths = files.sizes(self.spark, self.root, sorted(used.difference(self.contents())))
         return [f"{self.root}/{path}" for path, size in paths.items() if size is not None]
 
@@ -103,10 +102,15 @@ class Snapshot:
         return Draft(self.spark, self.root, self.version + 1, parts, properties)
 
 
+@dataclass
 class Draft(Snapshot):
     """The next version of an output. Readers see none of it before `commit`."""
 
+    # The relative paths of the folders that this draft has made.
+    written: list[str] = field(default_factory=list)
+
     def _record(self, part: str, sections: dict[str, str], rows: DataFrame | None) -> None:
+        self.written.extend(sections)
         stored = self.parts.setdefault(part, {"folders": []})
         if rows is not None:
             stored["schema"] = rows.schema.simpleString()
@@ -163,23 +167,32 @@ class Draft(Snapshot):
         """Make this version current, with some JSON properties added or changed."""
         manifest = {"parts": self.parts, "properties": {**self.properties, **properties}}
         text = json.dumps(manifest, indent=1)
-        files.create_text(self.spark, f"{self.root}/_versions/{self.version:010d}.json", text)
+        files.create_text(self.spark, _manifest(self.root, self.version), text)
         return Snapshot(self.spark, self.root, self.version, **json.loads(text))
 
 
-def _manifest_names(spark: SparkSession, root: str) -> Iterator[str]:
-    """The newest comes first."""
-    return files.names_in(spark, f"{root}/_versions", "*.json")
+def _manifest(root: str, version: int) -> str:
+    return f"{root}/_versions/{version:010d}.json"
 
 
-def _load(spark: SparkSession, root: str, name: str) -> Snapshot:
-    manifest = json.loads(files.read_text(spark, f"{root}/_versions/{name}"))
-    return Snapshot(spark, root, int(name.removesuffix(".json")), **manifest)
+def _load(spark: SparkSession, root: str, version: int) -> Snapshot:
+    manifest = json.loads(files.read_text(spark, _manifest(root, version)))
+    return Snapshot(spark, root, version, **manifest)
 
 
 def latest(spark: SparkSession, root: str) -> Snapshot:
-    """The current version of an output; version 0, without parts, if there is none yet."""
-    newest = next(_manifest_names(spark, root), None)
+    """The current version of an output; version 0, without parts, if there is none yet.
+
+    Versions have no gaps, so a few probes find the last one without listing them all.
+    """
+
+    def is_missing(version: int) -> bool:
+        return not files.exists(spark, _manifest(root, version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
     return _load(spark, root, newest) if newest else Snapshot(spark, root)
 
 

@@ -12,6 +12,9 @@ from stationload.sources import files, schemas
 # With less input than this per core, a scan leaves cores idle.
 _BYTES_PER_CORE = 32 << 20
 
+# A backlog is worked off in batches of so many files, so that a stop loses one batch at most.
+FILES_PER_BATCH = 1000
+
 # A row of landing_files holds a whole file, so Spark's usual batch of 4,096 rows would take about a
 # gigabyte in every task. `Tables.read` applies this itself; a stream needs it in its session.
 WHOLE_FILE_SCANS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
@@ -56,11 +59,10 @@ class Tables:
         """A table with the columns that its files really have, for jobs that check the layout."""
         return self.spark.read.parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of the files that it has and that are added to it."""
         reader = self.spark.readStream.schema(schemas.ddl(self.columns[name]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a plain path to a single file, but takes a pattern for it.
         escaped = files.as_pattern(self.path(name))
         return reader.option("maxFileAge", files.ANY_AGE).parquet(f"{escaped[:-1]}[{escaped[-1]}]")

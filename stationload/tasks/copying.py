@@ -1,4 +1,4 @@
-"""Writing files from tasks, so that each appears whole or not at all."""
+"""Listing folders in tasks, and writing files so that each appears whole or not at all."""
 
 import posixpath
 import re
@@ -38,3 +38,20 @@ def copy_files(
                 filesystem.create_dir(posixpath.dirname(target))
                 filesystem.move(draft, target)
         yield pa.record_batch({"copied": pa.array(copied, pa.bool_())})
+
+
+def list_folders(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
+    """The folders and the empty files right inside each `file_path`, all relative to a root.
+
+    Names that Spark treats as hidden are left out.
+    """
+    filesystem, root = locate(root_uri)
+    schema = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_()})
+    for batch in batches:
+        for folder in batch["file_path"].to_pylist():
+            found = [
+                {"file_path": posixpath.join(folder, each.base_name), "is_folder": not each.is_file}
+                for each in filesystem.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
+                if not each.size and not each.base_name.startswith(("_", "."))
+            ]
+            yield pa.RecordBatch.from_pylist(found, schema)
