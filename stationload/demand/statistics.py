@@ -28,7 +28,7 @@ def profile(fact: DataFrame) -> DataFrame:
     """Nulls, distinct values and ranges of the columns of the fact, given as slot rows."""
     of_time = ["slot", "survey_year", "day_type", *schemas.SLOT_TIME]
     of_station = [*schemas.STATION, *schemas.ATTRIBUTES]
-    return profiling.column_profile(fact, [of_time, of_station, ["passengers"]])
+    return profiling.column_profile(fact, [of_time, of_station], measures=["passengers"])
 
 
 def shape(lines: DataFrame) -> DataFrame:
@@ -101,19 +101,32 @@ def distribution(lines: DataFrame) -> DataFrame:
     return profiling.describe(unroll(lines), "passengers", DISTRIBUTION)
 
 
-def approximate_quantiles(lines: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """The same quantiles per network and overall from sketches, within n / `accuracy` ranks."""
+def approximate_quantiles(
+    lines: DataFrame, sketch_size: int = 20_000, n_mergers: int = 256
+) -> DataFrame:
+    """The same quantiles per network and overall, from KLL sketches that are filled in one scan.
+
+    Ranks are within about 3 n / `sketch_size`. The scan's sketches are merged by `n_mergers` tasks
+    first, so the task that finishes a scope gets no more than that many, however large the fact is.
+    """
     levels = list(DISTRIBUTION.values())
-    per_mille = constant([round(1000 * q) for q in levels], "array<int>")
-    sketch = F.percentile_approx("passengers", levels, accuracy).alias("quantiles")
-    figures, rows = (F.count("passengers").alias("n"), sketch), unroll(lines)
-    sketched = union_all(rows.groupBy("network_id").agg(*figures), rows.agg(*figures))
-    return sketched.select("*", F.posexplode("quantiles").alias("place", "passengers")).select(
-        F.expr("coalesce(string(network_id), 'all') AS scope"),
-        F.get(per_mille, "place").alias("per_mille"),
-        "n",
-        "passengers",
+    merged = F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", sketch_size).alias("sketch")
+    sketched = (
+        observed_slots(lines)
+        .withColumn("merger", F.spark_partition_id() % n_mergers)
+        .groupBy("network_id", "merger")
+        .agg(F.count("*"), F.kll_sketch_agg_double("passengers", sketch_size))
+        .toDF("network_id", "merger", "n", "sketch")
+        .withColumn("scope", F.expr("explode(array_compact(array(string(network_id), 'all')))"))
+        .groupBy("scope", "merger")
+        .agg(*merged)
+        .groupBy("scope")
+        .agg(*merged)
     )
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit(levels))
+    per_mille = F.get(constant([round(1000 * q) for q in levels], "array<int>"), "place")
+    listed = sketched.select("scope", "n", F.posexplode(quantiles).alias("place", "passengers"))
+    return listed.select("scope", per_mille.alias("per_mille"), "n", "passengers")
 
 
 def fact_histograms(lines: DataFrame, dimension: DataFrame) -> DataFrame:
