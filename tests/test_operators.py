@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 from stationload.functions.literals import constant_table
 from stationload.operators import profiling, quantiles, ranking, substrings
 from stationload.operators.components import connected_components
+from stationload.operators.concurrency import concurrently
 from stationload.operators.histograms import histograms
 from stationload.operators.joins import Lookup, lookup_join
+from stationload.operators.lineage import releasing_staged, stage
 from stationload.operators.nearest import EARTH_RADIUS_M, nearest_within
 from stationload.operators.sampling import draw
+from stationload.sources import files
+from stationload.tasks.links import to_stars
 from tests.compare import assert_same_rows, rows_of
 
 LEVELS = {"least": 0.0, "p25": 0.25, "p50": 0.5, "p999": 0.999, "most": 1.0}
@@ -206,3 +211,19 @@ def test_nearest_point_in_dense_clusters_and_at_the_seams(spark):
         expected.append((seeker, point, pytest.approx(distance)) if near else (seeker, None, None))
     assert rows_of(found, "id", "nearest.id", "distance_m") == expected
     assert Counter(point is None for _, point, _ in expected)[True] > 1
+
+
+def test_a_block_releases_the_tables_that_it_staged_and_no_others(spark):
+    earlier = stage(spark.range(3))
+    with releasing_staged():
+        (own,) = concurrently(spark, lambda: stage(earlier))
+        paths = own.inputFiles()
+    assert paths and not any(files.exists(spark, path) for path in paths) and earlier.count() == 3
+
+
+def test_links_stay_connected_when_they_are_shortened_in_several_runs(spark):
+    chain = pa.table({"node": range(1, 400), "parent": range(399)}).to_batches(max_chunksize=25)
+    runs = list(to_stars(chain, max_links=50))
+    assert len(runs) == 8
+    roots = connected_components(spark.createDataFrame(pa.Table.from_batches(runs)), 40)
+    assert rows_of(roots) == [(node, 0) for node in range(1, 400)]

@@ -7,7 +7,9 @@ import pytest
 from stationload.demand.inputs import Inputs
 from stationload.demand.sheets import unroll
 from stationload.demand.stations import at_hubs
+from stationload.operators.lineage import materialize
 from stationload.plans import calls, crowding, exploration
+from tests.plans import UNSCALABLE_NODES, executed_plans
 
 
 @pytest.fixture
@@ -56,3 +58,9 @@ def test_checking_calls_shuffles_once_and_reads_only_their_routes(spark, odd_dir
     plan = plan_of(calls.validate_requests(spark, odd_dir))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
     assert "In(route, [now,query])" in pushed_filters(plan)
+
+
+def test_the_guard_sees_plans_that_end_in_a_checkpoint(spark):
+    with executed_plans(spark) as plans:
+        materialize(spark.range(2).toDF("a").join(spark.range(2))).collect()
+    assert any(node in plan for plan in plans for node in UNSCALABLE_NODES)

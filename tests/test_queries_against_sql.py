@@ -11,10 +11,10 @@ import pytest
 from stationload.plans.lookup import ready_made_queries, sql_of
 from stationload.session import with_settings
 from tests.compare import assert_same_rows, run_sql
+from tests.plans import UNSCALABLE_NODES, executed_plans
 
 QUERIES = [query for query in ready_made_queries().values() if sql_of(query)]
 TABLES = ("sample_dir", "odd_dir", "empty_dir")
-UNSCALABLE_NODES = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -24,8 +24,9 @@ def runs(request, spark):
     without_broadcast = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
     def run(query, tables):
-        result = query(without_broadcast if tables == "odd_dir" else spark, folders[tables])
-        return result, result.toArrow()
+        session = without_broadcast if tables == "odd_dir" else spark
+        with executed_plans(spark) as plans:
+            return query(session, folders[tables]).toArrow(), plans
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
@@ -36,9 +37,7 @@ def runs(request, spark):
 
 @pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_equals_its_sql(request, capsys, runs, query, tables):
-    result, rows = runs[query, tables].result()
+def test_query_equals_its_sql(request, runs, query, tables):
+    rows, plans = runs[query, tables].result()
     assert_same_rows(rows, run_sql(sql_of(query), request.getfixturevalue(tables)))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
+    assert not [plan for plan in plans for node in UNSCALABLE_NODES if node in plan]
