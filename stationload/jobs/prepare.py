@@ -8,13 +8,14 @@ from stationload.demand.definitions import station_dimension
 from stationload.demand.inputs import DEFINITION_TABLES, Inputs
 from stationload.demand.stored import StoredFact, write_rows
 from stationload.domain import SLOTS_PER_DAY
-from stationload.functions.clock import day_code, parse_slot
+from stationload.functions.clock import day_code, parse_slot, slot_index
 from stationload.operators.concurrency import concurrently
 from stationload.operators.joins import Lookup, lookup_join
-from stationload.operators.lineage import materialize_all
+from stationload.operators.lineage import materialize, releasing_staged, stage
 from stationload.operators.ranking import number_rows
 from stationload.operators.unions import side_by_side, union_all
 from stationload.sources import landing, schemas, store, workbooks
+from stationload.sources.workbooks import HEADERS, HeaderMap
 
 # Parts that are stored beside the rows.
 SHEET_REPORT = "sheet_report"
@@ -84,12 +85,15 @@ def workbook_dimension(definition_blocks: DataFrame) -> DataFrame:
     return station_dimension(*(tables[name] for name in DEFINITION_TABLES), ("network", "nlc"))
 
 
-def _unpack(published: DataFrame, manifest: DataFrame, wanted: Column) -> list[DataFrame]:
-    """The blocks of the wanted data workbooks and of the definitions, each file unpacked once."""
+def _unpack(
+    published: DataFrame, manifest: DataFrame, wanted: Column, headers: HeaderMap
+) -> list[DataFrame]:
+    """The typed entries of the wanted workbooks and the definitions' blocks; each is read once."""
     expected = landing.expected_files(manifest)
-    entries = workbooks.entry_blocks(workbooks.data_workbooks(published, expected).where(wanted))
-    definitions = workbooks.definition_blocks(published, expected)
-    return materialize_all(entries, definitions)
+    files = workbooks.data_workbooks(published, expected).where(wanted)
+    entries = workbooks.typed_entries(workbooks.entry_blocks(files, headers=headers))
+    blocks = workbooks.definition_blocks(published, expected, headers)
+    return concurrently(published.sparkSession, lambda: stage(entries), lambda: materialize(blocks))
 
 
 def _refusals(entries: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -101,13 +105,16 @@ def _refusals(entries: DataFrame, definitions: DataFrame) -> DataFrame:
     return statuses.where("status != 'ok'").distinct()
 
 
-def prepare_from_workbooks(published: DataFrame, manifest: DataFrame, path: str) -> store.Snapshot:
+@releasing_staged()
+def prepare_from_workbooks(
+    published: DataFrame, manifest: DataFrame, path: str, headers: HeaderMap = HEADERS
+) -> store.Snapshot:
     """Replace the stored long table with one read from workbooks.
 
     A workbook that cannot be used stops nothing. The part `REFUSED` lists it with the reason.
     """
-    entries, definitions = _unpack(published, manifest, sheets.in_fact_period())
-    lines = workbooks.entry_lines(entries)
+    entries, definitions = _unpack(published, manifest, sheets.in_fact_period(), headers)
+    lines = workbooks.lines_of(entries)
     lines = lookup_join(lines, workbook_dimension(definitions), ["network", "nlc"])
     draft = store.replacement(published.sparkSession, path)
     rows = workbook_slot_rows(lines, *schemas.ATTRIBUTES)
@@ -115,13 +122,15 @@ def prepare_from_workbooks(published: DataFrame, manifest: DataFrame, path: str)
     return draft.commit()
 
 
-def import_workbooks(published: DataFrame, manifest: DataFrame, tables_folder: str) -> DataFrame:
+def import_workbooks(
+    published: DataFrame, manifest: DataFrame, tables_folder: str, headers: HeaderMap = HEADERS
+) -> DataFrame:
     """Write the sheet and definition tables that all other jobs read. Returns the refused files.
 
     Networks are numbered in order of their names, and `row_id` rises in reading order. The tables
     must not exist yet.
     """
-    entries, definitions = _unpack(published, manifest, F.lit(True))
+    entries, definitions = _unpack(published, manifest, F.lit(True), headers)
     tables = {"station_entries": _numbered_entry_rows(entries)}
     for name, table in workbooks.definition_tables(definitions).items():
         tables[name], _ = number_rows(table, ["network", "row_id"], "row_id")
@@ -131,11 +140,24 @@ def import_workbooks(published: DataFrame, manifest: DataFrame, tables_folder: s
 
 
 def _numbered_entry_rows(entries: DataFrame) -> DataFrame:
-    """The rows of data workbooks with `network_id` and `row_id`. Only the files are sorted."""
-    files = entries.where("block = 0").select(*workbooks.DATA_FILE)
-    networks, _ = number_rows(files.select("network").distinct(), ["network"], "network_id")
+    """The rows of data workbooks with `network_id` and `row_id`."""
+    networks, _ = number_rows(entries.select("network").distinct(), ["network"], "network_id")
+    rows = _with_row_ids(workbooks.entry_rows(workbooks.lines_of(entries)))
+    return lookup_join(rows, networks, ["network"], key_source=entries)
+
+
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    """Add `row_id`, which rises in reading order, to rows of workbooks. Only files are sorted."""
     reading_order = ["survey_year", day_code(F.col("day_type")), "file_path"]
-    files, _ = number_rows(files.join(networks, "network"), reading_order, "file_no")
-    numbers = files.select("file_path", "file_no", "network_id")
-    rows = lookup_join(workbooks.entry_rows(entries), numbers, ["file_path"], key_source=entries)
+    files, _ = number_rows(rows.select(*workbooks.DATA_FILE).distinct(), reading_order, "file_no")
+    rows = lookup_join(rows, files.select("file_path", "file_no"), ["file_path"])
     return rows.withColumn("row_id", F.col("file_no") * _MAX_SHEET_ROWS + F.col("sheet_row"))
+
+
+def in_reading_order(long_table: DataFrame) -> DataFrame:
+    """The rows of `prepare_from_workbooks` as slot rows, with `row_id` and `slot_index`.
+
+    Slots under a header that is no time of day, such as 2500-2515, are left out.
+    """
+    rows = _with_row_ids(long_table.where("hour < 24"))
+    return rows.withColumn("slot_index", slot_index(F.col("hour"), F.col("minute")))

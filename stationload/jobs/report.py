@@ -14,7 +14,7 @@ from stationload.model import evaluation
 from stationload.model.bundle import VALIDATION, load_bundle
 from stationload.model.forecasts import RESIDUALS, model_residuals
 from stationload.operators.concurrency import concurrently
-from stationload.operators.lineage import materialize, stage
+from stationload.operators.lineage import materialize, releasing_staged, stage
 from stationload.sources import store
 
 _SCORED = (
@@ -49,6 +49,7 @@ def audit_sheets(inputs: Inputs, output: str) -> store.Snapshot:
     return draft.commit(n_slot_columns=len(slot_columns(sheets)))
 
 
+@releasing_staged()
 def explore_fact(spark: SparkSession, fact_path: str, output: str) -> store.Snapshot:
     """Describe the stored fact, revisions included, before a model is trained on it."""
     fact = open_fact(spark, fact_path)
@@ -76,6 +77,7 @@ def explore_fact(spark: SparkSession, fact_path: str, output: str) -> store.Snap
     return draft.commit()
 
 
+@releasing_staged()
 def diagnose_model(
     spark: SparkSession, fact_path: str, bundle_path: str, hubs: DataFrame, output: str
 ) -> store.Snapshot:

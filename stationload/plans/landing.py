@@ -58,10 +58,15 @@ def workbook_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.layout_report(workbooks.entry_blocks(files, with_rows=False))
 
 
+def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each expected workbook's headers against the usual ones: absent, unexpected or repeated."""
+    return workbooks.header_audit(*_published(spark, data_dir))
+
+
 def workbook_entry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the entries sheet of every well-formed data workbook, of all years."""
     files = workbooks.data_workbooks(*_published(spark, data_dir))
-    return workbooks.entry_rows(workbooks.entry_blocks(files))
+    return workbooks.entry_rows(workbooks.entry_lines(workbooks.entry_blocks(files)))
 
 
 def workbook_station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

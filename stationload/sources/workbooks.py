@@ -63,9 +63,27 @@ DEFINITION_SHEETS = {
     "station_modes": "Stn-Mode",
 }
 
+# The flags of other operators' lines and of the other modes are published but never loaded.
+_OTHER_LINES = {f"line_r{number:02}": f"R{number:02}" for number in range(1, 26)}
+_OTHER_MODES = {f"mode_{code}": code for code in ("t", "r", "rr", "or", "er")}
+
+# Sheet -> header -> the column that it fills. Jobs take another such map for other publishers.
+HeaderMap = Mapping[str, Mapping[str, str]]
+_USUAL_HEADERS = {
+    ENTRIES_SHEET: ENTRY_HEADERS | dict(zip(domain.SLOT_COLUMNS, domain.SLOT_LABELS)),
+    "Stations": DEFINITION_HEADERS["Stations"],
+    "Stn-Line": DEFINITION_HEADERS["Stn-Line"] | _OTHER_LINES,
+    "Stn-Mode": DEFINITION_HEADERS["Stn-Mode"] | _OTHER_MODES,
+}
+HEADERS: HeaderMap = {
+    sheet: {header: column for column, header in usual.items()}
+    for sheet, usual in _USUAL_HEADERS.items()
+}
+
 _BLOCK = """
     damage string, sheets_found array<string>, sheet_pos int, sheet_name string,
     n_rows int, n_body_rows int, n_columns int, header array<string>, header_columns array<int>,
+    header_cells array<struct<column_no int, kind string, text string>>,
     block int, rows array<struct<sheet_row int, cells array<struct<kind string, text string>>>>
 """
 _SLOT_HEADER = r"\A[0-9]{4}-[0-9]{4}\z"
@@ -104,16 +122,75 @@ def _cell_sql(cell: str, data_type: str) -> str:
     }[data_type]
 
 
+def with_renamed(renamed: HeaderMap) -> HeaderMap:
+    """The usual `HEADERS`, except for the columns that a partial map puts under other headers."""
+    for sheet, changes in renamed.items():
+        if unknown := set(changes.values()).difference(_USUAL_HEADERS.get(sheet, ())):
+            raise ValueError(f"The sheet {sheet} has no columns {sorted(unknown)}")
+    merged = {sheet: dict(renamed.get(sheet, {})) for sheet in HEADERS}
+    for sheet, headers in merged.items():
+        headers |= {h: name for h, name in HEADERS[sheet].items() if name not in headers.values()}
+    return merged
+
+
+def _with_usual_headers(blocks: DataFrame, headers: HeaderMap) -> DataFrame:
+    """Replace each header that the map assigns to a column by that column's usual header."""
+    usual = {
+        f"{sheet}/{header}": _USUAL_HEADERS[sheet][column]
+        for sheet, columns in headers.items()
+        for header, column in columns.items()
+        if header != _USUAL_HEADERS[sheet][column]
+    }
+
+    def translate(header: Column) -> Column:
+        place = F.concat_ws("/", "sheet_name", header)
+        return F.coalesce(F.try_element_at(constant(usual, "map<string, string>"), place), header)
+
+    return blocks.withColumn("header", F.transform("header", translate))
+
+
+def header_audit(landing: DataFrame, expected: Column, headers: HeaderMap = HEADERS) -> DataFrame:
+    """Every header that the sheets of the expected files have or should have, with its `status`.
+
+    `n_cells` counts the cells with that header, and `column_no` is the first of them, from 1.
+    """
+    files = expected_only(landing, expected)
+
+    def listed(kind: str, sheets: tuple[str, ...], header_row: int) -> DataFrame:
+        workbooks = files.where(kind).select("file_path", "file_bytes")
+        wanted = [{"sheet": sheet, "header": h} for sheet in sheets for h in headers[sheet]]
+        wanted = constant(wanted, "array<struct<sheet string, header string, column_no int>>")
+        text = _cell_sql("cell", "string")
+        cell = f"struct(sheet_name AS sheet, {text} AS header, cell.column_no AS column_no)"
+        found = F.expr(f"coalesce(transform(header_cells, cell -> {cell}), array())")
+        blocks = sheet_blocks(workbooks, sheets, header_row, with_rows=False)
+        entries = F.inline(F.concat(wanted, found))
+        return blocks.select("file_path", "damage", "sheets_found", entries)
+
+    of_data = listed("day_type IS NOT NULL", (ENTRIES_SHEET,), ENTRIES_HEADER_ROW)
+    of_definitions = listed("day_type IS NULL", tuple(DEFINITION_HEADERS), 1)
+    status = """CASE WHEN count(damage) > 0 THEN 'unreadable'
+                     WHEN NOT any(array_contains(sheets_found, sheet)) THEN 'no_sheet'
+                     WHEN count(column_no) = 0 THEN 'absent'
+                     WHEN count(column_no) = count(*) THEN 'unexpected'
+                     WHEN count(column_no) > 1 THEN 'repeated' ELSE 'ok' END AS status"""
+    figures = ("int(count(column_no)) AS n_cells", "min(column_no) AS column_no", status)
+    entries = of_data.union(of_definitions).where("header IS NOT NULL")
+    audited = entries.groupBy("file_path", "sheet", "header").agg(*map(F.expr, figures))
+    return audited.withColumnRenamed("sheet", "sheet_name")
+
+
 def typed_rows(
     blocks: DataFrame, headers: Mapping[str, str], types: Mapping[str, str], *keep: str
 ) -> DataFrame:
     """One row per sheet row with the columns under some headers; an absent one is all null.
 
-    `keep` are further select expressions, which may use the row's `cells`.
+    A block without rows gives one row whose `sheet_row` is null. `keep` are further select
+    expressions, which may use the row's `cells`.
     """
     wanted = constant(list(headers.values()), "array<string>")
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    rows = blocks.withColumn("places", places).select("*", F.inline("rows")).drop("rows")
+    rows = blocks.withColumn("places", places).select("*", F.inline_outer("rows")).drop("rows")
     picked = (f"get(cells, places[{place}]) AS {name}" for place, name in enumerate(headers))
     typed = (f"{_cell_sql(name, types[name])} AS {name}" for name in headers)
     return rows.selectExpr("*", *picked).selectExpr("sheet_row", *typed, *keep)
@@ -141,9 +218,12 @@ def data_workbooks(landing: DataFrame, expected: Column) -> DataFrame:
     return described.select(*DATA_FILE, "file_bytes")
 
 
-def entry_blocks(workbooks: DataFrame, with_rows: bool = True) -> DataFrame:
+def entry_blocks(
+    workbooks: DataFrame, with_rows: bool = True, headers: HeaderMap = HEADERS
+) -> DataFrame:
     """Unpack the entries sheet of `data_workbooks` and give each file a `status`."""
     blocks = sheet_blocks(workbooks, (ENTRIES_SHEET,), ENTRIES_HEADER_ROW, with_rows)
+    blocks = _with_usual_headers(blocks, headers)
     places = F.transform("header", lambda text, place: F.when(text.rlike(_SLOT_HEADER), place))
     status = (
         F.when(F.col("damage").isNotNull(), "unreadable")
@@ -161,28 +241,41 @@ def layout_report(blocks: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def entry_lines(blocks: DataFrame) -> DataFrame:
-    """The rows of the 'ok' files of `entry_blocks`, with `slots` in the order of `slot_labels`."""
+def typed_entries(blocks: DataFrame) -> DataFrame:
+    """`entry_lines` with each file's `status` and `damage`, and a row for each file without any."""
     labels = F.expr("transform(slot_places, place -> header[place])")
     slots = f"transform(slot_places, place -> {_cell_sql('cells[place]', 'double')}) AS slots"
-    usable = blocks.where("status = 'ok'").withColumn("slot_labels", labels)
-    types = schemas.INPUTS["station_entries"]
-    return typed_rows(usable, ENTRY_HEADERS, types, *DATA_FILE, "slot_labels", slots)
+    rows = F.expr("if(status = 'ok', rows, NULL)")
+    usable = blocks.withColumns({"slot_labels": labels, "rows": rows})
+    kept = (*DATA_FILE, "slot_labels", slots, "status", "damage")
+    return typed_rows(usable, ENTRY_HEADERS, schemas.INPUTS["station_entries"], *kept)
+
+
+def lines_of(entries: DataFrame) -> DataFrame:
+    """The sheet rows among some `typed_entries`."""
+    return entries.where("sheet_row IS NOT NULL").drop("status", "damage")
 
 
-def entry_rows(blocks: DataFrame) -> DataFrame:
-    """The same rows with one column per slot, like the table of raw sheet rows."""
+def entry_lines(blocks: DataFrame) -> DataFrame:
+    """The rows of the 'ok' files of `entry_blocks`, with `slots` in the order of `slot_labels`."""
+    return lines_of(typed_entries(blocks))
+
+
+def entry_rows(lines: DataFrame) -> DataFrame:
+    """Some `entry_lines` with one column per slot, like the table of raw sheet rows."""
     labels = constant(domain.SLOT_LABELS, "array<string>")
     by_label = F.transform(
         labels, lambda label: F.get("slots", F.array_position("slot_labels", label).cast("int") - 1)
     )
     ordered = F.when(F.col("slot_labels") == labels, F.col("slots")).otherwise(by_label)
     columns = (f"slots[{i}] AS {name}" for i, name in enumerate(domain.SLOT_COLUMNS))
-    lines = entry_lines(blocks).withColumn("slots", ordered)
+    lines = lines.withColumn("slots", ordered)
     return lines.selectExpr(*DATA_FILE, "sheet_row", *ENTRY_HEADERS, *columns)
 
 
-def definition_blocks(landing: DataFrame, expected: Column) -> DataFrame:
+def definition_blocks(
+    landing: DataFrame, expected: Column, headers: HeaderMap = HEADERS
+) -> DataFrame:
     """Unpack each network's definitions workbook; its `status` is 'ok' if it has all sheets."""
     workbooks = expected_only(landing, expected).where(
         f"day_type IS NULL AND survey_year = {DEFINITIONS_YEAR}"
@@ -194,7 +287,7 @@ def definition_blocks(landing: DataFrame, expected: Column) -> DataFrame:
         .when(F.size(F.array_distinct("sheets_found")) < len(sheets), "no_sheet")
         .otherwise("ok")
     )
-    return blocks.withColumn("status", status)
+    return _with_usual_headers(blocks, headers).withColumn("status", status)
 
 
 def definition_tables(blocks: DataFrame) -> dict[str, DataFrame]:
@@ -203,5 +296,5 @@ def definition_tables(blocks: DataFrame) -> dict[str, DataFrame]:
     for table, sheet in DEFINITION_SHEETS.items():
         of_sheet = blocks.where((F.col("status") == "ok") & (F.col("sheet_name") == sheet))
         rows = typed_rows(of_sheet, DEFINITION_HEADERS[sheet], schemas.INPUTS[table], "network")
-        tables[table] = rows.withColumnRenamed("sheet_row", "row_id")
+        tables[table] = rows.where("sheet_row IS NOT NULL").withColumnRenamed("sheet_row", "row_id")
     return tables

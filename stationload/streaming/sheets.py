@@ -20,13 +20,18 @@ _REVISIONS = "revisions"
 _NETWORK_SECTIONS = 64
 
 
-def ingest_workbooks(published: DataFrame, manifest: DataFrame, output: str) -> StreamJob:
+def ingest_workbooks(
+    published: DataFrame,
+    manifest: DataFrame,
+    output: str,
+    headers: workbooks.HeaderMap = workbooks.HEADERS,
+) -> StreamJob:
     """Append the slot rows of each arriving data workbook once, and note the refused ones."""
     arriving = workbooks.data_workbooks(published, landing.expected_files(manifest))
 
     def apply(batch: DataFrame) -> None:
         stored = store.latest(batch.sparkSession, output)
-        blocks = materialize(workbooks.entry_blocks(batch))
+        blocks = materialize(workbooks.entry_blocks(batch, headers=headers))
         if stored.version:
             arrived = blocks.where("block = 0").select("file_path")
             known = lookup_join(stored.read(FILES), arrived, ["file_path"], "left_semi")

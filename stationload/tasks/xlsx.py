@@ -94,6 +94,7 @@ def _blocks(content: bytes, wanted: tuple | None, header_row: int, with_rows: bo
             "n_columns": max(map(max, rows.values()), default=0),
             "header": [header[column] for column in columns],
             "header_columns": columns,
+            "header_cells": [(c, *cell) for c, cell in rows.get(header_row, {}).items()],
         }
         body = body if with_rows else []
         for block, start in enumerate(range(0, len(body) or 1, _ROWS_PER_BLOCK)):
