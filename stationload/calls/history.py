@@ -2,13 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationload.calls.arrivals import request_date, unseen
 from stationload.calls.validation import CROWDING_ROUTES
 from stationload.operators.unions import side_by_side
-from stationload.sources import store
+from stationload.sources import files, store
 
 RETENTION = timedelta(days=30)
 
@@ -21,29 +21,58 @@ def _is_kept(cutoff: str) -> Column:
     return F.col("requested_at") >= F.lit(cutoff).cast("timestamp_ntz")
 
 
-def update_history(
-    requests: DataFrame, path: str, retention: timedelta = RETENTION
-) -> store.Snapshot:
-    """Add a log's new calls to the history and expire the old ones, in one step.
-
-    The present is the latest call ever loaded, so loading an old log brings nothing back. Whole
-    expired days are dropped unread; only the day on which the cutoff falls is rewritten.
-    """
-    history = store.latest(requests.sparkSession, path)
-    earlier = history.properties.get("cutoff", str(datetime.min))
-    present = requests.agg(F.max("requested_at").cast("timestamp_ntz")).first()[0]
-    cutoff = max(earlier, str(present - retention)) if present else earlier
-    cutoff_date = cutoff.split()[0]
-
-    draft = history.amend()
-    draft.drop(sections=[date for date in history.sections() if date < cutoff_date])
-    if cutoff != earlier and cutoff_date in history.sections():
-        draft.drop(sections=[cutoff_date])
-        draft.add(history.read(sections=[cutoff_date]).where(_is_kept(cutoff)), section=cutoff_date)
-    recent = _crowding_calls(requests).where(_is_kept(cutoff))
-    draft.add_by_section(unseen(recent, "request_id", history, store.ROWS), request_date())
-    draft.compact()
-    return draft.commit(cutoff=cutoff)
+def _latest_call(requests: DataFrame) -> datetime | None:
+    return requests.agg(F.max("requested_at").cast("timestamp_ntz")).first()[0]
+
+
+class History:
+    """One run's access to the history at a path."""
+
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta = RETENTION):
+        self.spark, self.path, self.retention = spark, path, retention
+        self._written: set[str] = set()
+
+    def load(self, requests: DataFrame) -> store.Snapshot:
+        """Add a log's new calls to the history and expire the old ones, in one step.
+
+        The present is the latest call ever loaded, so loading an old log brings nothing back. Whole
+        expired days are dropped unread; only the day on which the cutoff falls is rewritten.
+        """
+        history = store.latest(self.spark, self.path)
+        earlier = history.properties.get("cutoff", str(datetime.min))
+        present = _latest_call(requests)
+        cutoff = max(earlier, str(present - self.retention)) if present else earlier
+        cut_day = cutoff.split()[0]
+
+        draft = history.amend()
+        draft.drop(sections=[date for date in history.sections() if date < cut_day])
+        if cutoff != earlier and cut_day in history.sections():
+            draft.drop(sections=[cut_day])
+            draft.add(history.read(sections=[cut_day]).where(_is_kept(cutoff)), section=cut_day)
+        recent = _crowding_calls(requests).where(_is_kept(cutoff))
+        draft.add_by_section(unseen(recent, "request_id", history, store.ROWS), request_date())
+        draft.compact()
+        self._written.update(draft.written)
+        return draft.commit(cutoff=cutoff)
+
+    def purge(self) -> list[str]:
+        """Delete the folders that this run has written and the history has since given up.
+
+        Returns the given-up folders of earlier runs, which are left for their owner to delete.
+        """
+        history = store.latest(self.spark, self.path)
+        for folder in self._written.difference(history.contents()):
+            files.remove_own(self.spark, f"{self.path}/{folder}")
+            self._written.remove(folder)
+        return history.superseded()
+
+    def replay(self, requests: DataFrame, last_delivery: timedelta) -> store.Snapshot:
+        """Load a log as it stood some time before its end, then all of it, and purge."""
+        if present := _latest_call(requests):
+            self.load(requests.where(~_is_kept(str(present - last_delivery))))
+        history = self.load(requests)
+        self.purge()
+        return history
 
 
 def retention_report(requests: DataFrame, history: store.Snapshot) -> DataFrame:

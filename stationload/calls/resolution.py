@@ -5,12 +5,12 @@ equally good stations the first in list order wins.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload.calls.validation import MISSING_STATION, STATION_NOT_FOUND
+from stationload.demand.aliases import DETAIL, LOOSE, STRICT, alias_table
 from stationload.functions.text import display_name, is_blank, strip, to_integer
 from stationload.operators.joins import Lookup, lookup_join
 from stationload.operators.lineage import materialize
@@ -20,29 +20,6 @@ from stationload.operators.unions import union_all
 MAX_SUGGESTIONS = 5
 
 
-class _Alias(NamedTuple):
-    """Something that a station answers to. Lower tiers win."""
-
-    sql: str
-    tier: int
-    matched_by: str
-
-
-# The first character keeps keys apart from names that happen to be numbers.
-_KEY = _Alias("'#' || nlc", 0, "nlc")
-_NAMES = (
-    _Alias("'=' || lower(unique_name)", 1, "name"),
-    _Alias("'=' || lower(station_name)", 1, "name"),
-)
-_STRICT_ALIASES = (_KEY, *_NAMES, _Alias("'=' || lower(asc_code)", 1, "code"))
-_DETAIL_ALIASES = (_Alias("'=' || nlc", 1, "nlc"), *_NAMES)
-_LOOSE_ALIASES = (
-    _KEY,
-    _Alias("'=' || lower(unique_name)", 1, "exact"),
-    _Alias("'=' || lower(asc_code)", 1, "exact"),
-)
-
-
 def typed_texts(calls: DataFrame) -> DataFrame:
     """The distinct values of `station_text` that are not blank."""
     return calls.select("station_text").distinct().where(~is_blank(F.col("station_text")))
@@ -62,30 +39,28 @@ def _as_name(text: Column) -> Column:
     return F.concat(F.lit("="), F.lower(text))
 
 
+def _failing_as_unknown(calls: DataFrame, is_unknown: Column) -> DataFrame:
+    fault = {"error_code": F.lit(STATION_NOT_FOUND), "received": F.col("station_text")}
+    return calls.withColumns(
+        {name: F.when(is_unknown, value).otherwise(F.col(name)) for name, value in fault.items()}
+    )
+
+
 class StationIndex:
     """A station table, computed once, against which texts are matched.
 
     The matching methods take distinct texts and add `nlc` and `matched_by`, null without a match.
+    A stored table can be given as a `Lookup`, and with its stored `alias_table`.
     """
 
-    def __init__(self, stations: DataFrame):
-        self._lookup = Lookup(stations)
-        self.stations = self._lookup.table
+    def __init__(self, stations: DataFrame | Lookup, aliases: DataFrame | None = None):
+        self._lookup = stations if isinstance(stations, Lookup) else Lookup(stations)
+        self.stations, self._aliases = self._lookup.table, aliases
 
-    def _by_alias(
-        self, texts: DataFrame, probes: Sequence[Column], aliases: Sequence[_Alias]
-    ) -> DataFrame:
+    def _by_alias(self, texts: DataFrame, probes: Sequence[Column], rule: str) -> DataFrame:
         """Look each text up under all of its `probes` and keep the best station's claim."""
-        claims = ", ".join(
-            f"{alias.sql}, struct({alias.tier} AS tier, first_row_id, {place} AS place,"
-            f" nlc, '{alias.matched_by}' AS matched_by)"
-            for place, alias in enumerate(aliases)
-        )
-        owners = (
-            self.stations.selectExpr(f"stack({len(aliases)}, {claims}) AS (alias, claim)")
-            .groupBy("alias")
-            .agg(F.min("claim").alias("claim"))
-        )
+        aliases = alias_table(self.stations, rule) if self._aliases is None else self._aliases
+        owners = aliases.where(F.col("rule") == rule).drop("rule")
         return (
             texts.withColumn("alias", F.explode(F.array(*probes)))
             .where("alias IS NOT NULL")
@@ -99,17 +74,17 @@ class StationIndex:
         """Match by key, leading zeros allowed, else by either name or the code in any case."""
         text = F.col("station_text")
         probes = [_as_key(to_integer(text, signed=False)), _as_name(text)]
-        return self._by_alias(texts, probes, _STRICT_ALIASES)
+        return self._by_alias(texts, probes, STRICT)
 
     def by_key_or_name(self, texts: DataFrame) -> DataFrame:
         """Match by the key as it is written or by either name in any case, but not by code."""
-        return self._by_alias(texts, [_as_name(F.col("station_text"))], _DETAIL_ALIASES)
+        return self._by_alias(texts, [_as_name(F.col("station_text"))], DETAIL)
 
     def loose(self, texts: DataFrame) -> DataFrame:
         """Match trimmed text by key, canonical name or code, else the shortest name that has it."""
         text = strip(F.col("station_text"))
         probes = [_as_key(to_integer(text)), _as_name(text)]
-        matches = materialize(self._by_alias(texts, probes, _LOOSE_ALIASES))
+        matches = materialize(self._by_alias(texts, probes, LOOSE))
         rest = matches.where("nlc IS NULL").select(*texts.columns, F.lower(text).alias("term"))
         names = self.stations.selectExpr(
             "lower(unique_name) AS text", "length(unique_name) AS size", "first_row_id", "nlc"
@@ -169,8 +144,7 @@ class StationIndex:
         if suggest:
             without_other_fault = F.when(F.isnull("error_code"), F.col("suggestions"))
             resolved = resolved.withColumn("suggestions", without_other_fault)
-        error = F.coalesce("error_code", F.when(F.isnull("nlc"), STATION_NOT_FOUND))
-        return resolved.withColumn("error_code", error)
+        return _failing_as_unknown(resolved, F.isnull("nlc") & F.isnull("error_code"))
 
     def _suggestion_lists(self, matches: DataFrame) -> DataFrame:
         names = F.sort_array(F.collect_list(F.struct("rank", "display_name")))["display_name"]
@@ -184,6 +158,5 @@ class StationIndex:
         log = calls if log is None else log
         table = self.records(self.loose(typed_texts(log)), columns)
         not_found = F.isnull("nlc") & ~F.col("error_code").eqNullSafe(MISSING_STATION)
-        error = F.when(not_found, STATION_NOT_FOUND).otherwise(F.col("error_code"))
         resolved = lookup_join(calls, table, ["station_text"], key_source=log)
-        return resolved.withColumn("error_code", error)
+        return _failing_as_unknown(resolved, not_found)

@@ -1,4 +1,7 @@
-"""Defaults and checks for calls. The first failing check gives the `error_code`."""
+"""Defaults and checks for calls.
+
+The first failing check gives the `error_code`, and the text at fault is noted as `received`.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +43,16 @@ def _errors() -> tuple[Column, Column, Column]:
     return station, hour, F.when(F.isnull("day_type"), INVALID_DAY)
 
 
+def _received() -> Column:
+    error = F.col("error_code")
+    return (
+        F.when(error == MISSING_STATION, F.coalesce("station_text", F.lit("")))
+        .when(error.isin(HOUR_NOT_INTEGER, HOUR_OUT_OF_RANGE), F.col("hour_text"))
+        .when(error == INVALID_DAY, F.col("day_text"))
+        .alias("received")
+    )
+
+
 def if_valid(*names: str) -> list[Column]:
     """Some columns, null on rows that have an `error_code`."""
     return [F.expr(f"if(error_code IS NULL, {name}, NULL) AS {name}") for name in names]
@@ -68,7 +81,7 @@ def check_calls(requests: DataFrame, *routes: str) -> DataFrame:
         requests.where(F.col("route").isin(*routes))
         .withColumns(parsed)
         .withColumn("error_code", error)
-        .select(*kept, "error_code", *if_valid(*parsed))
+        .select(*kept, "error_code", _received(), *if_valid(*parsed))
     )
 
 
@@ -87,5 +100,5 @@ def checked_items(bodies: DataFrame) -> DataFrame:
     return materialize(
         items.withColumns(parsed)
         .withColumn("error_code", F.coalesce("error_code", *_errors()))
-        .select(*kept, *if_valid(*parsed))
+        .select(*kept, _received(), *if_valid(*parsed))
     )

@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,22 +19,33 @@ from stationload.calls.validation import ROUTES
 from stationload.demand.inputs import Inputs
 from stationload.demand.stored import open_fact
 from stationload.functions.literals import constant_table
-from stationload.jobs import prepare, publish, refresh, report, revise, score, sync, train
+from stationload.jobs import forecast, prepare, publish, refresh, report, revise, score, sync, train
 from stationload.model.training import Parameters
+from stationload.operators.lineage import releasing_staged
 from stationload.plans.lookup import ready_made_queries
 from stationload.session import build_session, changed_settings
-from stationload.sources import landing, schemas, store
-from stationload.sources.tables import WHOLE_FILE_SCANS
+from stationload.sources import landing, schemas, store, workbooks
+from stationload.sources.tables import FILES_PER_BATCH, WHOLE_FILE_SCANS
 from stationload.streaming import calls as call_streams
 from stationload.streaming import sheets as sheet_streams
 from stationload.streaming.runner import StreamJob
 
 Arguments = argparse.Namespace
 
+
+def _header_map(path: str) -> workbooks.HeaderMap:
+    return workbooks.with_renamed(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
 _OPTIONS = {
     "tables": {"required": True, "help": "folder of the input tables"},
     "raw": {"required": True, "help": "folder of workbooks, as <network>/<year>/<file>"},
     "landing": {"help": "folder of published files; by default the table landing_files is read"},
+    "headers": {
+        "type": _header_map,
+        "default": workbooks.HEADERS,
+        "help": "JSON file of the headers that differ from the usual: {sheet: {header: column}}",
+    },
     "fact": {"required": True, "help": "path of the stored fact"},
     "stations": {"required": True, "help": "path of the published station table"},
     "models": {"required": True, "help": "folder for both bundles and the report"},
@@ -50,7 +62,7 @@ _OPTIONS = {
     "minute": {"type": int, "help": "only the route 'bundle' heeds it"},
     "stages": {"nargs": "+", "choices": refresh.STAGES, "default": refresh.STAGES},
     "every": {"metavar": "INTERVAL", "help": "keep running, with one batch per interval"},
-    "files-per-batch": {"type": int, "default": 10_000, "help": "most input files in one batch"},
+    "files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files in one batch"},
     "part": {"default": store.ROWS, "help": "which of the output's tables to read"},
     "rows": {"type": int, "default": 10, "help": "how many rows to print"},
     "name": {"required": True, "choices": ready_made_queries(), "metavar": "QUERY"},
@@ -86,6 +98,12 @@ def _manifest(spark: SparkSession, args: Arguments) -> DataFrame:
     return Inputs(spark, args.tables).read("file_manifest")
 
 
+def _published(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.landing:
+        return landing.read_folder(spark, args.landing, with_empty_files=True)
+    return Inputs(spark, args.tables).read("landing_files")
+
+
 def _by_status(refused: DataFrame) -> dict:
     return {"refused": dict(refused.groupBy("status").count().collect())}
 
@@ -99,19 +117,24 @@ def _run_stream(job: StreamJob, args: Arguments) -> dict:
 @_job("tables", "landing", "raw")
 def _sync(spark: SparkSession, args: Arguments) -> dict:
     """Copy the expected workbooks into the raw folder. Exits with 1 if a required one failed."""
-    if args.landing:
-        published = landing.read_folder(spark, args.landing, with_empty_files=True)
-    else:
-        published = Inputs(spark, args.tables).read("landing_files")
-    result = sync.sync_raw_folder(published, _manifest(spark, args), args.raw)
+    result = sync.sync_raw_folder(_published(spark, args), _manifest(spark, args), args.raw)
     return {**result.tally, "blocked": result.is_blocked}
 
 
-@_job("tables", "raw")
+@_job("tables", "landing", "headers", "output")
+def _audit_headers(spark: SparkSession, args: Arguments) -> dict:
+    """Store every workbook's headers with their status, such as absent or unexpected."""
+    expected = landing.expected_files(_manifest(spark, args))
+    audit = workbooks.header_audit(_published(spark, args), expected, args.headers)
+    stored = store.replace(audit, args.output)
+    return {"headers": dict(stored.read().groupBy("status").count().collect())} | _summary(stored)
+
+
+@_job("tables", "raw", "headers")
 def _import_workbooks(spark: SparkSession, args: Arguments) -> dict:
     """Write the sheet and definition tables from the raw folder, beside the manifest."""
-    published = landing.read_folder(spark, args.raw)
-    return _by_status(prepare.import_workbooks(published, _manifest(spark, args), args.tables))
+    published, manifest = landing.read_folder(spark, args.raw), _manifest(spark, args)
+    return _by_status(prepare.import_workbooks(published, manifest, args.tables, args.headers))
 
 
 @_job("tables", "output")
@@ -126,11 +149,11 @@ def _prepare(spark: SparkSession, args: Arguments) -> dict:
     return _summary(prepare.prepare_fact(Inputs(spark, args.tables), args.fact).snapshot)
 
 
-@_job("tables", "raw", "output")
+@_job("tables", "raw", "headers", "output")
 def _prepare_workbooks(spark: SparkSession, args: Arguments) -> dict:
     """Build the long demand table straight from the raw folder."""
-    published = landing.read_folder(spark, args.raw)
-    stored = prepare.prepare_from_workbooks(published, _manifest(spark, args), args.output)
+    published, manifest = landing.read_folder(spark, args.raw), _manifest(spark, args)
+    stored = prepare.prepare_from_workbooks(published, manifest, args.output, args.headers)
     return _by_status(stored.read(prepare.REFUSED)) | _summary(stored)
 
 
@@ -176,6 +199,14 @@ def _forecast(spark: SparkSession, args: Arguments) -> dict:
     return _summary(score.write_forecast_grid(spark, args.bundle, args.output))
 
 
+@_job("tables", "landing", "headers", "output", *_TRAINING)
+def _forecast_workbooks(spark: SparkSession, args: Arguments) -> dict:
+    """Go from the published workbooks to stored forecasts: sync, prepare, train and forecast."""
+    files = _published(spark, args), _manifest(spark, args)
+    stored = forecast.forecast_from_workbooks(*files, args.output, _parameters(args), args.headers)
+    return _by_status(stored.read(prepare.REFUSED)) | _summary(stored)
+
+
 @_job("tables", "json-files", "bundle", "output")
 def _score_bodies(spark: SparkSession, args: Arguments) -> dict:
     """Answer JSON batch calls and write one response for each."""
@@ -207,8 +238,9 @@ def _ask(spark: SparkSession, args: Arguments) -> dict:
 @_job("tables", "output")
 def _history(spark: SparkSession, args: Arguments) -> dict:
     """Add the logged calls to the 30-day history, and list the folders that it has given up."""
-    stored = history.update_history(Inputs(spark, args.tables).read("api_requests"), args.output)
-    return {**stored.properties, "superseded": stored.superseded()}
+    calls = history.History(spark, args.output)
+    stored = calls.load(Inputs(spark, args.tables).read("api_requests"))
+    return {**stored.properties, "superseded": calls.purge()}
 
 
 @_job("tables", "output", "stages", *_TRAINING)
@@ -243,14 +275,15 @@ def _stream_outcomes(spark: SparkSession, args: Arguments) -> dict:
     return _run_stream(call_streams.count_body_outcomes(bodies, index, args.output), args)
 
 
-@_job("landing", *_STREAM)
+@_job("landing", "headers", *_STREAM)
 def _stream_workbooks(spark: SparkSession, args: Arguments) -> dict:
     """Load workbooks into a long table as they land."""
     if args.landing:
         published = landing.stream_folder(spark, args.landing, args.files_per_batch)
     else:
         published = Inputs(spark, args.tables).stream("landing_files", args.files_per_batch)
-    job = sheet_streams.ingest_workbooks(published, _manifest(spark, args), args.output)
+    manifest = _manifest(spark, args)
+    job = sheet_streams.ingest_workbooks(published, manifest, args.output, args.headers)
     with changed_settings(spark, WHOLE_FILE_SCANS):
         return _run_stream(job, args)
 
@@ -300,7 +333,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("stationload").setLevel(logging.INFO)
     try:
-        summary = args.run(build_session(f"stationload {args.job}"), args)
+        with releasing_staged():
+            summary = args.run(build_session(f"stationload {args.job}"), args)
     except FileNotFoundError as missing:
         print(f"stationload {args.job}: {missing}", file=sys.stderr)
         return 2

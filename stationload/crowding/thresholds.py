@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationload import domain
-from stationload.demand.sheets import of_year
+from stationload.demand.sheets import are_lines, of_year
 from stationload.functions import slots
 from stationload.functions.levels import QUARTILES, crowding_level, quartile_level
 from stationload.operators.quantiles import exact_quantiles, grouped_quantiles
@@ -14,6 +14,9 @@ STATION_DAY = ("nlc", "day_type")
 
 def daytime_quartiles(lines: DataFrame) -> DataFrame:
     """Each station's exact quartiles over its `n` non-null daytime slots, zeros included."""
+    if not are_lines(lines):
+        by_day = F.expr("array(if(is_night, NULL, passengers))")
+        return grouped_quantiles(lines, ["nlc"], by_day, 1, QUARTILES)
     return grouped_quantiles(lines, ["nlc"], slots.daytime_slots(), domain.DAYTIME_SLOTS, QUARTILES)
 
 

@@ -86,9 +86,14 @@ def unroll(lines: DataFrame) -> DataFrame:
     return rows.drop("slots").withColumns(slot_time(F.col("slot_index")))
 
 
-def observed_slots(lines: DataFrame) -> DataFrame:
-    """The slot rows that have passengers, the only ones to learn from or be judged on."""
-    return unroll(lines).where("passengers IS NOT NULL")
+def are_lines(rows: DataFrame) -> bool:
+    """Whether some rows are lines, as opposed to slot rows."""
+    return "slots" in rows.columns
+
+
+def observed_slots(rows: DataFrame) -> DataFrame:
+    """Of some lines or slot rows, the slots with passengers: those to learn from and judge by."""
+    return (unroll(rows) if are_lines(rows) else rows).where("passengers IS NOT NULL")
 
 
 def roll_up(fact: DataFrame) -> DataFrame:

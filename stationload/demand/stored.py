@@ -17,6 +17,7 @@ from stationload.demand.fact import fact_rows, with_attributes
 from stationload.demand.revisions import LINE, RECENCY
 from stationload.demand.sheets import of_year, roll_up
 from stationload.demand.stations import station_table
+from stationload.functions.clock import slot_index
 from stationload.operators.concurrency import concurrently
 from stationload.operators.joins import Lookup, scan_filter
 from stationload.operators.lineage import materialize, measure
@@ -60,6 +61,10 @@ class StoredFact:
         revised = fact_rows(self._revised_lines(), "revision_id")
         return revised.unionByName(self._unrevised(self._stored_rows()))
 
+    def slots(self) -> DataFrame:
+        """The `rows` with `slot_index`, for jobs that aggregate them straight from the files."""
+        return self.rows().withColumn("slot_index", slot_index(F.col("hour"), F.col("minute")))
+
     def lines(self, described: bool = True) -> DataFrame:
         """The fact as lines. Unless they are `described`, names and attributes are not read."""
         unwanted = () if described else _DESCRIPTION

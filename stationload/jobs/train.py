@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from stationload import domain
-from stationload.demand.stored import open_fact
+from stationload.demand.stored import StoredFact, open_fact
 from stationload.functions.literals import constant_table
 from stationload.model import evaluation, training
 from stationload.model.bundle import PRODUCTION, VALIDATION
@@ -15,7 +15,7 @@ from stationload.model.features import FEATURES
 from stationload.model.forecasts import model_residuals
 from stationload.model.training import Parameters
 from stationload.operators.concurrency import concurrently
-from stationload.operators.lineage import materialize_all
+from stationload.operators.lineage import materialize
 from stationload.sources import files, store
 from stationload.sources.schemas import ddl
 
@@ -31,22 +31,18 @@ _METRICS = {
 _TOP_FEATURES = 10
 
 
-def _validate(
-    lines: DataFrame, stations: DataFrame, parameters: Parameters, path: str, **properties
+def _judge(
+    fact: StoredFact, stations: DataFrame, validation: training.Validation, path: str, **properties
 ) -> dict:
-    """Fit, save and judge the validation model. Returns its part of the report."""
-    data = training.validation_set(lines, stations, parameters)
-    started = time.monotonic()
-    validation = training.validate(data, parameters)
-    seconds = time.monotonic() - started
-    bundle = validation.bundle()
+    """Save the validation model and judge it on the test year. Returns its part of the report."""
+    data, parameters, bundle = validation.data, validation.parameters, validation.bundle()
     bundle.save(path, **properties)
-    strata = evaluation.accuracy(model_residuals(lines, stations, bundle)).collect()
+    residuals = model_residuals(fact.lines(described=False), stations, bundle)
+    strata = evaluation.accuracy(residuals).collect()
     metrics = {f"{row.stratum}_{name}": row[name] for row in sorted(strata) for name in _METRICS}
     return metrics | {
         "best_iteration": validation.best_iteration,
         "production_trees": parameters.production_trees(validation.best_iteration),
-        "training_seconds": round(seconds, 1),
         "n_features": len(FEATURES),
         "n_train": data.n_fit + data.n_holdout,
         "n_holdout": data.n_holdout,
@@ -71,21 +67,20 @@ def train_models(
     production model is refitted on both. The report is written last and marks a finished run.
     """
     fact = open_fact(spark, fact_path)
-    lines, stations = materialize_all(fact.lines(described=False), fact.stations())
+    slots, stations = fact.slots(), materialize(fact.stations())
+    data = training.validation_set(slots, stations, parameters)
+    started = time.monotonic()
+    validation = training.validate(data, parameters)
+    seconds = round(time.monotonic() - started, 1)
 
-    def validate() -> dict:
-        return _validate(lines, stations, parameters, f"{models_folder}/{VALIDATION}", **properties)
+    def judge() -> dict:
+        return _judge(fact, stations, validation, f"{models_folder}/{VALIDATION}", **properties)
 
-    def refit(best_iteration: int | None = None) -> None:
-        bundle = training.fit_production(lines, stations, parameters, best_iteration)
+    def refit() -> None:
+        bundle = training.fit_production(slots, stations, parameters, validation.best_iteration)
         bundle.save(f"{models_folder}/{PRODUCTION}", **properties)
 
-    if parameters.production_awaits_validation:
-        report = validate()
-        refit(report["best_iteration"])
-    else:
-        report, _ = concurrently(spark, validate, refit)
-
+    report = concurrently(spark, judge, refit)[0] | {"training_seconds": seconds}
     text = json.dumps(report, indent=2)
     draft = store.replacement(spark, f"{models_folder}/{REPORT}")
     draft.save("json", lambda folder: files.create_text(spark, f"{folder}/metrics.json", text))

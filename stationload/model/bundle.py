@@ -1,16 +1,17 @@
 """A trained model with all that is needed to use it, saved and replaced as a whole."""
 
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationload import domain
+from stationload.demand.aliases import alias_table
 from stationload.functions.estimates import inverse_target
-from stationload.model import features
-from stationload.model.encoding import INPUT_SOURCES, VECTOR, with_prediction
-from stationload.operators.concurrency import concurrently
+from stationload.functions.literals import constant
+from stationload.model import encoding, features
+from stationload.model.forest import Forest, read_forest
+from stationload.operators.joins import Lookup
 from stationload.sources import store
 
 VALIDATION = "v1_validacion"
@@ -23,21 +24,18 @@ SIGNATURE = {
     "numeric_features": list(features.NUMERIC_FEATURES),
     "day_types": list(domain.DAY_TYPES),
     "target_transform": "log1p",
+    "station_encoding": "out-of-fold effects",
 }
 
 
-@dataclass(frozen=True)
 class Bundle:
     """Boosted trees, one row per station of their vocabulary, and facts about the training.
 
-    `stations` holds each station's record and encoding. In a production bundle it also holds the
-    daytime quartiles, and in a saved bundle `nlc_code`. The encoding is relative to `usual_demand`.
+    `stations` holds each station's record and encoding, and in a production bundle its quartiles.
     """
 
-    trees: GBTRegressionModel
-    stations: DataFrame
-    usual_demand: list[float]
-    properties: dict
+    def __init__(self, trees: Forest, stations: DataFrame, properties: dict):
+        self.trees, self.stations, self.properties = trees, stations, properties
 
     @property
     def version(self) -> str:
@@ -46,7 +44,9 @@ class Bundle:
 
     def log_output(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, in log terms, to rows with the features and the station's encoding."""
-        return with_prediction(rows, self.trees, self.usual_demand).drop(VECTOR)
+        # Rounded like the stored outputs, so that both ways of predicting agree to the last digit.
+        output = self.trees.output(encoding.inputs()).cast("float")
+        return rows.withColumn("prediction", output.cast("double"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Like `log_output`, but add `predicted`, in passengers per slot."""
@@ -54,32 +54,70 @@ class Bundle:
         return self.log_output(rows).withColumn("predicted", predicted).drop("prediction")
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share in the error reduction by the splits, largest first.
-
-        What the offset explains before the first split is not counted.
-        """
+        """Each feature's share in the error reduction by the splits, largest first."""
+        gains = self.trees.gains(len(encoding.INPUT_SOURCES))
         shares = dict.fromkeys(features.FEATURES, 0.0)
-        for feature, share in zip(INPUT_SOURCES, self.trees.featureImportances.toArray()):
-            shares[feature] += float(share)
+        for feature, gain in zip(encoding.INPUT_SOURCES, gains):
+            shares[feature] += float(gain and gain / gains.sum())
         return dict(sorted(shares.items(), key=lambda item: -item[1]))
 
     def save(self, path: str, **properties) -> store.Snapshot:
-        """Replace the bundle at a path. Until this returns, readers get the earlier one."""
-        draft = store.replacement(self.stations.sparkSession, path)
-        concurrently(
-            draft.spark,
-            lambda: draft.save("trees", self.trees.save),
-            lambda: draft.add(features.with_station_codes(self.stations), "stations"),
-        )
-        properties = SIGNATURE | self.properties | properties | {"usual_demand": self.usual_demand}
-        return draft.commit(**properties)
-
-
-def load_bundle(spark: SparkSession, path: str, version: str) -> Bundle:
+        """Replace the bundle at a path. Until this returns, readers get the earlier one.
+
+        A production bundle also gets what answering calls needs, so that this runs no trees: the
+        stations' aliases, their `outputs` at all times, and the size of their table.
+        """
+        spark, stations, parts = self.stations.sparkSession, self.stations, {}
+        if self.version == PRODUCTION:
+            measured = Lookup(stations.join(self._outputs(), "nlc"))
+            stations, properties["stations_size"] = measured.table, measured.metrics
+            parts["aliases"] = alias_table(stations)
+        parts["stations"] = features.with_station_codes(stations)
+        parts["trees"] = spark.createDataFrame(self.trees.nodes).coalesce(1)
+        draft = store.replacement(spark, path)
+        draft.add_parts(parts)
+        return draft.commit(**SIGNATURE | self.properties | properties)
+
+    def _outputs(self) -> DataFrame:
+        """Each station's `outputs`, in the order of `time_index`."""
+        times = [
+            {"day_type": day_type, "hour": hour, "is_peak": is_peak}
+            for day_type in domain.DAY_TYPES
+            for hour in range(24)
+            for is_peak in (False, True)
+        ]
+        times = constant(times, "array<struct<day_type string, hour int, is_peak boolean>>")
+        grid = self.log_output(self.stations.select("*", F.inline(times)))
+        in_order = F.sort_array(F.collect_list(F.struct(_time_index(), "prediction")))
+        return grid.groupBy("nlc").agg(in_order["prediction"].cast("array<float>").alias("outputs"))
+
+
+class SavedBundle(Bundle):
+    """A bundle in storage, whose stations have `nlc_code`. Its trees are read only if needed."""
+
+    def __init__(self, saved: store.Snapshot):
+        self.saved, self.stations, self.properties = saved, saved.read("stations"), saved.properties
+        self._nodes = saved.read("trees")
+
+    @cached_property
+    def trees(self) -> Forest:
+        """The boosted trees."""
+        return read_forest(self._nodes)
+
+
+def _time_index() -> Column:
+    return encoding.time_index(F.col("day_type"), F.col("hour"), F.col("is_peak"))
+
+
+def stored_prediction() -> Column:
+    """What `Bundle.predict` gives for rows with a time and their station's saved `outputs`."""
+    return inverse_target(F.get("outputs", _time_index()).cast("double"))
+
+
+def load_bundle(spark: SparkSession, path: str, version: str) -> SavedBundle:
     """Load a saved bundle. Fails clearly if it is missing, incomplete or of another kind."""
     saved = store.require(spark, path, "model bundle")
     for name, expected in (SIGNATURE | {"model_version": version}).items():
         if (found := saved.properties.get(name)) != expected:
             raise ValueError(f"The bundle at {path} has {name} {found}, not {expected}")
-    stations, trees = saved.read("stations"), GBTRegressionModel.load(*saved.folders("trees"))
-    return Bundle(trees, stations, saved.properties["usual_demand"], saved.properties)
+    return SavedBundle(saved)

@@ -1,52 +1,51 @@
 """Turning features into the numbers that trees split on.
 
 A category with one value per station would need as many tree bins as there are stations. So a
-station is encoded by its *effects*: how far its log demand lies above the *usual* one of all
+station is encoded by its *effects*: how far its log demand lies above the usual one of all
 stations, for each hour of a working day and of the weekend, and over the whole daytime. A station
 that training never saw has no effects and is treated as average.
 
-The usual demand plus the hourly effect is the *offset* from which boosting starts. A tree has too
-few leaves to tell all sizes of station apart, least of all the rare huge ones. So the trees learn
-what the offset leaves open: day types, rush hours, and how these differ between kinds of station.
+Trees would trust an effect too much if it held the very target that they are fitted to. So the
+hours of the week are dealt into folds, and a row's effects come from the other folds.
 
 Slots with equal features are merged into one weighted *cell*. For squared error this gives the
 same splits and leaf values as the slots themselves, from a quarter to an eighth of the rows.
 """
 
-from statistics import fmean
-
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload import domain
-from stationload.demand.sheets import observed_slots
 from stationload.functions import clock
 from stationload.functions.estimates import log_target
 from stationload.functions.literals import constant
 from stationload.model.features import NUMERIC_FEATURES, feature_columns
 
 CELL = ("nlc", "day_type", "hour", "is_peak")
-ENCODED = ("daytime_effect", "hourly_effects")
-VECTOR = "inputs"
-# The feature behind each position of the input vector.
+ENCODED = ("daytime_effects", "hourly_effects")
+# The feature behind each position of the inputs.
 INPUT_SOURCES = ("nlc", "nlc", "day_type", *NUMERIC_FEATURES)
 
+_N_FOLDS = len(domain.DAY_TYPES)
 _PERIODS = 48
 # Targets are multiples of this, so their sums are exact whatever the order of the rows.
 _TARGET_STEP = 2.0**-24
 
 
-def period(day_type: Column, hour: Column) -> Column:
-    """The index into `hourly_effects`: 0 to 23 in the working week, 24 to 47 at the weekend."""
+def _period(day_type: Column, hour: Column) -> Column:
+    """The hour in the working week, and 24 more at the weekend."""
     return hour + F.when(clock.is_weekend(day_type, hour), 24).otherwise(0)
 
 
-def demand_cells(lines: DataFrame, is_holdout: Column | bool = False) -> DataFrame:
+def _fold(hour: Column) -> Column:
+    """Each fold has one day type of every hour, and every fifth hour of each day type."""
+    return (clock.day_code(F.col("day_type")) + hour) % _N_FOLDS
+
+
+def demand_cells(slots: DataFrame, is_holdout: Column | bool = False) -> DataFrame:
     """Cells with `weight` slots, their mean target `label`, and `scatter` around that mean."""
     target = _on_grid(log_target(F.col("passengers")))
-    rows = observed_slots(lines).withColumns({"target": target, "is_holdout": F.lit(is_holdout)})
+    rows = slots.withColumns({"target": target, "is_holdout": F.lit(is_holdout)})
     return rows.groupBy(*CELL, "is_holdout").agg(
         F.expr("count(*) AS weight"),
         F.expr("sum(target) AS total"),
@@ -55,20 +54,6 @@ def demand_cells(lines: DataFrame, is_holdout: Column | bool = False) -> DataFra
     )
 
 
-def usual_demand(cells: DataFrame) -> list[float]:
-    """The mean target of all stations in each `period`.
-
-    An unobserved hour borrows from the same hour of the other days, else from all hours.
-    """
-    found = dict(_with_period(cells).groupBy("period").agg(_mean_target()).collect())
-    overall = fmean(found.values())
-    return [found.get(p, found.get((p + 24) % _PERIODS, overall)) for p in range(_PERIODS)]
-
-
-def _with_period(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("period", period(F.col("day_type"), F.col("hour")))
-
-
 def _mean_target() -> Column:
     return F.sum("total") / F.sum("weight")
 
@@ -77,55 +62,66 @@ def _on_grid(value: Column) -> Column:
     return F.rint(value / _TARGET_STEP) * _TARGET_STEP
 
 
-def station_effects(cells: DataFrame, usual: list[float]) -> DataFrame:
-    """Each station's `ENCODED` columns, learned from some cells and their `usual_demand`."""
-    effect = _on_grid(_mean_target() - F.get(constant(usual, "array<double>"), "period"))
-    stations = (
-        _with_period(cells)
-        .groupBy("nlc", "period")
-        .agg(effect.alias("effect"))
-        .groupBy("nlc")
+def time_index(day_type: Column, hour: Column, is_peak: Column) -> Column:
+    """A number below 240 for each combination of the features that are not the station's."""
+    return (clock.day_code(day_type) * 24 + hour) * 2 + is_peak.cast("int")
+
+
+def _above_usual(cells: DataFrame) -> DataFrame:
+    """The cells with `total` net of the mean target of all stations at their time."""
+    time = time_index(F.col("day_type"), F.col("hour"), F.col("is_peak"))
+    found = dict(cells.groupBy(time).agg(_on_grid(_mean_target())).collect())
+    usual = constant([found.get(index) for index in range(max(found) + 1)], "array<double>")
+    return cells.withColumn("total", F.col("total") - F.col("weight") * F.get(usual, time))
+
+
+def station_effects(cells: DataFrame) -> DataFrame:
+    """Each station's `ENCODED` columns: one daytime effect and 24 hourly ones for each fold."""
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(_N_FOLDS - 1)), _fold(F.col("hour")))
+    folds = (
+        _above_usual(cells)
+        .withColumn("period", _period(F.col("day_type"), F.col("hour")))
+        .repartition("nlc")
+        .withColumn("fold", F.explode(others))
+        .groupBy("nlc", "fold", "period")
+        .agg(_on_grid(_mean_target()).alias("effect"))
+        .groupBy("nlc", "fold")
         .agg(
             F.expr(f"avg(effect) FILTER (WHERE period % 24 >= {domain.FIRST_HOUR}) AS daytime"),
             F.expr("map_from_entries(collect_list((period, effect))) AS known"),
         )
     )
-    # An unobserved hour borrows from the same hour of the other days, else from the whole day.
-    filled = f"coalesce(known[p], known[(p + 24) % {_PERIODS}], daytime, 0)"
-    return stations.selectExpr(
+
+    def effect_at(hour: Column) -> Column:
+        """An unobserved hour borrows from the same hour of other days, else from the whole day."""
+        code = F.pmod(F.col("fold") - hour, F.lit(_N_FOLDS))
+        period = _period(F.get(constant(domain.DAY_TYPES, "array<string>"), code), hour)
+        known = (F.try_element_at("known", each) for each in (period, (period + 24) % _PERIODS))
+        return F.coalesce(*known, "daytime").cast("float")
+
+    folds = folds.withColumn("hourly", F.transform(F.expr("sequence(0, 23)"), effect_at))
+    gathered = F.expr("map_from_entries(collect_list((fold, (daytime, hourly)))) AS folds")
+    each_fold = f"transform(sequence(0, {_N_FOLDS - 1}), f ->"
+    return folds.groupBy("nlc").agg(gathered).selectExpr(
         "nlc",
-        "float(daytime) AS daytime_effect",
-        f"transform(sequence(0, {_PERIODS - 1}), p -> float({filled})) AS hourly_effects",
+        f"{each_fold} float(folds[f].daytime)) AS daytime_effects",
+        f"flatten({each_fold} nvl(folds[f].hourly, array_repeat(0F, 24)))) AS hourly_effects",
     )
 
 
 def hourly_effect(hour: Column) -> Column:
     """The effect of a row's station at an hour of the row's day type; 0 if it has none."""
-    return F.coalesce(F.get("hourly_effects", period(F.col("day_type"), hour)), F.lit(0.0))
-
+    return F.coalesce(F.get("hourly_effects", _fold(hour) * 24 + hour), F.lit(0.0))
 
-def offset(usual: list[float]) -> Column:
-    """The estimate of a row's target to which the trees add their output."""
-    day_type, hour = F.col("day_type"), F.col("hour")
-    return F.get(constant(usual, "array<double>"), period(day_type, hour)) + hourly_effect(hour)
 
+def daytime_effect(hour: Column) -> Column:
+    """Like `hourly_effect`, for the station's effect over the whole daytime."""
+    return F.coalesce(F.get("daytime_effects", _fold(hour)), F.lit(0.0))
 
-def with_prediction(rows: DataFrame, trees: GBTRegressionModel, usual: list[float]) -> DataFrame:
-    """Like `with_inputs`, and add `prediction`, the estimate of ln(1 + passengers)."""
-    predicted = trees.transform(with_inputs(rows))
-    return predicted.withColumn("prediction", offset(usual) + F.col("prediction"))
 
-
-def with_inputs(rows: DataFrame) -> DataFrame:
-    """Add the input vector to rows that have the features and their station's `ENCODED` columns."""
+def inputs() -> Column:
+    """The array of inputs for rows that have the features and their station's `ENCODED` columns."""
     _, day_type, *numeric = feature_columns()
-    station = hourly_effect(F.col("hour")), F.col("daytime_effect")
-    values = [*station, clock.day_code(day_type), *numeric]
-    nominal = {"ml_attr": {"type": "nominal", "vals": list(domain.DAY_TYPES)}}
-    names = [f"input_{place}" for place in range(len(values))]
-    columns = (
-        F.coalesce(value, F.lit(0.0)).alias(name, metadata=nominal if source == "day_type" else {})
-        for value, name, source in zip(values, names, INPUT_SOURCES, strict=True)
-    )
-    assembler = VectorAssembler(inputCols=names, outputCol=VECTOR)
-    return assembler.transform(rows.select("*", *columns)).drop(*names)
+    station = hourly_effect(F.col("hour")), daytime_effect(F.col("hour"))
+    values = (*station, clock.day_code(day_type), *numeric)
+    return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values))

@@ -5,16 +5,17 @@ tree groups the cells by how widely their slots scatter around that centre, and
 residual quantiles are added back, as in Meinshausen, "Quantile Regression Forests" (2006).
 """
 
-from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationload.functions.estimates import inverse_target, log_target, round_even
-from stationload.model.encoding import CELL, VECTOR, with_prediction
+from stationload.model.bundle import Bundle
+from stationload.model.encoding import CELL, inputs
 from stationload.model.forecasts import by_stretch, observed_in
-from stationload.model.training import Parameters, TrainingSet
-from stationload.operators.lineage import materialize, stage
+from stationload.model.training import weight_share
+from stationload.operators.lineage import materialize, measure, stage
 
 LEVELS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 _GROUP = ("usual_spread", "is_night")
@@ -25,15 +26,15 @@ _SKETCH_ACCURACY = 1000
 _DIGITS = 10
 
 
-def prediction_intervals(
-    lines: DataFrame, stations: DataFrame, parameters: Parameters
-) -> DataFrame:
-    """Per cell of both years, its `n` slots, the learned `LEVELS`, and how many lie inside them."""
-    data = TrainingSet(lines, stations)
-    centre = data.fit(parameters, parameters.production_trees(0))
-    stretches = with_prediction(by_stretch(lines, data.stations), centre, data.usual_demand)
-    stretches = _fit_spread(data, centre, parameters.seed).transform(stretches)
-    stretches = stage(stretches.select(*CELL, *_GROUP, "prediction", "first_slot", "slots"))
+def prediction_intervals(lines: DataFrame, centre: Bundle) -> DataFrame:
+    """Per cell of both years, its `n` slots, the learned `LEVELS`, and how many lie inside them.
+
+    `centre` is the production bundle of the same lines.
+    """
+    stretches = centre.log_output(by_stretch(lines, centre.stations))
+    kept = (*CELL, "is_night", "prediction", "first_slot", "slots", inputs().alias("inputs"))
+    seed = centre.properties["parameters"]["seed"]
+    stretches = _with_spread(stage(stretches.select(*kept)), seed)
 
     residual = log_target(F.col("passengers")) - F.col("prediction")
     quantiles = F.percentile_approx(residual, list(LEVELS.values()), _SKETCH_ACCURACY)
@@ -52,16 +53,21 @@ def prediction_intervals(
     )
 
 
-def _fit_spread(data: TrainingSet, centre: Model, seed: int) -> Model:
-    """A shallow tree that predicts `usual_spread`, how far a cell's slots lie from the centre."""
-    spread = F.expr("sqrt(scatter / weight + pow(label - prediction, 2))")
+def _with_spread(stretches: DataFrame, seed: int) -> DataFrame:
+    """Add `usual_spread`: a shallow tree's estimate of how far the slots lie from the centre."""
+    cells, sizes = measure(
+        observed_in(stretches).groupBy(*CELL, "inputs").agg(
+            F.expr("count(*) AS weight"),
+            F.expr("sqrt(avg(pow(log1p(passengers) - prediction, 2))) AS label"),
+        ),
+        n_slots=F.sum("weight"),
+    )
     regressor = DecisionTreeRegressor(
-        featuresCol=VECTOR,
-        labelCol="spread",
         predictionCol="usual_spread",
         weightCol="weight",
         maxDepth=_SPREAD_DEPTH,
-        minWeightFractionPerNode=data.weight_share(_MIN_SLOTS_PER_GROUP),
+        minWeightFractionPerNode=weight_share(_MIN_SLOTS_PER_GROUP, sizes["n_slots"]),
         seed=seed,
     )
-    return regressor.fit(centre.transform(data.cells).withColumn("spread", spread))
+    features = {"features": array_to_vector(F.col("inputs"))}
+    return regressor.fit(cells.withColumns(features)).transform(stretches.withColumns(features))

@@ -1,10 +1,13 @@
 """A recurrent network over the 96 slots of a day, as a second opinion on the boosted trees.
 
-It reads the same station encoding as the trees and learns from the training year only. Training is
-data-parallel: in each epoch every partition improves a copy of the few hundred weights on its own
-days, and Spark averages the copies (Zinkevich et al., "Parallelized Stochastic Gradient Descent").
+It reads the same station encoding as the trees and stops on the same holdout. Each step follows the
+gradient summed over all training days, so the result does not depend on how they are partitioned.
+
+Unlike the trees, the network knows the quarter hour. It starts as a plain lookup, the usual demand
+of the slot plus the station's effect, and that lookup is judged too, to show what training adds.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -15,8 +18,11 @@ from stationload import domain
 from stationload.demand.sheets import observed_slots, of_year
 from stationload.functions import clock
 from stationload.functions.estimates import inverse_target, log_target
-from stationload.model import encoding, evaluation, training
+from stationload.model import encoding, evaluation
+from stationload.model.bundle import Bundle
+from stationload.model.features import draw_holdout
 from stationload.model.forecasts import last_year_residuals, model_residuals, with_residuals
+from stationload.model.training import Parameters
 from stationload.operators.concurrency import concurrently
 from stationload.operators.joins import lookup_join
 from stationload.operators.lineage import materialize
@@ -24,16 +30,13 @@ from stationload.operators.unions import union_all
 from stationload.tasks import recurrent
 
 
-def compare_models(
-    lines: DataFrame, stations: DataFrame, parameters: training.Parameters
-) -> DataFrame:
-    """The test-year accuracy of the network, the boosted trees and the last-year forecast."""
-    data = training.validation_set(lines, stations, parameters)
+def compare_models(lines: DataFrame, trees: Bundle) -> DataFrame:
+    """The test-year accuracy of the network, its lookup, a validation bundle and last year."""
+    network = Network(lines, trees.stations, Parameters(**trees.properties["parameters"]))
     forecasts = {
-        "recurrent_network": lambda: recurrent_residuals(lines, data.stations),
-        "boosted_trees": lambda: model_residuals(
-            lines, data.stations, training.validate(data, parameters).bundle()
-        ),
+        "recurrent_network": lambda: network.residuals(network.train()),
+        "slot_lookup": lambda: network.residuals(network.untrained),
+        "boosted_trees": lambda: model_residuals(lines, trees.stations, trees),
         "last_year": lambda: last_year_residuals(lines),
     }
 
@@ -44,57 +47,82 @@ def compare_models(
     return union_all(*concurrently(lines.sparkSession, *(partial(judge, m) for m in forecasts)))
 
 
+class Network:
+    """The days that the network learns from and is judged on. `stations` have their encoding."""
+
+    def __init__(
+        self, lines: DataFrame, stations: DataFrame, parameters: Parameters, hidden_units: int = 12
+    ):
+        self._days = _sequences(lines, stations)
+        is_holdout = draw_holdout(lines, parameters.holdout_percent, parameters.seed).chosen
+        slots = observed_slots(of_year(lines, domain.TRAIN_YEAR))
+        self._usual = _usual_days(slots.where(~is_holdout))
+        held_out = slots.where(is_holdout).groupBy("row_id")
+        held_out = held_out.agg(F.collect_list("slot_index").alias("held_out"))
+        examples = lookup_join(of_year(self._days, domain.TRAIN_YEAR), held_out, ["row_id"])
+        self._examples = materialize(examples)
+
+        shape = recurrent.N_INPUTS + hidden_units, hidden_units + 1
+        self.untrained = np.random.default_rng(parameters.seed).normal(scale=0.15, size=shape)
+        # The output starts as the sum of the first two inputs: the usual day and the effect.
+        self.untrained[:, -1] = np.arange(len(self.untrained)) < 2
+
+    def train(self, rate: float = 0.02, patience: int = 15, min_gain: float = 0.005) -> np.ndarray:
+        """The weights with the least holdout error along a run of Adam steps.
+
+        The run ends when `patience` steps have not lowered that error by the share `min_gain`.
+        """
+        weights, mean, square, least = self.untrained, 0.0, 0.0, [math.inf]
+        while len(least) <= patience or least[-1] < (1 - min_gain) * least[-1 - patience]:
+            slope, error = self._measure(weights)
+            if error < least[-1]:
+                best = weights
+            step = len(least)
+            least.append(min(error, least[-1]))
+            mean, square = 0.8 * mean + 0.2 * slope, 0.95 * square + 0.05 * slope**2
+            scale = np.sqrt(square / (1 - 0.95**step)) + 1e-6
+            weights = weights - rate * mean / (1 - 0.8**step) / scale
+        return best
+
+    def _measure(self, weights: np.ndarray) -> tuple[np.ndarray, float]:
+        """The gradient on all fitted slots and the absolute error on all held-out ones."""
+        assess = partial(recurrent.assess, weights=weights, usual=self._usual)
+        shares = self._examples.mapInArrow(assess, "place bigint, share double")
+        totals = sorted(shares.groupBy("place").sum("share").collect())
+        *slope, error = (total for _, total in totals)
+        return np.reshape(slope, weights.shape), error
+
+    def residuals(self, weights: np.ndarray) -> DataFrame:
+        """The test year's observed slots against the network's predictions."""
+        predicted = of_year(self._days, domain.TEST_YEAR).mapInArrow(
+            partial(recurrent.predict, weights=weights, usual=self._usual),
+            "day_type string, slots array<double>, outputs array<double>",
+        )
+        estimate = inverse_target(F.expr("outputs[slot_index]"))
+        return with_residuals(observed_slots(predicted), estimate)
+
+
 def _sequences(lines: DataFrame, stations: DataFrame) -> DataFrame:
-    """Lines with the network's inputs: a few figures for the day, and one effect per slot."""
+    """Lines with the network's inputs: two figures for the day, and two effects per slot."""
     day_type = F.col("day_type")
-    effects = F.transform("slots", lambda _, index: encoding.hourly_effect(clock.slot_hour(index)))
+
+    def per_slot(effect):
+        return F.transform("slots", lambda _, index: effect(clock.slot_hour(index)))
+
     inputs = {
         "day_code": clock.day_code(day_type),
         "is_working_day": clock.is_working_day(day_type).cast("double"),
-        "daytime_effect": F.coalesce("daytime_effect", F.lit(0.0)),
-        "effects": effects,
+        "hourly": per_slot(encoding.hourly_effect),
+        "daytime": per_slot(encoding.daytime_effect),
     }
     encoded = lookup_join(lines, stations.select("nlc", *encoding.ENCODED), ["nlc"])
     return encoded.withColumns(inputs).select("row_id", "survey_year", "day_type", "slots", *inputs)
 
 
-def _usual_days(days: DataFrame) -> np.ndarray:
+def _usual_days(slots: DataFrame) -> np.ndarray:
     """The mean log demand of all stations, by day code and slot."""
     usual = np.zeros((len(domain.DAY_TYPES), domain.SLOTS_PER_DAY))
-    slots = observed_slots(days).groupBy("day_code", "slot_index")
-    for day, slot, mean in slots.agg(F.avg(log_target(F.col("passengers")))).collect():
+    times = slots.groupBy(clock.day_code(F.col("day_type")), "slot_index")
+    for day, slot, mean in times.agg(F.avg(log_target(F.col("passengers")))).collect():
         usual[day, slot] = mean
     return usual
-
-
-def recurrent_residuals(
-    lines: DataFrame,
-    stations: DataFrame,
-    hidden_units: int = 12,
-    epochs: int = 8,
-    learning_rate: float = 0.01,
-    seed: int = 42,
-) -> DataFrame:
-    """Train the network and compare it with the test year. `stations` have their encoding."""
-    days = _sequences(lines, stations)
-    shuffled = F.xxhash64(F.lit(seed), "row_id")
-    examples = materialize(of_year(days, domain.TRAIN_YEAR).sortWithinPartitions(shuffled))
-    usual = _usual_days(examples)
-
-    shape = recurrent.N_INPUTS + hidden_units, hidden_units + 1
-    weights = np.random.default_rng(seed).normal(scale=0.15, size=shape)
-    # The output starts as the sum of the first two inputs: the usual day and the station's effect.
-    weights[:, -1] = np.arange(len(weights)) < 2
-    for epoch in range(epochs):
-        rate = learning_rate * (1 - epoch / epochs)
-        step = partial(recurrent.train, weights=weights, usual=usual, rate=rate)
-        copies = examples.mapInArrow(step, "weights array<double>, n_days bigint")
-        averaged = copies.select("n_days", F.posexplode("weights")).groupBy("pos")
-        averaged = averaged.agg(F.expr("sum(col * n_days) / sum(n_days)"))
-        weights = np.reshape([weight for _, weight in sorted(averaged.collect())], shape)
-
-    predicted = of_year(days, domain.TEST_YEAR).mapInArrow(
-        partial(recurrent.predict, weights=weights, usual=usual),
-        "day_type string, slots array<double>, outputs array<double>",
-    )
-    return with_residuals(observed_slots(predicted), inverse_target(F.expr("outputs[slot_index]")))

@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload import domain
 from stationload.crowding.thresholds import daytime_quartiles
-from stationload.demand.sheets import of_year
+from stationload.demand.sheets import observed_slots, of_year
 from stationload.functions.literals import constant_table
 from stationload.model import encoding
 from stationload.model.bundle import PRODUCTION, VALIDATION, Bundle
 from stationload.model.features import draw_holdout
+from stationload.model.forest import Forest, from_mllib
 from stationload.operators.concurrency import concurrently
 from stationload.operators.joins import Lookup
 from stationload.operators.lineage import materialize, measure
@@ -23,6 +25,7 @@ from stationload.operators.lineage import materialize, measure
 # Tuning candidates as (tree depth, learning rate).
 CANDIDATES = ((6, 0.08), (6, 0.16), (8, 0.08), (8, 0.16))
 
+_TARGET = ("label", "weight", "is_holdout")
 _CURVE_SCHEMA = """iteration int, n_fit bigint, n_holdout bigint,
     fit_rmse double, holdout_rmse double, is_best boolean"""
 _TRIALS_SCHEMA = """max_depth int, learning_rate double, n_fit bigint, n_holdout bigint,
@@ -45,18 +48,13 @@ class Parameters:
     min_production_trees: int = 50
     max_bins: int = 64
 
-    @property
-    def production_awaits_validation(self) -> bool:
-        """False if the cap is so low that it alone decides the production model's size."""
-        return self.max_trees > self.min_production_trees
-
     def production_trees(self, best_iteration: int) -> int:
         """A tenth more trees than validation chose, since production learns from both years."""
         return min(max(best_iteration * 11 // 10, self.min_production_trees), self.max_trees)
 
 
 class TrainingSet:
-    """Encoded, weighted cells, labelled net of their offset and prepared once for many fits.
+    """Encoded, weighted cells of some lines or slot rows, prepared once for many fits.
 
     Their order and partitioning depend on the data alone, so equal data gives equal trees.
     """
@@ -67,57 +65,61 @@ class TrainingSet:
             for name, test in (("fit", "NOT is_holdout"), ("holdout", "is_holdout"))
             for column in ("weight", "scatter")
         }
-        cells = encoding.demand_cells(lines, is_holdout)
+        cells = encoding.demand_cells(observed_slots(lines), is_holdout)
         cells, self._totals = measure(cells, n_cells=F.count("*"), **totals)
         self.n_fit, self.n_holdout = self._totals["fit_weight"], self._totals["holdout_weight"]
         if not self.n_fit:
             raise ValueError("There are no slots with passengers to learn from")
 
-        fitted = cells.where("NOT is_holdout")
-        self.usual_demand = encoding.usual_demand(fitted)
-        effects = encoding.station_effects(fitted, self.usual_demand)
+        effects = encoding.station_effects(cells.where("NOT is_holdout"))
         encoded = Lookup(stations.join(effects, "nlc", "left"))
         self.stations = encoded.table
         # A station has a few hundred cells at most, so there are no hot keys to look for.
-        self.cells = self._as_vectors(encoded.join(cells, ["nlc"], key_source=self.stations))
-
-    def _as_vectors(self, cells: DataFrame) -> DataFrame:
-        label = F.col("label") - encoding.offset(self.usual_demand)
-        kept = (encoding.VECTOR, "label", "weight", "scatter", "is_holdout")
-        return materialize(
-            encoding.with_inputs(cells.withColumn("label", label))
-            .select(*encoding.CELL, *kept)
+        self.cells = materialize(
+            encoded.join(cells, ["nlc"], key_source=self.stations)
+            .select(*encoding.CELL, encoding.inputs().alias("inputs"), *_TARGET)
             .repartition(_task_count(self._totals["n_cells"]), *encoding.CELL)
             .sortWithinPartitions(*encoding.CELL, "is_holdout")
-            .select(*kept)
+            .select("inputs", *_TARGET)
         )
 
-    def fit(self, parameters: Parameters, n_trees: int) -> GBTRegressionModel:
-        """Grow a fixed number of trees on the cells that are not held out."""
+    def grow(self, parameters: Parameters, n_trees: int, earlier: Forest | None = None) -> Forest:
+        """Grow some trees on the cells that are not held out, or add them to `earlier` ones.
+
+        MLlib takes a full step with the first tree of every fit. That is right only at the very
+        start, so the first of any added trees gets the same small step as all others.
+        """
+        spark, cells = self.cells.sparkSession, self.cells.where("NOT is_holdout")
+        if earlier:
+            residual = F.col("label") - earlier.output(F.col("inputs"))
+            cells = materialize(cells.withColumn("label", residual))
         regressor = GBTRegressor(
-            featuresCol=encoding.VECTOR,
             weightCol="weight",
             maxIter=n_trees,
             stepSize=parameters.learning_rate,
             maxDepth=parameters.max_depth,
             maxBins=parameters.max_bins,
-            minWeightFractionPerNode=self.weight_share(parameters.min_rows_per_leaf),
+            minWeightFractionPerNode=weight_share(parameters.min_rows_per_leaf, self.n_fit),
             subsamplingRate=parameters.row_sampling,
             featureSubsetStrategy=str(float(parameters.feature_sampling)),
-            seed=parameters.seed,
+            seed=parameters.seed + (earlier.n_trees if earlier else 0),
         )
-        return regressor.fit(self.cells.where("NOT is_holdout"))
-
-    def weight_share(self, n_rows: int) -> float:
-        """A least number of rows per leaf in MLlib's terms: a share of all weight, below a half."""
-        return min(max(n_rows - 0.5, 0) / self.n_fit, 0.499)
+        grown = regressor.fit(cells.withColumn("features", array_to_vector(F.col("inputs"))))
+        if not earlier:
+            return from_mllib(spark, grown, first_step=1)
+        return earlier.followed_by(from_mllib(spark, grown, 2 * parameters.learning_rate))
 
-    def errors(self, trees: GBTRegressionModel, held_out: bool) -> list[float]:
+    def errors(self, trees: Forest, held_out: bool) -> list[float]:
         """The root mean squared error per slot after each tree; of the fit if none is held out."""
         name = "holdout" if held_out and self.n_holdout else "fit"
         cells = self.cells.where(F.col("is_holdout") == (name == "holdout"))
-        within_cells = self._totals[f"{name}_scatter"] / self._totals[f"{name}_weight"]
-        return [math.sqrt(e + within_cells) for e in trees.evaluateEachIteration(cells, "squared")]
+        within_cells, n_slots = self._totals[f"{name}_scatter"], self._totals[f"{name}_weight"]
+        return [math.sqrt((e + within_cells) / n_slots) for e in trees.squared_errors(cells)]
+
+
+def weight_share(n_rows: int, n_all: int) -> float:
+    """A least number of rows per leaf in MLlib's terms: a share of all weight, below a half."""
+    return min(max(n_rows - 0.5, 0) / n_all, 0.499)
 
 
 def _task_count(n_cells: int) -> int:
@@ -136,23 +138,13 @@ def early_stop(errors: Sequence[float], patience: int) -> tuple[int, int | None]
     return best, None
 
 
-def _first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
-    """The model as it was after `n_trees` trees. Only MLlib's JVM class can be built from trees."""
-    if n_trees == model.getNumTrees:
-        return model
-    whole = model._java_obj
-    parts = model.uid, whole.trees()[:n_trees], whole.treeWeights()[:n_trees], model.numFeatures
-    first = model._new_java_obj(whole.getClass().getName(), *parts)
-    return model._copyValues(GBTRegressionModel(first))
-
-
 @dataclass(frozen=True)
 class Validation:
     """A model fitted on the training year and stopped early on its holdout."""
 
     data: TrainingSet
     parameters: Parameters
-    grown: GBTRegressionModel
+    grown: Forest
     holdout_errors: list[float]
     best_iteration: int
 
@@ -164,19 +156,22 @@ class Validation:
             "evaluated_on_year": domain.TEST_YEAR,
             "best_iteration": self.best_iteration,
             "parameters": asdict(self.parameters),
+            "n_fit": self.data.n_fit,
+            "n_holdout": self.data.n_holdout,
+            "fit_errors": self.data.errors(self.grown, held_out=False),
+            "holdout_errors": self.holdout_errors,
         }
-        trees = _first_trees(self.grown, self.best_iteration + 1)
-        return Bundle(trees, self.data.stations, self.data.usual_demand, properties)
-
-    def learning_curve(self) -> DataFrame:
-        """The errors on fit and holdout rows after each iteration until training stopped."""
-        errors = zip(self.data.errors(self.grown, held_out=False), self.holdout_errors)
-        sizes = self.data.n_fit, self.data.n_holdout
-        rows = (
-            (iteration, *sizes, fit_error, holdout_error, iteration == self.best_iteration)
-            for iteration, (fit_error, holdout_error) in enumerate(errors)
-        )
-        return constant_table(self.data.cells.sparkSession, rows, _CURVE_SCHEMA)
+        return Bundle(self.grown.first(self.best_iteration + 1), self.data.stations, properties)
+
+
+def learning_curve(validated: Bundle) -> DataFrame:
+    """A validation bundle's errors on fit and holdout rows, for each iteration until the stop."""
+    noted, best = validated.properties, validated.properties["best_iteration"]
+    rows = (
+        (iteration, noted["n_fit"], noted["n_holdout"], *errors, iteration == best)
+        for iteration, errors in enumerate(zip(noted["fit_errors"], noted["holdout_errors"]))
+    )
+    return constant_table(validated.stations.sparkSession, rows, _CURVE_SCHEMA)
 
 
 def validation_set(lines: DataFrame, stations: DataFrame, parameters: Parameters) -> TrainingSet:
@@ -188,18 +183,18 @@ def validation_set(lines: DataFrame, stations: DataFrame, parameters: Parameters
 def validate(data: TrainingSet, parameters: Parameters) -> Validation:
     """Grow trees until the holdout has not improved for `patience` iterations, or the cap.
 
-    MLlib can neither wait for an improvement nor resume a fit. So the fit is repeated with four
-    times as many trees until the stop lies within it; the seed makes the earlier trees the same.
+    Trees are added in runs as long as the patience that is left, so hardly any is grown in vain.
     """
-    n_trees = min(parameters.max_trees, 5 * parameters.patience // 2 + 1)
+    grown, n_trees = None, parameters.patience + 1
     while True:
-        grown = data.fit(parameters, n_trees)
+        room = parameters.max_trees - (grown.n_trees if grown else 0)
+        grown = data.grow(parameters, min(n_trees, room), grown)
         errors = data.errors(grown, held_out=True)
         best, last = early_stop(errors, parameters.patience)
-        if last is not None or n_trees == parameters.max_trees:
-            until_stop = errors[: best + parameters.patience + 1]
-            return Validation(data, parameters, grown, until_stop, best)
-        n_trees = min(parameters.max_trees, 4 * n_trees)
+        until_stop = best + parameters.patience + 1
+        if last is not None or grown.n_trees == parameters.max_trees:
+            return Validation(data, parameters, grown.first(until_stop), errors[:until_stop], best)
+        n_trees = max(until_stop - grown.n_trees, parameters.patience // 4)
 
 
 def fit_production(
@@ -207,12 +202,14 @@ def fit_production(
 ) -> Bundle:
     """Refit on both years without early stopping, and add the stations' daytime quartiles.
 
-    Without `best_iteration` a validation fit finds it, unless the tree cap decides anyway.
+    Without `best_iteration` a validation fit finds it; with nothing to hold out it counts as 0.
     """
-    if best_iteration is None and parameters.production_awaits_validation:
-        data = validation_set(lines, stations, parameters)
-        best_iteration = validate(data, parameters).best_iteration
-    n_trees = parameters.production_trees(best_iteration or 0)
+    if best_iteration is None:
+        best_iteration = 0
+        if draw_holdout(lines, parameters.holdout_percent, parameters.seed).size:
+            data = validation_set(lines, stations, parameters)
+            best_iteration = validate(data, parameters).best_iteration
+    n_trees = parameters.production_trees(best_iteration)
     quartiles = daytime_quartiles(lines).drop("n")
     data = TrainingSet(lines, stations.join(quartiles, "nlc", "left"))
     properties = {
@@ -221,7 +218,7 @@ def fit_production(
         "trees_used": n_trees,
         "parameters": asdict(parameters),
     }
-    return Bundle(data.fit(parameters, n_trees), data.stations, data.usual_demand, properties)
+    return Bundle(data.grow(parameters, n_trees), data.stations, properties)
 
 
 def tune(

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     DataType,
+    FloatType,
     IntegralType,
     NumericType,
     StringType,
@@ -32,7 +33,8 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
         return " + ".join(_bytes_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)
     if isinstance(data_type, ArrayType):
         if isinstance(data_type.elementType, NumericType):
-            return f"24L + 8L * coalesce(array_size({value}), 0)"
+            width = 4 if isinstance(data_type.elementType, FloatType) else 8
+            return f"24L + {width}L * coalesce(array_size({value}), 0)"
         item = _bytes_sql("item", data_type.elementType)
         return f"24L + coalesce(aggregate({value}, 0L, (size, item) -> size + {item}), 0)"
     return "8L"
@@ -63,8 +65,23 @@ class Lookup:
         self.table, self.metrics = measure(
             table, n_rows=F.count("*"), n_bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"), **metrics
         )
-        self.n_rows = self.metrics["n_rows"]
-        self.is_small = self.metrics["n_bytes"] <= max(broadcast_limit(table.sparkSession), 0)
+
+    @classmethod
+    def of_stored(cls, table: DataFrame, metrics: dict) -> "Lookup":
+        """A table that is already in storage, with the `metrics` taken when it was written."""
+        stored = cls.__new__(cls)
+        stored.table, stored.metrics = table, metrics
+        return stored
+
+    @property
+    def n_rows(self) -> int:
+        """How many rows the table has."""
+        return self.metrics["n_rows"]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.metrics["n_bytes"] <= max(broadcast_limit(self.table.sparkSession), 0)
 
     def join(
         self,

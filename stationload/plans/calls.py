@@ -1,5 +1,7 @@
 """Queries on the call logs that need no model: parsing, checks, station matching and usage."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationload.calls import answers, bodies, history, usage
@@ -153,11 +155,21 @@ REQUEST_FEATURES_SQL = statement(f"""
 """)
 
 
+def explain_failed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each failed call and batch item, the value at fault and the message for its sender."""
+    requests, index = _log_and_index(spark, data_dir)
+    batches = Inputs(spark, data_dir).read_spread("request_bodies")
+    return answers.explain_failures(requests, batches, index)
+
+
 def request_history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the log into a 30-day history, and count kept and expired calls per day and route."""
+    """Load the log into a 30-day history, and count kept and expired calls per day and route.
+
+    The last week comes as a second delivery, which expires and deletes a week of stored calls.
+    """
     requests = Inputs(spark, data_dir).read("api_requests")
-    stored = history.update_history(requests, new_folder(spark, "history"))
-    return history.retention_report(requests, stored)
+    calls = history.History(spark, new_folder(spark, "history"))
+    return history.retention_report(requests, calls.replay(requests, timedelta(weeks=1)))
 
 
 REQUEST_HISTORY_RETENTION_SQL = statement("""

@@ -1,57 +1,75 @@
 """Queries that prepare, train and examine the demand model.
 
 Those that only use a model load it from the folder in the session setting
-`spark.stationload.models`, where the `train` job has put it. Without that setting they first train
-and save one. To answer in seconds, queries cap training at ten trees, which the setting
-`spark.stationload.maxTrees` changes; the `train` job's own cap is 800.
+`spark.stationload.models`, where the `train` job has put it. Without that setting they use the
+bundles that this application has saved for the same input files and parameters, and train them if
+there are none yet. `spark.stationload.maxTrees` lowers the limit of 800 trees, for trial runs.
 """
 
+import hashlib
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stationload.demand.inputs import Inputs
+from stationload.demand.inputs import DEFINITION_TABLES, Inputs
 from stationload.functions.literals import constant_table
 from stationload.jobs import train
 from stationload.model import clusters, evaluation, features, intervals, sequence, training
-from stationload.model.bundle import VALIDATION, Bundle, load_bundle
+from stationload.model.bundle import PRODUCTION, VALIDATION, Bundle, SavedBundle, load_bundle
 from stationload.model.forecasts import RESIDUALS, model_residuals
 from stationload.plans.common_sql import DAY_LIST, statement
 from stationload.plans.preparation import stored_fact
-from stationload.sources.scratch import new_folder
+from stationload.sources import store
+from stationload.sources.scratch import shared_folder
 
 MODELS_SETTING = "spark.stationload.models"
 TREE_CAP_SETTING = "spark.stationload.maxTrees"
-_DEFAULT_TREE_CAP = "10"
+
+# A stored output has one writer at a time.
+_SAVING_MODELS = threading.RLock()
 
 
 def session_parameters(spark: SparkSession) -> training.Parameters:
-    """The default training parameters with the session's tree cap."""
-    return training.Parameters(max_trees=int(spark.conf.get(TREE_CAP_SETTING, _DEFAULT_TREE_CAP)))
+    """The default training parameters, with the session's limit on trees if it has one."""
+    limit = spark.conf.get(TREE_CAP_SETTING, None)
+    return training.Parameters(max_trees=int(limit)) if limit else training.Parameters()
 
 
-def _validation(inputs: Inputs) -> training.Validation:
-    parameters = session_parameters(inputs.spark)
-    data = training.validation_set(inputs.spread_lines, inputs.stations, parameters)
-    return training.validate(data, parameters)
+def _own_models(inputs: Inputs) -> str:
+    """The folder of this application's models for the input files as they are now."""
+    spark, files = inputs.spark, inputs.fingerprint("station_entries", *DEFINITION_TABLES)
+    origin = repr((spark.sparkContext.applicationId, files, session_parameters(spark)))
+    return f"{shared_folder(spark)}/stationload/models-{hashlib.sha1(origin.encode()).hexdigest()}"
 
 
 def new_bundle(inputs: Inputs, version: str) -> Bundle:
-    """Train a validation or production bundle with the session's parameters."""
-    if version == VALIDATION:
-        return _validation(inputs).bundle()
+    """Train a validation bundle, or a production bundle of the size that validation has chosen."""
+    lines, stations = inputs.spread_lines, inputs.stations
     parameters = session_parameters(inputs.spark)
-    return training.fit_production(inputs.spread_lines, inputs.stations, parameters)
+    if version == PRODUCTION:
+        best_iteration = _loaded(inputs, VALIDATION).properties["best_iteration"]
+        return training.fit_production(lines, stations, parameters, best_iteration)
+    data = training.validation_set(lines, stations, parameters)
+    return training.validate(data, parameters).bundle()
 
 
 def saved_bundle(inputs: Inputs, version: str) -> str:
-    """The path of the session's bundle of a version, or else of one trained and saved now."""
+    """The path of the session's bundle of a version, which is trained and saved if need be."""
     if models := inputs.spark.conf.get(MODELS_SETTING, None):
         return f"{models}/{version}"
-    return new_bundle(inputs, version).save(new_folder(inputs.spark, version)).root
+    path = f"{_own_models(inputs)}/{version}"
+    with _SAVING_MODELS:
+        if not store.latest(inputs.spark, path).is_complete():
+            new_bundle(inputs, version).save(path)
+    return path
+
+
+def _loaded(inputs: Inputs, version: str) -> SavedBundle:
+    return load_bundle(inputs.spark, saved_bundle(inputs, version), version)
 
 
 def _saved_model_residuals(inputs: Inputs) -> DataFrame:
-    bundle = load_bundle(inputs.spark, saved_bundle(inputs, VALIDATION), VALIDATION)
-    return model_residuals(inputs.spread_lines, inputs.stations, bundle)
+    return model_residuals(inputs.spread_lines, inputs.stations, _loaded(inputs, VALIDATION))
 
 
 def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,19 +96,21 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, train and save both models with a report, and return the 2024 metrics."""
-    fact_path = stored_fact(Inputs(spark, data_dir)).snapshot.root
-    models, parameters = new_folder(spark, "models"), session_parameters(spark)
-    return train.metrics_table(spark, train.train_models(spark, fact_path, models, parameters))
+    inputs = Inputs(spark, data_dir)
+    fact_path, models = stored_fact(inputs).snapshot.root, _own_models(inputs)
+    with _SAVING_MODELS:
+        report = train.train_models(spark, fact_path, models, session_parameters(spark))
+    return train.metrics_table(spark, report)
 
 
 def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error on fit and holdout rows after each tree, and where early stopping settles."""
-    return _validation(Inputs(spark, data_dir)).learning_curve()
+    return training.learning_curve(_loaded(Inputs(spark, data_dir), VALIDATION))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve features ranked by their share in the validation model's error reduction."""
-    shares = _validation(Inputs(spark, data_dir)).bundle().importances()
+    shares = _loaded(Inputs(spark, data_dir), VALIDATION).importances()
     rows = (
         (name, features.FEATURES.index(name) + 1, share, rank)
         for rank, (name, share) in enumerate(shares.items(), 1)
@@ -131,8 +151,8 @@ def model_worst_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned 10th, 50th and 90th percentiles of passengers per station, day type and hour."""
-    inputs, parameters = Inputs(spark, data_dir), session_parameters(spark)
-    return intervals.prediction_intervals(inputs.spread_lines, inputs.stations, parameters)
+    inputs = Inputs(spark, data_dir)
+    return intervals.prediction_intervals(inputs.spread_lines, _loaded(inputs, PRODUCTION))
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +161,6 @@ def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 2024 accuracy of a recurrent network, the boosted trees and the last-year forecast."""
-    inputs, parameters = Inputs(spark, data_dir), session_parameters(spark)
-    return sequence.compare_models(inputs.spread_lines, inputs.stations, parameters)
+    """The 2024 accuracy of a recurrent network, a slot lookup, the trees and last year's means."""
+    inputs = Inputs(spark, data_dir)
+    return sequence.compare_models(inputs.spread_lines, _loaded(inputs, VALIDATION))

@@ -9,8 +9,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-N_INPUTS = 5
-_SEQUENCES_PER_STEP = 32
+N_INPUTS = 7
+_DAYS_AT_ONCE = 512
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -18,10 +18,19 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _inputs(days: pa.RecordBatch, usual: np.ndarray) -> np.ndarray:
-    """Inputs by slot, sequence and feature. The first two add up to a rough forecast."""
-    per_slot = [usual[days["day_code"].to_numpy()].T, _matrix(days["effects"]).T]
-    per_day = [days[name].to_numpy() for name in ("daytime_effect", "is_working_day")]
-    return np.stack(np.broadcast_arrays(*per_slot, *per_day, 1.0), axis=-1)
+    """Inputs by slot, sequence and feature. The first two add up to a rough forecast.
+
+    How the effect differs half an hour before and after shows the station's trend within an hour.
+    """
+    hourly, daytime = (_matrix(days[name]).T for name in ("hourly", "daytime"))
+    changes = (np.roll(hourly, shift, axis=0) - hourly for shift in (2, -2))
+    inputs = usual[days["day_code"].to_numpy()].T, hourly, *changes, daytime
+    return np.stack(np.broadcast_arrays(*inputs, days["is_working_day"].to_numpy(), 1.0), axis=-1)
+
+
+def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, _DAYS_AT_ONCE) for at in range(0, len(batch), _DAYS_AT_ONCE))
 
 
 def forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,36 +43,36 @@ def forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def gradient(weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The gradient of half the mean squared error, back through time. NaN targets add nothing."""
+    """The gradient of the absolute error in passengers, back through time. NaN adds nothing."""
     outputs, seen = forward(weights, inputs)
     blame = np.zeros((*outputs.shape, weights.shape[1]))
-    blame[..., -1] = np.nan_to_num(outputs - targets) / targets.size
+    blame[..., -1] = np.nan_to_num(np.sign(outputs - targets)) * np.exp(outputs)
     for slot in range(len(seen) - 1, 0, -1):
         slope = 1 - seen[slot, :, N_INPUTS:] ** 2
         blame[slot - 1, :, :-1] = blame[slot] @ weights[N_INPUTS:].T * slope
-    return np.einsum("tsi,tso->io", seen, blame)
+    return (seen.transpose(0, 2, 1) @ blame).sum(axis=0)
 
 
-def train(
-    batches: Iterator[pa.RecordBatch], weights: np.ndarray, usual: np.ndarray, rate: float
+def assess(
+    batches: Iterator[pa.RecordBatch], weights: np.ndarray, usual: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Take Adam steps through a partition once; gives the new weights and the days they saw."""
-    mean, square, steps, n_days = 0.0, 0.0, 0, 0
-    for batch in batches:
-        for start in range(0, len(batch), _SEQUENCES_PER_STEP):
-            days = batch.slice(start, _SEQUENCES_PER_STEP)
-            slope = gradient(weights, _inputs(days, usual), np.log1p(_matrix(days["slots"])).T)
-            mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-            steps, n_days = steps + 1, n_days + len(days)
-            scale = np.sqrt(square / (1 - 0.999**steps)) + 1e-8
-            weights = weights - rate * mean / (1 - 0.9**steps) / scale
-    yield pa.record_batch({"weights": [weights.ravel()], "n_days": [n_days]})
+    """A partition's `share` in the gradient and, in the last `place`, in the holdout's error."""
+    slope, error = np.zeros_like(weights), 0.0
+    for days in _in_pieces(batches):
+        inputs, targets = _inputs(days, usual), np.log1p(_matrix(days["slots"])).T
+        slots = days["held_out"]
+        held_out = slots.flatten().to_numpy(), slots.value_parent_indices().to_numpy()
+        outputs, _ = forward(weights, inputs)
+        error += np.abs(np.exp(outputs[held_out]) - np.exp(targets[held_out])).sum()
+        targets[held_out] = np.nan
+        slope += gradient(weights, inputs, targets)
+    yield pa.record_batch({"place": np.arange(slope.size + 1), "share": np.append(slope, error)})
 
 
 def predict(
     batches: Iterator[pa.RecordBatch], weights: np.ndarray, usual: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Each day's type and slots with the network's `outputs` for them."""
-    for days in filter(len, batches):
+    for days in _in_pieces(batches):
         outputs, _ = forward(weights, _inputs(days, usual))
         yield days.select(["day_type", "slots"]).append_column("outputs", pa.array(list(outputs.T)))

@@ -1,0 +1,36 @@
+"""Applying fitted regression trees to batches of inputs."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def _outputs(nodes: dict[str, np.ndarray], inputs: pa.Array) -> Iterator[np.ndarray]:
+    """What each tree adds to each row's estimate."""
+    values = inputs.flatten().to_numpy()
+    row_starts = np.arange(len(inputs)) * (len(values) // max(len(inputs), 1))
+    for root in np.flatnonzero(nodes["node"] == 0):
+        before, at = None, np.full(len(inputs), root)
+        while not np.array_equal(before, at):
+            goes_left = values[row_starts + nodes["input"][at]] <= nodes["threshold"][at]
+            before, at = at, root + np.where(goes_left, nodes["left"][at], nodes["right"][at])
+        yield nodes["value"][at]
+
+
+def estimate(nodes: dict[str, np.ndarray], inputs: pa.Array) -> pa.Array:
+    """The sum of all trees for each array of inputs."""
+    return pa.array(sum(_outputs(nodes, inputs)))
+
+
+def squared_errors(
+    batches: Iterable[pa.RecordBatch], nodes: dict[str, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """The weighted sum of squares that is left of a partition's labels after each tree."""
+    totals = np.zeros(np.count_nonzero(nodes["node"] == 0))
+    for batch in batches:
+        residuals, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
+        for tree, output in enumerate(_outputs(nodes, batch["inputs"])):
+            residuals = residuals - output
+            totals[tree] += np.sum(weights * residuals**2)
+    yield pa.record_batch({"tree": np.arange(len(totals)), "error": totals})

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from stationload.plans.common_sql import statement
 from stationload.session import build_session
-from tests import builders, odd_rows
-
-pytest.register_assert_rewrite("tests.compare")
+from tests import builders, compare, odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +65,16 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def daytime_bar(sample_dir):
+    """Halfway between the errors of the last-year forecast and of the all-station mean."""
+    sql = """
+        SELECT (avg(abs_residual) + avg(abs(actual - mean))) / 2 FROM v_residual
+        JOIN (SELECT day_type, hour, avg(passengers) AS mean FROM v_demand
+              WHERE survey_year = 2023 AND hour >= 5 GROUP BY ALL) USING (day_type, hour)"""
+    return compare.run_sql(statement(sql), sample_dir)[0][0].as_py()
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return builders.write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.tables())

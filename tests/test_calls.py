@@ -3,6 +3,7 @@
 import json
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,8 +14,9 @@ from stationload.calls.bodies import parse_items, read_body_files
 from stationload.calls.resolution import StationIndex
 from stationload.calls.validation import check_calls
 from stationload.functions.literals import constant_table
+from stationload.plans.calls import explain_failed_calls
 from stationload.sources import schemas
-from tests.builders import call, frame
+from tests.builders import MONDAY, body, call, frame, sheet_row, write_tables
 from tests.compare import rows_of
 
 # Deliberately broken and misleading bodies, made up for the test.
@@ -159,7 +161,7 @@ def test_history_expires_calls_and_never_takes_them_back(spark, tmp_path):
     def load(*calls):
         rows = [call(i, "a", route, requested_at=start + later) for i, later, route in calls]
         log = frame(spark, "api_requests", rows)
-        return history.update_history(log, str(tmp_path))
+        return history.History(spark, str(tmp_path)).load(log)
 
     day, instant = timedelta(days=1), timedelta(microseconds=1)
     early = [(1, 0 * day, "now"), (2, day - instant, "now"), (3, day, "now"), (4, 9 * day, "query")]
@@ -170,3 +172,49 @@ def test_history_expires_calls_and_never_takes_them_back(spark, tmp_path):
     assert rows_of(second.read(), "request_id") == [(3,), (4,), (5,)]
     assert second.superseded() == first.folders(sections=["2025-05-01", "2025-05-02"])
     assert load(*early).folders() == second.folders()
+
+
+def test_a_purge_leaves_no_expired_call_in_the_files_of_its_run(spark, tmp_path):
+    def log(*days):
+        calls = [call(day, "a", requested_at=MONDAY + timedelta(days=day / 2)) for day in days]
+        return frame(spark, "api_requests", calls)
+
+    def ids_on_disk():
+        files = list(tmp_path.rglob("*.parquet"))
+        return sorted(pq.read_table(files, partitioning=None)["request_id"].to_pylist())
+
+    history.History(spark, str(tmp_path)).replay(log(*range(81)), timedelta(weeks=1))
+    assert ids_on_disk() == list(range(20, 81))
+
+    later_run = history.History(spark, str(tmp_path))
+    later_run.load(log(82))
+    assert len(later_run.purge()) == 2 and ids_on_disk()[0] == 20
+
+
+def test_failed_calls_are_explained_with_the_value_received(spark, tmp_path):
+    calls = [
+        call(1, None, "now"),
+        call(2, "7", hour_text=" 9%s "),
+        call(3, "nowhere", hour_text="24"),
+        call(4, "7", day_text="mon"),
+        *[call(5, "100%")] * 2,
+        call(6, "stop"),
+        call(7, "7"),
+        call(8, "nowhere", "bundle"),
+    ]
+    batches = [body(1, "{"), body(2, "[]"), body(3, '[{"estacion": "7"}, {"hora": 1}]')]
+    stations = [sheet_row(1, 7), sheet_row(2, 8)]
+    tables = dict(station_entries=stations, api_requests=calls, request_bodies=batches)
+    explained = explain_failed_calls(spark, write_tables(tmp_path, **tables))
+    not_found = "Estacion '100%' no encontrada. Usa GET /stations para ver el listado completo."
+    assert rows_of(explained.drop("error_code")) == [
+        ("batch", 1, -1, None, "Cuerpo JSON requerido"),
+        ("batch", 2, -1, None, "Lista de estaciones vacia"),
+        ("batch", 3, 1, "", "Parametro obligatorio: ?estacion=..."),
+        ("now", 1, 0, "", "Parametro obligatorio: ?estacion=..."),
+        ("query", 2, 0, " 9%s ", "La hora debe ser un entero, recibido:  9%s "),
+        ("query", 3, 0, "24", "La hora debe estar entre 0 y 23"),
+        ("query", 4, 0, "mon", "Dia invalido. Usa: MON/TWT/FRI/SAT/SUN o nombre en espanol"),
+        ("query", 5, 0, "100%", not_found),
+        ("query", 6, 0, "stop", "Estacion no encontrada. Quizas quisiste decir: Stop 7, Stop 8"),
+    ]

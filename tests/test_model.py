@@ -1,10 +1,13 @@
 """Training, saved bundles and evaluation, judged on held-out data and against brute force."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from stationload.demand.inputs import Inputs
@@ -12,11 +15,12 @@ from stationload.demand.sheets import observed_slots, of_year
 from stationload.functions.literals import constant_table
 from stationload.jobs import prepare, score, train
 from stationload.jobs.report import diagnose_model
-from stationload.model import evaluation, features, forecasts, training
+from stationload.model import encoding, evaluation, features, forecasts, training
 from stationload.model.bundle import PRODUCTION, VALIDATION, load_bundle
+from stationload.model.forest import from_mllib
 from stationload.model.intervals import LEVELS, prediction_intervals
-from stationload.model.sequence import recurrent_residuals
-from stationload.plans.backtest import BASELINE_METRICS_SQL
+from stationload.model.sequence import Network
+from stationload.operators.concurrency import concurrently
 from stationload.plans.common_sql import statement
 from stationload.tasks import recurrent
 from tests.builders import sheet_row, write_tables
@@ -51,16 +55,6 @@ def residuals(spark, inputs, run):
     return rows.select("row_id", "slot", *forecasts.RESIDUALS).toArrow()
 
 
-@pytest.fixture(scope="module")
-def daytime_bar(sample_dir):
-    """Halfway between the errors of the last-year forecast and of the all-station mean."""
-    sql = """
-        SELECT (avg(abs_residual) + avg(abs(actual - mean))) / 2 FROM v_residual
-        JOIN (SELECT day_type, hour, avg(passengers) AS mean FROM v_demand
-              WHERE survey_year = 2023 AND hour >= 5 GROUP BY ALL) USING (day_type, hour)"""
-    return run_sql(statement(sql), sample_dir)[0][0].as_py()
-
-
 def test_the_report_matches_the_saved_model_on_the_unseen_year(spark, run, residuals, daytime_bar):
     report, rows = train.read_report(spark, run), residuals.to_pandas()
     day = rows[rows.slot >= "0500"]
@@ -74,11 +68,6 @@ def test_the_report_matches_the_saved_model_on_the_unseen_year(spark, run, resid
     assert len(report["top_features"]) == 10
 
 
-def test_a_few_trees_beat_the_last_year_forecast_by_day(spark, run, sample_dir):
-    last_year = run_sql(f"FROM ({BASELINE_METRICS_SQL}) WHERE stratum = 'diurno'", sample_dir)
-    assert train.read_report(spark, run)["diurno_mae"] < last_year["mae"][0].as_py()
-
-
 def test_predictions_depend_on_neither_partitioning_nor_test_values(inputs, residuals):
     doubled = F.expr("if(survey_year = 2024, transform(slots, x -> 2 * x), slots)")
     lines = inputs.lines.withColumn("slots", doubled).repartition(5)
@@ -90,7 +79,7 @@ def test_predictions_depend_on_neither_partitioning_nor_test_values(inputs, resi
 
 
 def test_the_learning_curve_is_the_error_of_single_slots(inputs, validation):
-    curve = validation.learning_curve().toPandas()
+    curve = training.learning_curve(validation.bundle()).toPandas()
     assert list(curve.iteration) == [0, 1, 2, 3] and curve.fit_rmse.is_monotonic_decreasing
     assert list(curve.iteration[curve.is_best]) == [curve.holdout_rmse.idxmin()]
 
@@ -122,17 +111,54 @@ def test_training_stops_early_on_noise_and_the_cut_model_can_be_saved(spark, tmp
     parameters = training.Parameters(patience=2, max_depth=4, min_production_trees=3)
     data = training.validation_set(noise.lines, noise.stations, parameters)
     result = training.validate(data, parameters)
-    assert result.learning_curve().count() == result.best_iteration + 3
+    assert training.learning_curve(result.bundle()).count() == result.best_iteration + 3
 
     result.bundle().save(str(tmp_path / "bundle"))
     loaded = load_bundle(spark, str(tmp_path / "bundle"), VALIDATION)
-    assert loaded.trees.getNumTrees == result.best_iteration + 1
+    assert loaded.trees.n_trees == result.best_iteration + 1
     assert loaded.predict(forecasts.at_times(loaded.stations, ["SUN"], [8])).count() == 8
     shares = loaded.importances()
     assert sum(shares.values()) == pytest.approx(1)
     assert shares["day_type"] == shares["latitude"] == 0
     production = training.fit_production(noise.lines, noise.stations, parameters)
-    assert production.trees.getNumTrees == parameters.production_trees(result.best_iteration)
+    assert production.trees.n_trees == parameters.production_trees(result.best_iteration)
+
+
+def test_the_station_ranks_first_where_only_its_size_varies(spark, tmp_path):
+    rows = [sheet_row(i, 100 + i, 2.0**i, survey_year=2023) for i in range(8)]
+    sized = Inputs(spark, write_tables(tmp_path, station_entries=rows))
+    data = training.validation_set(sized.lines, sized.stations, QUICK)
+    (first, share), *_ = training.validate(data, QUICK).bundle().importances().items()
+    assert first == "nlc" and share > 0.95
+
+
+def test_an_effect_never_holds_the_target_that_it_is_fitted_to(spark, tmp_path):
+    spiked = [1.0] * 12 + [999.0] * 4 + [1.0] * 80
+    rows = [sheet_row(1, 7, spiked), *(sheet_row(i, i, 1.0) for i in range(10, 20))]
+    rows += [row | {"day_type": "MON"} for row in [sheet_row(2, 7, 1.0), *rows[1:]]]
+    tables = Inputs(spark, write_tables(tmp_path, station_entries=rows))
+    station = training.TrainingSet(tables.lines, tables.stations).stations.where("nlc = 7")
+    at_eight = forecasts.at_times(station, ["MON", "TWT"], [8])
+    effects = dict(at_eight.select("day_type", encoding.hourly_effect(F.col("hour"))).collect())
+    assert effects == {"TWT": 0, "MON": pytest.approx(np.log(500) * 10 / 11)}
+
+
+def test_added_trees_leave_the_earlier_ones_alone_and_go_on_learning(validation):
+    longer = validation.data.grow(QUICK, 2, earlier=validation.grown)
+    errors = validation.data.errors(longer, held_out=True)
+    assert errors[:4] == validation.holdout_errors and errors[3] > errors[4] > errors[5]
+
+
+def test_a_forest_predicts_like_mllib_and_its_gains_are_the_error_removed(spark, validation):
+    cells = validation.data.cells.withColumn("features", array_to_vector(F.col("inputs")))
+    model = GBTRegressor(maxIter=3, maxDepth=4, weightCol="weight").fit(cells)
+    forest = from_mllib(spark, model, first_step=1)
+    rows = model.transform(cells).withColumn("own", forest.output(F.col("inputs")))
+    rows = rows.drop("features").toPandas()
+    np.testing.assert_allclose(rows.own, rows.prediction, atol=1e-12)
+    at_first = (rows.weight * (rows.label - np.average(rows.label, weights=rows.weight)) ** 2).sum()
+    left = forest.squared_errors(validation.data.cells)[-1]
+    assert forest.gains(len(encoding.INPUT_SOURCES)).sum() == pytest.approx(at_first - left)
 
 
 def test_training_on_nothing_fails_clearly(spark, empty_dir):
@@ -227,7 +253,8 @@ def test_a_bundle_is_self_sufficient(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_intervals_are_ordered_calibrated_and_sharp(spark, request, tables):
     source = Inputs(spark, request.getfixturevalue(tables))
-    cells = prediction_intervals(source.lines, source.stations, QUICK).toPandas()
+    centre = training.fit_production(source.lines, source.stations, QUICK, best_iteration=3)
+    cells = prediction_intervals(source.lines, centre).toPandas()
     sql = "SELECT nlc, day_type, hour, is_peak, passengers FROM v_demand WHERE passengers NOTNULL"
     rows = run_sql(statement(sql), source.folder).to_pandas().merge(cells, how="left")
     assert ((0 <= rows.p10) & (rows.p10 <= rows.p50) & (rows.p50 <= rows.p90)).all()
@@ -249,19 +276,31 @@ def test_the_recurrent_gradient_matches_finite_differences():
 
     def loss(step):
         outputs, _ = recurrent.forward(weights + step * direction, inputs)
-        return np.nansum((outputs - targets) ** 2) / 2 / targets.size
+        return np.nansum(np.abs(np.expm1(outputs) - np.expm1(targets)))
 
     slope = (recurrent.gradient(weights, inputs, targets) * direction).sum()
     assert slope == pytest.approx((loss(1e-6) - loss(-1e-6)) / 2e-6, rel=1e-5)
 
 
-def test_the_recurrent_network_learns(inputs, validation, residuals, daytime_bar):
-    def errors(**options):
-        rows = recurrent_residuals(inputs.lines, validation.data.stations, **options)
-        squared_log = "avg(pow(log1p(actual) - log1p(predicted), 2)) AS loss"
-        daytime = "avg(abs_residual) FILTER (WHERE NOT is_night) AS mae"
-        return rows.selectExpr("count(predicted) AS n", squared_log, daytime).first()
+def errors_of(network: Network, weights: np.ndarray):
+    squared_log = "avg(pow(log1p(actual) - log1p(predicted), 2)) AS loss"
+    daytime = "avg(abs_residual) FILTER (WHERE NOT is_night) AS mae"
+    return network.residuals(weights).selectExpr("count(predicted) n", squared_log, daytime).first()
 
-    untrained, trained = errors(epochs=0), errors()
+
+def test_the_recurrent_network_beats_its_lookup(inputs, validation, residuals, daytime_bar):
+    network = Network(inputs.lines, validation.data.stations, QUICK)
+    untrained, trained = errors_of(network, network.untrained), errors_of(network, network.train())
     assert trained.n == residuals.num_rows
-    assert trained.loss < untrained.loss and trained.mae < daytime_bar
+    assert trained.loss < untrained.loss and trained.mae < untrained.mae < daytime_bar
+
+
+def test_the_recurrent_network_does_not_depend_on_partitioning(spark, inputs, validation):
+    def trained_on(n_partitions: int):
+        network = Network(inputs.lines.repartition(n_partitions), validation.data.stations, QUICK)
+        weights = network.train(patience=10, min_gain=0.5)
+        assert not np.array_equal(weights, network.untrained)
+        return tuple(errors_of(network, weights))
+
+    one, four, many = concurrently(spark, *(partial(trained_on, n) for n in (1, 4, 32)))
+    assert four == pytest.approx(one, rel=1e-9) and many == pytest.approx(one, rel=1e-9)

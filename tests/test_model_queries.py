@@ -3,9 +3,13 @@
 import numpy as np
 import pytest
 
+from stationload.demand.inputs import Inputs
+from stationload.model.bundle import VALIDATION
 from stationload.plans import backtest, modelling, serving, streams
 from stationload.plans.common_sql import statement
 from stationload.session import with_settings
+from stationload.sources import store
+from tests.builders import deliver, sheet_row, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 CAP = {modelling.TREE_CAP_SETTING: "2"}
@@ -73,7 +77,7 @@ def test_the_comparison_judges_all_models_on_the_same_rows(run, metrics, odd_dir
     trees, last_year = (compared.where(f"model = '{m}'") for m in ("boosted_trees", "last_year"))
     assert_same_rows(trees.select(*METRICS), metrics.select(*METRICS))
     assert_same_rows(last_year.drop("model"), run_sql(backtest.BASELINE_METRICS_SQL, odd_dir))
-    assert rows_of(compared.groupBy("stratum", "n").count(), "count") == [(3,)] * 3
+    assert rows_of(compared.groupBy("stratum", "n").count(), "count") == [(4,)] * 3
 
 
 def test_the_diagnoses_are_those_of_the_scored_rows(run, scored, odd_dir):
@@ -101,3 +105,13 @@ def test_every_way_of_asking_gets_the_answer_of_the_grid(run):
     reloaded = run(serving.model_bundle_round_trip)
     at_six = rows_of(reloaded.selectExpr("nlc", "'TWT'", "18", "bround(predicted_apart, 1)"))
     assert len(at_six) == 10 and set(at_six) <= estimates
+
+
+def test_a_saved_model_is_used_again_only_while_its_input_is_unchanged(spark, tmp_path):
+    folder = write_tables(tmp_path, station_entries=[sheet_row(1, 7, survey_year=2023)])
+    session = with_settings(spark, CAP)
+    first, again = (modelling.saved_bundle(Inputs(session, folder), VALIDATION) for _ in range(2))
+    assert first == again and store.latest(spark, first).version == 1
+    deliver(folder, "station_entries", [sheet_row(2, 8, survey_year=2023)])
+    changed = modelling.saved_bundle(Inputs(session, folder), VALIDATION)
+    assert store.latest(spark, changed).read("stations").count() == 2
