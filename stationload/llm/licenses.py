@@ -59,7 +59,7 @@ def scan_licenses(
 
 def keyword_of(signature: Signature) -> str:
     """The word with which every match of a signature begins."""
-    if found := re.match(r"[a-z0-9\x80-￿]+(?= (?![?*{])|\Z)", signature.pattern):
+    if found := re.match(r"[a-z0-9\x80-\uffff]+(?= (?![?*{])|\Z)", signature.pattern):
         return found[0]
     raise ValueError(f"The signature {signature.pattern!r} must begin with a plain word")
 

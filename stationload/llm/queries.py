@@ -56,8 +56,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, with a checksum of the text that goes there."""
-    docs = Corpus(spark, data_dir).read("documents").withColumn("text_crc32", F.crc32("text"))
+    """Each document's shard and slot, with a checksum of its bytes; 0 for a null text."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")))
+    docs = Corpus(spark, data_dir).read("documents").withColumn("text_crc32", checksum)
     return sharding.shard_by_bytes(docs, N_SHARDS).selectExpr(
         *("doc_id", "size", "text_crc32", "'bytes' AS law"),
         *("shard", "slot", "int(null) AS grown_shard"),

@@ -29,7 +29,7 @@ def skewed(spark):
 def test_the_query_places_every_document_once(spark, any_corpus):
     result = queries.byte_balanced_shards(spark, any_corpus)
     expected = [
-        (i, 1, None) if text is None else (i, len(text.encode()) + 1, zlib.crc32(text.encode()))
+        (i, 1, 0) if text is None else (i, len(text.encode()) + 1, zlib.crc32(text.encode()))
         for i, text in read_rows(any_corpus, "documents", "doc_id", "text")
     ]
     assert rows_of(result, "doc_id", "size", "text_crc32") == in_order(expected)
