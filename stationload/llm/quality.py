@@ -69,8 +69,8 @@ class LabelModel(NamedTuple):
         """The log-odds of being good before any vote, and what each vote of each rule adds."""
         prior = np.log(self.good_share / (1 - self.good_share))
         evidence = np.log(self.chances[1] / self.chances[0])
-        # A rule may turn out to be useless, but its vote never counts for the opposite.
-        return float(prior), np.clip(evidence, [-np.inf, -np.inf, 0], [0, np.inf, np.inf])
+        # A vote never counts for its opposite, and silence never counts against a document.
+        return float(prior), np.clip(evidence, [-np.inf, 0, 0], [0, np.inf, np.inf])
 
     def posterior(self, votes: Column) -> Column:
         """The probability that a document with an array of votes is good."""

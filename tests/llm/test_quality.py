@@ -74,3 +74,10 @@ def test_a_corpus_without_junk_loses_nothing(spark):
     docs = documents(spark, [(i, prose(i, 25 + i)) for i in range(300)])
     assessed, _ = quality.assess_quality(with_clashing_columns(docs))
     assert assessed.where("quality >= 0.5").count() == 300
+
+
+def test_silence_alone_rejects_nothing(spark):
+    patterns = [[1, 1]] * 900 + [[0, -1]] * 100 + [[0, 0]]
+    votes = constant_table(spark, zip(patterns), "votes array<int>")
+    model = quality.fit_label_model(votes, [quality.Rule("any", "true", "true")] * 2)
+    assert spark.range(1).select(model.posterior(F.lit([0, 0]))).first()[0] > 0.8
