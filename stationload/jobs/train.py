@@ -14,7 +14,6 @@ from stationload.model.bundle import PRODUCTION, VALIDATION
 from stationload.model.features import FEATURES
 from stationload.model.forecasts import model_residuals
 from stationload.model.training import Parameters
-from stationload.operators.concurrency import concurrently
 from stationload.operators.lineage import materialize
 from stationload.sources import files, store
 from stationload.sources.schemas import ddl
@@ -31,11 +30,15 @@ _METRICS = {
 _TOP_FEATURES = 10
 
 
-def _judge(
-    fact: StoredFact, stations: DataFrame, validation: training.Validation, path: str, **properties
+def _validate(
+    fact: StoredFact, stations: DataFrame, parameters: Parameters, path: str, **properties
 ) -> dict:
-    """Save the validation model and judge it on the test year. Returns its part of the report."""
-    data, parameters, bundle = validation.data, validation.parameters, validation.bundle()
+    """Fit, save and judge the validation model. Returns its part of the report."""
+    data = training.validation_set(fact.slots(), stations, parameters)
+    started = time.monotonic()
+    validation = training.validate(data, parameters)
+    seconds = time.monotonic() - started
+    bundle = validation.bundle()
     bundle.save(path, **properties)
     residuals = model_residuals(fact.lines(described=False), stations, bundle)
     strata = evaluation.accuracy(residuals).collect()
@@ -43,6 +46,7 @@ def _judge(
     return metrics | {
         "best_iteration": validation.best_iteration,
         "production_trees": parameters.production_trees(validation.best_iteration),
+        "training_seconds": round(seconds, 1),
         "n_features": len(FEATURES),
         "n_train": data.n_fit + data.n_holdout,
         "n_holdout": data.n_holdout,
@@ -67,20 +71,15 @@ def train_models(
     production model is refitted on both. The report is written last and marks a finished run.
     """
     fact = open_fact(spark, fact_path)
-    slots, stations = fact.slots(), materialize(fact.stations())
-    data = training.validation_set(slots, stations, parameters)
-    started = time.monotonic()
-    validation = training.validate(data, parameters)
-    seconds = round(time.monotonic() - started, 1)
-
-    def judge() -> dict:
-        return _judge(fact, stations, validation, f"{models_folder}/{VALIDATION}", **properties)
+    stations, report = materialize(fact.stations()), {}
 
-    def refit() -> None:
-        bundle = training.fit_production(slots, stations, parameters, validation.best_iteration)
-        bundle.save(f"{models_folder}/{PRODUCTION}", **properties)
+    def validate() -> int:
+        path = f"{models_folder}/{VALIDATION}"
+        report.update(_validate(fact, stations, parameters, path, **properties))
+        return report["best_iteration"]
 
-    report = concurrently(spark, judge, refit)[0] | {"training_seconds": seconds}
+    production = training.fit_production(fact.slots(), stations, parameters, validate)
+    production.save(f"{models_folder}/{PRODUCTION}", **properties)
     text = json.dumps(report, indent=2)
     draft = store.replacement(spark, f"{models_folder}/{REPORT}")
     draft.save("json", lambda folder: files.create_text(spark, f"{folder}/metrics.json", text))

@@ -1,7 +1,7 @@
 """Fitting gradient-boosted trees to ln(1 + passengers) with Spark MLlib."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -198,27 +198,37 @@ def validate(data: TrainingSet, parameters: Parameters) -> Validation:
 
 
 def fit_production(
-    lines: DataFrame, stations: DataFrame, parameters: Parameters, best_iteration: int | None = None
+    lines: DataFrame,
+    stations: DataFrame,
+    parameters: Parameters,
+    best_iteration: Callable[[], int] | None = None,
 ) -> Bundle:
     """Refit on both years without early stopping, and add the stations' daytime quartiles.
 
-    Without `best_iteration` a validation fit finds it; with nothing to hold out it counts as 0.
+    `best_iteration` gives the validation's result. By default it is a new validation fit, or 0 if
+    there is nothing to hold out. The trees that are needed in any case grow while it runs.
     """
-    if best_iteration is None:
-        best_iteration = 0
-        if draw_holdout(lines, parameters.holdout_percent, parameters.seed).size:
-            data = validation_set(lines, stations, parameters)
-            best_iteration = validate(data, parameters).best_iteration
-    n_trees = parameters.production_trees(best_iteration)
-    quartiles = daytime_quartiles(lines).drop("n")
-    data = TrainingSet(lines, stations.join(quartiles, "nlc", "left"))
+
+    def validate_anew() -> int:
+        if not draw_holdout(lines, parameters.holdout_percent, parameters.seed).size:
+            return 0
+        return validate(validation_set(lines, stations, parameters), parameters).best_iteration
+
+    def begin() -> tuple[TrainingSet, Forest]:
+        quartiles = daytime_quartiles(lines).drop("n")
+        data = TrainingSet(lines, stations.join(quartiles, "nlc", "left"))
+        return data, data.grow(parameters, parameters.production_trees(best_iteration=0))
+
+    best, (data, trees) = concurrently(lines.sparkSession, best_iteration or validate_anew, begin)
+    if n_missing := parameters.production_trees(best) - trees.n_trees:
+        trees = data.grow(parameters, n_missing, earlier=trees)
     properties = {
         "model_version": PRODUCTION,
         "trained_on_years": list(domain.FACT_YEARS),
-        "trees_used": n_trees,
+        "trees_used": trees.n_trees,
         "parameters": asdict(parameters),
     }
-    return Bundle(data.grow(parameters, n_trees), data.stations, properties)
+    return Bundle(trees, data.stations, properties)
 
 
 def tune(

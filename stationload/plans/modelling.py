@@ -26,7 +26,7 @@ MODELS_SETTING = "spark.stationload.models"
 TREE_CAP_SETTING = "spark.stationload.maxTrees"
 
 # A stored output has one writer at a time.
-_SAVING_MODELS = threading.RLock()
+_SAVING = {PRODUCTION: threading.Lock(), VALIDATION: threading.Lock()}
 
 
 def session_parameters(spark: SparkSession) -> training.Parameters:
@@ -46,8 +46,11 @@ def new_bundle(inputs: Inputs, version: str) -> Bundle:
     """Train a validation bundle, or a production bundle of the size that validation has chosen."""
     lines, stations = inputs.spread_lines, inputs.stations
     parameters = session_parameters(inputs.spark)
+
+    def best_iteration() -> int:
+        return _loaded(inputs, VALIDATION).properties["best_iteration"]
+
     if version == PRODUCTION:
-        best_iteration = _loaded(inputs, VALIDATION).properties["best_iteration"]
         return training.fit_production(lines, stations, parameters, best_iteration)
     data = training.validation_set(lines, stations, parameters)
     return training.validate(data, parameters).bundle()
@@ -58,7 +61,7 @@ def saved_bundle(inputs: Inputs, version: str) -> str:
     if models := inputs.spark.conf.get(MODELS_SETTING, None):
         return f"{models}/{version}"
     path = f"{_own_models(inputs)}/{version}"
-    with _SAVING_MODELS:
+    with _SAVING[version]:
         if not store.latest(inputs.spark, path).is_complete():
             new_bundle(inputs, version).save(path)
     return path
@@ -98,7 +101,7 @@ def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, train and save both models with a report, and return the 2024 metrics."""
     inputs = Inputs(spark, data_dir)
     fact_path, models = stored_fact(inputs).snapshot.root, _own_models(inputs)
-    with _SAVING_MODELS:
+    with _SAVING[PRODUCTION], _SAVING[VALIDATION]:
         report = train.train_models(spark, fact_path, models, session_parameters(spark))
     return train.metrics_table(spark, report)
 

@@ -19,7 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="stationload-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stationload-"))
+        folder = context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,9 +1,11 @@
 """Workbooks under other headers, and the whole way from workbooks to forecasts."""
 
+import json
 import random
 
 import pytest
 
+from stationload import cli
 from stationload.domain import SLOT_LABELS
 from stationload.jobs import forecast, prepare, score
 from stationload.model.bundle import PRODUCTION
@@ -98,3 +100,18 @@ def test_forecasts_come_from_what_the_networks_have_delivered(spark, files, mani
 def test_no_passengers_give_no_forecasts(files, manifest, tmp_path):
     stored = forecast.forecast_from_workbooks(files.limit(0), manifest, str(tmp_path))
     assert stored.read().isEmpty()
+
+
+def test_the_command_line_takes_a_header_map_and_a_real_folder(spark, files, tmp_path, capsys):
+    for file in files.collect():
+        (tmp_path / "landing" / file.file_path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / file.file_path).write_bytes(file.file_bytes)
+    (tmp_path / "headers").write_text(json.dumps(RENAMED))
+    write_tables(tmp_path / "tables", file_manifest=MANIFEST)
+    options = [f"--{name}={tmp_path / name}" for name in ("tables", "landing", "headers")]
+
+    assert cli.main(["audit-headers", *options, f"--output={tmp_path}/audit"]) == 0
+    assert json.loads(capsys.readouterr().out)["headers"]["unexpected"] == 3
+    options += [f"--output={tmp_path}/forecast", "--max-trees=1"]
+    assert cli.main(["forecast-workbooks", *options]) == 0
+    assert json.loads(capsys.readouterr().out)["refused"] == {"no_sheet": 1}

@@ -253,7 +253,7 @@ def test_a_bundle_is_self_sufficient(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_intervals_are_ordered_calibrated_and_sharp(spark, request, tables):
     source = Inputs(spark, request.getfixturevalue(tables))
-    centre = training.fit_production(source.lines, source.stations, QUICK, best_iteration=3)
+    centre = training.fit_production(source.lines, source.stations, QUICK, best_iteration=lambda: 3)
     cells = prediction_intervals(source.lines, centre).toPandas()
     sql = "SELECT nlc, day_type, hour, is_peak, passengers FROM v_demand WHERE passengers NOTNULL"
     rows = run_sql(statement(sql), source.folder).to_pandas().merge(cells, how="left")
