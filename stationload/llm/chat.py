@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload.llm.columns import total_before
-from stationload.operators.joins import Lookup
 from stationload.operators.lineage import stage
 
 _PART = ["conversation", "part"]
@@ -48,17 +47,22 @@ def format_chats(
     their contents. Null turn numbers come last, in a null part. A null text is empty, a null role
     is `unknown`, and rows with a null id are one conversation. An empty table gives no rows.
     """
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     turns = turns.select(
         F.struct(F.isnull("conv_id").alias("unnamed"), "conv_id").alias("conversation"),
         F.struct(F.isnull("turn").alias("unnumbered"), _part_number(turns_per_part)).alias("part"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
-        *("turn", role.alias("role"), text.alias("text")),
+        "turn",
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
-    outline = stage(turns.select(*_PART, *_ORDER).distinct())
-    kept = Lookup(_maximal(outline))
-    turns = kept.join(turns, ["conversation"], "inner", key_source=outline, row_key=_ORDER)
-    return _render(turns.distinct(), template)
+    # Fields that are read back from Parquet may be null. Keys of just that type join without a
+    # cast, which would hide their partitioning from Spark.
+    turns = turns.withColumns({key: F.col(key).cast(dict(turns.dtypes)[key]) for key in _PART})
+    halves = (F.xxhash64(F.lit(half), "role", "text").alias(half) for half in ("high", "low"))
+    digest = F.struct(*halves).alias("digest")
+    outline = turns.select(*_PART, "turn", digest).repartition(*_PART).distinct()
+    # This join is the only shuffle of the texts: all later steps work within a part.
+    kept = turns.join(_maximal(outline).hint("merge"), _PART)
+    return _render(kept.distinct().select("*", digest), template)
 
 
 def _part_number(turns_per_part: int) -> Column:
@@ -74,14 +78,14 @@ def _with_total_before(turns: DataFrame, value: Column, name: str) -> DataFrame:
 
 
 def _maximal(outline: DataFrame) -> DataFrame:
-    """Each `conversation` that no other one continues, with `n_copies`."""
+    """Each `part` of each `conversation` that no other one continues, with `n_copies`."""
     placed = _with_total_before(outline, F.lit(1), "place")
     # The rolling hash is the sum of an 88-bit hash of each turn together with its place.
     high, low = (F.xxhash64(F.lit(half), "place", "digest") for half in ("high", "low"))
     step = high.cast("decimal(19, 0)") * (1 << 24) + low.bitwiseAND((1 << 24) - 1)
     placed = placed.withColumn("step", step.cast("decimal(27, 0)"))
     hashed = _with_total_before(placed, F.col("step"), "before")
-    hashed = stage(hashed.select("conversation", "place", "step", "before"))
+    hashed = stage(hashed.select(*_PART, "place", "step", "before"))
 
     whole = hashed.groupBy("conversation").agg(
         F.count("*").alias("place"), F.sum("step").alias("before")
@@ -91,7 +95,8 @@ def _maximal(outline: DataFrame) -> DataFrame:
     )
     continued = hashed.select("place", "before").where("place > 0").distinct()
     maximal = distinct.join(continued.hint("merge"), ["place", "before"], "left_anti")
-    return maximal.select("conversation", "n_copies")
+    kept = maximal.select("conversation", "n_copies").hint("merge")
+    return hashed.select(_PART).distinct().join(kept, "conversation")
 
 
 def _render(turns: DataFrame, template: Template) -> DataFrame:

@@ -71,3 +71,9 @@ def test_nulls_and_ties(spark):
         (1, 0, 1, "[u]first;"),
     ]
     assert tied[:3] == (2, 0, 2) and tied[3] in ("[u]a;[u]b;", "[u]b;[u]a;")
+
+
+def test_texts_are_not_shuffled_again_after_the_join(spark, sample_dir, capsys):
+    queries.maximal_chats(spark, sample_dir).explain()
+    after_the_join, found, _ = capsys.readouterr().out.partition("SortMergeJoin")
+    assert found and "Exchange" not in after_the_join
