@@ -20,7 +20,7 @@ from stationload.model.forecasts import RESIDUALS, model_residuals
 from stationload.plans.common_sql import DAY_LIST, statement
 from stationload.plans.preparation import stored_fact
 from stationload.sources import store
-from stationload.sources.scratch import shared_folder
+from stationload.sources.scratch import application_folder
 
 MODELS_SETTING = "spark.stationload.models"
 TREE_CAP_SETTING = "spark.stationload.maxTrees"
@@ -38,8 +38,8 @@ def session_parameters(spark: SparkSession) -> training.Parameters:
 def _own_models(inputs: Inputs) -> str:
     """The folder of this application's models for the input files as they are now."""
     spark, files = inputs.spark, inputs.fingerprint("station_entries", *DEFINITION_TABLES)
-    origin = repr((spark.sparkContext.applicationId, files, session_parameters(spark)))
-    return f"{shared_folder(spark)}/stationload/models-{hashlib.sha1(origin.encode()).hexdigest()}"
+    origin = repr((files, session_parameters(spark)))
+    return f"{application_folder(spark)}/models-{hashlib.sha1(origin.encode()).hexdigest()}"
 
 
 def new_bundle(inputs: Inputs, version: str) -> Bundle:

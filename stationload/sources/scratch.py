@@ -19,13 +19,18 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stationload-"))
-        folder = context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="stationload-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that Spark has set aside for this application."""
+    shared_folder(spark)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/stationload/{label}-{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ from stationload.jobs import forecast, prepare, score
 from stationload.model.bundle import PRODUCTION
 from stationload.model.training import Parameters
 from stationload.sources import landing, workbooks
-from tests.builders import call, entries_sheet, frame, published, sheet_row, workbook
+from tests.builders import call, entries_sheet, frame, published, sheet_row, workbook, write_tables
 from tests.compare import rows_of
 
 MANIFEST = [
