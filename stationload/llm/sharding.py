@@ -3,7 +3,8 @@
 The splitters are found before any document moves (Kale and Krishnan, "A Comparison Based Parallel
 Sorting Algorithm", 1993). Each round counts the exact bytes between some probe keys, and probes
 more finely wherever a splitter is still too far from its goal. The documents are then exchanged
-once. Only DataFrame functions are used.
+once. Each key is lengthened by a tie-breaker, so a splitter can also fall among equal keys. Only
+DataFrame functions are used.
 """
 
 import math
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from stationload.operators.joins import shuffle_partitions
 from stationload.operators.lineage import stage
 
 _BYTES_PER_PIECE = 256 << 20
+# A 64-bit key, followed by so many bits of a hash of the row's contents and of its stored place.
+_LONG_KEY, _CONTENT_BITS, _PLACE_BITS = "decimal(38, 0)", 32, 24
 
 
 class _Cell(NamedTuple):
@@ -43,7 +47,7 @@ class _Histogram:
     def _count(self, probes: Sequence[int]) -> None:
         cells = self._keys.groupBy(_probes_up_to(F.col("key"), probes).alias("cell"))
         cells = cells.agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size")).drop("cell")
-        self.cells = sorted(_Cell(*row) for row in cells.collect())
+        self.cells = sorted(_Cell(*map(int, row)) for row in cells.collect())
         self.bytes_below = list(accumulate((cell.n_bytes for cell in self.cells), initial=0))
 
     def splitters(self, goals: Sequence[float], slack: float, fan_out: int) -> list[float]:
@@ -81,7 +85,7 @@ class _Histogram:
 
 def _probes_up_to(key: Column, probes: Sequence[int]) -> Column:
     """How many of some sorted probes are at most the key, by binary search."""
-    table = constant(list(probes), "array<bigint>")
+    table = constant(list(probes), f"array<{_LONG_KEY}>")
     steps = [1 << bit for bit in reversed(range(len(probes).bit_length()))]
 
     def advance(passed: Column, step: Column) -> Column:
@@ -111,6 +115,34 @@ def _pieces(keys: DataFrame, n_shards: int, tolerance: float) -> list[tuple[int,
     return [(low, at, rows_below[low] - rows_below[starts[at]]) for low, at in shards.items()]
 
 
+def stored_place(docs: DataFrame) -> Column:
+    """A key that rises in the order in which Spark wrote the Parquet files that the rows are from.
+
+    Files with other names all count as the first. Rows that are not read from Parquet all get 0.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+        docs.select(file["row_index"])
+    except AnalysisException:
+        return F.lit(0).cast("bigint")
+
+    def number(pattern: str) -> Column:
+        found = F.regexp_extract(file["file_name"], pattern, 1)
+        return F.concat(F.lit("0"), found).cast("bigint")
+
+    task, file_of_task = number(r"^part-(\d{1,7})\b"), number(r"[-.]c(\d{3})\.")
+    return F.shiftleft(task * 1000 + file_of_task, 29) + file["row_index"]
+
+
+def _long_key(key: Column, place: Column) -> Column:
+    """The key with a tie-breaker. The place only ever orders rows of the same contents' hash."""
+    contents = F.shiftrightunsigned(F.xxhash64("text", "doc_id"), 64 - _CONTENT_BITS)
+    copy = F.shiftrightunsigned(F.xxhash64(place), 64 - _PLACE_BITS)
+    leading = F.coalesce(key.cast("bigint"), F.lit(0)).cast("decimal(19, 0)")
+    tie_breaker = F.shiftleft(contents, _PLACE_BITS) + copy
+    return (leading * (1 << _CONTENT_BITS + _PLACE_BITS) + tie_breaker).cast(_LONG_KEY)
+
+
 def shard_by_bytes(
     docs: DataFrame, n_shards: int, key: Column | None = None, tolerance: float = 0.001
 ) -> DataFrame:
@@ -118,18 +150,19 @@ def shard_by_bytes(
 
     `size` is the UTF-8 bytes of `text`, none for null, plus 1. Rows are ordered by `key`, an
     integer that counts as 0 where null; by default a hash of `doc_id` and `text`, which shuffles
-    them. Slots number a shard's rows from 0 without gaps, ties in order of `doc_id` and text hash.
+    them. Slots number a shard's rows from 0 without gaps. Ties go by a hash of `doc_id` and `text`
+    and then of the `stored_place`, so a frequent key or row is cut across tasks and shards too.
+    Only repeats of one row that are not read from Parquet cannot be told apart and stay together.
 
-    Each cut between shards is off by at most `tolerance` of a shard's size, or by half of the bytes
-    of one key: rows with equal keys, such as repeated rows, stay together. With too few rows some
-    shards are empty, and an empty table gives no rows.
+    Each cut between shards is off by at most `tolerance` of a shard's size, or by half a document.
+    With too few rows some shards are empty, and an empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
     order, text_hash, piece = unused_names(docs, wanted="order text_hash piece")
     key = F.xxhash64("doc_id", "text") if key is None else key
     keyed = docs.withColumns({
-        order: F.coalesce(key.cast("bigint"), F.lit(0)),
+        order: _long_key(key, stored_place(docs)),
         text_hash: F.xxhash64("text"),
         "size": F.expr("coalesce(octet_length(text), 0) + 1L"),
     })

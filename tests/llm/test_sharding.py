@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationload.llm import queries
-from stationload.llm.sharding import shard_by_bytes, write_shards
+from stationload.llm.sharding import shard_by_bytes, stored_place, write_shards
+from stationload.operators.lineage import stage
 from tests.compare import rows_of
 from tests.llm.rows import CLASHING, documents, in_order, odd_rows, read_rows, with_clashing_columns
 
@@ -59,11 +60,50 @@ def test_one_exchange_spreads_a_shard_over_tasks(skewed, configure, capsys):
     assert len(loads) == 24 and loads.size().max() < 400 and (loads.shard.nunique() == 1).all()
 
 
-def test_equal_keys_stay_together_and_other_columns_are_kept(spark):
+def assert_even(sharded, n_shards):
+    rows = sharded.withColumn("task", F.spark_partition_id()).toPandas()
+    assert_sorted_and_gapless(rows)
+    sizes = rows.groupby("shard")["size"].sum()
+    assert list(sizes / sizes.mean()) == pytest.approx([1] * n_shards, abs=0.01)
+    assert rows.groupby("task")["size"].sum().max() <= sizes.max()
+    return rows
+
+
+@pytest.mark.parametrize("frequent", [-(2**63), 7, 2**63 - 1])
+def test_a_frequent_key_is_cut_across_shards(skewed, frequent):
+    docs = skewed.withColumn("rank", F.expr(f"if(doc_id % 2 = 0, {frequent}L, doc_id)"))
+    assert assert_even(shard_by_bytes(docs, 8, F.col("rank")), 8)["rank"].is_monotonic_increasing
+
+
+def test_repeats_of_one_stored_row_are_cut_across_shards(spark):
+    rows = [(i, f"text {i}") if i % 2 else (None, "same") for i in range(4000)]
+    sharded = shard_by_bytes(stage(documents(spark, rows)), 8)
+    assert_even(sharded, 8)
+    assert rows_of(sharded, "doc_id", "text") == in_order(rows)
+
+
+def test_exact_cuts_in_stored_order_do_not_depend_on_the_files(skewed, configure):
+    def in_stored_order(n_tasks):
+        docs = stage(skewed.repartitionByRange(n_tasks, "doc_id").sortWithinPartitions("doc_id"))
+        return shard_by_bytes(docs, 4, stored_place(docs), tolerance=0)
+
+    expected = rows_of(in_stored_order(2))
+    configure("spark.sql.files.maxRecordsPerFile", "300")
+    sharded = in_stored_order(7)
+    assert assert_even(sharded, 4).doc_id.is_monotonic_increasing
+    assert rows_of(sharded) == expected
+
+
+def test_a_column_named_like_the_file_metadata_is_kept(spark):
+    docs = stage(documents(spark, [(1, "same")] * 8).withColumn("_metadata", F.lit("own")))
+    assert set(assert_even(shard_by_bytes(docs, 4), 4)["_metadata"]) == {"own"}
+
+
+def test_null_keys_are_placed_and_other_columns_are_kept(spark):
     docs = with_clashing_columns(documents(spark, odd_rows(0)))
     rows = shard_by_bytes(docs, 4, key=F.lit(None)).toPandas()
     assert_sorted_and_gapless(rows)
-    assert len(rows) == docs.count() and rows.shard.nunique() == 1
+    assert len(rows) == docs.count() and rows.shard.nunique() > 1
     assert list(rows.columns) == [*docs.columns, "shard", "slot"]
     assert all((rows[name] == name).all() for name in CLASHING if name != "size")
 
