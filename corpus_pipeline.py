@@ -39,8 +39,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a `size`, `shard` and `slot`, in place of any columns of these names."""
-    return sharding.shard_by_bytes(docs, queries.N_SHARDS)
+    """Give every row a `size`, `shard` and `slot`, in place of any columns of these names.
+
+    The shards keep the order in which the curriculum was stored; rows that were not stored are
+    shuffled. The cuts are exact, so they do not depend on how the rows were dealt into files.
+    """
+    return sharding.shard_by_bytes(docs, queries.N_SHARDS, sharding.stored_place(docs), tolerance=0)
 
 
 STAGES = [

@@ -59,6 +59,12 @@ def test_the_mix_has_as_many_words_and_all_of_it_is_sharded(outputs):
     assert outputs["sharding"].select("shard").distinct().count() == 16
 
 
+def test_the_shards_are_in_the_order_of_the_curriculum(spark, sample_dir, outputs):
+    stream = corpus_pipeline.mix_sources(spark, outputs["decontamination"], sample_dir)
+    sharded = outputs["sharding"].orderBy("shard", "slot")
+    assert sharded.select("doc_id").collect() == stream.select("doc_id").collect()
+
+
 def test_odd_rows_and_extra_columns_pass_through(spark, odd_corpus):
     docs = with_clashing_columns(Corpus(spark, odd_corpus).read("documents"))
     columns = docs.columns
