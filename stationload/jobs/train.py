@@ -13,7 +13,7 @@ from stationload.model import evaluation, training
 from stationload.model.bundle import PRODUCTION, VALIDATION
 from stationload.model.features import FEATURES
 from stationload.model.forecasts import model_residuals
-from stationload.model.training import Parameters
+from stationload.model.training import Listener, Parameters
 from stationload.operators.lineage import materialize
 from stationload.sources import files, store
 from stationload.sources.schemas import ddl
@@ -31,12 +31,17 @@ _TOP_FEATURES = 10
 
 
 def _validate(
-    fact: StoredFact, stations: DataFrame, parameters: Parameters, path: str, **properties
+    fact: StoredFact,
+    stations: DataFrame,
+    parameters: Parameters,
+    listener: Listener,
+    path: str,
+    **properties,
 ) -> dict:
     """Fit, save and judge the validation model. Returns its part of the report."""
     data = training.validation_set(fact.slots(), stations, parameters)
     started = time.monotonic()
-    validation = training.validate(data, parameters)
+    validation = training.validate(data, parameters, listener)
     seconds = time.monotonic() - started
     bundle = validation.bundle()
     bundle.save(path, **properties)
@@ -73,9 +78,9 @@ def train_models(
     fact = open_fact(spark, fact_path)
     stations, report = materialize(fact.stations()), {}
 
-    def validate() -> int:
+    def validate(listener: Listener) -> int:
         path = f"{models_folder}/{VALIDATION}"
-        report.update(_validate(fact, stations, parameters, path, **properties))
+        report.update(_validate(fact, stations, parameters, listener, path, **properties))
         return report["best_iteration"]
 
     production = training.fit_production(fact.slots(), stations, parameters, validate)

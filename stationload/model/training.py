@@ -4,6 +4,8 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from queue import SimpleQueue
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
@@ -34,7 +36,10 @@ _TRIALS_SCHEMA = """max_depth int, learning_rate double, n_fit bigint, n_holdout
 
 @dataclass(frozen=True)
 class Parameters:
-    """How the trees are grown. `max_trees` bounds the validation and the production model."""
+    """How the trees are grown. `max_trees` bounds the validation and the production model.
+
+    Beyond its least size, the production model grows by `production_run` trees at a time.
+    """
 
     max_trees: int = 800
     learning_rate: float = 0.08
@@ -46,13 +51,28 @@ class Parameters:
     patience: int = 40
     holdout_percent: int = 15
     min_production_trees: int = 50
+    production_run: int = 20
     max_bins: int = 64
 
+    def __post_init__(self):
+        if self.production_run < 1:
+            raise ValueError("A run needs at least one tree")
+
     def production_trees(self, best_iteration: int) -> int:
         """A tenth more trees than validation chose, since production learns from both years."""
         return min(max(best_iteration * 11 // 10, self.min_production_trees), self.max_trees)
 
 
+class Progress(NamedTuple):
+    """A validation's best iteration so far, which can only rise, and whether it has stopped."""
+
+    best_iteration: int
+    is_final: bool
+
+
+Listener = Callable[[Progress], None]
+
+
 class TrainingSet:
     """Encoded, weighted cells of some lines or slot rows, prepared once for many fits.
 
@@ -180,10 +200,13 @@ def validation_set(lines: DataFrame, stations: DataFrame, parameters: Parameters
     return TrainingSet(of_year(lines, domain.TRAIN_YEAR), stations, holdout.chosen)
 
 
-def validate(data: TrainingSet, parameters: Parameters) -> Validation:
+def validate(
+    data: TrainingSet, parameters: Parameters, listener: Listener | None = None
+) -> Validation:
     """Grow trees until the holdout has not improved for `patience` iterations, or the cap.
 
     Trees are added in runs as long as the patience that is left, so hardly any is grown in vain.
+    A listener is told the `Progress` after each run.
     """
     grown, n_trees = None, parameters.patience + 1
     while True:
@@ -192,7 +215,10 @@ def validate(data: TrainingSet, parameters: Parameters) -> Validation:
         errors = data.errors(grown, held_out=True)
         best, last = early_stop(errors, parameters.patience)
         until_stop = best + parameters.patience + 1
-        if last is not None or grown.n_trees == parameters.max_trees:
+        progress = Progress(best, last is not None or grown.n_trees == parameters.max_trees)
+        if listener:
+            listener(progress)
+        if progress.is_final:
             return Validation(data, parameters, grown.first(until_stop), errors[:until_stop], best)
         n_trees = max(until_stop - grown.n_trees, parameters.patience // 4)
 
@@ -201,27 +227,36 @@ def fit_production(
     lines: DataFrame,
     stations: DataFrame,
     parameters: Parameters,
-    best_iteration: Callable[[], int] | None = None,
+    best_iteration: Callable[[Listener], int] | None = None,
 ) -> Bundle:
     """Refit on both years without early stopping, and add the stations' daytime quartiles.
 
     `best_iteration` gives the validation's result. By default it is a new validation fit, or 0 if
-    there is nothing to hold out. The trees that are needed in any case grow while it runs.
+    there is nothing to hold out. While it runs, production grows as far as the progress told to the
+    listener justifies. The runs have fixed bounds, so the trees depend on the result alone.
     """
+    news = SimpleQueue()
 
-    def validate_anew() -> int:
+    def validate_anew(listener: Listener) -> int:
         if not draw_holdout(lines, parameters.holdout_percent, parameters.seed).size:
             return 0
-        return validate(validation_set(lines, stations, parameters), parameters).best_iteration
-
-    def begin() -> tuple[TrainingSet, Forest]:
+        data = validation_set(lines, stations, parameters)
+        return validate(data, parameters, listener).best_iteration
+
+    def lead() -> None:
+        best = 0
+        try:
+            best = (best_iteration or validate_anew)(news.put)
+        finally:
+            # Also after a failure, or production would wait for ever.
+            news.put(Progress(best, is_final=True))
+
+    def follow() -> tuple[TrainingSet, Forest]:
         quartiles = daytime_quartiles(lines).drop("n")
         data = TrainingSet(lines, stations.join(quartiles, "nlc", "left"))
-        return data, data.grow(parameters, parameters.production_trees(best_iteration=0))
+        return data, _grow_production(data, parameters, news.get)
 
-    best, (data, trees) = concurrently(lines.sparkSession, best_iteration or validate_anew, begin)
-    if n_missing := parameters.production_trees(best) - trees.n_trees:
-        trees = data.grow(parameters, n_missing, earlier=trees)
+    _, (data, trees) = concurrently(lines.sparkSession, lead, follow)
     properties = {
         "model_version": PRODUCTION,
         "trained_on_years": list(domain.FACT_YEARS),
@@ -231,6 +266,22 @@ def fit_production(
     return Bundle(trees, data.stations, properties)
 
 
+def _grow_production(
+    data: TrainingSet, parameters: Parameters, wait: Callable[[], Progress]
+) -> Forest:
+    """Add each run as soon as all of it is sure to be needed. Only the last may be shorter."""
+    known = Progress(best_iteration=0, is_final=False)
+    trees = data.grow(parameters, parameters.production_trees(known.best_iteration))
+    while True:
+        n_missing = parameters.production_trees(known.best_iteration) - trees.n_trees
+        if n_missing < parameters.production_run and not known.is_final:
+            known = wait()
+        elif n_missing > 0:
+            trees = data.grow(parameters, min(n_missing, parameters.production_run), trees)
+        else:
+            return trees
+
+
 def tune(
     data: TrainingSet, parameters: Parameters, candidates: Sequence[tuple[int, float]] = CANDIDATES
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from stationload.jobs import train
 from stationload.model import clusters, evaluation, features, intervals, sequence, training
 from stationload.model.bundle import PRODUCTION, VALIDATION, Bundle, SavedBundle, load_bundle
 from stationload.model.forecasts import RESIDUALS, model_residuals
+from stationload.model.training import Listener
 from stationload.plans.common_sql import DAY_LIST, statement
 from stationload.plans.preparation import stored_fact
 from stationload.sources import store
@@ -42,33 +43,33 @@ def _own_models(inputs: Inputs) -> str:
     return f"{application_folder(spark)}/models-{hashlib.sha1(origin.encode()).hexdigest()}"
 
 
-def new_bundle(inputs: Inputs, version: str) -> Bundle:
+def new_bundle(inputs: Inputs, version: str, listener: Listener | None = None) -> Bundle:
     """Train a validation bundle, or a production bundle of the size that validation has chosen."""
     lines, stations = inputs.spread_lines, inputs.stations
     parameters = session_parameters(inputs.spark)
 
-    def best_iteration() -> int:
-        return _loaded(inputs, VALIDATION).properties["best_iteration"]
+    def best_iteration(production: Listener) -> int:
+        return _loaded(inputs, VALIDATION, production).properties["best_iteration"]
 
     if version == PRODUCTION:
         return training.fit_production(lines, stations, parameters, best_iteration)
     data = training.validation_set(lines, stations, parameters)
-    return training.validate(data, parameters).bundle()
+    return training.validate(data, parameters, listener).bundle()
 
 
-def saved_bundle(inputs: Inputs, version: str) -> str:
+def saved_bundle(inputs: Inputs, version: str, listener: Listener | None = None) -> str:
     """The path of the session's bundle of a version, which is trained and saved if need be."""
     if models := inputs.spark.conf.get(MODELS_SETTING, None):
         return f"{models}/{version}"
     path = f"{_own_models(inputs)}/{version}"
     with _SAVING[version]:
         if not store.latest(inputs.spark, path).is_complete():
-            new_bundle(inputs, version).save(path)
+            new_bundle(inputs, version, listener).save(path)
     return path
 
 
-def _loaded(inputs: Inputs, version: str) -> SavedBundle:
-    return load_bundle(inputs.spark, saved_bundle(inputs, version), version)
+def _loaded(inputs: Inputs, version: str, listener: Listener | None = None) -> SavedBundle:
+    return load_bundle(inputs.spark, saved_bundle(inputs, version, listener), version)
 
 
 def _saved_model_residuals(inputs: Inputs) -> DataFrame:

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from queue import SimpleQueue
 
 import numpy as np
 import pytest
@@ -124,6 +125,29 @@ def test_training_stops_early_on_noise_and_the_cut_model_can_be_saved(spark, tmp
     assert production.trees.n_trees == parameters.production_trees(result.best_iteration)
 
 
+def test_production_follows_validation_and_gets_the_same_trees(spark, tmp_path, monkeypatch):
+    rows = [sheet_row(i, 100 + i, 2.0**i, survey_year=2023) for i in range(8)]
+    source = Inputs(spark, write_tables(tmp_path, station_entries=rows))
+    parameters = training.Parameters(max_depth=2, min_production_trees=1, production_run=2)
+    fit = partial(training.fit_production, source.lines, source.stations, parameters)
+    grow, runs = training.TrainingSet.grow, SimpleQueue()
+
+    def watched(data, parameters, n_trees, earlier=None):
+        runs.put(n_trees)
+        return grow(data, parameters, n_trees, earlier)
+
+    def stop_only_once_production_has_gone_on(listener):
+        listener(training.Progress(4, is_final=False))
+        assert [runs.get(timeout=120), runs.get(timeout=120)] == [1, 2]
+        return 6
+
+    monkeypatch.setattr(training.TrainingSet, "grow", watched)
+    early, late = fit(stop_only_once_production_has_gone_on).trees, fit(lambda listener: 6).trees
+    assert early.n_trees == 6 and early.nodes.equals(late.nodes)
+    with pytest.raises(ZeroDivisionError):
+        fit(lambda listener: 1 // 0)
+
+
 def test_the_station_ranks_first_where_only_its_size_varies(spark, tmp_path):
     rows = [sheet_row(i, 100 + i, 2.0**i, survey_year=2023) for i in range(8)]
     sized = Inputs(spark, write_tables(tmp_path, station_entries=rows))
@@ -253,7 +277,7 @@ def test_a_bundle_is_self_sufficient(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_intervals_are_ordered_calibrated_and_sharp(spark, request, tables):
     source = Inputs(spark, request.getfixturevalue(tables))
-    centre = training.fit_production(source.lines, source.stations, QUICK, best_iteration=lambda: 3)
+    centre = training.fit_production(source.lines, source.stations, QUICK, lambda listener: 3)
     cells = prediction_intervals(source.lines, centre).toPandas()
     sql = "SELECT nlc, day_type, hour, is_peak, passengers FROM v_demand WHERE passengers NOTNULL"
     rows = run_sql(statement(sql), source.folder).to_pandas().merge(cells, how="left")
