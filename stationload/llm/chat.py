@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload.llm.columns import total_before
+from stationload.operators.joins import Lookup
 from stationload.operators.lineage import stage
+from stationload.operators.ranking import number_rows
 
 _PART = ["conversation", "part"]
 _ORDER = ["turn", "digest"]
@@ -39,9 +41,10 @@ def format_chats(
     A conversation goes if its roles and texts are the beginning of a longer one, however either
     numbers its turns. Of equal conversations the lowest id stays, and `n_copies` counts them.
 
-    There is one row per `conv_id` and `part`, which is the turn number divided by `turns_per_part`,
-    so even an endless conversation is rendered in full, in rows of bounded size. A row has its
-    `n_turns`, its `text`, and `trained_spans` in code points from 0, the `end` excluded.
+    There is one row per `conv_id`, `part` and `section`, of at most `turns_per_part` turns, so even
+    an endless conversation is rendered in full. `part` is the turn number divided by that size.
+    `section` is 0, and counts on where a part overflows because turns share their numbers. A row
+    has its `n_turns`, its `text`, and `trained_spans` in code points from 0, the `end` excluded.
 
     Repeated rows count once. Different rows with one turn number all stay, in order of a hash of
     their contents. Null turn numbers come last, in a null part. A null text is empty, a null role
@@ -54,17 +57,41 @@ def format_chats(
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    part = F.struct("part.unnumbered", "part.number", "section")
+    turns = _with_sections(turns, turns_per_part).withColumn("part", part).drop("section")
     # Fields that are read back from Parquet may be null. Keys of just that type join without a
     # cast, which would hide their partitioning from Spark.
     turns = turns.withColumns({key: F.col(key).cast(dict(turns.dtypes)[key]) for key in _PART})
-    halves = (F.xxhash64(F.lit(half), "role", "text").alias(half) for half in ("high", "low"))
-    digest = F.struct(*halves).alias("digest")
+    digest = _digest().alias("digest")
     outline = turns.select(*_PART, "turn", digest).repartition(*_PART).distinct()
-    # This join is the only shuffle of the texts: all later steps work within a part.
+    # This join is the only shuffle of ordinary parts' texts: all later steps work within a part.
     kept = turns.join(_maximal(outline).hint("merge"), _PART)
     return _render(kept.distinct().select("*", digest), template)
 
 
+def _digest() -> Column:
+    halves = (F.xxhash64(F.lit(half), "role", "text").alias(half) for half in ("high", "low"))
+    return F.struct(*halves)
+
+
+def _with_sections(turns: DataFrame, size: int) -> DataFrame:
+    """Add `section`: a row's place among the distinct rows of its part, divided by `size`.
+
+    Only crowded parts need numbering. They lose their repeats first, before and after a shuffle.
+    """
+    first_section = turns.withColumn("section", F.lit(0).cast("bigint"))
+    crowded = Lookup(turns.groupBy(_PART).count().where(F.col("count") > size).select(_PART))
+    if not crowded.n_rows:
+        return first_section
+
+    crowd = crowded.join(turns, _PART, "left_semi").distinct()
+    numbered, _ = number_rows(crowd, [*_PART, "turn", _digest()], "place")
+    starts = Lookup(numbered.groupBy(_PART).agg(F.min("place").alias("start")))
+    cut = starts.join(numbered, _PART, "inner", row_key=["place"])
+    cut = cut.withColumn("section", F.expr(f"(place - start) div {size}")).drop("place", "start")
+    return crowded.join(first_section, _PART, "left_anti").unionByName(cut)
+
+
 def _part_number(turns_per_part: int) -> Column:
     return F.floor(F.col("turn") / turns_per_part).alias("number")
 
@@ -115,4 +142,4 @@ def _render(turns: DataFrame, template: Template) -> DataFrame:
     )
     part = F.col("part.number").alias("part")
     contents = ("n_turns", "n_copies", "text", "trained_spans")
-    return parts.select("conversation.conv_id", part, *contents)
+    return parts.select("conversation.conv_id", part, "part.section", *contents)

@@ -46,6 +46,24 @@ def test_only_maximal_conversations_stay(spark, either_join, turns_per_part):
     assert list(whole.itertuples(name=None)) == rendered_by_hand(turns)
 
 
+def test_turns_that_share_their_numbers_are_rendered_in_sections(spark, either_join):
+    crowd = [(n % 2, "user", f"question {n}") for n in range(250)]
+    turns = [(conv_id, *turn) for conv_id in (None, 1, 2) for turn in crowd]
+    turns += [(conv_id, None, "user", f"late {n}") for conv_id in (None, 2) for n in range(120)]
+    turns += [(3, 0, "user", "again")] * 500 + [(4, 0, "user", "once")]
+    logged = constant_table(spark, turns, TURNS)
+
+    cut = format_chats(logged, PLAIN, turns_per_part=100)
+    cut = rows_of(cut, "conv_id", "part", "section", "n_turns", "n_copies", "text")
+    assert [row[:5] for row in cut] == [
+        *[(2, None, 0, 100, 2), (2, None, 1, 20, 2)],
+        *[(2, 0, 0, 100, 2), (2, 0, 1, 100, 2), (2, 0, 2, 50, 2)],
+        *[(3, 0, 0, 1, 1), (4, 0, 0, 1, 1)],
+    ]
+    for conv_id, part, text in rows_of(format_chats(logged, PLAIN), "conv_id", "part", "text"):
+        assert "".join(row[5] for row in cut if row[:2] == (conv_id, part)) == text
+
+
 def test_order_and_the_border_between_role_and_text_matter(spark):
     chats = [[("a", "bc")], [("ab", "c"), ("a", "bc")]]
     chats += [[("x", "1"), ("x", "2")], [("x", "2"), ("x", "1")]]
