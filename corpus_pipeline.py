@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from stationload.llm import decontamination, mixing, queries, sharding, simhash, toxicity
+from stationload.llm.columns import stored_place
 from stationload.llm.corpus import Corpus
 from stationload.operators.lineage import releasing_staged, stage
 from stationload.session import build_session
@@ -44,7 +45,7 @@ def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     The shards keep the order in which the curriculum was stored; rows that were not stored are
     shuffled. The cuts are exact, so they do not depend on how the rows were dealt into files.
     """
-    return sharding.shard_by_bytes(docs, queries.N_SHARDS, sharding.stored_place(docs), tolerance=0)
+    return sharding.shard_by_bytes(docs, queries.N_SHARDS, stored_place(docs), tolerance=0)
 
 
 STAGES = [

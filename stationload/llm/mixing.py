@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from stationload.functions.literals import constant
 from stationload.functions.names import unused_names
-from stationload.llm.columns import bind, count_spaced_words, total_before
+from stationload.llm.columns import bind, count_spaced_words, stored_place, total_before
 from stationload.operators.joins import shuffle_partitions
-from stationload.operators.lineage import materialize, measure
+from stationload.operators.lineage import materialize, measure, stage
 from stationload.operators.ranking import number_rows
 
 _STRETCHES_PER_PARTITION = 4
@@ -56,30 +56,34 @@ def plan_curriculum(
 
     Null is a source like any other, and a source without a schedule has target 0. A null or blank
     text has size 0 and is never taken. Repeated rows are separate documents that queue side by
-    side. An empty table gives no rows. The result does not depend on how rows are partitioned.
+    side; if they are read from Parquet, their `stored_place` spreads them over tasks. An empty
+    table gives no rows. The result does not depend on how rows are partitioned or stored.
     """
-    working = unused_names(docs, wanted="group ticket stretch plan ahead")
-    group, ticket, stretch, plan, ahead = working
-    # A source's queue is cut into stretches by the leading bits of the tickets that order it.
+    working = unused_names(docs, wanted="group ticket salt plan ahead")
+    group, ticket, salt, plan, ahead = working
     n_bits = (_STRETCHES_PER_PARTITION * shuffle_partitions(docs.sparkSession)).bit_length()
     queued = docs.withColumns({
         "size": count_spaced_words(F.col("text")),
         group: F.struct("source"),
         ticket: F.xxhash64(F.lit(parameters.seed), "doc_id", "text"),
-    }).withColumn(stretch, F.shiftright(ticket, 64 - n_bits))
-
-    stretches = queued.groupBy(group, stretch).agg(F.sum("size")).toDF("group", "stretch", "words")
-    stretches = materialize(stretches)
+        salt: F.pmod(F.hash(stored_place(docs)), F.lit(1 << n_bits)),
+    })
+
+    # Tickets order a source's queue, and their leading bits cut it into stretches. A lot is one
+    # document or a share of its repeats, so however many these are, they add few lots to a stretch.
+    lot = [group, ticket, salt]
+    lots = stage(queued.groupBy(lot).agg(F.sum("size")).toDF("group", "ticket", "salt", "words"))
+    lots = lots.withColumn("stretch", F.shiftright("ticket", 64 - n_bits))
+    stretches = materialize(lots.groupBy("group", "stretch").agg(F.sum("words").alias("words")))
     sources = _with_targets(_sources(stretches, schedules), parameters)
-    plans = stretches.withColumn("ahead", total_before("words", ["group"], ["stretch"]))
-    plans = plans.join(sources.hint("merge"), "group").select(
-        "group", "stretch", F.struct("ahead", "source_size", "target", "rates", "demand")
-    )
+    plans = _plans(lots, stretches, sources).toDF(*lot, plan)
 
-    planned = queued.join(plans.toDF(group, stretch, plan).hint("merge"), [group, stretch])
+    # Keys of just the stored type join without a cast, so the window below needs no shuffle.
+    queued = queued.withColumn(group, F.col(group).cast(plans.schema[group].dataType))
+    planned = queued.join(plans.hint("merge"), lot)
     own, size = F.col(plan), F.col("size")
-    in_stretch = total_before("size", [group, stretch], [ticket, "doc_id", "size"])
-    planned = planned.withColumn(ahead, own["ahead"] + in_stretch)
+    in_lot = total_before("size", lot, ["doc_id", "size"])
+    planned = planned.withColumn(ahead, own["ahead"] + in_lot)
 
     epochs = constant(list(range(parameters.max_epochs)), "array<bigint>")
     first_middle = F.col(ahead) + size / 2
@@ -115,6 +119,16 @@ def mix_documents(
     return training_order(planned).select(aliases).toDF(*docs.columns)
 
 
+def _plans(lots: DataFrame, stretches: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each lot with a struct of the words `ahead` of it in its queue and its source's figures."""
+    starts = stretches.withColumn("start", total_before("words", ["group"], ["stretch"]))
+    starts = starts.drop("words").join(sources.hint("merge"), "group")
+    ahead = F.col("start") + total_before("words", ["group", "stretch"], ["ticket", "salt"])
+    placed = lots.join(starts.hint("merge"), ["group", "stretch"]).withColumn("ahead", ahead)
+    plan = F.struct("ahead", "source_size", "target", "rates", "demand")
+    return placed.select("group", "ticket", "salt", plan)
+
+
 def _sources(stretches: DataFrame, schedules: DataFrame) -> DataFrame:
     """Each source's `group` with its `source_size`, `weights` and the `area` under them."""
     sizes = stretches.groupBy("group").agg(F.sum("words").alias("source_size"))

@@ -14,12 +14,12 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationload.functions.literals import constant
 from stationload.functions.names import unused_names
+from stationload.llm.columns import stored_place
 from stationload.operators.joins import shuffle_partitions
 from stationload.operators.lineage import stage
 
@@ -115,25 +115,6 @@ def _pieces(keys: DataFrame, n_shards: int, tolerance: float) -> list[tuple[int,
     return [(low, at, rows_below[low] - rows_below[starts[at]]) for low, at in shards.items()]
 
 
-def stored_place(docs: DataFrame) -> Column:
-    """A key that rises in the order in which Spark wrote the Parquet files that the rows are from.
-
-    Files with other names all count as the first. Rows that are not read from Parquet all get 0.
-    """
-    try:
-        file = docs.metadataColumn("_metadata")
-        docs.select(file["row_index"])
-    except AnalysisException:
-        return F.lit(0).cast("bigint")
-
-    def number(pattern: str) -> Column:
-        found = F.regexp_extract(file["file_name"], pattern, 1)
-        return F.concat(F.lit("0"), found).cast("bigint")
-
-    task, file_of_task = number(r"^part-(\d{1,7})\b"), number(r"[-.]c(\d{3})\.")
-    return F.shiftleft(task * 1000 + file_of_task, 29) + file["row_index"]
-
-
 def _long_key(key: Column, place: Column) -> Column:
     """The key with a tie-breaker. The place only ever orders rows of the same contents' hash."""
     contents = F.shiftrightunsigned(F.xxhash64("text", "doc_id"), 64 - _CONTENT_BITS)

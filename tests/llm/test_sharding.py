@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationload.llm import queries
-from stationload.llm.sharding import shard_by_bytes, stored_place, write_shards
+from stationload.llm.columns import stored_place
+from stationload.llm.sharding import shard_by_bytes, write_shards
 from stationload.operators.lineage import stage
 from tests.compare import rows_of
 from tests.llm.rows import CLASHING, documents, in_order, odd_rows, read_rows, with_clashing_columns
