@@ -24,7 +24,7 @@ SIGNATURE = {
     "numeric_features": list(features.NUMERIC_FEATURES),
     "day_types": list(domain.DAY_TYPES),
     "target_transform": "log1p",
-    "station_encoding": "out-of-fold effects",
+    "station_encoding": "out-of-fold hourly, daytime and day-type effects",
 }
 
 

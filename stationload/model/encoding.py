@@ -2,8 +2,9 @@
 
 A category with one value per station would need as many tree bins as there are stations. So a
 station is encoded by its *effects*: how far its log demand lies above the usual one of all
-stations, for each hour of a working day and of the weekend, and over the whole daytime. A station
-that training never saw has no effects and is treated as average.
+stations, for each hour of a working day and of the weekend, and over the whole daytime; and how far
+each day type lies above the station's other working or weekend days. A station that training never
+saw has no effects and is treated as average.
 
 Trees would trust an effect too much if it held the very target that they are fitted to. So the
 hours of the week are dealt into folds, and a row's effects come from the other folds.
@@ -22,11 +23,11 @@ from stationload.functions.literals import constant
 from stationload.model.features import NUMERIC_FEATURES, feature_columns
 
 CELL = ("nlc", "day_type", "hour", "is_peak")
-ENCODED = ("daytime_effects", "hourly_effects")
+ENCODED = ("daytime_effects", "hourly_effects", "day_type_effects")
 # The feature behind each position of the inputs.
-INPUT_SOURCES = ("nlc", "nlc", "day_type", *NUMERIC_FEATURES)
+INPUT_SOURCES = ("nlc", "nlc", "nlc", "day_type", *NUMERIC_FEATURES)
 
-_N_FOLDS = len(domain.DAY_TYPES)
+_N_FOLDS = _N_DAY_TYPES = len(domain.DAY_TYPES)
 _PERIODS = 48
 # Targets are multiples of this, so their sums are exact whatever the order of the rows.
 _TARGET_STEP = 2.0**-24
@@ -54,8 +55,15 @@ def demand_cells(slots: DataFrame, is_holdout: Column | bool = False) -> DataFra
     )
 
 
-def _mean_target() -> Column:
-    return F.sum("total") / F.sum("weight")
+def _mean_target(among: Column | bool = True) -> Column:
+    total, weight = (F.sum(F.when(F.lit(among), F.col(name))) for name in ("total", "weight"))
+    return total / weight
+
+
+def _lead_of(day_type: str) -> Column:
+    """How far a day type's cells lie above the others of their group; null if either are absent."""
+    own = F.col("day_type") == day_type
+    return _on_grid(_mean_target(own) - _mean_target(~own))
 
 
 def _on_grid(value: Column) -> Column:
@@ -76,7 +84,9 @@ def _above_usual(cells: DataFrame) -> DataFrame:
 
 
 def station_effects(cells: DataFrame) -> DataFrame:
-    """Each station's `ENCODED` columns: one daytime effect and 24 hourly ones for each fold."""
+    """Each station's `ENCODED` columns: per fold, an effect for daytime, each hour and day."""
+    by_day = f"FILTER (WHERE period % 24 >= {domain.FIRST_HOUR})"
+    leads = (F.expr(f"float(avg(leads[{code}]) {by_day})") for code in range(_N_DAY_TYPES))
     others = F.array_remove(F.sequence(F.lit(0), F.lit(_N_FOLDS - 1)), _fold(F.col("hour")))
     folds = (
         _above_usual(cells)
@@ -84,10 +94,14 @@ def station_effects(cells: DataFrame) -> DataFrame:
         .repartition("nlc")
         .withColumn("fold", F.explode(others))
         .groupBy("nlc", "fold", "period")
-        .agg(_on_grid(_mean_target()).alias("effect"))
+        .agg(
+            _on_grid(_mean_target()).alias("effect"),
+            F.array(*map(_lead_of, domain.DAY_TYPES)).alias("leads"),
+        )
         .groupBy("nlc", "fold")
         .agg(
-            F.expr(f"avg(effect) FILTER (WHERE period % 24 >= {domain.FIRST_HOUR}) AS daytime"),
+            F.expr(f"avg(effect) {by_day} AS daytime"),
+            F.array(*leads).alias("days"),
             F.expr("map_from_entries(collect_list((period, effect))) AS known"),
         )
     )
@@ -100,12 +114,14 @@ def station_effects(cells: DataFrame) -> DataFrame:
         return F.coalesce(*known, "daytime").cast("float")
 
     folds = folds.withColumn("hourly", F.transform(F.expr("sequence(0, 23)"), effect_at))
-    gathered = F.expr("map_from_entries(collect_list((fold, (daytime, hourly)))) AS folds")
+    gathered = F.expr("map_from_entries(collect_list((fold, (daytime, hourly, days)))) AS folds")
     each_fold = f"transform(sequence(0, {_N_FOLDS - 1}), f ->"
+    no_days = f"array_repeat(0F, {_N_DAY_TYPES})"
     return folds.groupBy("nlc").agg(gathered).selectExpr(
         "nlc",
         f"{each_fold} float(folds[f].daytime)) AS daytime_effects",
         f"flatten({each_fold} nvl(folds[f].hourly, array_repeat(0F, 24)))) AS hourly_effects",
+        f"flatten({each_fold} nvl(folds[f].days, {no_days}))) AS day_type_effects",
     )
 
 
@@ -119,9 +135,16 @@ def daytime_effect(hour: Column) -> Column:
     return F.coalesce(F.get("daytime_effects", _fold(hour)), F.lit(0.0))
 
 
+def day_type_effect(hour: Column) -> Column:
+    """Like `hourly_effect`, for the lead of the row's day type over the station's similar days."""
+    place = _fold(hour) * _N_DAY_TYPES + clock.day_code(F.col("day_type"))
+    return F.coalesce(F.get("day_type_effects", place), F.lit(0.0))
+
+
 def inputs() -> Column:
     """The array of inputs for rows that have the features and their station's `ENCODED` columns."""
     _, day_type, *numeric = feature_columns()
-    station = hourly_effect(F.col("hour")), daytime_effect(F.col("hour"))
+    hour = F.col("hour")
+    station = hourly_effect(hour), daytime_effect(hour), day_type_effect(hour)
     values = (*station, clock.day_code(day_type), *numeric)
     return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values))

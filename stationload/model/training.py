@@ -38,7 +38,8 @@ _TRIALS_SCHEMA = """max_depth int, learning_rate double, n_fit bigint, n_holdout
 class Parameters:
     """How the trees are grown. `max_trees` bounds the validation and the production model.
 
-    Beyond its least size, the production model grows by `production_run` trees at a time.
+    Beyond its least size, the production model grows by `production_run` trees at a time. Bins
+    hold equally many rows, so with few `max_bins` the largest stations cannot be told apart.
     """
 
     max_trees: int = 800
@@ -52,7 +53,7 @@ class Parameters:
     holdout_percent: int = 15
     min_production_trees: int = 50
     production_run: int = 20
-    max_bins: int = 64
+    max_bins: int = 256
 
     def __post_init__(self):
         if self.production_run < 1:

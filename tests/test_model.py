@@ -167,6 +167,19 @@ def test_an_effect_never_holds_the_target_that_it_is_fitted_to(spark, tmp_path):
     assert effects == {"TWT": 0, "MON": pytest.approx(np.log(500) * 10 / 11)}
 
 
+def test_a_day_type_s_effect_is_its_lead_at_the_other_hours(spark, tmp_path):
+    spiked = [7.0] * 12 + [999.0] * 4 + [7.0] * 80
+    lines = [(7, "SAT", spiked), (7, "SUN", 1.0), (7, "MON", 50.0)]
+    lines += [(8, day_type, 1.0) for day_type in ("SAT", "SUN", "MON")]
+    rows = [sheet_row(i, nlc, slots, day_type=day) for i, (nlc, day, slots) in enumerate(lines)]
+    tables = Inputs(spark, write_tables(tmp_path, station_entries=rows))
+    station = training.TrainingSet(tables.lines, tables.stations).stations.where("nlc = 7")
+    at_eight = forecasts.at_times(station, ["SAT", "MON"], [8])
+    effects = dict(at_eight.select("day_type", encoding.day_type_effect(F.col("hour"))).collect())
+    # Half of ln(8 / 2) goes to the mean of both stations. Monday has no other working day to lead.
+    assert effects == {"SAT": pytest.approx(np.log(2)), "MON": 0}
+
+
 def test_added_trees_leave_the_earlier_ones_alone_and_go_on_learning(validation):
     longer = validation.data.grow(QUICK, 2, earlier=validation.grown)
     errors = validation.data.errors(longer, held_out=True)
