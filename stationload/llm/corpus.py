@@ -4,7 +4,7 @@ from stationload.sources.tables import Tables
 
 
 class Corpus(Tables):
-    """Reads documents, their labels, benchmark items, web pages and chat turns."""
+    """Reads documents, their labels, benchmark items, web pages, chat turns and embeddings."""
 
     columns = {
         "documents": {
@@ -23,4 +23,5 @@ class Corpus(Tables):
             "role": "string",
             "text": "string",
         },
+        "embeddings": {"vec_id": "bigint", "embedding": "array<float>"},
     }

@@ -1,6 +1,7 @@
 """The Python that runs inside Spark tasks, on Arrow batches.
 
-These modules travel with the tasks, so executors need only NumPy, PyArrow and xxhash installed.
+These modules travel with the tasks, so executors need only NumPy, PyArrow, xxhash, zstandard and
+tokenizers installed.
 """
 
 import sys
