@@ -1,7 +1,10 @@
 """Slow and obvious versions of the operators that more than one test module needs."""
 
+import hashlib
 import re
 from collections.abc import Iterable
+from heapq import heappop, heappush
+from itertools import pairwise
 
 import xxhash
 
@@ -56,3 +59,55 @@ def overlaps(texts: Iterable[str | None], items: list[tuple], window: int = 13)
                     ids |= owner_ids
         found.append((len(words), hit, sorted(map(str, ids - {None}))))
     return found
+
+
+def with_faults(turns: Iterable[tuple]) -> list[tuple]:
+    """One conversation's (turn, role, text) in order, each with its fault."""
+    rows, seen = [], set()
+    for turn, role, text in sorted(turns, key=lambda row: (row[0] is not None, *row)):
+        fault = None
+        if not spaced_words(text):
+            fault = "blank"
+        elif (role, text) in seen:
+            fault = "duplicate"
+        elif spaced_words(text)[-1][-1] not in ".!?":
+            fault = "truncated"
+        seen.add((role, text))
+        rows.append((turn, role, text, fault))
+    return rows
+
+
+def cheapest_repair(rows: list[tuple], costs: tuple = (1, 2, 5, 5)) -> tuple[int, str, tuple]:
+    """The cost, audit and (role, text) of a repair, by trying edits in order of cost and audit."""
+    rerole, delete, insert, truncated = costs
+    waiting, tried = [(0, "", (), 0)], set()
+    while True:
+        cost, audit, kept, at = heappop(waiting)
+        initials = "".join(role[:1] or "?" for role, _ in kept)
+        if (initials, at) in tried or not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        tried.add((initials, at))
+        if at == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, kept
+        for role in ("user", "assistant"):
+            heappush(waiting, (cost + insert, audit + "I", (*kept, (role, "")), at))
+        if at < len(rows):
+            _, role, text, fault = rows[at]
+            heappush(waiting, (cost + delete, audit + "D", kept, at + 1))
+            if fault in (None, "truncated"):
+                cost += truncated * bool(fault)
+                heappush(waiting, (cost, audit + "K", (*kept, (role, text)), at + 1))
+                for role in ("user", "assistant"):
+                    heappush(waiting, (cost + rerole, audit + "R", (*kept, (role, text)), at + 1))
+
+
+def conversation_audit(turns: Iterable[tuple]) -> tuple:
+    """Gaps, the three faults, illegal pairs, cost, audit and digest of one conversation."""
+    rows = with_faults(turns)
+    numbers = {row[0] for row in rows} - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    faults = map([row[3] for row in rows].count, ("blank", "duplicate", "truncated"))
+    illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in pairwise(rows))
+    cost, audit, kept = cheapest_repair(rows)
+    digest = hashlib.sha256("\n".join(map(":".join, kept)).encode()).hexdigest()
+    return gaps, *faults, illegal, cost, audit, digest
