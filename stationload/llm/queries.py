@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationload.functions.literals import constant_table
+from stationload.functions.literals import constant, constant_table
 from stationload.llm import (
+    bpe,
     chat,
     decontamination,
     language,
@@ -15,10 +16,12 @@ from stationload.llm import (
     simhash,
     toxicity,
     urls,
+    whitening,
 )
 from stationload.llm.corpus import Corpus
 from stationload.llm.license_signatures import SIGNATURES
 from stationload.llm.tasks.terms import FactorizationMachine
+from stationload.llm.vocabulary import Vocabulary
 
 URL_RULES = (
     (urls.ALLOW, "com", "/"),
@@ -34,6 +37,9 @@ SCHEDULE_CYCLE = ((6.0, 5.0, 4.0), (1.5, 2.5, 1.5), (0.5, 0.5, 2.5))
 BASE_PHRASES = ("mit license", "apache license", "general public license")
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
+EMBEDDING_STEPS = 256
+N_COMPONENTS = 4
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def is_held_out() -> Column:
@@ -148,3 +154,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = language.identify_language(language.fit_language(_teaching(docs)))
     judged = docs.select("doc_id", is_held_out().alias("held_out"), found.alias("found"))
     return judged.select("doc_id", "held_out", "found.*")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite embedding, on a fixed grid, whitened along each of the leading components."""
+    rows = Corpus(spark, data_dir).read_as_stored("embeddings")
+    rows = rows.where(whitening.is_usable(F.col("embedding"))).select(
+        "vec_id", whitening.on_grid(F.col("embedding"), EMBEDDING_STEPS).alias("vector")
+    )
+    vectors = whitening.VectorSet(rows, F.col("vector"))
+    model = whitening.fit_whitening(vectors, N_COMPONENTS)
+    rows = rows.withColumn("deviation", vectors.exact_deviation(F.col("vector")))
+    each = F.posexplode(model.apply(F.col("vector"))).alias("place", "whitened")
+    return rows.select("vec_id", "deviation", each).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(vectors.n_rows).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(constant(model.explained.tolist(), "array<double>"), "place").alias("explained"),
+        F.lit(vectors.identity_error(model)).alias("identity_error"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of what they decode to."""
+    vocabulary = Vocabulary(TOKENIZER_FILE)
+    return bpe.encode_texts(_documents(spark, data_dir), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode_ids("ids", vocabulary), 256).alias("decoded_sha256"),
+    )

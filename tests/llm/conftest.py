@@ -24,6 +24,7 @@ def odd_corpus(tmp_path_factory) -> str:
         benchmark=[*[(1, prose(5, 20))] * 2, (None, prose(6, 14)), (2, None), (3, "ONE")],
         pages=[(1,), (1,), (None, "http://a.net/es/", ""), (2, "://", "<link")],
         conversations=[(None,), (1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, None, None, None)],
+        embeddings=[(1, [1, 0]), (1, [1, 0]), (None, [0, 2]), (2,), (3, [None, 1]), (4, [3, 3])],
     )
 
 

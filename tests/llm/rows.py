@@ -66,7 +66,7 @@ def in_order(rows) -> list[tuple]:
 
 def write_corpus(folder: Path, **rows: list[tuple]) -> str:
     """Write all corpus tables. Those not given are empty, and short rows end in nulls."""
-    types = {"bigint": pa.int64(), "string": pa.string()}
+    types = {"bigint": pa.int64(), "string": pa.string(), "array<float>": pa.list_(pa.float32())}
     for name, columns in Corpus.columns.items():
         schema = pa.schema({column: types[kind] for column, kind in columns.items()})
         records = [dict(zip(columns, row)) for row in rows.get(name, [])]
