@@ -19,6 +19,10 @@ from stationload.llm.tasks import words as in_tasks
 from stationload.llm.vocabulary import Vocabulary
 from stationload.operators.joins import shuffle_partitions
 from stationload.operators.lineage import stage
+from stationload.session import changed_settings
+
+# Tasks gather their blocks themselves, so larger batches would only hold the same words twice.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def split_words(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -45,7 +49,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 1 <
     words = split_words("text", vocabulary).alias("words")
     blocks = docs.select("doc_id", words).mapInArrow(cut, schema)
     # Once stored, the blocks and their numbers stay the same whichever executors are lost.
-    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+    with changed_settings(docs.sparkSession, _SMALL_BATCHES):
+        blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
 
     lists = blocks.select("block", F.inline("lists")).repartitionById(n_buckets, F.col("bucket"))
     encoded = lists.sortWithinPartitions("bucket").mapInArrow(

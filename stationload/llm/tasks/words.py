@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 # No UTF-8 text has this byte.
 _BETWEEN_WORDS = b"\xff"
-_WORDS_PER_BATCH = 1 << 18
+_PORTION = 1 << 18
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -37,6 +37,12 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(lengths)).astype(np.int32)
 
 
+def _portions(starts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of documents with few words or ids in all, given where those of each one start."""
+    cuts = np.flatnonzero(np.diff(starts[:-1] // _PORTION, prepend=-1))
+    return pairwise([*cuts, len(starts) - 1])
+
+
 def cut_into_blocks(
     batches: Iterable[pa.RecordBatch], block_words: int, n_buckets: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -57,19 +63,18 @@ def cut_into_blocks(
 
 
 def _block(batches: list[pa.RecordBatch], n_buckets: int, schema: pa.Schema) -> pa.RecordBatch:
-    docs = pa.concat_batches(batches)
-    found = docs["words"].flatten().dictionary_encode()
-    indices = found.indices.to_numpy()
+    docs = pa.Table.from_batches(batches)
+    found = pc.list_flatten(docs["words"]).dictionary_encode().combine_chunks()
     # With the most frequent words first, most places are small numbers.
-    by_count = np.argsort(-np.bincount(indices), kind="stable")
+    by_count = np.argsort(-found.value_counts().field("counts").to_numpy(), kind="stable")
     words = found.dictionary.take(by_count).cast(pa.binary()).to_pylist()
     buckets, lists = [zlib.crc32(word) % n_buckets for word in words], {}
     for bucket, word in zip(buckets, words):
         lists.setdefault(bucket, []).append(word)
     block = {
         "doc_ids": docs["doc_id"].to_pylist(),
-        "n_words": _pack(docs["words"].value_lengths().to_numpy()),
-        "places": _pack(np.argsort(by_count).astype(np.uint32)[indices]),
+        "n_words": _pack(pc.list_value_length(docs["words"]).to_numpy()),
+        "places": _pack(np.argsort(by_count).astype(np.uint32)[found.indices.to_numpy()]),
         "buckets": _pack(buckets),
         "lists": [(bucket, pack_words(listed)) for bucket, listed in lists.items()],
     }
@@ -89,6 +94,8 @@ class WordTable(dict):
 
 def encode_lists(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     """The ids of lists of words that are sorted by bucket. A bucket's lists share one table."""
+    # Python workers are reused, and would keep the memory in which they cut blocks.
+    pa.default_memory_pool().release_unused()
     tokenizer = table = current = None
     for batch in batches:
         tokenizer, lengths, ids = tokenizer or Tokenizer.from_str(definition), [], []
@@ -118,8 +125,7 @@ def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_place = as_listed.take(np.argsort(np.argsort(buckets, kind="stable")))
 
         starts = _offsets(n_words)
-        cuts = np.flatnonzero(np.diff(starts[:-1] // _WORDS_PER_BATCH, prepend=-1))
-        for first, end in pairwise([*cuts, len(n_words)]):
+        for first, end in _portions(starts):
             words = by_place.take(places[starts[first] : starts[end]])
             offsets = words.offsets.to_numpy()[starts[first : end + 1] - starts[first]]
             yield _documents(block["doc_ids"].values[first:end], offsets, words.values)
@@ -136,8 +142,11 @@ def _documents(doc_ids: pa.Array, offsets: np.ndarray, ids: pa.Array) -> pa.Reco
 
 def join_pieces(ids: pa.Array, table: pa.RecordBatch) -> pa.Array:
     """Each array of ids as a text, by a hash join with a table of `id` and `piece`."""
-    matches = pc.index_in(ids.flatten(), table["id"])
-    offsets = _offsets(ids.value_lengths().fill_null(0).to_numpy())
-    pieces = pa.ListArray.from_arrays(offsets, table["piece"].take(matches).fill_null(b""))
-    joined = pc.binary_join(pieces, b"")
-    return pa.array((text.as_py().decode(errors="replace") for text in joined), pa.string())
+    starts, texts = _offsets(ids.value_lengths().fill_null(0).to_numpy()), []
+    for first, end in _portions(starts):
+        matches = pc.index_in(ids[first:end].flatten(), table["id"])
+        pieces = table["piece"].take(matches).fill_null(b"")
+        pieces = pa.ListArray.from_arrays(starts[first : end + 1] - starts[first], pieces)
+        joined = pc.binary_join(pieces, b"").to_pylist()
+        texts.append(pa.array([text.decode(errors="replace") for text in joined], pa.string()))
+    return pa.chunked_array(texts, pa.string()).combine_chunks()
