@@ -1,11 +1,12 @@
 """Computing a DataFrame once, in a way that survives the loss of executors."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stationload.operators.concurrency import concurrently
 from stationload.sources import files
@@ -40,12 +41,31 @@ def stage(rows: DataFrame) -> DataFrame:
 
     For very many narrow rows that are scanned repeatedly, this is much cheaper than a checkpoint.
     """
-    path = new_folder(rows.sparkSession, "staged")
-    _RELEASES.get([]).append(partial(files.remove_own, rows.sparkSession, path))
+    path = _staging_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_in_buckets(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like `stage`, but a join on the key can then read the rows where they lie, with no shuffle.
+
+    Only a table can have buckets, so the files are one in the current database for a moment.
+    """
+    spark, name = rows.sparkSession, f"staged_{uuid.uuid4().hex}"
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=_staging_folder(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _staging_folder(spark: SparkSession) -> str:
+    path = new_folder(spark, "staged")
+    _RELEASES.get([]).append(partial(files.remove_own, spark, path))
+    return path
+
+
 @contextmanager
 def releasing_staged() -> Iterator[None]:
     """At the end of a block, remove the tables that it has staged. Store its results within it."""
