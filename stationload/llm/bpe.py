@@ -4,7 +4,7 @@ Spark cuts the texts into words. Shuffling every occurrence would move several t
 would send all occurrences of a common word to one task. So documents are taken in blocks, and a
 block lists each of its words once and keeps only their positions in that list. The lists are dealt
 into buckets by a hash of the word. A bucket builds its share of the table and answers with the ids,
-which are joined back to their block and put in place by position.
+which are joined back to their block where it is stored, and put in place by position.
 """
 
 from functools import partial
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from stationload.llm.tasks import words as in_tasks
 from stationload.llm.vocabulary import Vocabulary
 from stationload.operators.joins import shuffle_partitions
-from stationload.operators.lineage import stage
+from stationload.operators.lineage import stage_in_buckets
 from stationload.session import changed_settings
 
 # Tasks gather their blocks themselves, so larger batches would only hold the same words twice.
@@ -48,9 +48,10 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 1 <
     cut = partial(in_tasks.cut_into_blocks, schema=to_arrow_schema(schema), **sizes)
     words = split_words("text", vocabulary).alias("words")
     blocks = docs.select("doc_id", words).mapInArrow(cut, schema)
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
     # Once stored, the blocks and their numbers stay the same whichever executors are lost.
     with changed_settings(docs.sparkSession, _SMALL_BATCHES):
-        blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+        blocks = stage_in_buckets(blocks, "block", n_buckets)
 
     lists = blocks.select("block", F.inline("lists")).repartitionById(n_buckets, F.col("bucket"))
     encoded = lists.sortWithinPartitions("bucket").mapInArrow(
