@@ -36,14 +36,30 @@ def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def discard(checkpointed: DataFrame) -> None:
+    """Remove the files of a result of `materialize` or `measure` that nothing will read again.
+
+    Spark would wait for a garbage collection, by when a loop may have left hundreds of copies.
+    """
+    folder = checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    files.remove_own(checkpointed.sparkSession, folder)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder as Parquet and continue from there.
 
     For very many narrow rows that are scanned repeatedly, this is much cheaper than a checkpoint.
     """
-    path = _staging_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stage_alone(rows.sparkSession, lambda: rows)
+
+
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` the rows that a function builds, and remove the tables that it staged on the way."""
+    path = _staging_folder(spark)
+    with releasing_staged():
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stage_in_buckets(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
