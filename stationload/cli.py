@@ -100,7 +100,7 @@ def _manifest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _published(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.landing:
-        return landing.read_folder(spark, args.landing, with_empty_files=True)
+        return landing.read_folder(spark, args.landing)
     return Inputs(spark, args.tables).read("landing_files")
 
 

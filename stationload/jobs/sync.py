@@ -31,11 +31,7 @@ def sync_raw_folder(
     raw_folder: str,
     min_bytes: int = landing.MIN_WORKBOOK_BYTES,
 ) -> SyncResult:
-    """Copy the expected files of sufficient size, skipping those that are already there.
-
-    Tasks write each file to a staging folder beside the raw folder and then rename it into place,
-    so neither a lost executor nor a stop leaves a partial file among the workbooks.
-    """
+    """Copy the expected files of sufficient size, skipping those that are already there."""
     expected = landing.expected_files(manifest)
     status, tally = measure(
         landing.delivery_status(published, expected, min_bytes),
@@ -46,18 +42,25 @@ def sync_raw_folder(
     # A network named like this would put files outside the raw folder or on top of each other.
     is_contained = ~F.col("network").isin("", ".", "..")
     wanted = landing.expected_only(published, expected)
-    wanted = wanted.where(is_contained & (F.length("file_bytes") >= min_bytes))
+    wanted = wanted.where(is_contained & (landing.file_size(wanted) >= min_bytes))
+    return SyncResult(status, tally | write_files(wanted, raw_folder))
+
 
-    folder_uri = files.qualified(published.sparkSession, raw_folder).rstrip("/")
+def write_files(rows: DataFrame, folder: str) -> dict[str, int]:
+    """Put each row's `file_bytes` at its `file_path`. Counts the files `copied` and `skipped`.
+
+    Tasks write each file to a staging folder beside the folder and then rename it into place, so
+    neither a lost executor nor a stop leaves a partial file among the others.
+    """
+    folder_uri = files.qualified(rows.sparkSession, folder).rstrip("/")
     staging_uri = f"{folder_uri}.staging-{uuid.uuid4().hex}"
     filesystem, staging = copying.locate(staging_uri)
     filesystem.create_dir(copying.locate(folder_uri)[1])
     filesystem.create_dir(staging)
     try:
         copy = partial(copying.copy_files, folder_uri=folder_uri, staging_uri=staging_uri)
-        outcomes = wanted.select("file_path", "file_bytes").mapInArrow(copy, "copied boolean")
+        outcomes = rows.select("file_path", "file_bytes").mapInArrow(copy, "copied boolean")
         counts = ("count_if(copied) AS copied", "count_if(NOT copied) AS skipped")
-        done = outcomes.selectExpr(*counts).first()
+        return outcomes.selectExpr(*counts).first().asDict()
     finally:
         filesystem.delete_dir(staging)
-    return SyncResult(status, tally | done.asDict())

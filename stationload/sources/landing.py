@@ -3,20 +3,16 @@
 A file that the manifest expects lies at `<network>/<survey_year>/<file_name>`.
 """
 
-from functools import partial
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationload.functions.literals import constant, constant_table
-from stationload.operators.joins import shuffle_partitions
-from stationload.operators.lineage import measure
+from stationload.functions.literals import constant
 from stationload.operators.ranking import with_positions
-from stationload.operators.unions import union_all
 from stationload.sources import files
+from stationload.sources.listing import list_files, with_contents
 from stationload.sources.tables import FILES_PER_BATCH
-from stationload.tasks import copying
 
 # A smaller file is an error page or a broken download, not a workbook.
 MIN_WORKBOOK_BYTES = 100_000
@@ -55,7 +51,7 @@ def workbooks_only(landing: DataFrame) -> DataFrame:
     return landing.where(F.col("file_path").endswith(".xlsx"))
 
 
-def _size(landing: DataFrame) -> Column:
+def file_size(landing: DataFrame) -> Column:
     """A file's size, from the listing where there is one, so that its bytes need not be read."""
     listed = "size_bytes" in landing.columns
     return F.col("size_bytes") if listed else F.length("file_bytes").cast("bigint")
@@ -63,7 +59,7 @@ def _size(landing: DataFrame) -> Column:
 
 def inventory(landing: DataFrame) -> DataFrame:
     """All workbooks with their size in megabytes, numbered in path order."""
-    sized = workbooks_only(landing).select("file_path", (_size(landing) / 1e6).alias("size_mb"))
+    sized = workbooks_only(landing).select("file_path", (file_size(landing) / 1e6).alias("size_mb"))
     return with_positions(sized, ["file_path"], "path_pos", "n_files")
 
 
@@ -75,7 +71,7 @@ def delivery_status(
     A network is blocked while one of its required files is not ok.
     """
     is_expected = F.try_element_at(expected, "place").isNotNull()
-    delivered = F.collect_list(F.when(is_expected, F.struct("place", _size(landing))))
+    delivered = F.collect_list(F.when(is_expected, F.struct("place", file_size(landing))))
     networks = _in_networks(landing).groupBy("network")
     networks = networks.agg(F.map_from_entries(delivered).alias("sizes"))
 
@@ -114,27 +110,9 @@ def _as_landing(listing: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_folder(spark: SparkSession, folder: str, with_empty_files: bool = False) -> DataFrame:
-    """The files under a real folder as landing rows, with paths relative to it.
-
-    Spark's scan passes over empty files. For audits, tasks can look for them and add them.
-    """
-    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    filled = _as_landing(listing, folder)
-    return union_all(filled, _empty_files(spark, folder)) if with_empty_files else filled
-
-
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The empty files under a folder. The folders of each depth are listed side by side."""
-    look_inside = partial(copying.list_folders, root_uri=files.qualified(spark, folder))
-    folders, n_folders, levels = constant_table(spark, [[""]], "file_path string"), 1, []
-    while n_folders:
-        spread = folders.repartition(min(n_folders, shuffle_partitions(spark)), "file_path")
-        inside = spread.mapInArrow(look_inside, "file_path string, is_folder boolean")
-        inside, counts = measure(inside, n_folders=F.count_if("is_folder"))
-        folders, n_folders = inside.where("is_folder"), counts["n_folders"]
-        levels.append(inside.where("NOT is_folder"))
-    return union_all(*levels).selectExpr("file_path", "X'' AS file_bytes", "0L AS size_bytes")
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under a real folder as landing rows, with paths relative to it; see `listing`."""
+    return with_contents(list_files(spark, folder), folder)
 
 
 def stream_folder(

@@ -1,24 +1,38 @@
-"""Listing folders in tasks, and writing files so that each appears whole or not at all."""
+"""Listing and reading files in tasks, and writing them so that each appears whole or not at all."""
 
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 
+# The names that Spark's file sources pass over.
+_HIDDEN = re.compile(r"^\.|^_[^=]*$|\._COPYING_$")
+_ENTRIES_PER_BATCH = 10_000
+_ENTRY = pa.schema({
+    "file_path": pa.string(),
+    "is_folder": pa.bool_(),
+    "size_bytes": pa.int64(),
+    "modified_at": pa.timestamp("us", "UTC"),
+})
+
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system and path for a URI as Hadoop writes it."""
     return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
 
 
+def _read(filesystem: fs.FileSystem, path: str) -> bytes:
+    with filesystem.open_input_file(path) as file:
+        return file.read()
+
+
 def _holds(filesystem: fs.FileSystem, path: str, content: bytes) -> bool:
-    if filesystem.get_file_info(path).size != len(content):
-        return False
-    with filesystem.open_input_file(path) as existing:
-        return existing.read() == content
+    is_as_long = filesystem.get_file_info(path).size == len(content)
+    return is_as_long and _read(filesystem, path) == content
 
 
 def copy_files(
@@ -41,17 +55,22 @@ def copy_files(
 
 
 def list_folders(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
-    """The folders and the empty files right inside each `file_path`, all relative to a root.
+    """The files and folders right inside each `file_path`, all relative to a root."""
+    filesystem, root = locate(root_uri)
+    entries = (
+        (posixpath.join(folder, each.base_name), not each.is_file, each.size, each.mtime)
+        for batch in batches
+        for folder in batch["file_path"].to_pylist()
+        for each in filesystem.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
+        if each.type in (fs.FileType.File, fs.FileType.Directory)
+        and not _HIDDEN.search(each.base_name)
+    )
+    for some in batched(entries, _ENTRIES_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_ENTRY)
+
 
-    Names that Spark treats as hidden are left out.
-    """
+def read_files(paths: pa.Array, root_uri: str) -> pa.Array:
+    """The bytes of some files under a root, as they are stored."""
     filesystem, root = locate(root_uri)
-    schema = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_()})
-    for batch in batches:
-        for folder in batch["file_path"].to_pylist():
-            found = [
-                {"file_path": posixpath.join(folder, each.base_name), "is_folder": not each.is_file}
-                for each in filesystem.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
-                if not each.size and not each.base_name.startswith(("_", "."))
-            ]
-            yield pa.RecordBatch.from_pylist(found, schema)
+    contents = [_read(filesystem, posixpath.join(root, path)) for path in paths.to_pylist()]
+    return pa.array(contents, pa.binary())

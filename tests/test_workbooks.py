@@ -19,6 +19,7 @@ from stationload.sources import landing
 from stationload.sources.workbooks import ENTRY_HEADERS
 from tests.builders import RawCell, entries_sheet, published, sheet_row, workbook, write_tables
 from tests.compare import assert_same_rows, rows_of
+from tests.plans import executed_plans
 
 MANIFEST = [
     dict(file_name="old.xlsx", survey_year=2019, day_type="MTT", is_required=False),
@@ -216,10 +217,12 @@ def test_sync_copies_exactly_the_ok_files_and_resumes(spark, tmp_path):
     for path, content in (good | bad).items():
         (source / path).parent.mkdir(parents=True, exist_ok=True)
         (source / path).write_bytes(content)
-    files = landing.read_folder(spark, str(source), with_empty_files=True)
+    files = landing.read_folder(spark, str(source))
     manifest = Inputs(spark, write_tables(tmp_path, file_manifest=MANIFEST)).read("file_manifest")
 
-    first = sync.sync_raw_folder(files, manifest, str(raw))
+    with executed_plans(spark) as plans:
+        first = sync.sync_raw_folder(files, manifest, str(raw))
+    assert not any("binaryFile" in plan for plan in plans)
     assert first.tally == dict(ok=2, required_failed=1, optional_failed=3, copied=2, skipped=0)
     required = rows_of(first.status.where("is_required"), "network", "status", "network_blocked")
     assert required == [("n 1", "ok", False), ("né%20", "too_small", True)] and first.is_blocked
