@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from stationload.demand.sheets import observed_slots
 from stationload.demand.stations import station_table
 from stationload.functions.literals import constant_table
-from stationload.jobs import prepare, sync
+from stationload.jobs import prepare, sync, train
 from stationload.model.bundle import PRODUCTION, load_bundle
 from stationload.model.forecasts import forecast_grid
-from stationload.model.training import Parameters, fit_production
+from stationload.model.training import Parameters, fit_production, forget_progress
 from stationload.operators.lineage import materialize
 from stationload.sources import landing, schemas, store, workbooks
 
 # The part that lists the missing or undersized files of the networks that they block.
 BLOCKED = "blocked"
+# The part that lists the slots that no model can learn from, since they have no time of day.
+TIMELESS = "timeless_slots"
 
 _CELL = ["nlc", "day_type", "hour"]
 _FORECAST = {
@@ -38,7 +40,8 @@ def forecast_from_workbooks(
 
     The forecasts cover every station, day type and hour, beside the mean that was `measured`. A
     blocked network contributes the files that it has. The parts `BLOCKED` and `REFUSED` say which
-    files were lacking or unusable. Without any passengers there is no model and no forecast.
+    files were lacking or unusable, and `TIMELESS` which of their slots. Without any passengers
+    there is no model and no forecast.
     """
     spark, bundle_path = published.sparkSession, f"{folder}/{PRODUCTION}"
     synced = sync.sync_raw_folder(published, manifest, f"{folder}/raw")
@@ -48,7 +51,9 @@ def forecast_from_workbooks(
 
     forecasts = constant_table(spark, [], schemas.ddl(_FORECAST))
     if not observed_slots(rows).isEmpty():
-        fit_production(rows, materialize(station_table(rows)), parameters).save(bundle_path)
+        stations, progress = materialize(station_table(rows)), f"{folder}/{train.PROGRESS}"
+        fit_production(rows, stations, parameters, progress_folder=progress).save(bundle_path)
+        forget_progress(spark, progress)
         grid = forecast_grid(load_bundle(spark, bundle_path, PRODUCTION))
         seen = rows.groupBy(_CELL).agg(
             F.count("passengers").alias("n"), F.avg("passengers").alias("measured")
@@ -56,7 +61,10 @@ def forecast_from_workbooks(
         forecasts = grid.join(seen, _CELL, "left").fillna(0, ["n"]).select(*_FORECAST)
 
     draft = store.replacement(spark, f"{folder}/forecasts")
-    blocking = synced.status.where("is_required AND status != 'ok'")
-    refused = fact.read(prepare.REFUSED)
-    draft.add_parts({store.ROWS: forecasts, BLOCKED: blocking, prepare.REFUSED: refused})
-    return draft.commit(**synced.tally)
+    draft.add_parts({
+        store.ROWS: forecasts,
+        BLOCKED: synced.status.where("is_required AND status != 'ok'"),
+        prepare.REFUSED: fact.read(prepare.REFUSED),
+        TIMELESS: prepare.timeless_slots(fact.read()),
+    })
+    return draft.commit(**synced.tally, timeless_slots=draft.read(TIMELESS).count())

@@ -23,6 +23,7 @@ REFUSED = "refused"
 
 # The most rows that a sheet of an XLSX workbook can have.
 _MAX_SHEET_ROWS = 1 << 20
+_IS_TIME_OF_DAY = "hour < 24"
 
 WORKBOOK_SLOTS = {
     "file_path": "string",
@@ -157,7 +158,13 @@ def _with_row_ids(rows: DataFrame) -> DataFrame:
 def in_reading_order(long_table: DataFrame) -> DataFrame:
     """The rows of `prepare_from_workbooks` as slot rows, with `row_id` and `slot_index`.
 
-    Slots under a header that is no time of day, such as 2500-2515, are left out.
+    The `timeless_slots` are left out.
     """
-    rows = _with_row_ids(long_table.where("hour < 24"))
+    rows = _with_row_ids(long_table.where(_IS_TIME_OF_DAY))
     return rows.withColumn("slot_index", slot_index(F.col("hour"), F.col("minute")))
+
+
+def timeless_slots(long_table: DataFrame) -> DataFrame:
+    """Each file's slot headers that are no time of day, such as 2500-2515, and what they hold."""
+    slots = long_table.where(f"NOT {_IS_TIME_OF_DAY}").groupBy("network", "file_path", "slot")
+    return slots.agg(F.count("*").alias("n_rows"), F.sum("passengers").alias("passengers"))

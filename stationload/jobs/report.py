@@ -10,16 +10,17 @@ from stationload.demand.inputs import Inputs
 from stationload.demand.sheets import slot_columns
 from stationload.demand.stations import at_hubs, located, without_mode
 from stationload.demand.stored import open_fact
+from stationload.functions.levels import QUARTILES
 from stationload.model import evaluation
 from stationload.model.bundle import VALIDATION, load_bundle
-from stationload.model.forecasts import RESIDUALS, model_residuals
+from stationload.model.forecasts import RESIDUALS, model_residuals, with_earlier_quartiles
 from stationload.operators.concurrency import concurrently
 from stationload.operators.lineage import materialize, releasing_staged, stage
 from stationload.sources import store
 
 _SCORED = (
     "row_id", "slot_index", "slot", "nlc", "unique_name",
-    "day_type", "hour", "is_peak", "is_night", *RESIDUALS,
+    "day_type", "hour", "is_peak", "is_night", *RESIDUALS, *QUARTILES,
 )
 
 
@@ -86,13 +87,14 @@ def diagnose_model(
     The test year is scored once, into the part 'residuals', and all other tables come from that.
     """
     bundle, fact = load_bundle(spark, bundle_path, VALIDATION), open_fact(spark, fact_path)
-    lines, stations = stage(fact.lines(described=False)), materialize(fact.stations())
+    stations = materialize(with_earlier_quartiles(fact.stations(), fact.slots()))
     draft = store.replacement(spark, output)
-    draft.add(model_residuals(lines, stations, bundle).select(*_SCORED), "residuals")
+    draft.add(model_residuals(fact.slots(), stations, bundle).select(*_SCORED), "residuals")
     residuals = draft.read("residuals")
     tables = {
         store.ROWS: lambda: evaluation.diagnose(residuals, hubs),
         "accuracy": lambda: evaluation.accuracy(residuals),
+        "levels": lambda: evaluation.level_confusion(residuals),
         "histogram": lambda: evaluation.residual_histogram(residuals),
         "sample": lambda: evaluation.scatter_sample(residuals),
         "worst_stations": lambda: evaluation.worst_stations(residuals, stations),

@@ -14,11 +14,13 @@ from stationload.model.bundle import PRODUCTION, VALIDATION
 from stationload.model.features import FEATURES
 from stationload.model.forecasts import model_residuals
 from stationload.model.training import Listener, Parameters
+from stationload.operators.concurrency import concurrently
 from stationload.operators.lineage import materialize
 from stationload.sources import files, store
 from stationload.sources.schemas import ddl
 
 REPORT = "report"
+PROGRESS = "progress"
 _METRICS = {
     "n": "bigint",
     "mae": "double",
@@ -35,18 +37,20 @@ def _validate(
     stations: DataFrame,
     parameters: Parameters,
     listener: Listener,
-    path: str,
+    models_folder: str,
     **properties,
 ) -> dict:
     """Fit, save and judge the validation model. Returns its part of the report."""
     data = training.validation_set(fact.slots(), stations, parameters)
     started = time.monotonic()
-    validation = training.validate(data, parameters, listener)
+    validation = training.validate(data, parameters, listener, f"{models_folder}/{PROGRESS}")
     seconds = time.monotonic() - started
     bundle = validation.bundle()
-    bundle.save(path, **properties)
-    residuals = model_residuals(fact.lines(described=False), stations, bundle)
-    strata = evaluation.accuracy(residuals).collect()
+    _, strata = concurrently(
+        stations.sparkSession,
+        lambda: bundle.save(f"{models_folder}/{VALIDATION}", **properties),
+        lambda: evaluation.accuracy(model_residuals(fact.slots(), stations, bundle)).collect(),
+    )
     metrics = {f"{row.stratum}_{name}": row[name] for row in sorted(strata) for name in _METRICS}
     return metrics | {
         "best_iteration": validation.best_iteration,
@@ -74,21 +78,23 @@ def train_models(
 
     The validation model learns from the training year and is judged on the unseen test year. The
     production model is refitted on both. The report is written last and marks a finished run.
+    After a stop, a new start with the same fact and parameters goes on from the trees saved so far.
     """
     fact = open_fact(spark, fact_path)
     stations, report = materialize(fact.stations()), {}
 
     def validate(listener: Listener) -> int:
-        path = f"{models_folder}/{VALIDATION}"
-        report.update(_validate(fact, stations, parameters, listener, path, **properties))
+        report.update(_validate(fact, stations, parameters, listener, models_folder, **properties))
         return report["best_iteration"]
 
-    production = training.fit_production(fact.slots(), stations, parameters, validate)
+    progress = f"{models_folder}/{PROGRESS}"
+    production = training.fit_production(fact.slots(), stations, parameters, validate, progress)
     production.save(f"{models_folder}/{PRODUCTION}", **properties)
     text = json.dumps(report, indent=2)
     draft = store.replacement(spark, f"{models_folder}/{REPORT}")
     draft.save("json", lambda folder: files.create_text(spark, f"{folder}/metrics.json", text))
     draft.commit(**properties)
+    training.forget_progress(spark, progress)
     return report
 
 

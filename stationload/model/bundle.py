@@ -2,6 +2,7 @@
 
 from functools import cached_property
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +10,10 @@ from stationload import domain
 from stationload.demand.aliases import alias_table
 from stationload.functions.estimates import inverse_target
 from stationload.functions.literals import constant
-from stationload.model import encoding, features
-from stationload.model.forest import Forest, read_forest
-from stationload.operators.joins import Lookup
+from stationload.model import attribution, encoding, features
+from stationload.model.forest import Forest
+from stationload.operators.concurrency import concurrently
+from stationload.operators.joins import Lookup, shuffle_partitions
 from stationload.sources import store
 
 VALIDATION = "v1_validacion"
@@ -24,7 +26,7 @@ SIGNATURE = {
     "numeric_features": list(features.NUMERIC_FEATURES),
     "day_types": list(domain.DAY_TYPES),
     "target_transform": "log1p",
-    "station_encoding": "out-of-fold hourly, daytime and day-type effects",
+    "station_encoding": "shrunken hourly, daytime and day-type effects, and the expected demand",
 }
 
 
@@ -42,23 +44,29 @@ class Bundle:
         """Which kind of bundle this is, `VALIDATION` or `PRODUCTION`."""
         return self.properties["model_version"]
 
+    def inputs(self) -> Column:
+        """What the trees read of rows with the features and the station's encoding."""
+        return encoding.inputs(self.properties["usual_demand"])
+
     def log_output(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, in log terms, to rows with the features and the station's encoding."""
         # Rounded like the stored outputs, so that both ways of predicting agree to the last digit.
-        output = self.trees.output(encoding.inputs()).cast("float")
-        return rows.withColumn("prediction", output.cast("double"))
+        rounded = F.expr("double(float(prediction))")
+        return self.trees.with_output(rows, self.inputs()).withColumn("prediction", rounded)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Like `log_output`, but add `predicted`, in passengers per slot."""
         predicted = inverse_target(F.col("prediction"))
         return self.log_output(rows).withColumn("predicted", predicted).drop("prediction")
 
+    def credits(self) -> attribution.Shares:
+        """A validation bundle's error reduction as shares, by input and the feature behind it."""
+        return attribution.credited(self.properties["input_gains"], self.properties["input_shares"])
+
     def importances(self) -> dict[str, float]:
         """Each feature's share in the error reduction by the splits, largest first."""
-        gains = self.trees.gains(len(encoding.INPUT_SOURCES))
-        shares = dict.fromkeys(features.FEATURES, 0.0)
-        for feature, gain in zip(encoding.INPUT_SOURCES, gains):
-            shares[feature] += float(gain and gain / gains.sum())
+        credits = self.credits().values()
+        shares = {name: sum(each.get(name, 0.0) for each in credits) for name in features.FEATURES}
         return dict(sorted(shares.items(), key=lambda item: -item[1]))
 
     def save(self, path: str, **properties) -> store.Snapshot:
@@ -69,17 +77,17 @@ class Bundle:
         """
         spark, stations, parts = self.stations.sparkSession, self.stations, {}
         if self.version == PRODUCTION:
-            measured = Lookup(stations.join(self._outputs(), "nlc"))
+            measured = Lookup(stations.join(self.outputs(stations), "nlc"))
             stations, properties["stations_size"] = measured.table, measured.metrics
             parts["aliases"] = alias_table(stations)
         parts["stations"] = features.with_station_codes(stations)
-        parts["trees"] = spark.createDataFrame(self.trees.nodes).coalesce(1)
         draft = store.replacement(spark, path)
-        draft.add_parts(parts)
+        properties["start"], model = self.trees
+        concurrently(spark, lambda: draft.add_parts(parts), lambda: draft.save("trees", model.save))
         return draft.commit(**SIGNATURE | self.properties | properties)
 
-    def _outputs(self) -> DataFrame:
-        """Each station's `outputs`, in the order of `time_index`."""
+    def outputs(self, stations: DataFrame) -> DataFrame:
+        """The `outputs` of some encoded stations at all times, in the order of `time_index`."""
         times = [
             {"day_type": day_type, "hour": hour, "is_peak": is_peak}
             for day_type in domain.DAY_TYPES
@@ -87,8 +95,9 @@ class Bundle:
             for is_peak in (False, True)
         ]
         times = constant(times, "array<struct<day_type string, hour int, is_peak boolean>>")
-        grid = self.log_output(self.stations.select("*", F.inline(times)))
-        in_order = F.sort_array(F.collect_list(F.struct(_time_index(), "prediction")))
+        spread = stations.repartition(shuffle_partitions(stations.sparkSession), "nlc")
+        grid = self.log_output(spread.select("*", F.inline(times)))
+        in_order = F.sort_array(F.collect_list(F.struct(encoding.time_index(), "prediction")))
         return grid.groupBy("nlc").agg(in_order["prediction"].cast("array<float>").alias("outputs"))
 
 
@@ -97,21 +106,17 @@ class SavedBundle(Bundle):
 
     def __init__(self, saved: store.Snapshot):
         self.saved, self.stations, self.properties = saved, saved.read("stations"), saved.properties
-        self._nodes = saved.read("trees")
+        (self._trees_folder,) = saved.folders("trees")
 
     @cached_property
     def trees(self) -> Forest:
         """The boosted trees."""
-        return read_forest(self._nodes)
-
-
-def _time_index() -> Column:
-    return encoding.time_index(F.col("day_type"), F.col("hour"), F.col("is_peak"))
+        return Forest(self.properties["start"], GBTRegressionModel.load(self._trees_folder))
 
 
 def stored_prediction() -> Column:
-    """What `Bundle.predict` gives for rows with a time and their station's saved `outputs`."""
-    return inverse_target(F.get("outputs", _time_index()).cast("double"))
+    """What `Bundle.predict` gives for rows with a time and their station's `outputs`."""
+    return inverse_target(F.get("outputs", encoding.time_index()).cast("double"))
 
 
 def load_bundle(spark: SparkSession, path: str, version: str) -> SavedBundle:

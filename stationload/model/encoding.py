@@ -2,17 +2,21 @@
 
 A category with one value per station would need as many tree bins as there are stations. So a
 station is encoded by its *effects*: how far its log demand lies above the usual one of all
-stations, for each hour of a working day and of the weekend, and over the whole daytime; and how far
-each day type lies above the station's other working or weekend days. A station that training never
-saw has no effects and is treated as average.
+stations, over the whole daytime and for each hour of a working day and of the weekend; and how far
+each day type lies above its working or weekend days together. The usual demand plus these effects
+is the *expected* demand, which the trees then correct.
 
-Trees would trust an effect too much if it held the very target that they are fitted to. So the
-hours of the week are dealt into folds, and a row's effects come from the other folds.
+An effect is trusted by the number of slots behind it. A thinly observed hour falls back toward the
+daytime effect, and the other effects toward 0, which is also what an unknown station gets.
 
-Slots with equal features are merged into one weighted *cell*. For squared error this gives the
-same splits and leaf values as the slots themselves, from a quarter to an eighth of the rows.
+Trees would trust an effect too much if it held the very target that they are fitted to. So the
+hours of the week are dealt into folds, and a row that is learned from gets the effects of the other
+folds. Rows that are predicted get those of all folds.
 """
 
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,128 +27,174 @@ from stationload.functions.literals import constant
 from stationload.model.features import NUMERIC_FEATURES, feature_columns
 
 CELL = ("nlc", "day_type", "hour", "is_peak")
-ENCODED = ("daytime_effects", "hourly_effects", "day_type_effects")
-# The feature behind each position of the inputs.
-INPUT_SOURCES = ("nlc", "nlc", "nlc", "day_type", *NUMERIC_FEATURES)
+ENCODED = ("daytime_effect", "hourly_effects", "day_type_effects")
+# The inputs of the trees in order, each with the features from which it is made.
+INPUT_SOURCES = {
+    "expected": CELL,
+    "expected_between": CELL,
+    "hourly_effect": ("nlc", "day_type", "hour"),
+    "day_type_effect": ("nlc", "day_type"),
+    "daytime_effect": ("nlc",),
+    **{name: (name,) for name in ("day_type", *NUMERIC_FEATURES)},
+}
+# How many slots the value that an effect falls back to counts for.
+PRIOR_SLOTS, DAY_TYPE_PRIOR_SLOTS = 0.25, 4
+# Targets are multiples of this, so their sums are exact whatever the order of the rows.
+TARGET_STEP = 2.0**-24
+# Effects are multiples of this, so one that is mere rounding error is exactly 0.
+EFFECT_STEP = 2.0**-16
 
-_N_FOLDS = _N_DAY_TYPES = len(domain.DAY_TYPES)
+ALL_FOLDS = _N_DAY_TYPES = len(domain.DAY_TYPES)
 _PERIODS = 48
-# Targets are multiples of this, so their sums are exact whatever the order of the rows.
-_TARGET_STEP = 2.0**-24
+_TIMES = (_N_DAY_TYPES, 24, 2)
+# Tree bins hold equally many rows and would lump the few busiest stations together. But each value
+# of a coarse input gets a bin, so the expected demand is given on two interleaved grids.
+_EXPECTED_STEP = 1 / 8
+
+
+class Usual(NamedTuple):
+    """The mean target of all stations: `overall`, by `time_index`, and by that and quarter hour."""
+
+    overall: float
+    by_time: list[float]
+    by_slot: list[float]
+
+
+def on_grid(value: Column, step: float) -> Column:
+    """The nearest multiple of a step."""
+    return F.rint(value / step) * step
+
+
+def time_index() -> Column:
+    """A number below 240 for each combination of the features that are not the station's."""
+    day_code = clock.day_code(F.col("day_type"))
+    return (day_code * 24 + F.col("hour")) * 2 + F.col("is_peak").cast("int")
+
+
+def _slot_number() -> Column:
+    return time_index() * domain.SLOTS_PER_HOUR + F.col("slot_index") % domain.SLOTS_PER_HOUR
+
 
+def _target() -> Column:
+    return on_grid(log_target(F.col("passengers")), TARGET_STEP)
 
-def _period(day_type: Column, hour: Column) -> Column:
+
+def _period(hour: Column) -> Column:
     """The hour in the working week, and 24 more at the weekend."""
-    return hour + F.when(clock.is_weekend(day_type, hour), 24).otherwise(0)
+    return hour + F.when(clock.is_weekend(F.col("day_type"), hour), 24).otherwise(0)
 
 
-def _fold(hour: Column) -> Column:
+def own_fold() -> Column:
     """Each fold has one day type of every hour, and every fifth hour of each day type."""
-    return (clock.day_code(F.col("day_type")) + hour) % _N_FOLDS
-
-
-def demand_cells(slots: DataFrame, is_holdout: Column | bool = False) -> DataFrame:
-    """Cells with `weight` slots, their mean target `label`, and `scatter` around that mean."""
-    target = _on_grid(log_target(F.col("passengers")))
-    rows = slots.withColumns({"target": target, "is_holdout": F.lit(is_holdout)})
-    return rows.groupBy(*CELL, "is_holdout").agg(
-        F.expr("count(*) AS weight"),
-        F.expr("sum(target) AS total"),
-        F.expr("sum(target) / count(*) AS label"),
-        F.expr("greatest(sum(target * target) - pow(sum(target), 2) / count(*), 0D) AS scatter"),
-    )
+    return (clock.day_code(F.col("day_type")) + F.col("hour")) % ALL_FOLDS
 
 
-def _mean_target(among: Column | bool = True) -> Column:
-    total, weight = (F.sum(F.when(F.lit(among), F.col(name))) for name in ("total", "weight"))
-    return total / weight
+def usual_demand(slots: DataFrame) -> Usual:
+    """The means of some observed slots. An unobserved time gets that of its hour, else of all."""
+    counts, totals = np.zeros((2, *_TIMES, domain.SLOTS_PER_HOUR))
+    found = slots.groupBy(_slot_number()).agg(F.count("*"), F.sum(_target()))
+    for number, *sums in found.collect():
+        counts.flat[number], totals.flat[number] = sums
 
+    means = [np.zeros(1)]
+    for merged in ((0, 1, 2, 3), (0, 2, 3), (2, 3), (3,), ()):
+        n, total = counts.sum(merged, keepdims=True), totals.sum(merged, keepdims=True)
+        mean = np.rint(total / np.maximum(n, 1) / TARGET_STEP) * TARGET_STEP
+        means.append(np.where(n > 0, mean, means[-1]))
+    return Usual(means[1].item(), means[-2].ravel().tolist(), means[-1].ravel().tolist())
 
-def _lead_of(day_type: str) -> Column:
-    """How far a day type's cells lie above the others of their group; null if either are absent."""
-    own = F.col("day_type") == day_type
-    return _on_grid(_mean_target(own) - _mean_target(~own))
 
+def demand_cells(slots: DataFrame, usual: Usual, is_holdout: Column | bool = False) -> DataFrame:
+    """Merge a line's slots with equal features into a *cell*, which trees predict only once.
 
-def _on_grid(value: Column) -> Column:
-    return F.rint(value / _TARGET_STEP) * _TARGET_STEP
+    It has its slots' `targets`, their number `n_slots`, and their sum `above` the usual demand.
+    """
+    return slots.groupBy(*CELL, "row_id", F.lit(is_holdout).alias("is_holdout")).agg(
+        F.sort_array(F.collect_list(_target())).alias("targets"),
+        F.count("*").alias("n_slots"),
+        F.sum(_target() - constant(usual.by_slot, "array<double>")[_slot_number()]).alias("above"),
+    )
 
 
-def time_index(day_type: Column, hour: Column, is_peak: Column) -> Column:
-    """A number below 240 for each combination of the features that are not the station's."""
-    return (clock.day_code(day_type) * 24 + hour) * 2 + is_peak.cast("int")
-
-
-def _above_usual(cells: DataFrame) -> DataFrame:
-    """The cells with `total` net of the mean target of all stations at their time."""
-    time = time_index(F.col("day_type"), F.col("hour"), F.col("is_peak"))
-    found = dict(cells.groupBy(time).agg(_on_grid(_mean_target())).collect())
-    usual = constant([found.get(index) for index in range(max(found) + 1)], "array<double>")
-    return cells.withColumn("total", F.col("total") - F.col("weight") * F.get(usual, time))
-
-
-def station_effects(cells: DataFrame) -> DataFrame:
-    """Each station's `ENCODED` columns: per fold, an effect for daytime, each hour and day."""
-    by_day = f"FILTER (WHERE period % 24 >= {domain.FIRST_HOUR})"
-    leads = (F.expr(f"float(avg(leads[{code}]) {by_day})") for code in range(_N_DAY_TYPES))
-    others = F.array_remove(F.sequence(F.lit(0), F.lit(_N_FOLDS - 1)), _fold(F.col("hour")))
-    folds = (
-        _above_usual(cells)
-        .withColumn("period", _period(F.col("day_type"), F.col("hour")))
-        .repartition("nlc")
-        .withColumn("fold", F.explode(others))
-        .groupBy("nlc", "fold", "period")
-        .agg(
-            _on_grid(_mean_target()).alias("effect"),
-            F.array(*map(_lead_of, domain.DAY_TYPES)).alias("leads"),
-        )
-        .groupBy("nlc", "fold")
-        .agg(
-            F.expr(f"avg(effect) {by_day} AS daytime"),
-            F.array(*leads).alias("days"),
-            F.expr("map_from_entries(collect_list((period, effect))) AS known"),
-        )
+def station_effects(cells: DataFrame, with_folds: bool = False) -> DataFrame:
+    """Each station's `ENCODED` columns, with the `fold` that they leave out or else `ALL_FOLDS`."""
+    left_out = F.sequence(F.lit(0 if with_folds else ALL_FOLDS), F.lit(ALL_FOLDS))
+    sums = [F.sum(name).alias(name) for name in ("above", "n_slots")]
+
+    def per_day_type(name: str) -> Column:
+        each = (F.expr(f"sum(if(day_type = '{day}', {name}, 0))") for day in domain.DAY_TYPES)
+        return F.array(*each).alias(f"{name}_by_day")
+
+    hours = cells.groupBy("nlc", "day_type", "hour").agg(*sums).repartition("nlc")
+    periods = (
+        hours.withColumn("fold", F.explode(F.array_remove(left_out, own_fold())))
+        .groupBy("nlc", "fold", _period(F.col("hour")).alias("period"))
+        .agg(*sums, per_day_type("above"), per_day_type("n_slots"))
     )
+    above, n_slots, by_day = F.col("above"), F.col("n_slots"), ~clock.is_night(F.col("period") % 24)
+
+    def toward_zero(total: Column, count: Column, among: Column, prior_slots: float) -> Column:
+        total, count = (F.sum(F.when(among, each).otherwise(0)) for each in (total, count))
+        return _as_effect(total / (count + prior_slots))
+
+    def lead(code: int) -> Column:
+        n_own = F.col("n_slots_by_day")[code]
+        excess = on_grid(F.col("above_by_day")[code] - n_own * above / n_slots, TARGET_STEP)
+        return toward_zero(excess, n_own, by_day & (n_own < n_slots), DAY_TYPE_PRIOR_SLOTS)
 
-    def effect_at(hour: Column) -> Column:
-        """An unobserved hour borrows from the same hour of other days, else from the whole day."""
-        code = F.pmod(F.col("fold") - hour, F.lit(_N_FOLDS))
-        period = _period(F.get(constant(domain.DAY_TYPES, "array<string>"), code), hour)
-        known = (F.try_element_at("known", each) for each in (period, (period + 24) % _PERIODS))
-        return F.coalesce(*known, "daytime").cast("float")
-
-    folds = folds.withColumn("hourly", F.transform(F.expr("sequence(0, 23)"), effect_at))
-    gathered = F.expr("map_from_entries(collect_list((fold, (daytime, hourly, days)))) AS folds")
-    each_fold = f"transform(sequence(0, {_N_FOLDS - 1}), f ->"
-    no_days = f"array_repeat(0F, {_N_DAY_TYPES})"
-    return folds.groupBy("nlc").agg(gathered).selectExpr(
-        "nlc",
-        f"{each_fold} float(folds[f].daytime)) AS daytime_effects",
-        f"flatten({each_fold} nvl(folds[f].hourly, array_repeat(0F, 24)))) AS hourly_effects",
-        f"flatten({each_fold} nvl(folds[f].days, {no_days}))) AS day_type_effects",
+    stations = periods.groupBy("nlc", "fold").agg(
+        toward_zero(above, n_slots, by_day, PRIOR_SLOTS).alias("daytime_effect"),
+        F.array(*map(lead, range(_N_DAY_TYPES))).alias("day_type_effects"),
+        F.expr("map_from_entries(collect_list((period, (above, n_slots, n_slots_by_day)))) known"),
     )
+    hourly = F.transform(F.expr(f"sequence(0, {_PERIODS - 1})"), _effect_in_period)
+    return stations.withColumn("hourly_effects", hourly).select("nlc", "fold", *ENCODED)
+
+
+def _as_effect(value: Column) -> Column:
+    return on_grid(value, EFFECT_STEP).cast("float")
+
+
+def _effect_in_period(period: Column) -> Column:
+    """An unobserved hour borrows from the same hour of other days, else from the whole day."""
+
+    def observed(period: Column) -> Column:
+        sums = F.try_element_at("known", period)
+        leads = F.zip_with(sums["n_slots_by_day"], "day_type_effects", lambda n, x: 1.0 * n * x)
+        leads = F.aggregate(leads, F.lit(0.0), lambda total, each: total + each)
+        rest = sums["above"] - F.when(clock.is_night(period % 24), 0.0).otherwise(leads)
+        return (rest + PRIOR_SLOTS * F.col("daytime_effect")) / (sums["n_slots"] + PRIOR_SLOTS)
+
+    own, other = observed(period), observed((period + 24) % _PERIODS)
+    return _as_effect(F.coalesce(own, other, "daytime_effect"))
 
 
 def hourly_effect(hour: Column) -> Column:
     """The effect of a row's station at an hour of the row's day type; 0 if it has none."""
-    return F.coalesce(F.get("hourly_effects", _fold(hour) * 24 + hour), F.lit(0.0))
+    return F.coalesce(F.get("hourly_effects", _period(hour)), F.lit(0.0))
 
 
-def daytime_effect(hour: Column) -> Column:
+def daytime_effect() -> Column:
     """Like `hourly_effect`, for the station's effect over the whole daytime."""
-    return F.coalesce(F.get("daytime_effects", _fold(hour)), F.lit(0.0))
+    return F.coalesce("daytime_effect", F.lit(0.0))
+
+
+def day_type_effect() -> Column:
+    """Like `hourly_effect`, for the lead of the row's day type by day."""
+    return F.coalesce(F.get("day_type_effects", clock.day_code(F.col("day_type"))), F.lit(0.0))
 
 
-def day_type_effect(hour: Column) -> Column:
-    """Like `hourly_effect`, for the lead of the row's day type over the station's similar days."""
-    place = _fold(hour) * _N_DAY_TYPES + clock.day_code(F.col("day_type"))
-    return F.coalesce(F.get("day_type_effects", place), F.lit(0.0))
+def whole_effect(hour: Column) -> Column:
+    """How far a row's station is expected to lie above the usual demand at an hour of its day."""
+    return hourly_effect(hour) + F.when(clock.is_night(hour), 0.0).otherwise(day_type_effect())
 
 
-def inputs() -> Column:
+def inputs(usual_by_time: list[float]) -> Column:
     """The array of inputs for rows that have the features and their station's `ENCODED` columns."""
     _, day_type, *numeric = feature_columns()
-    hour = F.col("hour")
-    station = hourly_effect(hour), daytime_effect(hour), day_type_effect(hour)
-    values = (*station, clock.day_code(day_type), *numeric)
-    return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values))
+    hour, half = F.col("hour"), _EXPECTED_STEP / 2
+    expected = F.get(constant(usual_by_time, "array<double>"), time_index()) + whole_effect(hour)
+    grids = (on_grid(expected + shift, _EXPECTED_STEP) - shift for shift in (0, half))
+    effects = hourly_effect(hour), day_type_effect(), daytime_effect()
+    values = (*grids, *effects, clock.day_code(day_type), *numeric)
+    return F.array(*(F.coalesce(value, F.lit(0)).cast("float") for value in values))

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload import domain
-from stationload.crowding.thresholds import STATION_DAY, hourly_means
+from stationload.crowding.thresholds import STATION_DAY, daytime_quartiles, hourly_means
 from stationload.demand.sheets import observed_slots, of_year, slot_time
 from stationload.functions import clock
 from stationload.functions.estimates import residual_columns
 from stationload.functions.levels import QUARTILES, crowding_level
 from stationload.functions.literals import constant
-from stationload.model.bundle import Bundle
+from stationload.model.bundle import Bundle, stored_prediction
 from stationload.model.encoding import ENCODED
 from stationload.model.features import STATION_FEATURES
 from stationload.operators.joins import lookup_join
+from stationload.operators.lineage import materialize
 
 RESIDUALS = ("actual", "predicted", "residual", "abs_residual", "rel_residual")
 
@@ -70,10 +71,22 @@ def observed_in(stretches: DataFrame) -> DataFrame:
 
 
 def model_residuals(lines: DataFrame, stations: DataFrame, bundle: Bundle) -> DataFrame:
-    """The test year's observed slots against a bundle's predictions, with the stations' names."""
-    encoded = stations.drop(*ENCODED).join(bundle.stations.select("nlc", *ENCODED), "nlc", "left")
-    predicted = bundle.predict(by_stretch(of_year(lines, domain.TEST_YEAR), encoded))
-    return with_residuals(observed_in(predicted), F.col("predicted"))
+    """The test year's observed slots against a bundle's predictions, with their stations' columns.
+
+    The trees run once per station and time. Lines or slot rows then look their prediction up.
+    """
+    stations = materialize(stations.drop(*ENCODED))
+    encoded = stations.join(bundle.stations.select("nlc", *ENCODED), "nlc", "left")
+    predicted = stations.join(bundle.outputs(encoded), "nlc")
+    own = of_year(lines, domain.TEST_YEAR).drop(*set(stations.columns) - {"nlc"})
+    rows = observed_slots(lookup_join(own, predicted, ["nlc"]))
+    return with_residuals(rows, stored_prediction()).drop("outputs")
+
+
+def with_earlier_quartiles(stations: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the daytime quartiles as known before the test year; null for a new station."""
+    quartiles = daytime_quartiles(of_year(lines, domain.TRAIN_YEAR))
+    return stations.join(quartiles.drop("n"), "nlc", "left")
 
 
 def at_times(stations: DataFrame, day_types: list[str], hours: list[int]) -> DataFrame:

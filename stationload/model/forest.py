@@ -1,100 +1,46 @@
-"""Fitted trees as a table of nodes.
+"""Boosted trees as one ordinary MLlib model, which is saved, loaded and applied in the JVM."""
 
-MLlib grows the trees, but its models can be neither cut at the best iteration nor continued. As a
-table they can, and they are saved like any other. The table's size depends on the parameters alone.
-"""
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationload.functions.literals import constant
-from stationload.sources import files
-from stationload.sources.scratch import new_folder
-from stationload.tasks import trees
-
 
-@dataclass(frozen=True)
-class Forest:
-    """Trees whose outputs add up. `nodes` are sorted by `tree` and `node`, both from 0.
+class Forest(NamedTuple):
+    """A constant `start` and the trees whose weighted outputs are added to it."""
 
-    A row goes `left` if its `input` is at most the `threshold`, and a leaf leads to itself. `value`
-    is a leaf's output, and `gain` is how much of the squared error a split removes.
-    """
-
-    nodes: pa.Table
+    start: float
+    model: GBTRegressionModel
 
     @property
     def n_trees(self) -> int:
         """How many trees there are."""
-        return self.nodes["tree"][-1].as_py() + 1
-
-    def first(self, n_trees: int) -> "Forest":
-        """The model as it was after some trees."""
-        return Forest(self.nodes.filter(pc.field("tree") < n_trees))
-
-    def followed_by(self, later: "Forest") -> "Forest":
-        """These trees and then some that were fitted to their residuals."""
-        renumbered = later.nodes.set_column(0, "tree", pc.add(later.nodes["tree"], self.n_trees))
-        return Forest(pa.concat_tables([self.nodes, renumbered.cast(self.nodes.schema)]))
-
-    def gains(self, n_inputs: int) -> np.ndarray:
-        """The error that the splits on each input remove."""
-        return np.bincount(self.nodes["input"], self.nodes["gain"], n_inputs)
-
-    def output(self, inputs: Column) -> Column:
-        """The sum of the trees for an array of inputs."""
-        nodes = self._arrays()
-        return F.arrow_udf(lambda batch: trees.estimate(nodes, batch), "double")(inputs)
-
-    def squared_errors(self, rows: DataFrame) -> list[float]:
-        """After each tree, the summed squared error on rows with `inputs`, `label` and `weight`."""
-        measure = partial(trees.squared_errors, nodes=self._arrays())
-        shares = rows.mapInArrow(measure, "tree bigint, error double")
-        # Decimals add up to the same in any order, so the best iteration never depends on timing.
-        totals = shares.groupBy("tree").agg(F.sum(F.col("error").cast("decimal(38, 18)")))
-        return [float(total) for _, total in sorted(totals.collect())]
-
-    def _arrays(self) -> dict[str, np.ndarray]:
-        needed = ("node", "input", "threshold", "left", "right", "value")
-        return {name: self.nodes[name].to_numpy() for name in needed}
-
-
-def read_forest(nodes: DataFrame) -> Forest:
-    """The forest whose nodes were stored as a table."""
-    return Forest(nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")]))
-
-
-def from_mllib(spark: SparkSession, model: GBTRegressionModel, first_step: float) -> Forest:
-    """The trees of a squared-error model, read from the form in which MLlib saves them.
-
-    MLlib adds its first tree in full; here it counts with `first_step`. The later trees are fitted
-    to the gradient, which is twice the residual, so their step is twice their weight.
-    """
-    is_first, weight = F.col("treeID") == 0, F.col("weight")
-    step = F.when(is_first, weight).otherwise(2 * weight)
-    full_gain = F.expr("greatest(gain, 0D) * impurityStats[0] / if(treeID = 0, 1, 4)")
-    weights = constant([first_step, *model.treeWeights[1:]], "array<double>")
-    folder = new_folder(spark, "trees")
-    try:
-        model.save(folder)
-        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        nodes = saved.withColumn("weight", F.get(weights, "treeID")).select(
-            F.expr("bigint(treeID) AS tree"),
-            F.expr("id AS node"),
-            F.expr("greatest(split.featureIndex, 0) AS input"),
-            F.expr("coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold"),
-            F.expr("if(leftChild < 0, id, leftChild) AS left"),
-            F.expr("if(leftChild < 0, id, rightChild) AS right"),
-            (weight * F.col("prediction")).alias("value"),
-            (step * (2 - step) * full_gain).alias("gain"),
-        )
-        return read_forest(nodes)
-    finally:
-        files.remove_own(spark, folder)
+        return self.model.getNumTrees
+
+    def with_output(self, rows: DataFrame, inputs: Column) -> DataFrame:
+        """Add the `prediction` for an array of inputs."""
+        scored = self.model.transform(with_features(rows, inputs)).drop("features")
+        return scored.withColumn("prediction", self.start + F.col("prediction"))
+
+
+def with_features(rows: DataFrame, inputs: Column) -> DataFrame:
+    """Add an array of inputs as the vector that MLlib reads."""
+    return rows.withColumn("features", array_to_vector(inputs))
+
+
+def chain(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float
+) -> GBTRegressionModel:
+    """One model of some trees, by the public JVM constructor for which PySpark has no wrapper."""
+    gateway = spark.sparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for place, tree in enumerate(trees):
+        members[place], weights[place] = tree._java_obj, float(weight)
+    name = f"trees_{uuid.uuid4().hex}"
+    return GBTRegressionModel(regression.GBTRegressionModel(name, members, weights))

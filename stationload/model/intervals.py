@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationload.functions.estimates import inverse_target, log_target, round_even
+from stationload.model.boosting import weight_share
 from stationload.model.bundle import Bundle
-from stationload.model.encoding import CELL, inputs
+from stationload.model.encoding import CELL
 from stationload.model.forecasts import by_stretch, observed_in
-from stationload.model.training import weight_share
 from stationload.operators.lineage import materialize, measure, stage
 
 LEVELS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -32,7 +32,7 @@ def prediction_intervals(lines: DataFrame, centre: Bundle) -> DataFrame:
     `centre` is the production bundle of the same lines.
     """
     stretches = centre.log_output(by_stretch(lines, centre.stations))
-    kept = (*CELL, "is_night", "prediction", "first_slot", "slots", inputs().alias("inputs"))
+    kept = (*CELL, "is_night", "prediction", "first_slot", "slots", centre.inputs().alias("inputs"))
     seed = centre.properties["parameters"]["seed"]
     stretches = _with_spread(stage(stretches.select(*kept)), seed)
 

@@ -112,8 +112,8 @@ def _sequences(lines: DataFrame, stations: DataFrame) -> DataFrame:
     inputs = {
         "day_code": clock.day_code(day_type),
         "is_working_day": clock.is_working_day(day_type).cast("double"),
-        "hourly": per_slot(encoding.hourly_effect),
-        "daytime": per_slot(encoding.daytime_effect),
+        "hourly": per_slot(encoding.whole_effect),
+        "daytime": per_slot(lambda _: encoding.daytime_effect()),
     }
     encoded = lookup_join(lines, stations.select("nlc", *encoding.ENCODED), ["nlc"])
     return encoded.withColumns(inputs).select("row_id", "survey_year", "day_type", "slots", *inputs)

@@ -1,33 +1,32 @@
-"""Fitting gradient-boosted trees to ln(1 + passengers) with Spark MLlib."""
+"""Training the demand models: early stopping on a holdout, and the refit on both years."""
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import partial
+from dataclasses import asdict, dataclass, fields, replace
+from functools import cached_property, partial
 from queue import SimpleQueue
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationload import domain
 from stationload.crowding.thresholds import daytime_quartiles
 from stationload.demand.sheets import observed_slots, of_year
 from stationload.functions.literals import constant_table
-from stationload.model import encoding
+from stationload.model import attribution, encoding
+from stationload.model.boosting import Booster, Iteration, TreeSettings
 from stationload.model.bundle import PRODUCTION, VALIDATION, Bundle
-from stationload.model.features import draw_holdout
-from stationload.model.forest import Forest, from_mllib
+from stationload.model.features import STATION_FEATURES, draw_holdout
+from stationload.model.forest import Forest
 from stationload.operators.concurrency import concurrently
 from stationload.operators.joins import Lookup
-from stationload.operators.lineage import materialize, measure
+from stationload.operators.lineage import materialize, materialize_all, measure
+from stationload.sources import store
 
 # Tuning candidates as (tree depth, learning rate).
 CANDIDATES = ((6, 0.08), (6, 0.16), (8, 0.08), (8, 0.16))
 
-_TARGET = ("label", "weight", "is_holdout")
 _CURVE_SCHEMA = """iteration int, n_fit bigint, n_holdout bigint,
     fit_rmse double, holdout_rmse double, is_best boolean"""
 _TRIALS_SCHEMA = """max_depth int, learning_rate double, n_fit bigint, n_holdout bigint,
@@ -35,29 +34,21 @@ _TRIALS_SCHEMA = """max_depth int, learning_rate double, n_fit bigint, n_holdout
 
 
 @dataclass(frozen=True)
-class Parameters:
-    """How the trees are grown. `max_trees` bounds the validation and the production model.
+class Parameters(TreeSettings):
+    """How the models are trained. `max_trees` bounds the validation and the production model.
 
-    Beyond its least size, the production model grows by `production_run` trees at a time. Bins
-    hold equally many rows, so with few `max_bins` the largest stations cannot be told apart.
+    Training that saves its progress loses fewer than `trees_per_run` trees when it is stopped.
     """
 
     max_trees: int = 800
-    learning_rate: float = 0.08
-    max_depth: int = 8
-    min_rows_per_leaf: int = 5
-    row_sampling: float = 0.85
-    feature_sampling: float = 0.85
-    seed: int = 42
     patience: int = 40
     holdout_percent: int = 15
     min_production_trees: int = 50
-    production_run: int = 20
-    max_bins: int = 256
+    trees_per_run: int = 25
 
     def __post_init__(self):
-        if self.production_run < 1:
-            raise ValueError("A run needs at least one tree")
+        if min(self.max_trees, self.min_production_trees, self.trees_per_run) < 1:
+            raise ValueError("A model and a run need at least one tree")
 
     def production_trees(self, best_iteration: int) -> int:
         """A tenth more trees than validation chose, since production learns from both years."""
@@ -75,77 +66,64 @@ Listener = Callable[[Progress], None]
 
 
 class TrainingSet:
-    """Encoded, weighted cells of some lines or slot rows, prepared once for many fits.
+    """The encoded cells of some lines or slot rows, prepared once for many fits.
 
     Their order and partitioning depend on the data alone, so equal data gives equal trees.
     """
 
     def __init__(self, lines: DataFrame, stations: DataFrame, is_holdout: Column | bool = False):
-        totals = {
-            f"{name}_{column}": F.expr(f"coalesce(sum(if({test}, {column}, 0)), 0)")
-            for name, test in (("fit", "NOT is_holdout"), ("holdout", "is_holdout"))
-            for column in ("weight", "scatter")
-        }
-        cells = encoding.demand_cells(observed_slots(lines), is_holdout)
-        cells, self._totals = measure(cells, n_cells=F.count("*"), **totals)
-        self.n_fit, self.n_holdout = self._totals["fit_weight"], self._totals["holdout_weight"]
+        slots = observed_slots(lines)
+        self.usual = encoding.usual_demand(slots.where(~F.lit(is_holdout)))
+        cells, counts = measure(
+            encoding.demand_cells(slots, self.usual, is_holdout),
+            n_cells=F.count("*"),
+            n_fit=F.expr("sum(if(is_holdout, 0, n_slots))"),
+            n_holdout=F.expr("sum(if(is_holdout, n_slots, 0))"),
+        )
+        self.n_fit, self.n_holdout = counts["n_fit"], counts["n_holdout"]
         if not self.n_fit:
             raise ValueError("There are no slots with passengers to learn from")
 
-        effects = encoding.station_effects(cells.where("NOT is_holdout"))
-        encoded = Lookup(stations.join(effects, "nlc", "left"))
-        self.stations = encoded.table
-        # A station has a few hundred cells at most, so there are no hot keys to look for.
+        effects = encoding.station_effects(cells.where("NOT is_holdout"), with_folds=True)
+        stations, effects = materialize_all(stations, effects)
+        for_all = effects.where(F.col("fold") == encoding.ALL_FOLDS).drop("fold")
+        self.stations = stations.join(for_all, "nlc", "left")
+
+        every_fold = F.explode(F.sequence(F.lit(0), F.lit(encoding.ALL_FOLDS))).alias("fold")
+        by_fold = stations.select("nlc", *STATION_FEATURES, every_fold)
+        encoded = Lookup(by_fold.join(effects, ["nlc", "fold"], "left"))
+        fold = F.when(F.col("is_holdout"), encoding.ALL_FOLDS).otherwise(encoding.own_fold())
+        ticket = F.xxhash64(*encoding.CELL, "row_id", "is_holdout").alias("ticket")
+        inputs = encoding.inputs(self.usual.by_time).alias("inputs")
         self.cells = materialize(
-            encoded.join(cells, ["nlc"], key_source=self.stations)
-            .select(*encoding.CELL, encoding.inputs().alias("inputs"), *_TARGET)
-            .repartition(_task_count(self._totals["n_cells"]), *encoding.CELL)
-            .sortWithinPartitions(*encoding.CELL, "is_holdout")
-            .select("inputs", *_TARGET)
+            encoded.join(cells.withColumn("fold", fold), ["nlc", "fold"])
+            .select(*encoding.CELL, ticket, inputs, "targets", "is_holdout")
+            .repartition(_task_count(counts["n_cells"]), "ticket")
+            .sortWithinPartitions("ticket")
         )
 
-    def grow(self, parameters: Parameters, n_trees: int, earlier: Forest | None = None) -> Forest:
-        """Grow some trees on the cells that are not held out, or add them to `earlier` ones.
-
-        MLlib takes a full step with the first tree of every fit. That is right only at the very
-        start, so the first of any added trees gets the same small step as all others.
-        """
-        spark, cells = self.cells.sparkSession, self.cells.where("NOT is_holdout")
-        if earlier:
-            residual = F.col("label") - earlier.output(F.col("inputs"))
-            cells = materialize(cells.withColumn("label", residual))
-        regressor = GBTRegressor(
-            weightCol="weight",
-            maxIter=n_trees,
-            stepSize=parameters.learning_rate,
-            maxDepth=parameters.max_depth,
-            maxBins=parameters.max_bins,
-            minWeightFractionPerNode=weight_share(parameters.min_rows_per_leaf, self.n_fit),
-            subsamplingRate=parameters.row_sampling,
-            featureSubsetStrategy=str(float(parameters.feature_sampling)),
-            seed=parameters.seed + (earlier.n_trees if earlier else 0),
-        )
-        grown = regressor.fit(cells.withColumn("features", array_to_vector(F.col("inputs"))))
-        if not earlier:
-            return from_mllib(spark, grown, first_step=1)
-        return earlier.followed_by(from_mllib(spark, grown, 2 * parameters.learning_rate))
+    def booster(self, parameters: Parameters, path: str | None = None) -> Booster:
+        """A booster that starts from the mean target, or from the trees saved at a path."""
+        shape = {field.name: getattr(parameters, field.name) for field in fields(TreeSettings)}
+        start, run = self.usual.overall, parameters.trees_per_run
+        return Booster(self.cells, start, TreeSettings(**shape), path, run)
 
-    def errors(self, trees: Forest, held_out: bool) -> list[float]:
+    def errors(self, iterations: Sequence[Iteration], held_out: bool) -> list[float]:
         """The root mean squared error per slot after each tree; of the fit if none is held out."""
-        name = "holdout" if held_out and self.n_holdout else "fit"
-        cells = self.cells.where(F.col("is_holdout") == (name == "holdout"))
-        within_cells, n_slots = self._totals[f"{name}_scatter"], self._totals[f"{name}_weight"]
-        return [math.sqrt((e + within_cells) / n_slots) for e in trees.squared_errors(cells)]
-
+        if held_out and self.n_holdout:
+            return [math.sqrt(each.holdout_error / self.n_holdout) for each in iterations]
+        return [math.sqrt(each.fit_error / self.n_fit) for each in iterations]
 
-def weight_share(n_rows: int, n_all: int) -> float:
-    """A least number of rows per leaf in MLlib's terms: a share of all weight, below a half."""
-    return min(max(n_rows - 0.5, 0) / n_all, 0.499)
+    @cached_property
+    def input_shares(self) -> attribution.Shares:
+        """How much of each input's variance, over the slots to learn from, each feature makes."""
+        cells, inputs = self.cells.where("NOT is_holdout"), F.col("inputs")
+        return attribution.variance_shares(cells, inputs, encoding.INPUT_SOURCES, F.size("targets"))
 
 
 def _task_count(n_cells: int) -> int:
     """Many small jobs follow, so tasks are small while they are few, and large after that."""
-    return max(2, min(math.ceil(n_cells / 20_000), 32), math.ceil(n_cells / 2_000_000))
+    return max(2, min(math.ceil(n_cells / 45_000), 32), math.ceil(n_cells / 2_000_000))
 
 
 def early_stop(errors: Sequence[float], patience: int) -> tuple[int, int | None]:
@@ -165,12 +143,18 @@ class Validation:
 
     data: TrainingSet
     parameters: Parameters
-    grown: Forest
-    holdout_errors: list[float]
+    trees: Forest
+    iterations: list[Iteration]
     best_iteration: int
 
+    @property
+    def holdout_errors(self) -> list[float]:
+        """The error that early stopping went by, for each iteration until the stop."""
+        return self.data.errors(self.iterations, held_out=True)
+
     def bundle(self) -> Bundle:
         """The trees up to the best iteration, ready to predict the test year."""
+        gains = zip(*(each.gains for each in self.iterations[: self.best_iteration + 1]))
         properties = {
             "model_version": VALIDATION,
             "trained_on_years": [domain.TRAIN_YEAR],
@@ -179,10 +163,13 @@ class Validation:
             "parameters": asdict(self.parameters),
             "n_fit": self.data.n_fit,
             "n_holdout": self.data.n_holdout,
-            "fit_errors": self.data.errors(self.grown, held_out=False),
+            "fit_errors": self.data.errors(self.iterations, held_out=False),
             "holdout_errors": self.holdout_errors,
+            "input_gains": dict(zip(encoding.INPUT_SOURCES, map(sum, gains))),
+            "input_shares": self.data.input_shares,
+            "usual_demand": self.data.usual.by_time,
         }
-        return Bundle(self.grown.first(self.best_iteration + 1), self.data.stations, properties)
+        return Bundle(self.trees, self.data.stations, properties)
 
 
 def learning_curve(validated: Bundle) -> DataFrame:
@@ -202,26 +189,26 @@ def validation_set(lines: DataFrame, stations: DataFrame, parameters: Parameters
 
 
 def validate(
-    data: TrainingSet, parameters: Parameters, listener: Listener | None = None
+    data: TrainingSet,
+    parameters: Parameters,
+    listener: Listener | None = None,
+    progress_folder: str | None = None,
 ) -> Validation:
     """Grow trees until the holdout has not improved for `patience` iterations, or the cap.
 
-    Trees are added in runs as long as the patience that is left, so hardly any is grown in vain.
-    A listener is told the `Progress` after each run.
+    A listener is told the `Progress` after each tree. With a folder, a stopped fit can be resumed.
     """
-    grown, n_trees = None, parameters.patience + 1
+    booster = data.booster(parameters, progress_folder and f"{progress_folder}/{VALIDATION}")
     while True:
-        room = parameters.max_trees - (grown.n_trees if grown else 0)
-        grown = data.grow(parameters, min(n_trees, room), grown)
-        errors = data.errors(grown, held_out=True)
+        errors = data.errors(booster.iterations[: parameters.max_trees], held_out=True)
         best, last = early_stop(errors, parameters.patience)
-        until_stop = best + parameters.patience + 1
-        progress = Progress(best, last is not None or grown.n_trees == parameters.max_trees)
+        progress = Progress(best, last is not None or len(errors) == parameters.max_trees)
         if listener:
             listener(progress)
         if progress.is_final:
-            return Validation(data, parameters, grown.first(until_stop), errors[:until_stop], best)
-        n_trees = max(until_stop - grown.n_trees, parameters.patience // 4)
+            until_stop = booster.iterations[: len(errors) if last is None else last + 1]
+            return Validation(data, parameters, booster.finish(best + 1), until_stop, best)
+        booster.grow()
 
 
 def fit_production(
@@ -229,12 +216,13 @@ def fit_production(
     stations: DataFrame,
     parameters: Parameters,
     best_iteration: Callable[[Listener], int] | None = None,
+    progress_folder: str | None = None,
 ) -> Bundle:
     """Refit on both years without early stopping, and add the stations' daytime quartiles.
 
     `best_iteration` gives the validation's result. By default it is a new validation fit, or 0 if
     there is nothing to hold out. While it runs, production grows as far as the progress told to the
-    listener justifies. The runs have fixed bounds, so the trees depend on the result alone.
+    listener justifies. With a folder, a stopped refit goes on from its last saved run of trees.
     """
     news = SimpleQueue()
 
@@ -242,20 +230,28 @@ def fit_production(
         if not draw_holdout(lines, parameters.holdout_percent, parameters.seed).size:
             return 0
         data = validation_set(lines, stations, parameters)
-        return validate(data, parameters, listener).best_iteration
+        return validate(data, parameters, listener, progress_folder).best_iteration
 
     def lead() -> None:
-        best = 0
         try:
-            best = (best_iteration or validate_anew)(news.put)
-        finally:
-            # Also after a failure, or production would wait for ever.
-            news.put(Progress(best, is_final=True))
+            news.put(Progress((best_iteration or validate_anew)(news.put), is_final=True))
+        except BaseException as failure:
+            news.put(failure)
+            raise
 
     def follow() -> tuple[TrainingSet, Forest]:
         quartiles = daytime_quartiles(lines).drop("n")
         data = TrainingSet(lines, stations.join(quartiles, "nlc", "left"))
-        return data, _grow_production(data, parameters, news.get)
+        booster = data.booster(parameters, progress_folder and f"{progress_folder}/{PRODUCTION}")
+        known = Progress(best_iteration=0, is_final=False)
+        while isinstance(known, Progress):
+            n_trees = parameters.production_trees(known.best_iteration)
+            while len(booster.trees) < n_trees:
+                booster.grow()
+            if known.is_final:
+                return data, booster.finish(n_trees)
+            known = news.get()
+        raise known
 
     _, (data, trees) = concurrently(lines.sparkSession, lead, follow)
     properties = {
@@ -263,24 +259,16 @@ def fit_production(
         "trained_on_years": list(domain.FACT_YEARS),
         "trees_used": trees.n_trees,
         "parameters": asdict(parameters),
+        "usual_demand": data.usual.by_time,
     }
     return Bundle(trees, data.stations, properties)
 
 
-def _grow_production(
-    data: TrainingSet, parameters: Parameters, wait: Callable[[], Progress]
-) -> Forest:
-    """Add each run as soon as all of it is sure to be needed. Only the last may be shorter."""
-    known = Progress(best_iteration=0, is_final=False)
-    trees = data.grow(parameters, parameters.production_trees(known.best_iteration))
-    while True:
-        n_missing = parameters.production_trees(known.best_iteration) - trees.n_trees
-        if n_missing < parameters.production_run and not known.is_final:
-            known = wait()
-        elif n_missing > 0:
-            trees = data.grow(parameters, min(n_missing, parameters.production_run), trees)
-        else:
-            return trees
+def forget_progress(spark: SparkSession, progress_folder: str) -> None:
+    """Mark the saved runs of a finished training as superseded, so that they can be cleaned up."""
+    for version in (VALIDATION, PRODUCTION):
+        if store.latest(spark, path := f"{progress_folder}/{version}").parts:
+            store.replacement(spark, path).commit()
 
 
 def tune(

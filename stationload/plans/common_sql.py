@@ -28,6 +28,14 @@ _FIRST = "WHERE nlc IS NOT NULL QUALIFY row_number() OVER (PARTITION BY nlc ORDE
 _CELLS = f"[{', '.join(SLOT_COLUMNS)}]"
 
 
+def level_of(value: str) -> str:
+    """SQL for a value's crowding level by a row's quartiles, or else by fixed cuts."""
+    return f"""
+        CASE WHEN p25 > 0 OR p50 > 0 OR p75 > 0 THEN {BY_QUARTILES.replace("typical", value)}
+             WHEN {value} < 5 THEN 'Bajo' WHEN {value} < 20 THEN 'Medio'
+             WHEN {value} < 80 THEN 'Alto' ELSE 'Saturado' END"""
+
+
 def _true_flags(flags: tuple[str, ...]) -> str:
     return " + ".join(f"({flag} IS TRUE)::INT" for flag in flags)
 
@@ -82,10 +90,7 @@ _VIEWS = {
                quantile_cont(passengers, 0.5) AS p50, quantile_cont(passengers, 0.75) AS p75
         FROM v_demand WHERE hour >= 5 GROUP BY nlc""",
     "v_typical": f"""
-        SELECT nlc, day_type, hour, typical,
-               CASE WHEN p25 > 0 OR p50 > 0 OR p75 > 0 THEN {BY_QUARTILES}
-                    WHEN typical < 5 THEN 'Bajo' WHEN typical < 20 THEN 'Medio'
-                    WHEN typical < 80 THEN 'Alto' ELSE 'Saturado' END AS crowding_level,
+        SELECT nlc, day_type, hour, typical, {level_of("typical")} AS crowding_level,
                {BY_QUARTILES} AS bundle_level
         FROM (SELECT nlc, day_type, hour, avg(passengers) AS typical FROM v_demand
               WHERE survey_year = 2024 AND passengers IS NOT NULL GROUP BY ALL)

@@ -10,15 +10,26 @@ import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationload.demand.inputs import DEFINITION_TABLES, Inputs
+from stationload.demand.sheets import observed_slots
+from stationload.domain import DAY_TYPES
 from stationload.functions.literals import constant_table
 from stationload.jobs import train
-from stationload.model import clusters, evaluation, features, intervals, sequence, training
+from stationload.model import (
+    clusters,
+    encoding,
+    evaluation,
+    features,
+    intervals,
+    sequence,
+    training,
+)
 from stationload.model.bundle import PRODUCTION, VALIDATION, Bundle, SavedBundle, load_bundle
-from stationload.model.forecasts import RESIDUALS, model_residuals
+from stationload.model.forecasts import RESIDUALS, at_times, model_residuals, with_earlier_quartiles
 from stationload.model.training import Listener
-from stationload.plans.common_sql import DAY_LIST, statement
+from stationload.plans.common_sql import DAY_LIST, LEVEL_LIST, level_of, statement
 from stationload.plans.preparation import stored_fact
 from stationload.sources import store
 from stationload.sources.scratch import application_folder
@@ -98,6 +109,61 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.holdout_split(Inputs(spark, data_dir).lines)
 
 
+def station_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the production model encodes each station: its log demand above the usual one."""
+    slots = observed_slots(Inputs(spark, data_dir).spread_lines)
+    effects = encoding.station_effects(encoding.demand_cells(slots, encoding.usual_demand(slots)))
+    return at_times(effects, list(DAY_TYPES), list(range(24))).select(
+        *("nlc", "day_type", "hour"),
+        encoding.daytime_effect().alias("daytime_effect"),
+        encoding.hourly_effect(F.col("hour")).alias("hourly_effect"),
+        encoding.day_type_effect().alias("day_type_effect"),
+    )
+
+
+def _rounded_sql(value: str, step: float) -> str:
+    return f"round_even(({value}) / {step}::DOUBLE, 0) * {step}::DOUBLE"
+
+
+_PERIOD_SQL = "hour + 24 * (day_type IN ('SAT', if(hour < 5, 'FRI', 'SUN')))::INT"
+_FINE, _COARSE = encoding.TARGET_STEP, encoding.EFFECT_STEP
+STATION_EFFECTS_SQL = statement(f"""
+    WITH slots AS (
+        SELECT nlc, day_type, hour, {_PERIOD_SQL} AS period,
+               y - {_rounded_sql("avg(y) OVER (PARTITION BY day_type, slot)", _FINE)} AS above
+        FROM (SELECT *, {_rounded_sql("ln(1 + passengers)", _FINE)} AS y FROM v_demand)
+        WHERE y IS NOT NULL),
+    hours AS (
+        SELECT *, sum(n) OVER alike AS n_alike, sum(above) OVER alike AS above_alike
+        FROM (SELECT * EXCLUDE (above), count(*) AS n, sum(above) AS above FROM slots GROUP BY ALL)
+        WINDOW alike AS (PARTITION BY nlc, period)),
+    daytime AS (
+        SELECT nlc, sum(if(hour < 5, 0, above)) / (sum(if(hour < 5, 0, n)) + 0.25) AS shrunk,
+               {_rounded_sql("shrunk", _COARSE)} AS daytime_effect
+        FROM hours GROUP BY nlc),
+    leads AS (
+        SELECT nlc, day_type,
+               sum({_rounded_sql("above - n * above_alike / n_alike", _FINE)}) AS excess,
+               {_rounded_sql("excess / (sum(n) + 4)", _COARSE)} AS lead
+        FROM hours WHERE hour >= 5 AND n < n_alike GROUP BY nlc, day_type),
+    periods AS (
+        SELECT nlc, period,
+               (sum(above - if(hour < 5, 0, n * coalesce(lead, 0))) + 0.25 * daytime_effect)
+                   / (sum(n) + 0.25) AS effect
+        FROM hours JOIN daytime USING (nlc) LEFT JOIN leads USING (nlc, day_type)
+        GROUP BY nlc, period, daytime_effect)
+    SELECT nlc, day_type, hour::INT AS hour, daytime_effect,
+           {_rounded_sql("coalesce(effect, borrowed, daytime_effect)", _COARSE)} AS hourly_effect,
+           coalesce(lead, 0) AS day_type_effect
+    FROM (SELECT *, {_PERIOD_SQL} AS period
+          FROM (SELECT *, unnest(range(24)) AS hour
+                FROM (SELECT *, unnest({DAY_LIST}) AS day_type FROM daytime)))
+    LEFT JOIN leads USING (nlc, day_type) LEFT JOIN periods USING (nlc, period)
+    LEFT JOIN (SELECT nlc, (period + 24) % 48 AS period, effect AS borrowed FROM periods)
+        USING (nlc, period)
+""")
+
+
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, train and save both models with a report, and return the 2024 metrics."""
     inputs = Inputs(spark, data_dir)
@@ -123,6 +189,18 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return constant_table(spark, rows, schema)
 
 
+def input_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the importances come from: each input of the trees, shared among its features."""
+    bundle = _loaded(Inputs(spark, data_dir), VALIDATION)
+    rows = (
+        (name, feature, bundle.properties["input_shares"][name][feature], importance)
+        for name, credits in bundle.credits().items()
+        for feature, importance in credits.items()
+    )
+    schema = "input string, feature string, share double, importance double"
+    return constant_table(spark, rows, schema)
+
+
 def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree depths and learning rates compared on the holdout, without touching the test year."""
     inputs, parameters = Inputs(spark, data_dir), session_parameters(spark)
@@ -136,6 +214,35 @@ def score_test_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return residuals.select("row_id", "slot", "nlc", "day_type", "hour", "is_peak", *RESIDUALS)
 
 
+def crowding_level_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the validation model gives the right level on 2024, and which ones it confuses."""
+    inputs = Inputs(spark, data_dir)
+    stations = with_earlier_quartiles(inputs.stations, inputs.lines)
+    residuals = model_residuals(inputs.spread_lines, stations, _loaded(inputs, VALIDATION))
+    return evaluation.level_confusion(residuals)
+
+
+# Over a table `scored` with the rows of `score_test_year`.
+LEVEL_CONFUSION_SQL = statement(f"""
+    SELECT stratum, actual_level, count(given) AS n,
+           count(*) FILTER (given = 'Bajo') AS n_bajo, count(*) FILTER (given = 'Medio') AS n_medio,
+           count(*) FILTER (given = 'Alto') AS n_alto,
+           count(*) FILTER (given = 'Saturado') AS n_saturado,
+           avg((given = actual_level)::INT) AS hit_rate
+    FROM (SELECT *, unnest({LEVEL_LIST}) AS actual_level
+          FROM unnest(['global', 'diurno', 'nocturno']) AS strata(stratum))
+    LEFT JOIN (
+        SELECT unnest(['global', if(hour < 5, 'nocturno', 'diurno')]) AS stratum,
+               {level_of("actual")} AS actual_level, {level_of("predicted")} AS given
+        FROM scored LEFT JOIN (
+            SELECT nlc, quantile_cont(passengers, 0.25) AS p25, median(passengers) AS p50,
+                   quantile_cont(passengers, 0.75) AS p75
+            FROM v_demand WHERE survey_year = 2023 AND hour >= 5 GROUP BY nlc) USING (nlc))
+        USING (stratum, actual_level)
+    GROUP BY ALL
+""")
+
+
 def diagnose_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the saved validation model errs: by hour, day type, station and at hubs in the peak."""
     inputs = Inputs(spark, data_dir)

@@ -4,7 +4,8 @@ import pytest
 
 from stationload.demand.inputs import Inputs
 from stationload.model.bundle import PRODUCTION, load_bundle
-from stationload.plans import modelling
+from stationload.plans import backtest, modelling
+from tests.compare import run_sql
 
 
 @pytest.fixture(scope="module")
@@ -24,8 +25,10 @@ def test_the_curve_ends_forty_iterations_after_its_best(curve, by_day):
 
 
 def test_the_trees_after_the_first_do_much_of_the_work(curve):
-    assert curve.fit_rmse.is_monotonic_decreasing
-    assert curve.holdout_rmse.min() < 0.9 * curve.holdout_rmse[0]
+    # A late tree may lose a trifle more on the undrawn slots than it gains on the drawn ones.
+    assert curve.fit_rmse[::10].is_monotonic_decreasing and curve.fit_rmse.diff().max() < 1e-3
+    assert curve.fit_rmse[1] / curve.fit_rmse[0] == pytest.approx(0.92, abs=0.01)
+    assert curve.holdout_rmse.min() < 0.3 * curve.holdout_rmse[0]
 
 
 def test_production_has_a_tenth_more_trees_and_fifty_at_least(spark, sample_dir, by_day):
@@ -36,3 +39,8 @@ def test_production_has_a_tenth_more_trees_and_fifty_at_least(spark, sample_dir,
 
 def test_the_trees_are_far_better_than_the_mean_of_all_stations(by_day, daytime_bar):
     assert by_day.mae < daytime_bar / 2
+
+
+def test_the_trees_are_no_worse_than_the_last_year_forecast(by_day, sample_dir):
+    last_year = run_sql(backtest.BASELINE_METRICS_SQL, sample_dir).to_pandas().set_index("stratum")
+    assert by_day.mae <= last_year.mae["diurno"]

@@ -12,7 +12,7 @@ from stationload.operators.joins import lookup_join
 from stationload.operators.lineage import measure
 from stationload.operators.ranking import number_rows
 from stationload.sources import store
-from stationload.tasks import copying, links, recurrent, trees, xlsx
+from stationload.tasks import copying, links, recurrent, xlsx
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -55,7 +55,8 @@ def test_stored_rows_are_written_once(rows, tmp_path):
 
 
 def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
-    functions = (copying.copy_files, links.to_stars, recurrent.assess, trees.estimate, xlsx.decode)
+    functions = (copying.copy_files, links.to_stars, recurrent.assess, xlsx.decode)
+    functions += (copying.list_folders, copying.read_files)
     load = "import pickle, sys; sys.modules['stationload'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps(functions)
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)

@@ -13,6 +13,7 @@ from stationload.model.training import Parameters
 from stationload.sources import landing, workbooks
 from tests.builders import call, entries_sheet, frame, published, sheet_row, workbook, write_tables
 from tests.compare import rows_of
+from tests.plans import executed_plans
 
 MANIFEST = [
     {"file_name": "twt.xlsx", "survey_year": 2024, "day_type": "TWT", "is_required": True},
@@ -80,8 +81,11 @@ def test_renamed_headers_fill_their_columns(files, manifest, tmp_path):
 
 
 def test_forecasts_come_from_what_the_networks_have_delivered(spark, files, manifest, tmp_path):
-    headers, quick = workbooks.with_renamed(RENAMED), Parameters(max_trees=2)
-    stored = forecast.forecast_from_workbooks(files, manifest, str(tmp_path), quick, headers)
+    headers, quick = workbooks.with_renamed(RENAMED), Parameters(max_trees=2, learning_rate=1)
+    with executed_plans(spark) as plans:
+        stored = forecast.forecast_from_workbooks(files, manifest, str(tmp_path), quick, headers)
+    assert not any("binaryFile" in plan for plan in plans)
+    assert stored.properties["timeless_slots"] == 0
     assert stored.read().count() == 2 * 120
     at_nine = stored.read().where("hour = 9 AND day_type IN ('MON', 'TWT')")
     assert rows_of(at_nine, "nlc", "day_type", "n", "measured", "p50", "predicted") == [
@@ -97,6 +101,15 @@ def test_forecasts_come_from_what_the_networks_have_delivered(spark, files, mani
     assert answer.first().estimate == 1000
 
 
+def test_slots_without_a_time_of_day_are_reported_and_not_learned_from(spark, manifest, tmp_path):
+    sheet = entries_sheet([sheet_row(1, 7, 2.0)], (*SLOT_LABELS[:-1], "2500-2515"))
+    content = workbook({workbooks.ENTRIES_SHEET: sheet})
+    files = frame(spark, "landing_files", [published("a/2024/twt.xlsx", content)])
+    rows = prepare.prepare_from_workbooks(files, manifest, str(tmp_path)).read()
+    assert rows_of(prepare.timeless_slots(rows)) == [("a", "a/2024/twt.xlsx", "2500-2515", 1, 2.0)]
+    assert prepare.in_reading_order(rows).count() == 95
+
+
 def test_no_passengers_give_no_forecasts(files, manifest, tmp_path):
     stored = forecast.forecast_from_workbooks(files.limit(0), manifest, str(tmp_path))
     assert stored.read().isEmpty()

@@ -2,32 +2,35 @@
 
 from dataclasses import replace
 from functools import partial
+from itertools import product
 from pathlib import Path
 from queue import SimpleQueue
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from stationload.demand.inputs import Inputs
 from stationload.demand.sheets import observed_slots, of_year
+from stationload.demand.stored import open_fact
 from stationload.functions.literals import constant_table
 from stationload.jobs import prepare, score, train
 from stationload.jobs.report import diagnose_model
 from stationload.model import encoding, evaluation, features, forecasts, training
+from stationload.model.boosting import Booster
 from stationload.model.bundle import PRODUCTION, VALIDATION, load_bundle
-from stationload.model.forest import from_mllib
 from stationload.model.intervals import LEVELS, prediction_intervals
 from stationload.model.sequence import Network
 from stationload.operators.concurrency import concurrently
 from stationload.plans.common_sql import statement
+from stationload.sources import store
 from stationload.tasks import recurrent
 from tests.builders import sheet_row, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.plans import executed_plans
 
-QUICK = training.Parameters(max_trees=4)
+# Long steps, so that a few trees make a usable model.
+QUICK = training.Parameters(max_trees=4, learning_rate=0.7)
 
 
 @pytest.fixture(scope="module")
@@ -84,15 +87,17 @@ def test_the_learning_curve_is_the_error_of_single_slots(inputs, validation):
     assert list(curve.iteration) == [0, 1, 2, 3] and curve.fit_rmse.is_monotonic_decreasing
     assert list(curve.iteration[curve.is_best]) == [curve.holdout_rmse.idxmin()]
 
-    after_two_trees = replace(validation, best_iteration=1).bundle()
+    bundle, last = validation.bundle(), validation.best_iteration
+    figures = ("count(*)", "sqrt(avg(pow(log1p(passengers) - prediction, 2)))")
     slots = observed_slots(of_year(inputs.lines, 2023))
-    slots = after_two_trees.log_output(slots.join(after_two_trees.stations, "nlc"))
-    measured = slots.groupBy(features.draw_holdout(inputs.lines).chosen).agg(
-        F.count("*"), F.expr("sqrt(avg(pow(log1p(passengers) - prediction, 2)))")
-    )
-    assert rows_of(measured) == [
-        (False, curve.n_fit[1], pytest.approx(curve.fit_rmse[1])),
-        (True, curve.n_holdout[1], pytest.approx(curve.holdout_rmse[1])),
+    is_holdout = features.draw_holdout(inputs.lines).chosen
+    held_out = bundle.log_output(slots.where(is_holdout).join(bundle.stations, "nlc"))
+    learned = validation.data.cells.where("NOT is_holdout").select(*encoding.CELL, "inputs")
+    learned = slots.where(~is_holdout).join(learned.distinct(), list(encoding.CELL))
+    learned = bundle.trees.with_output(learned, F.col("inputs"))
+    assert [tuple(rows.selectExpr(*figures).first()) for rows in (learned, held_out)] == [
+        (curve.n_fit[last], pytest.approx(curve.fit_rmse[last])),
+        (curve.n_holdout[last], pytest.approx(curve.holdout_rmse[last])),
     ]
 
 
@@ -128,26 +133,52 @@ def test_training_stops_early_on_noise_and_the_cut_model_can_be_saved(spark, tmp
 def test_production_follows_validation_and_gets_the_same_trees(spark, tmp_path, monkeypatch):
     rows = [sheet_row(i, 100 + i, 2.0**i, survey_year=2023) for i in range(8)]
     source = Inputs(spark, write_tables(tmp_path, station_entries=rows))
-    parameters = training.Parameters(max_depth=2, min_production_trees=1, production_run=2)
+    parameters = training.Parameters(max_depth=2, min_production_trees=1)
     fit = partial(training.fit_production, source.lines, source.stations, parameters)
-    grow, runs = training.TrainingSet.grow, SimpleQueue()
+    grow, begun = Booster.grow, SimpleQueue()
 
-    def watched(data, parameters, n_trees, earlier=None):
-        runs.put(n_trees)
-        return grow(data, parameters, n_trees, earlier)
+    def watched(booster):
+        begun.put(len(booster.trees))
+        grow(booster)
 
     def stop_only_once_production_has_gone_on(listener):
-        listener(training.Progress(4, is_final=False))
-        assert [runs.get(timeout=120), runs.get(timeout=120)] == [1, 2]
-        return 6
+        listener(training.Progress(3, is_final=False))
+        assert [begun.get(timeout=120) for _ in range(3)] == [0, 1, 2]
+        return 5
 
-    monkeypatch.setattr(training.TrainingSet, "grow", watched)
-    early, late = fit(stop_only_once_production_has_gone_on).trees, fit(lambda listener: 6).trees
-    assert early.n_trees == 6 and early.nodes.equals(late.nodes)
+    monkeypatch.setattr(Booster, "grow", watched)
+    early, late = fit(stop_only_once_production_has_gone_on), fit(lambda listener: 5)
+    assert early.trees.n_trees == 5 and splits_and_leaves(early) == splits_and_leaves(late)
     with pytest.raises(ZeroDivisionError):
         fit(lambda listener: 1 // 0)
 
 
+def splits_and_leaves(bundle) -> list[str]:
+    return bundle.trees.model.toDebugString.splitlines()[1:]
+
+
+def test_a_stopped_training_job_goes_on_to_the_same_models(spark, run, tmp_path, monkeypatch):
+    start = partial(train.train_models, spark, f"{run}/fact", str(tmp_path))
+    grow, begun, stop_at = Booster.grow, [], 3
+
+    def watched(booster):
+        if len(booster.trees) == stop_at:
+            raise InterruptedError
+        begun.append(len(booster.trees))
+        grow(booster)
+
+    monkeypatch.setattr(Booster, "grow", watched)
+    with pytest.raises(InterruptedError):
+        start(replace(QUICK, trees_per_run=2))
+    begun, stop_at = [], None
+    start(replace(QUICK, trees_per_run=2))
+    assert sorted(begun) == [2, 2, 3, 3]
+    for version in (VALIDATION, PRODUCTION):
+        resumed, direct = (load_bundle(spark, f"{at}/{version}", version) for at in (tmp_path, run))
+        assert splits_and_leaves(resumed) == splits_and_leaves(direct)
+        assert len(store.latest(spark, f"{tmp_path}/{train.PROGRESS}/{version}").superseded()) == 2
+
+
 def test_the_station_ranks_first_where_only_its_size_varies(spark, tmp_path):
     rows = [sheet_row(i, 100 + i, 2.0**i, survey_year=2023) for i in range(8)]
     sized = Inputs(spark, write_tables(tmp_path, station_entries=rows))
@@ -156,46 +187,14 @@ def test_the_station_ranks_first_where_only_its_size_varies(spark, tmp_path):
     assert first == "nlc" and share > 0.95
 
 
-def test_an_effect_never_holds_the_target_that_it_is_fitted_to(spark, tmp_path):
-    spiked = [1.0] * 12 + [999.0] * 4 + [1.0] * 80
-    rows = [sheet_row(1, 7, spiked), *(sheet_row(i, i, 1.0) for i in range(10, 20))]
-    rows += [row | {"day_type": "MON"} for row in [sheet_row(2, 7, 1.0), *rows[1:]]]
-    tables = Inputs(spark, write_tables(tmp_path, station_entries=rows))
-    station = training.TrainingSet(tables.lines, tables.stations).stations.where("nlc = 7")
-    at_eight = forecasts.at_times(station, ["MON", "TWT"], [8])
-    effects = dict(at_eight.select("day_type", encoding.hourly_effect(F.col("hour"))).collect())
-    assert effects == {"TWT": 0, "MON": pytest.approx(np.log(500) * 10 / 11)}
-
-
-def test_a_day_type_s_effect_is_its_lead_at_the_other_hours(spark, tmp_path):
-    spiked = [7.0] * 12 + [999.0] * 4 + [7.0] * 80
-    lines = [(7, "SAT", spiked), (7, "SUN", 1.0), (7, "MON", 50.0)]
-    lines += [(8, day_type, 1.0) for day_type in ("SAT", "SUN", "MON")]
-    rows = [sheet_row(i, nlc, slots, day_type=day) for i, (nlc, day, slots) in enumerate(lines)]
-    tables = Inputs(spark, write_tables(tmp_path, station_entries=rows))
-    station = training.TrainingSet(tables.lines, tables.stations).stations.where("nlc = 7")
-    at_eight = forecasts.at_times(station, ["SAT", "MON"], [8])
-    effects = dict(at_eight.select("day_type", encoding.day_type_effect(F.col("hour"))).collect())
-    # Half of ln(8 / 2) goes to the mean of both stations. Monday has no other working day to lead.
-    assert effects == {"SAT": pytest.approx(np.log(2)), "MON": 0}
-
-
-def test_added_trees_leave_the_earlier_ones_alone_and_go_on_learning(validation):
-    longer = validation.data.grow(QUICK, 2, earlier=validation.grown)
-    errors = validation.data.errors(longer, held_out=True)
-    assert errors[:4] == validation.holdout_errors and errors[3] > errors[4] > errors[5]
-
-
-def test_a_forest_predicts_like_mllib_and_its_gains_are_the_error_removed(spark, validation):
-    cells = validation.data.cells.withColumn("features", array_to_vector(F.col("inputs")))
-    model = GBTRegressor(maxIter=3, maxDepth=4, weightCol="weight").fit(cells)
-    forest = from_mllib(spark, model, first_step=1)
-    rows = model.transform(cells).withColumn("own", forest.output(F.col("inputs")))
-    rows = rows.drop("features").toPandas()
-    np.testing.assert_allclose(rows.own, rows.prediction, atol=1e-12)
-    at_first = (rows.weight * (rows.label - np.average(rows.label, weights=rows.weight)) ** 2).sum()
-    left = forest.squared_errors(validation.data.cells)[-1]
-    assert forest.gains(len(encoding.INPUT_SOURCES)).sum() == pytest.approx(at_first - left)
+def test_slot_rows_are_scored_in_the_jvm_without_moving_them(spark, run, residuals):
+    fact = open_fact(spark, f"{run}/fact")
+    bundle = load_bundle(spark, f"{run}/{VALIDATION}", VALIDATION)
+    with executed_plans(spark) as plans:
+        scored = forecasts.model_residuals(fact.slots(), fact.stations(), bundle)
+        assert_same_rows(scored.select(residuals.column_names), residuals)
+    assert not any("Python" in plan or "InArrow" in plan for plan in plans)
+    assert "Exchange hashpartitioning" not in plans[-1]
 
 
 def test_training_on_nothing_fails_clearly(spark, empty_dir):
@@ -205,9 +204,9 @@ def test_training_on_nothing_fails_clearly(spark, empty_dir):
 
 
 def test_tuning_agrees_with_the_default_fit(validation):
-    trials = training.tune(validation.data, QUICK).toPandas()
+    trials = training.tune(validation.data, QUICK, list(product((6, 8), (0.3, 0.7)))).toPandas()
     trials = trials.set_index(["max_depth", "learning_rate"])
-    assert trials.holdout_rmse[8, 0.08] == pytest.approx(min(validation.holdout_errors))
+    assert trials.holdout_rmse[8, 0.7] == pytest.approx(min(validation.holdout_errors))
     assert len(trials) == 4 and list(trials.index[trials.is_best]) == [trials.holdout_rmse.idxmin()]
 
 

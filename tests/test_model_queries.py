@@ -91,6 +91,12 @@ def test_the_diagnoses_are_those_of_the_scored_rows(run, scored, odd_dir):
     assert_same_rows(hours, run_sql(sql, odd_dir, scored=scored))
 
 
+def test_the_levels_are_those_of_the_scored_rows(run, scored, odd_dir):
+    expected = run_sql(modelling.LEVEL_CONFUSION_SQL, odd_dir, scored=scored)
+    assert expected.num_rows == 12 and np.sum(expected["n"]) == 2 * scored.num_rows
+    assert_same_rows(run(modelling.crowding_level_backtest), expected)
+
+
 def test_every_way_of_asking_gets_the_answer_of_the_grid(run):
     answer = ("nlc", "day_type", "hour", "estimate", "crowding_level")
     grid = run(serving.production_forecast_grid).selectExpr("*", "bround(predicted, 1) AS estimate")
