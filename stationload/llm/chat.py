@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationload.llm.columns import total_before
-from stationload.operators.joins import Lookup
+from stationload.llm.conversations import conversation_key, split_by_length, with_places
 from stationload.operators.lineage import stage
-from stationload.operators.ranking import number_rows
 
 _PART = ["conversation", "part"]
-_ORDER = ["turn", "digest"]
+_ORDER = ["unnumbered", "turn", "digest"]
 
 
 @dataclass(frozen=True)
@@ -25,12 +24,21 @@ class Template:
     """A turn is `opening`, role, `after_role`, text and `closing`; by default in ChatML.
 
     The text and closing of the turns of `trained_role` are what a model should learn to write.
+    Where a logged role or text holds an opening or a closing, its first character becomes
+    `stand_in`, so that nobody can forge a turn by typing the template.
     """
 
     opening: str = "<|im_start|>"
     after_role: str = "\n"
     closing: str = "<|im_end|>\n"
     trained_role: str = "assistant"
+    stand_in: str = "\N{REPLACEMENT CHARACTER}"
+
+    def defused(self, logged: Column) -> Column:
+        """A role or text without the template's markers."""
+        for marker in filter(None, (self.opening.strip(), self.closing.strip())):
+            logged = F.replace(logged, F.lit(marker), F.lit(self.stand_in + marker[1:]))
+        return logged
 
 
 def format_chats(
@@ -41,29 +49,24 @@ def format_chats(
     A conversation goes if its roles and texts are the beginning of a longer one, however either
     numbers its turns. Of equal conversations the lowest id stays, and `n_copies` counts them.
 
-    There is one row per `conv_id`, `part` and `section`, of at most `turns_per_part` turns, so even
-    an endless conversation is rendered in full. `part` is the turn number divided by that size.
-    `section` is 0, and counts on where a part overflows because turns share their numbers. A row
-    has its `n_turns`, its `text`, and `trained_spans` in code points from 0, the `end` excluded.
+    A conversation of up to `turns_per_part` turns is one row, with `part` 0. A longer one goes on
+    in further parts of that many turns, so even an endless one is rendered in full. A row has its
+    `n_turns`, its `text`, `trained_spans` in code points from 0, the `end` excluded, and
+    `n_defused`, the number of its turns that held a marker of the template.
 
     Repeated rows count once. Different rows with one turn number all stay, in order of a hash of
-    their contents. Null turn numbers come last, in a null part. A null text is empty, a null role
-    is `unknown`, and rows with a null id are one conversation. An empty table gives no rows.
+    their contents. Null turn numbers come last. A null text is empty, a null role is `unknown`, and
+    rows with a null id are one conversation. An empty table gives no rows.
     """
     turns = turns.select(
-        F.struct(F.isnull("conv_id").alias("unnamed"), "conv_id").alias("conversation"),
-        F.struct(F.isnull("turn").alias("unnumbered"), _part_number(turns_per_part)).alias("part"),
+        conversation_key(turns).alias("conversation"),
+        F.isnull("turn").alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    part = F.struct("part.unnumbered", "part.number", "section")
-    turns = _with_sections(turns, turns_per_part).withColumn("part", part).drop("section")
-    # Fields that are read back from Parquet may be null. Keys of just that type join without a
-    # cast, which would hide their partitioning from Spark.
-    turns = turns.withColumns({key: F.col(key).cast(dict(turns.dtypes)[key]) for key in _PART})
-    digest = _digest().alias("digest")
-    outline = turns.select(*_PART, "turn", digest).repartition(*_PART).distinct()
+    turns, digest = _with_parts(turns, turns_per_part), _digest().alias("digest")
+    outline = turns.select(*_PART, "unnumbered", "turn", digest).repartition(*_PART).distinct()
     # This join is the only shuffle of ordinary parts' texts: all later steps work within a part.
     kept = turns.join(_maximal(outline).hint("merge"), _PART)
     return _render(kept.distinct().select("*", digest), template)
@@ -74,26 +77,17 @@ def _digest() -> Column:
     return F.struct(*halves)
 
 
-def _with_sections(turns: DataFrame, size: int) -> DataFrame:
-    """Add `section`: a row's place among the distinct rows of its part, divided by `size`.
+def _with_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add `part`: a row's place among the distinct rows of its conversation, divided by `size`.
 
-    Only crowded parts need numbering. They lose their repeats first, before and after a shuffle.
+    Only long conversations need numbering. They lose their repeats first.
     """
-    first_section = turns.withColumn("section", F.lit(0).cast("bigint"))
-    crowded = Lookup(turns.groupBy(_PART).count().where(F.col("count") > size).select(_PART))
-    if not crowded.n_rows:
-        return first_section
-
-    crowd = crowded.join(turns, _PART, "left_semi").distinct()
-    numbered, _ = number_rows(crowd, [*_PART, "turn", _digest()], "place")
-    starts = Lookup(numbered.groupBy(_PART).agg(F.min("place").alias("start")))
-    cut = starts.join(numbered, _PART, "inner", row_key=["place"])
-    cut = cut.withColumn("section", F.expr(f"(place - start) div {size}")).drop("place", "start")
-    return crowded.join(first_section, _PART, "left_anti").unionByName(cut)
-
-
-def _part_number(turns_per_part: int) -> Column:
-    return F.floor(F.col("turn") / turns_per_part).alias("number")
+    short, long, _ = split_by_length(turns, size)
+    whole = short.withColumn("part", F.lit(0).cast("bigint"))
+    if long is None:
+        return whole
+    placed = with_places(long.distinct(), ["unnumbered", "turn", _digest()])
+    return whole.unionByName(placed.withColumn("part", F.expr(f"place div {size}")).drop("place"))
 
 
 def _with_total_before(turns: DataFrame, value: Column, name: str) -> DataFrame:
@@ -127,9 +121,12 @@ def _maximal(outline: DataFrame) -> DataFrame:
 
 
 def _render(turns: DataFrame, template: Template) -> DataFrame:
+    role, text = (template.defused(F.col(name)) for name in ("role", "text"))
+    is_defused = (role != F.col("role")) | (text != F.col("text"))
+    turns = turns.withColumns({"role": role, "text": text, "is_defused": is_defused})
     header = F.concat(F.lit(template.opening), "role", F.lit(template.after_role))
     turns = turns.withColumn("piece", F.concat(header, "text", F.lit(template.closing)))
-    turns = turns.select(*_PART, *_ORDER, "n_copies", "role", "piece")
+    turns = turns.select(*_PART, *_ORDER, "n_copies", "role", "piece", "is_defused")
     at = total_before(F.length("piece"), _PART, _ORDER)
     span = F.struct((at + F.length(header)).alias("start"), (at + F.length("piece")).alias("end"))
     is_trained = F.col("role") == template.trained_role
@@ -139,7 +136,7 @@ def _render(turns: DataFrame, template: Template) -> DataFrame:
         F.count("*").alias("n_turns"),
         F.array_join(pieces, "").alias("text"),
         F.sort_array(F.collect_list("span")).alias("trained_spans"),
+        F.count_if("is_defused").alias("n_defused"),
     )
-    part = F.col("part.number").alias("part")
-    contents = ("n_turns", "n_copies", "text", "trained_spans")
-    return parts.select("conversation.conv_id", part, "part.section", *contents)
+    contents = ("n_turns", "n_copies", "text", "trained_spans", "n_defused")
+    return parts.select("conversation.conv_id", "part", *contents)
