@@ -193,13 +193,13 @@ _EXACT_NAMES = (
     ("cc-by-nc", "namensnennung nicht ?kommerziell"),
     ("cc-by-sa", "namensnennung weitergabe unter gleichen bedingungen"),
     ("cc-by", "namensnennung [1-4] 0"),
-    ("cc-by-nc-sa", "attribution pas d(?: |’)utilisation commerciale partage dans les mêmes"),
-    ("cc-by-nc", "attribution pas d(?: |’)utilisation commerciale"),
+    ("cc-by-nc-sa", "attribution pas d utilisation commerciale partage dans les mêmes"),
+    ("cc-by-nc", "attribution pas d utilisation commerciale"),
     ("cc-by-sa", "attribution partage dans les mêmes conditions"),
     ("cc-by-nc-sa", "atribución no ?comercial compartir ?igual"),
     ("cc-by-nc", "atribución no ?comercial"),
     ("cc-by-sa", "atribución compartir ?igual"),
-    ("dl-de-by-2.0", f"datenlizenz deutschland (?:– )?namensnennung (?:– )?{_V}2 0"),
+    ("dl-de-by-2.0", f"datenlizenz deutschland namensnennung {_V}2 0"),
     ("etalab-2.0", f"licence ouverte (?:open licence )?{_V}2 0"),
 )
 
@@ -263,7 +263,7 @@ _FAMILY_NAMES = (
     ("pddl", f"public domain dedication and {_LICENSE}"),
     ("osl", f"open software {_LICENSE}"),
     ("opl", f"open publication {_LICENSE}"),
-    ("ogl-canada", "open government licence (?:– )?canada"),
+    ("ogl-canada", "open government licence canada"),
     ("ogl-uk", "open government licence"),
     ("openrail", "creativeml open ?rail"),
     ("openrail", f"responsible ai {_LICENSE}"),
@@ -272,6 +272,23 @@ _FAMILY_NAMES = (
     ("cc", f"creative commons (?:{_LICENSE}|lizenz)"),
 )
 
+# Short names that count after the words that declare a license, as in "License: MIT".
+_SHORT_NAMES = (
+    ("apache-2.0", f"apache {_V}2(?: 0)?"),
+    ("mit", "mit"),
+    ("isc", "isc"),
+    ("bsd", "bsd"),
+    ("agpl", "agpl"),
+    ("lgpl", "lgpl"),
+    ("gpl", "gpl"),
+    ("mpl", "mpl"),
+)
+_DECLARATIONS = tuple(
+    (label, lead + name)
+    for lead in ("license ", "licence ", "licensed under (?:the )?", "released under (?:the )?")
+    for label, name in _SHORT_NAMES
+)
+
 # Statements about rights that name no license.
 _STATEMENTS = (
     ("all-rights-reserved", "all rights (?:are )?reserved"),
@@ -298,6 +315,7 @@ SIGNATURES = tuple(
         (0.95, _ADDRESSES),
         (0.9, _EXACT_NAMES),
         (0.7, _FAMILY_NAMES),
+        (0.6, _DECLARATIONS),
         (0.5, _STATEMENTS),
     )
     for label, pattern in group

@@ -17,38 +17,43 @@ from stationload.functions.literals import constant
 from stationload.llm.columns import bind, plain_words
 from stationload.llm.license_signatures import SIGNATURES, Signature
 
+_TYPOGRAPHY = r"[\xA0\xAB\xBB\u2000-\u206F]"
+_ALL_WORDS = 1 << 29
 _BY_KEYWORD = (
     "map<string, array<struct<priority int, label string, confidence double, pattern string>>>"
 )
 
 
-def scan_licenses(
-    docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES, longest_signature: int = 32
-) -> DataFrame:
+def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
     """For each row: `doc_id`, `n_words`, `matches`, `detections`, `labels` and `score`.
 
     `matches` are all places where a signature fits, from word `start` up to but without `end`,
     counted from 0, with the signature's `label`, `confidence` and `priority`: its place in the
-    list, where lower wins. No signature may need more than `longest_signature` words.
+    list, where lower wins. Texts and signatures may be of any length.
 
     `detections` are the matches that survive. A match goes if a longer one contains it, as "GNU
     Lesser General Public License" contains the name of another license. Of the rest, a match goes
     if it overlaps one of a better priority. `labels` are their distinct labels in order, and
-    `score` is their highest confidence.
+    `score` is their highest confidence. For these three, typographic spaces, quotes and dashes
+    separate words too, and the places of the detections count such words.
 
     Null and blank texts have no matches and score 0. Repeated rows each get their result, and an
     empty table gives no rows.
     """
+    reach = max(map(reach_of, signatures))
 
     def scan(words: Column) -> Column:
         def describe(matches: Column) -> Column:
+            spaced = plain_words(F.regexp_replace("text", _TYPOGRAPHY, " "))
+            again = bind(spaced, lambda more_words: _matches(more_words, signatures, reach))
+            lenient = F.when(F.col("text").rlike(_TYPOGRAPHY), again).otherwise(matches)
             return F.struct(
                 F.size(words).cast("bigint").alias("n_words"),
                 matches.alias("matches"),
-                _surviving(matches, longest_signature).alias("detections"),
+                _surviving(lenient, reach).alias("detections"),
             )
 
-        return bind(_matches(words, signatures, longest_signature), describe)
+        return bind(_matches(words, signatures, reach), describe)
 
     scanned = docs.select("doc_id", bind(plain_words(F.col("text")), scan).alias("scan"))
     return scanned.select("doc_id", "scan.*").withColumns({
@@ -64,6 +69,17 @@ def keyword_of(signature: Signature) -> str:
     raise ValueError(f"The signature {signature.pattern!r} must begin with a plain word")
 
 
+def reach_of(signature: Signature) -> int:
+    """A number of words that no match of a signature exceeds.
+
+    Each space, wildcard, class and escape passes one space at most, unless something repeats. Then
+    the rest of the text is looked at, which is slower.
+    """
+    if re.search(r"[*+{]|\\[0-9k]", signature.pattern):
+        return _ALL_WORDS
+    return 1 + sum(map(signature.pattern.count, " .[\\"))
+
+
 def _matches(words: Column, signatures: Sequence[Signature], reach: int) -> Column:
     """All matches in order of `start` and `priority`."""
     by_keyword = defaultdict(list)
