@@ -6,7 +6,9 @@ rule behaves on good and on bad documents from the way the rules agree across th
 judged by its posterior probability of being good, so one unreliable rule cannot reject it.
 """
 
+import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,11 +17,10 @@ from pyspark.sql import functions as F
 
 from stationload.functions.literals import constant
 from stationload.llm.tasks import signals
-from stationload.operators.lineage import stage
+from stationload.operators.lineage import measure, stage
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
-_MAX_PATTERNS = 1 << 20
-_MAX_ROUNDS = 200
+_log = logging.getLogger(__name__)
 # The votes (bad, none, good) of a few imagined bad and good documents, which steady small corpora.
 _PRIOR_VOTES = np.array([[1.0, 1.0, 0.1], [0.1, 1.0, 1.0]])
 
@@ -58,6 +59,7 @@ class LabelModel(NamedTuple):
 
     good_share: float
     chances: np.ndarray  # By kind of document (bad, good), rule and vote (bad, none, good).
+    converged: bool = False
 
     def accuracies(self) -> np.ndarray:
         """For each rule, the estimated share of its votes that are right."""
@@ -92,29 +94,36 @@ def text_signals(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", counted.alias("counted")).select("doc_id", "counted.*")
 
 
-def fit_label_model(votes: DataFrame, rules: Sequence[Rule]) -> LabelModel:
-    """Run expectation-maximisation on the `votes` of all documents.
+def fit_label_model(
+    votes: DataFrame, rules: Sequence[Rule], max_rounds: int = 10_000, few_patterns: int = 1 << 16
+) -> LabelModel:
+    """Run expectation-maximisation on the `votes` of all documents, with any number of rules.
 
-    Documents with equal votes are counted together, so the rules bound what is collected.
+    Documents with equal votes are counted together. Up to `few_patterns` such counts are collected
+    once; if more occur, each round is a scan of them. A model that still moves after `max_rounds`
+    is logged and is not marked as `converged`.
     """
-    if np.prod([3.0 if rule.good else 2.0 for rule in rules]) > _MAX_PATTERNS:
-        raise ValueError(f"The rules can vote in more than {_MAX_PATTERNS} ways; merge some")
-    tallies = sorted(votes.groupBy("votes").count().collect())
-    patterns = np.array([pattern for pattern, _ in tallies]).reshape(-1, len(rules))
-    n_docs = np.array([count for _, count in tallies])
-    cast = patterns[:, :, None] == [BAD, ABSTAIN, GOOD]
+    tallies, found = measure(votes.groupBy("votes").count(), n_patterns=F.count("*"))
+    collected = tallies.orderBy("votes").toArrow() if found["n_patterns"] <= few_patterns else None
     imagined = _PRIOR_VOTES[:, None] * [[1, 1, 1 if rule.good else 1e-9] for rule in rules]
 
-    is_good = np.where((patterns == BAD).any(axis=1), 0.1, 0.99)
-    for _ in range(_MAX_ROUNDS):
-        members = np.array([1 - is_good, is_good]) * n_docs
-        seen = np.einsum("kp,prv->krv", members, cast) + imagined
-        good_share = (members[1].sum() + 3) / (n_docs.sum() + 4)
-        model = LabelModel(good_share, seen / seen.sum(axis=2, keepdims=True))
-        prior, evidence = model.log_odds()
-        before, is_good = is_good, 1 / (1 + np.exp(-prior - np.einsum("prv,rv->p", cast, evidence)))
-        if np.allclose(before, is_good, rtol=0, atol=1e-7):
-            break
+    def improved(log_odds: tuple | None) -> LabelModel:
+        expect = partial(signals.expected_votes, n_rules=len(rules), log_odds=log_odds)
+        if collected is None:
+            shares = tallies.mapInArrow(expect, "place bigint, n double").groupBy("place")
+            seen = shares.agg(F.sum("n").alias("n")).toArrow().sort_by("place")
+        else:
+            (seen,) = expect(collected.to_batches())
+        seen = seen["n"].to_numpy().reshape(imagined.shape)
+        good_share, seen = (seen[1, 0].sum() + 3) / (seen[:, 0].sum() + 4), seen + imagined
+        return LabelModel(good_share, seen / seen.sum(axis=2, keepdims=True))
+
+    model = improved(None)
+    for _ in range(max_rounds):
+        before, model = model, improved(model.log_odds())
+        if np.allclose(np.append(*before[:2]), np.append(*model[:2]), rtol=1e-7, atol=0):
+            return model._replace(converged=True)
+    _log.warning("The rules' accuracies have not settled in %d rounds", max_rounds)
     return model
 
 
@@ -124,7 +133,8 @@ def assess_quality(
     """Each row's `text_signals`, the rules' `votes` and its posterior `quality`; and the model.
 
     Every row gets a result and takes part in the estimate, repeats and null ids included. A null
-    text is judged as an empty one, and an empty table gives no rows. Texts are read once.
+    text is judged as an empty one, and an empty table gives no rows. Texts are read once and
+    whole, each in about ten times its size of memory at most.
     """
     each = (
         F.when(F.expr(rule.bad), BAD).when(F.expr(rule.good or "false"), GOOD).otherwise(ABSTAIN)

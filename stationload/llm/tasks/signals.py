@@ -1,11 +1,11 @@
-"""The counts of a text that quality rules look at."""
+"""The counts of a text that quality rules look at, and the tallies of the rules' votes."""
 
-import operator
 import string
-from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stationload.llm.tasks.texts import each_bytes
 
@@ -16,6 +16,8 @@ NAMES = (
 )
 _WINDOW = 8
 _NOT_LETTERS = (string.digits + string.punctuation).encode()
+_ANY_BUT_SPACE_TO_X = bytes(b" "[0] if bytes([byte]).isspace() else b"x"[0] for byte in range(256))
+_BYTES_AT_ONCE = 1 << 20
 
 
 def signals(texts: pa.Array) -> pa.Array:
@@ -25,9 +27,12 @@ def signals(texts: pa.Array) -> pa.Array:
 
 
 def _count(text: bytes) -> list[int]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    histogram = np.bincount(np.frombuffer(text, np.uint8), minlength=256).tolist()
+    codes = np.frombuffer(text, np.uint8)
+    stretches = (codes[at : at + _BYTES_AT_ONCE] for at in range(0, len(codes) + 1, _BYTES_AT_ONCE))
+    histogram = sum(np.bincount(stretch, minlength=256) for stretch in stretches).tolist()
+    n_letter_words = (b" " + text.translate(_ANY_BUT_SPACE_TO_X, _NOT_LETTERS)).count(b" x")
+    n_lines, n_distinct_lines = _count_lines(text)
+    words = _word_ids(text)
 
     def occurrences(characters: str) -> int:
         return sum(map(histogram.__getitem__, characters.encode()))
@@ -38,12 +43,12 @@ def _count(text: bytes) -> list[int]:
         "n_words": len(words),
         "word_chars": sum(histogram[:0x80]) + beyond_ascii - occurrences(string.whitespace),
         "n_symbols": occurrences("#*$%&|<>"),
-        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_dup_lines": n_lines - n_distinct_lines,
         "n_repeat_words": _repeated_words(words),
-        "n_lines": len(lines),
-        "n_distinct_words": len(set(words)),
-        "n_stutters": sum(map(operator.eq, words, words[1:])),
-        "n_letter_words": len(text.translate(None, _NOT_LETTERS).split()),
+        "n_lines": n_lines,
+        "n_distinct_words": words.max(initial=0),
+        "n_stutters": np.count_nonzero(words[1:] == words[:-1]),
+        "n_letter_words": n_letter_words,
         "n_letters": occurrences(string.ascii_letters) + beyond_ascii,
         "n_capitals": occurrences(string.ascii_uppercase),
         "n_digits": occurrences(string.digits),
@@ -53,11 +58,65 @@ def _count(text: bytes) -> list[int]:
     return [counts[name] for name in NAMES]
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    """How many words lie in a window that the text has more than once."""
-    windows = list(zip(*(words[i:] for i in range(_WINDOW))))
-    if len(set(windows)) == len(windows):
-        return 0
-    times = Counter(windows)
-    starts = np.flatnonzero([times[window] > 1 for window in windows])
-    return int(np.minimum(np.diff(starts), _WINDOW).sum()) + _WINDOW
+def _as_array(text: bytes) -> pa.Array:
+    """An array of just this text, or of none if it is empty, that shares its bytes."""
+    offsets = pa.py_buffer(np.array([0, len(text)], np.int32))
+    return pa.Array.from_buffers(pa.string(), bool(text), [None, offsets, pa.py_buffer(text)])
+
+
+def _count_lines(text: bytes) -> tuple[int, int]:
+    """How many lines have a word, and how many of those differ."""
+    lines = pc.split_pattern(_as_array(text), "\n", memory_pool=pa.system_memory_pool()).values
+    is_blank = pc.ascii_is_space(lines).to_numpy(False) | (pc.binary_length(lines).to_numpy() == 0)
+    ids = _ranks(lines)[~is_blank]
+    return len(ids), len(np.unique(ids))
+
+
+def _word_ids(text: bytes) -> np.ndarray:
+    """A number for each word. Unlike a list of words, these take less room than the text."""
+    pool = pa.system_memory_pool()
+    return _ranks(pc.ascii_split_whitespace(_as_array(text.strip()), memory_pool=pool).values)
+
+
+def _ranks(values: pa.Array) -> np.ndarray:
+    """Numbers from 1 without gaps, equal just where the values are."""
+    ranks = pc.rank(values, tiebreaker="dense", memory_pool=pa.system_memory_pool())
+    return ranks.to_numpy().astype(np.uint32)
+
+
+def _ranks_of_numbers(numbers: np.ndarray) -> np.ndarray:
+    """Like `_ranks`, in less memory, for an array that may be reordered."""
+    order, ranks = numbers.argsort(), np.ones(len(numbers), np.uint32)
+    numbers.sort()
+    ranks[order[1:]] = 1 + np.cumsum(numbers[1:] != numbers[:-1], dtype=np.uint32)
+    return ranks
+
+
+def _repeated_words(ids: np.ndarray) -> int:
+    """How many words lie in a window that the text has more than once.
+
+    The numbers of two adjacent runs of words give that of a run twice as long, with no hashing.
+    """
+    width = 1
+    while width < _WINDOW and ids.max(initial=0) < len(ids):
+        pairs = np.column_stack([ids[:-width], ids[width:]]).view(np.uint64).ravel()
+        ids, width = _ranks_of_numbers(pairs), 2 * width
+    starts = np.flatnonzero((np.bincount(ids) > 1)[ids])
+    return int(np.minimum(np.diff(starts, append=len(ids) + _WINDOW), _WINDOW).sum())
+
+
+def expected_votes(
+    batches: Iterable[pa.RecordBatch], n_rules: int, log_odds: tuple[float, np.ndarray] | None
+) -> Iterator[pa.RecordBatch]:
+    """How many bad and good documents likely got each vote of each rule, from `votes` and `count`.
+
+    Without log-odds yet, a document is taken to be probably bad if any rule says so.
+    """
+    seen = np.zeros((2, n_rules, 3))
+    for batch in batches:
+        cast = batch["votes"].flatten().to_numpy().reshape(-1, n_rules, 1) == [-1, 0, 1]
+        is_good = np.where(cast[:, :, 0].any(axis=1), 0.1, 0.99)
+        if log_odds:
+            is_good = 1 / (1 + np.exp(-log_odds[0] - np.einsum("prv,rv->p", cast, log_odds[1])))
+        seen += np.einsum("kp,prv->krv", [1 - is_good, is_good] * batch["count"].to_numpy(), cast)
+    yield pa.record_batch({"place": np.arange(seen.size), "n": seen.ravel()})

@@ -1,7 +1,10 @@
 """Text signals against brute force, and the label model against a known truth."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stationload.functions.literals import constant_table
 from stationload.llm import quality, queries
+from stationload.llm.corpus import Corpus
 from stationload.llm.tasks.signals import signals
 from tests.compare import rows_of
 from tests.llm.brute_force import spaced_words
@@ -38,6 +42,22 @@ def test_signals_of_any_text(pieces):
     assert tuple(signals(pa.array([text]))[0].as_py().values())[:5] == signals_by_hand(text)
 
 
+def test_a_text_of_twenty_megabytes_needs_less_than_two_hundred():
+    script = """
+import resource, numpy as np, pyarrow as pa
+from stationload.llm.tasks.signals import signals
+
+half = np.random.default_rng(0).integers(97, 123, 10_000_002, np.uint8)
+half[::6], half[::600] = 32, 10
+texts = pa.array([half.tobytes() * 2])
+signals(pa.array(["a a"]))
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+assert signals(texts)[0]["n_repeat_words"].as_py() == len(half) // 3
+assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 180_000
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True)
+
+
 def test_the_query_counts_exactly(spark, any_corpus):
     result = queries.quality_verdicts(spark, any_corpus)
     docs = read_rows(any_corpus, "documents", "doc_id", "text")
@@ -81,3 +101,42 @@ def test_silence_alone_rejects_nothing(spark):
     votes = constant_table(spark, zip(patterns), "votes array<int>")
     model = quality.fit_label_model(votes, [quality.Rule("any", "true", "true")] * 2)
     assert spark.range(1).select(model.posterior(F.lit([0, 0]))).first()[0] > 0.8
+
+
+def posteriors_by_hand(votes: list[list[int]], rules: list[quality.Rule]) -> list[float]:
+    """Plain expectation-maximisation, one rule and pattern of votes at a time."""
+    tallies = Counter(map(tuple, votes))
+    good = {cast: 0.1 if quality.BAD in cast else 0.99 for cast in tallies}
+    for _ in range(500):
+        share = (sum(n * good[cast] for cast, n in tallies.items()) + 3) / (len(votes) + 4)
+        odds = dict.fromkeys(tallies, share / (1 - share))
+        for at, rule in enumerate(rules):
+            praise = 1 if rule.good else 1e-9
+            on_bad, on_good = {-1: 1, 0: 1, 1: 0.1 * praise}, {-1: 0.1, 0: 1, 1: praise}
+            for cast, n in tallies.items():
+                on_bad[cast[at]] += n * (1 - good[cast])
+                on_good[cast[at]] += n * good[cast]
+            for cast in tallies:
+                vote = cast[at]
+                ratio = on_good[vote] / sum(on_good.values()) / on_bad[vote] * sum(on_bad.values())
+                odds[cast] *= min(ratio, 1) if vote == quality.BAD else max(ratio, 1)
+        good = {cast: each / (1 + each) for cast, each in odds.items()}
+    return [good[tuple(cast)] for cast in votes]
+
+
+def test_the_verdicts_are_those_of_a_plain_estimate(spark, sample_dir):
+    assessed, model = quality.assess_quality(Corpus(spark, sample_dir).read("documents"))
+    votes = [cast for _, cast in rows_of(assessed, "doc_id", "votes")]
+    expected = np.array(posteriors_by_hand(votes, quality.RULES))
+    rows = queries.quality_verdicts(spark, sample_dir).toPandas().sort_values("doc_id")
+    assert model.converged and list(rows.quality) == pytest.approx(expected, abs=1e-4)
+    assert list(rows.kept) == list(~rows.base_failed & (expected >= 0.5))
+
+
+def test_many_rules_are_weighed_by_scans_and_an_unfinished_run_says_so(spark, caplog):
+    cast = np.random.default_rng(0).integers(-1, 2, (300, 20))
+    votes = constant_table(spark, zip(cast.tolist()), "votes array<int>")
+    rules = [quality.Rule("any", "true", "true")] * 20
+    collected, scanned = (quality.fit_label_model(votes, rules, 2, few) for few in (300, 299))
+    assert scanned.chances == pytest.approx(collected.chances)
+    assert not scanned.converged and "not settled in 2 rounds" in caplog.text
