@@ -26,18 +26,9 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(_PLAIN_WORD), 0)
 
 
-def count_plain_words(text: Column) -> Column:
-    """The size of `plain_words`, which needs no change of case."""
-    return _count(text, r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-
-
 def count_spaced_words(text: Column) -> Column:
     """The number of words between ASCII white space; 0 for null."""
-    return _count(text, _SPACED_WORD)
-
-
-def _count(text: Column, pattern: str) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(pattern)).cast("bigint")
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_SPACED_WORD)).cast("bigint")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -54,15 +45,22 @@ def total_before(value: Column | str, group: Sequence[str], order: Sequence) ->
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def stored_place(docs: DataFrame) -> Column:
-    """A key that rises in the order in which Spark wrote the Parquet files that the rows are from.
-
-    Files with other names all count as the first. Rows that are not read from Parquet all get 0.
-    """
+def parquet_origin(docs: DataFrame) -> Column | None:
+    """A struct of each row's file and `row_index`, or None if the rows are not from Parquet."""
     try:
         file = docs.metadataColumn("_metadata")
         docs.select(file["row_index"])
     except AnalysisException:
+        return None
+    return file
+
+
+def stored_place(docs: DataFrame) -> Column:
+    """A number that tells equal rows apart by where they lie in Parquet files that Spark wrote.
+
+    Files with other names all count as the first. Rows that are not read from Parquet all get 0.
+    """
+    if (file := parquet_origin(docs)) is None:
         return F.lit(0).cast("bigint")
 
     def number(pattern: str) -> Column:

@@ -5,6 +5,10 @@ of them, so with the shingles ordered by their rarity in the corpus, a prefix of
 enough to find every candidate (Chaudhuri et al., "A Primitive Operator for Similarity Joins",
 2006). The shingle's place in the window then fixes where the window would have to lie, and its
 words are verified there. Only DataFrame functions are used, and each text is cut into words once.
+
+In tables of numbers and the like, even the rarest shingle is the prefix of many windows and stands
+in many places. Such a crowded prefix would pair them all, so its windows are instead looked for by
+their first shingle together with a hash of the words from there, and then verified like the rest.
 """
 
 from dataclasses import dataclass
@@ -14,12 +18,14 @@ from pyspark.sql import functions as F
 
 from stationload.functions.literals import constant
 from stationload.functions.names import unused_names
-from stationload.llm.columns import count_plain_words, plain_words
+from stationload.llm.columns import plain_words
 from stationload.operators.joins import Lookup, lookup_join
 from stationload.operators.lineage import materialize, measure, stage
 
 # The Bloom filter has at most 2 ** 22 cells of 64 bits, however large the benchmark is.
 _CELL_BITS = 22
+# A prefix is crowded if it has more windows than this, and more places too.
+_CROWD = 4
 
 
 @dataclass(frozen=True)
@@ -47,9 +53,8 @@ def find_contamination(
     Null and blank texts have no words and are clean, as is everything if the benchmark is empty.
     Repeated items count once, and repeated documents each get their row.
     """
-    hits = Lookup(_hits(docs, benchmark, parameters).drop("n_words"))
-    counted = docs.select("doc_id", count_plain_words(F.col("text")).alias("n_words"), _text_key())
-    return hits.join(counted, ["text_key"], row_key=["doc_id"]).selectExpr(
+    counted, hits = _search(docs, benchmark, parameters)
+    return Lookup(hits.drop("n_words")).join(counted, ["text_key"], row_key=["doc_id"]).selectExpr(
         "doc_id",
         "n_words",
         "coalesce(n_hit, 0) AS n_hit",
@@ -64,7 +69,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, repeats included, that `find_contamination` does not call contaminated."""
     (key,) = unused_names(docs, wanted="text_key")
-    bad = _hits(docs, benchmark, parameters).where("contaminated").select("text_key").toDF(key)
+    _, hits = _search(docs, benchmark, parameters)
+    bad = hits.where("contaminated").select("text_key").toDF(key)
     keyed = docs.withColumn(key, _text_key())
     return Lookup(bad).join(keyed, [key], "left_anti", row_key=["doc_id"]).drop(key)
 
@@ -74,13 +80,17 @@ def _text_key() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_key")
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, parameters: Parameters) -> DataFrame:
-    """One row for each distinct text in which a window occurs."""
-    owners, found = measure(_windows(benchmark, parameters), widths=F.collect_set("width"))
+def _search(
+    docs: DataFrame, benchmark: DataFrame, parameters: Parameters
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's number of words, and one row for each distinct text that has a window."""
+    sizes = {f"{name}s": F.sort_array(F.collect_set(name)) for name in ("width", "length")}
+    owners, sizes = measure(_windows(benchmark, parameters), **sizes)
     windows = owners.drop("item_id").distinct()
     sets = windows.withColumn("offset", F.expr("explode(sequence(0, length - width))"))
     sets = sets.withColumn("shingle", _shingle_at("offset"))
-    shingles = stage(_shared_shingles(docs, sets, sorted(found["widths"])))
+    scanned = stage(_scan(docs, sets, **sizes))
+    shingles = stage(scanned.where("is_shared").drop("doc_id", "is_first", "is_shared").distinct())
     places = materialize(_verified(_candidates(shingles, sets), shingles))
 
     named = places.select("text_key", "passage").distinct()
@@ -88,7 +98,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, parameters: Parameters) -> Data
     items = named.groupBy("text_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     hits = _spans(places).join(items, "text_key", "left")
     is_contaminated = F.col("n_hit") * parameters.words_per_hit >= F.col("n_words")
-    return hits.withColumn("contaminated", is_contaminated)
+    counted = scanned.where("is_first").select("doc_id", "n_words", "text_key")
+    return counted, hits.withColumn("contaminated", is_contaminated)
 
 
 def _windows(benchmark: DataFrame, parameters: Parameters) -> DataFrame:
@@ -120,28 +131,32 @@ def _bloom_place(words: Column) -> list[Column]:
     return [F.shiftrightunsigned(code, 64 - _CELL_BITS).alias("cell"), bits.alias("bits")]
 
 
-def _shared_shingles(docs: DataFrame, sets: DataFrame, widths: list[int]) -> DataFrame:
-    """Every `place` in a distinct text that holds a `shingle` of the benchmark, and a few others.
+def _scan(docs: DataFrame, sets: DataFrame, widths: list[int], lengths: list[int]) -> DataFrame:
+    """Each text's first `place`, and those whose `shingle` may be shared with the benchmark.
 
     A Bloom filter discards the rest in the scan, so the corpus's own shingles are never shuffled.
+    `hashes` are those of the windows of all lengths that begin at the place.
     """
     cells = sets.select(_bloom_place(F.split("shingle", " "))).groupBy("cell")
     cells = cells.agg(F.bit_or("bits")).toDF("known_cell", "known_bits")
     run = F.expr("slice(words, place + 1, width)")
     # The outer forms keep the optimizer from cutting the text again to test for an empty array.
     shingles = (
-        docs.select(_text_key(), plain_words(F.col("text")).alias("words"))
+        docs.select("doc_id", _text_key(), plain_words(F.col("text")).alias("words"))
         .select("*", F.posexplode_outer("words").alias("place", "word"))
-        .withColumn("width", F.explode_outer(constant(widths, "array<int>")))
-        .select(
-            *("text_key", "place", F.size("words").alias("n_words")),
-            F.array_join(run, " ").alias("shingle"),
-            *_bloom_place(run),
-        )
+        .select("*", F.posexplode_outer(constant(widths, "array<int>")).alias("nth", "width"))
+        .select("*", *_bloom_place(run))
     )
     may_be_known = F.expr("cell = known_cell AND (bits & known_bits) = bits")
-    shared = shingles.join(F.broadcast(cells), may_be_known, "left_semi")
-    return shared.drop("cell", "bits").distinct()
+    flags = ("known_cell IS NOT NULL AS is_shared", "nvl(place, 0) + nvl(nth, 0) = 0 AS is_first")
+    marked = shingles.join(F.broadcast(cells), may_be_known, "left").selectExpr("*", *flags)
+    hashes = (F.expr(f"xxhash64(slice(words, place + 1, {length}))") for length in lengths)
+    return marked.where("is_shared OR is_first").select(
+        *("doc_id", "text_key", "place", "is_shared", "is_first"),
+        F.size("words").cast("bigint").alias("n_words"),
+        F.when(F.col("is_shared"), F.array_join(run, " ")).alias("shingle"),
+        F.when(F.col("is_shared"), F.array(*hashes).cast("array<bigint>")).alias("hashes"),
+    )
 
 
 def _candidates(shingles: DataFrame, sets: DataFrame) -> DataFrame:
@@ -149,9 +164,22 @@ def _candidates(shingles: DataFrame, sets: DataFrame) -> DataFrame:
     counted = lookup_join(sets, shingles.groupBy("shingle").count(), ["shingle"])
     rarest = F.expr("min(struct(coalesce(count, 0) AS count, offset, shingle)) AS rarest")
     prefixes = counted.groupBy("passage", "length", "width").agg(rarest).where("rarest.count > 0")
-    prefixes = prefixes.select("passage", "length", "width", "rarest.offset", "rarest.shingle")
-    met = Lookup(prefixes).join(shingles, ["shingle"], "inner", row_key=["text_key", "place"])
-    met = met.withColumn("start", F.expr("place - offset")).drop("shingle", "place", "offset")
+    prefixes = materialize(prefixes.select("passage", "length", "width", "rarest.*"))
+    crowds = prefixes.where(F.col("count") > _CROWD).groupBy("shingle").count()
+    crowds = Lookup(crowds.where(F.col("count") > _CROWD).select("shingle"))
+
+    def meet(windows: DataFrame, places: DataFrame, *keys: str) -> DataFrame:
+        met = Lookup(windows).join(places, keys, "inner", row_key=["text_key", "place"])
+        described = ("text_key", "n_words", "passage", "length", "width")
+        return met.selectExpr(*described, "place - offset AS start")
+
+    met = meet(crowds.join(prefixes, ["shingle"], "left_anti"), shingles, "shingle")
+    if crowds.n_rows:
+        by_start = {"offset": F.lit(0), "shingle": _shingle_at("0")}
+        crowded = crowds.join(prefixes, ["shingle"], "left_semi").withColumns(by_start)
+        crowded = crowded.withColumn("hash", F.xxhash64(F.split("passage", " ")))
+        hashed = shingles.withColumn("hash", F.explode(F.array_distinct("hashes"))).drop("hashes")
+        met = met.union(meet(crowded, hashed, "shingle", "hash"))
     return met.where("length <= n_words AND start BETWEEN 0 AND n_words - length")
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from stationload.functions.literals import constant_table
-from stationload.llm import queries
+from stationload.llm import decontamination, queries
 from stationload.llm.decontamination import Parameters, drop_contaminated, find_contamination
 from tests.compare import rows_of
 from tests.llm.brute_force import overlaps
@@ -48,6 +48,23 @@ def test_near_misses_and_overlapping_windows(spark, no_broadcast, shingle_words)
         assert len(row.spans) == sum(place - 1 not in hit for place in hit)
 
 
+def test_a_tiny_vocabulary_gives_few_candidates(spark, monkeypatch):
+    rng, verified, counts = random.Random(0), decontamination._verified, []
+
+    def counted(candidates, shingles):
+        counts.extend([candidates.count(), verified(candidates, shingles).count()])
+        return verified(candidates, shingles)
+
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    texts = [" ".join(rng.choices("01", k=2000)) for _ in range(10)]
+    items = [(i, " ".join(rng.choices("01", k=60 if i else 11))) for i in range(100)]
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_contamination(docs, constant_table(spark, items, ITEMS))
+    expected = [(i, len(hit), ids) for i, (_, hit, ids) in enumerate(overlaps(texts, items))]
+    assert rows_of(found, "doc_id", "n_hit", "item_ids") == expected
+    assert counts[0] <= 10 * counts[1]
+
+
 def test_the_filter_drops_from_one_word_in_twenty(spark, either_join):
     passage = prose(7, 13)
     kept = [*odd_rows(0), (80, f"{prose(8, 248)} {passage}"), (81, passage.rpartition(" ")[0])]
