@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from stationload.functions.literals import constant
 from stationload.functions.names import unused_names
-from stationload.llm.columns import stored_place
-from stationload.operators.joins import shuffle_partitions
+from stationload.llm.columns import parquet_origin, stored_place
+from stationload.operators.joins import Lookup, shuffle_partitions
 from stationload.operators.lineage import stage
+from stationload.operators.ranking import number_rows
 
 _BYTES_PER_PIECE = 256 << 20
 # A 64-bit key, followed by so many bits of a hash of the row's contents and of its stored place.
 _LONG_KEY, _CONTENT_BITS, _PLACE_BITS = "decimal(38, 0)", 32, 24
+# Enough to number the rows of one file.
+_ROW_BITS = 36
 
 
 class _Cell(NamedTuple):
@@ -124,6 +127,22 @@ def _long_key(key: Column, place: Column) -> Column:
     return (leading * (1 << _CONTENT_BITS + _PLACE_BITS) + tie_breaker).cast(_LONG_KEY)
 
 
+def with_given_order(docs: DataFrame, name: str) -> DataFrame:
+    """Add a key that rises in the order of the rows, for shards that are to keep that order.
+
+    A plain reading of Parquet is in the order of its files' paths, whatever they are called. Any
+    other rows are in the order of their partitions, which storing them first pins down.
+    """
+    is_plain = docs._jdf.queryExecution().analyzed().children().isEmpty()
+    if not is_plain or parquet_origin(docs) is None:
+        docs = stage(docs)
+    origin, (path, number) = parquet_origin(docs), unused_names(docs, wanted="path number")
+    rows = docs.withColumns({path: origin["file_path"], name: origin["row_index"]})
+    files, _ = number_rows(rows.select(path).distinct(), [path], number)
+    rows = Lookup(files).join(rows, [path], row_key=[name])
+    return rows.withColumn(name, F.shiftleft(number, _ROW_BITS) + F.col(name)).drop(path, number)
+
+
 def shard_by_bytes(
     docs: DataFrame, n_shards: int, key: Column | None = None, tolerance: float = 0.001
 ) -> DataFrame:

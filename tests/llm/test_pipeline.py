@@ -1,31 +1,46 @@
 """Each stage's decisions take effect on what the stage before it kept."""
 
+import random
 from collections import Counter
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from stationload.llm import queries
+from stationload.llm import queries, stages
 from stationload.llm.corpus import Corpus
-from stationload.operators.lineage import stage
+from stationload.operators.lineage import materialize, stage
+from stationload.sources.scratch import new_folder
 from tests.compare import rows_of
 from tests.llm import brute_force
-from tests.llm.rows import CLASHING, read_rows, with_clashing_columns
+from tests.llm.rows import CLASHING, documents, read_rows, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
 def outputs(spark, sample_dir):
-    """What each stage of one run on the sample corpus has stored."""
-    stored = []
+    """What each stage of one run on the sample corpus has stored, and how many tables it found."""
+    given, n_tables = [], []
+    staging = Path(urlsplit(new_folder(spark, "any")).path).parent
+    earlier = set(staging.glob("staged-*"))
 
-    def remember(rows):
-        stored.append(stage(rows))
-        return stored[-1]
+    def watched(apply, spark, docs, folder):
+        given.append(materialize(docs))
+        n_tables.append(len(set(staging.glob("staged-*")) - earlier))
+        return apply(spark, docs, folder)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "stage", remember)
-        corpus_pipeline.run(spark, sample_dir)
-    return dict(zip(dict(corpus_pipeline.STAGES), stored, strict=True))
+        wrapped = [(name, partial(watched, apply)) for name, apply in corpus_pipeline.STAGES]
+        patch.setattr(corpus_pipeline, "STAGES", wrapped)
+        last = corpus_pipeline.run(spark, sample_dir)
+    return dict(zip(dict(wrapped), [*given[1:], last], strict=True)) | {"n_tables": n_tables}
+
+
+def test_only_the_latest_result_is_kept(outputs):
+    assert outputs["n_tables"] == [0, 1, 1, 1, 1]
 
 
 def test_rejected_documents_go(spark, sample_dir, outputs):
@@ -60,9 +75,21 @@ def test_the_mix_has_as_many_words_and_all_of_it_is_sharded(outputs):
 
 
 def test_the_shards_are_in_the_order_of_the_curriculum(spark, sample_dir, outputs):
-    stream = corpus_pipeline.mix_sources(spark, outputs["decontamination"], sample_dir)
-    sharded = outputs["sharding"].orderBy("shard", "slot")
-    assert sharded.select("doc_id").collect() == stream.select("doc_id").collect()
+    stream = stages.mix_sources(spark, stage(outputs["decontamination"]), sample_dir)
+    expected = stream.select("doc_id").collect()
+    for sharded in (outputs["sharding"], stages.deal_into_shards(spark, stream, sample_dir)):
+        assert sharded.orderBy("shard", "slot").select("doc_id").collect() == expected
+
+
+def test_the_order_survives_any_file_names_and_a_checkpoint(spark, tmp_path):
+    ids = random.Random(0).sample(range(300), 300)
+    for name, some in {"a": ids[:20], "b": ids[20:200], "c": ids[200:]}.items():
+        pq.write_table(pa.table({"doc_id": some, "text": ["w"] * len(some)}), tmp_path / name)
+    checkpointed = materialize(documents(spark, [(i, "w") for i in ids]))
+    for docs in (spark.read.parquet(str(tmp_path)), checkpointed):
+        sharded = stages.deal_into_shards(spark, docs, str(tmp_path))
+        assert [doc_id for *_, doc_id in rows_of(sharded, "shard", "slot", "doc_id")] == ids
+        assert sharded.columns == [*docs.columns, "size", "shard", "slot"]
 
 
 def test_odd_rows_and_extra_columns_pass_through(spark, odd_corpus):
@@ -71,7 +98,7 @@ def test_odd_rows_and_extra_columns_pass_through(spark, odd_corpus):
     for _, apply in corpus_pipeline.STAGES[:-1]:
         docs = stage(apply(spark, docs, odd_corpus))
         assert docs.columns == columns and {row[5:] for row in rows_of(docs)} == {CLASHING}
-    assert corpus_pipeline.deal_into_shards(spark, docs, odd_corpus).count() == docs.count()
+    assert stages.deal_into_shards(spark, docs, odd_corpus).count() == docs.count()
 
 
 def test_an_empty_corpus_gives_no_shards(spark, empty_corpus):
