@@ -1,9 +1,5 @@
 """From raw documents to training shards: filter, de-duplicate, decontaminate, mix and shard.
 
-Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns that they were given, whatever their names, and no rows for an empty
-table. The operators' own docstrings say more about nulls, ties and repeated rows.
-
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
@@ -11,58 +7,22 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationload.llm import decontamination, mixing, queries, sharding, simhash, toxicity
-from stationload.llm.columns import stored_place
-from stationload.llm.corpus import Corpus
-from stationload.operators.lineage import releasing_staged, stage
+from stationload.llm import sharding, stages
+from stationload.operators.lineage import releasing_staged
 from stationload.session import build_session
 
-
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic. Null texts are scored as empty ones."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
-
-
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the lowest id, from each group of copies. Wordless texts are one group."""
-    return simhash.drop_near_duplicates(docs, simhash.Parameters(shingle_words=3, max_distance=3))
-
-
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats the benchmark. Wordless texts stay."""
-    benchmark = Corpus(spark, sf_dir).read_as_stored("benchmark")
-    return decontamination.drop_contaminated(docs, benchmark)
-
-
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the curriculum takes it: up to three times, wordless never."""
-    return mixing.mix_documents(docs, mixing.cycled_schedules(docs, queries.SCHEDULE_CYCLE))
-
-
-def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a `size`, `shard` and `slot`, in place of any columns of these names.
-
-    The shards keep the order in which the curriculum was stored; rows that were not stored are
-    shuffled. The cuts are exact, so they do not depend on how the rows were dealt into files.
-    """
-    return sharding.shard_by_bytes(docs, queries.N_SHARDS, stored_place(docs), tolerance=0)
-
-
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("near_duplicates", drop_near_duplicates),
-    ("decontamination", drop_contaminated),
-    ("mixing", mix_sources),
-    ("sharding", deal_into_shards),
+    ("toxicity", stages.drop_toxic),
+    ("near_duplicates", stages.drop_near_duplicates),
+    ("decontamination", stages.drop_contaminated),
+    ("mixing", stages.mix_sources),
+    ("sharding", stages.deal_into_shards),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Each result is written to the shared folder."""
-    docs = Corpus(spark, sf_dir).read_spread("documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to a folder's documents, each to the Parquet output of the one before."""
+    return stages.run_stages(spark, sf_dir, [apply for _, apply in STAGES])
 
 
 def main() -> None:
