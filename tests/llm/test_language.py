@@ -1,6 +1,10 @@
 """Language identification on held-out texts. The two test languages are made up."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +49,47 @@ def test_rarity_is_counted_in_all_texts_and_the_penalty_zeroes_weights(spark, mo
     assert 0 < len(fit(spark, rows, l1=2.0).ids) < len(model.ids) / 5
 
 
+def grams_by_hand(text: str) -> Counter:
+    spaced = re.sub(r"[\x00-`{-\x7f]+", " ", f" {text.lower()} ")
+    return Counter(spaced[at : at + n] for n in (1, 2, 3) for at in range(len(spaced) - n + 1))
+
+
+@pytest.mark.parametrize("text", ["a", "Banana-bandana, 12 BANANAS!", "ÉCOLE école 語語語"])
+def test_hashed_grams_have_the_counts_of_plain_ones(text):
+    assert sorted(hashed_grams(text)[1]) == sorted(grams_by_hand(text).values())
+
+
+def test_the_leader_is_that_of_a_plain_loop():
+    rng, settings = np.random.default_rng(0), language.Parameters()
+    examples = [(rng.permutation(6)[:3], rng.random(3), rng.integers(3)) for _ in range(30)]
+    pull, squares = Counter(), Counter()
+
+    def weight(key: tuple) -> float:
+        beyond = math.copysign(max(abs(pull[key]) - settings.l1, 0), pull[key])
+        return -beyond / ((settings.beta + math.sqrt(squares[key])) / settings.alpha + settings.l2)
+
+    for rows, values, truth in examples * settings.epochs:
+        odds = [math.exp(sum(weight((r, k)) * v for r, v in zip(rows, values))) for k in range(3)]
+        for (row, value), k in product(zip(rows, values), range(3)):
+            slope, before = (odds[k] / sum(odds) - (k == truth)) * value, squares[row, k]
+            growth = (math.sqrt(before + slope**2) - math.sqrt(before)) / settings.alpha
+            pull[row, k] += slope - growth * weight((row, k))
+            squares[row, k] += slope**2
+    expected = np.array([[weight((row, k)) for k in range(3)] for row in range(6)])
+    assert language._follow_the_leader(examples, (6, 3), settings) == pytest.approx(expected)
+
+
+def test_the_temperature_turns_a_margin_into_the_odds_of_being_right():
+    examples = [language._Example([0], np.ones(1), int(i % 5 == 0)) for i in range(1000)]
+    found = language._temperature(examples, np.array([[3.0, 0.0]]))
+    assert found == pytest.approx(3 / math.log(4), rel=0.02)
+
+
+def test_ties_go_to_the_language_that_sorts_first(model):
+    (found,) = model._replace(weights=0 * model.weights).predict(pa.array(["é"])).to_pylist()
+    assert found == {"lang_pred": "north", "score": 0.5}
+
+
 def test_texts_without_letters_are_undetermined(model):
     assert model.languages == list(LETTERS)
     found = model.predict(pa.array([None, "", " 12, ½ 🙂_"])).to_pylist()

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -50,6 +51,20 @@ def test_cuts_meet_the_tolerance_for_any_spread_of_keys(skewed, by_id):
     assert list(sizes.cumsum() / sizes.mean()) == pytest.approx([1, 2, 3, 4, 5], abs=0.002)
 
 
+def test_exact_cuts_give_the_shards_and_slots_of_a_plain_sort(skewed):
+    ids, texts = zip(*rows_of(skewed, "doc_id", "text"))
+    below = list(accumulate((len(text.encode()) + 1 for text in texts), initial=0))
+    goals = (below[-1] * shard / 7 for shard in range(8))
+    cuts = [min(range(len(below)), key=lambda at: abs(below[at] - goal)) for goal in goals]
+    expected = [
+        (doc_id, shard, slot)
+        for shard, (start, end) in enumerate(pairwise(cuts))
+        for slot, doc_id in enumerate(ids[start:end])
+    ]
+    sharded = shard_by_bytes(skewed, 7, F.col("doc_id"), tolerance=0)
+    assert rows_of(sharded, "doc_id", "shard", "slot") == expected
+
+
 def test_one_exchange_spreads_a_shard_over_tasks(skewed, configure, capsys):
     before = rows_of(shard_by_bytes(skewed.repartition(3), 2))
     configure("spark.sql.shuffle.partitions", "24")
