@@ -1,14 +1,18 @@
-"""The hashed terms of a text, and the factorization machine that scores them."""
+"""The hashed terms of a text's passages, and the factorization machine that scores them."""
 
 import re
-from collections.abc import Iterable
-from itertools import batched
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from stationload.llm.tasks.texts import Counts, each_string
+from stationload.llm.tasks.texts import each_string
+
+ID_BITS = 21
+# A passage starts every so many words and is twice as long, so each word lies in two of them.
+STRIDE = 128
+NO_TERM = 0
 
 _SIGN_BEYOND_ASCII = re.compile(r"[^\x00-\x7F\w]")
 # By ASCII code; the last entry stands for all other characters.
@@ -16,17 +20,21 @@ _IS_IN_WORD = np.array([chr(code).isalnum() for code in range(128)] + [True])
 _STEM_LETTERS = (4, 6)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
-# The constants of BM25: how soon repeats stop counting, and how much a text's length dilutes them.
-_SATURATION, _LENGTH_EFFECT, _USUAL_TERMS = 1.2, 0.75, 600
-_TEXTS_AT_ONCE = 500
-
+# Long texts are hashed in such stretches, each ending with a whole word.
+_STRETCH = re.compile(r"(?s).{1,100000}[0-9a-z\x80-\U0010FFFF]*")
+_WORDS_AT_ONCE = 100_000
+# As in BM25: how soon the repeats of a term stop counting.
+_SATURATION = 5
 
-def hashed_terms(text: str) -> Counts:
-    """The 32-bit ids and counts of a text's words and of their beginnings, which act as stems.
 
-    One running polynomial over the whole text gives the hash of any stretch by a subtraction.
-    """
+def hashed_words(text: str) -> np.ndarray:
+    """A row for each word: its id and those of its beginnings, which act as stems, or `NO_TERM`."""
     text = text.lower() if text.isascii() else _SIGN_BEYOND_ASCII.sub(" ", text.lower())
+    return np.concatenate([_hashed(stretch) for stretch in _STRETCH.findall(text) or [""]])
+
+
+def _hashed(text: str) -> np.ndarray:
+    """One running polynomial over the text gives the hash of any part of it by a subtraction."""
     points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
     in_word = _IS_IN_WORD.take(points, mode="clip")
     before, last = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
@@ -36,22 +44,17 @@ def hashed_terms(text: str) -> Counts:
     hashes = [(running[last] - running[before]) * unshift]
     for letters in _STEM_LETTERS:
         stems = (running.take(before + letters, mode="clip") - running[before]) * unshift
-        hashes.append(~stems[last - before > letters])
-    return np.unique((np.concatenate(hashes) >> 32).astype(np.int32), return_counts=True)
+        hashes.append(~stems * (last - before > letters))
+    return (np.column_stack(hashes) >> (64 - ID_BITS)).astype(np.int32)
 
 
-def known_terms(terms: Counts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of a text's terms in a sorted vocabulary, and their BM25 term frequencies."""
-    ids, counts = terms
-    dilution = 1 - _LENGTH_EFFECT + _LENGTH_EFFECT * counts.sum() / _USUAL_TERMS
-    places = np.searchsorted(vocabulary, ids)
-    known = np.searchsorted(vocabulary, ids, "right") > places
-    counts = counts[known]
-    return places[known], counts * (1 + _SATURATION) / (counts + _SATURATION * dilution)
+def n_passages(n_words: np.ndarray) -> np.ndarray:
+    """How many passages it takes to cover texts. An empty text has an empty one."""
+    return np.maximum((n_words - 1) // STRIDE, 1)
 
 
 class Matrix(NamedTuple):
-    """A sparse matrix of texts and known terms, as one `row`, `column` and `value` per entry."""
+    """A sparse matrix of passages and terms, as one `row`, `column` and `value` per entry."""
 
     row: np.ndarray
     column: np.ndarray
@@ -59,35 +62,73 @@ class Matrix(NamedTuple):
     n_rows: int
 
 
-def matrix_of(rows: Iterable[tuple[np.ndarray, np.ndarray]]) -> Matrix:
-    """One or more results of `known_terms` as a matrix."""
-    columns, values = zip(*rows)
-    row = np.repeat(np.arange(len(columns)), list(map(len, columns)))
-    return Matrix(row, np.concatenate(columns), np.concatenate(values), len(columns))
+def matrix_of(rows: np.ndarray, columns: np.ndarray, n_rows: int) -> Matrix:
+    """The matrix of some occurrences of terms. Each repeat of a term adds less to its value."""
+    entries, counts = np.unique(rows.astype(np.int64) << ID_BITS | columns, return_counts=True)
+    values = counts * (1 + _SATURATION) / (counts + _SATURATION)
+    return Matrix(entries >> ID_BITS, entries & (1 << ID_BITS) - 1, values, n_rows)
 
 
 class FactorizationMachine(NamedTuple):
-    """Log-odds from a bias, a weight per term, and per pair the dot product of their factors."""
+    """Log-odds from a bias, a weight per term, and per pair the dot product of their factors.
+
+    The weights and factors of all terms but those in the sorted `vocabulary` are zero.
+    """
 
     vocabulary: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray  # One row per factor and one column per term.
 
-    def forward(self, texts: Matrix) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each text's probability, and its sum of each factor. No pair of terms is enumerated."""
+    def forward(self, passages: Matrix) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each passage's probability, and its sum of each factor. No pair of terms is listed."""
 
-        def total(per_entry: np.ndarray) -> np.ndarray:
-            return np.bincount(texts.row, per_entry, texts.n_rows)
+        def total(per_term: np.ndarray, values: np.ndarray = passages.value) -> np.ndarray:
+            return np.bincount(passages.row, per_term[passages.column] * values, passages.n_rows)
 
-        sums = [total(factor[texts.column] * texts.value) for factor in self.factors]
-        with_itself = total((self.factors**2).sum(axis=0)[texts.column] * texts.value**2)
+        sums = [total(factor) for factor in self.factors]
+        with_itself = total((self.factors**2).sum(axis=0), passages.value**2)
         pairs = (sum(each**2 for each in sums) - with_itself) / 2
-        log_odds = self.bias + total(self.weights[texts.column] * texts.value) + pairs
+        log_odds = self.bias + total(self.weights) + pairs
         return np.exp(-np.logaddexp(0, -log_odds)), sums
 
     def score(self, texts: pa.Array) -> pa.Array:
-        """The probability for each text of a batch."""
-        rows = (known_terms(hashed_terms(text), self.vocabulary) for text in each_string(texts))
-        scores = [self.forward(matrix_of(some))[0] for some in batched(rows, _TEXTS_AT_ONCE)]
-        return pa.array(np.concatenate([np.empty(0), *scores]))
+        """The highest probability of any passage, for each text of a batch."""
+        return pa.array([chances.max() for _, chances in self._judged(texts)], pa.float64())
+
+    def worst_passages(self, texts: pa.Array) -> pa.Array:
+        """The terms of the passage that gives each text of a batch its score."""
+
+        def worst(words: np.ndarray, chances: np.ndarray) -> np.ndarray:
+            # Before any learning all passages tie, and no place in the texts is to be preferred.
+            tied = np.flatnonzero(chances == chances.max())
+            terms = words[tied[words.sum() % len(tied)] * STRIDE :][: 2 * STRIDE]
+            return terms[terms != NO_TERM]
+
+        return pa.array([worst(*text) for text in self._judged(texts)], pa.list_(pa.int32()))
+
+    def _judged(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each text's `hashed_words` with the probabilities of its passages."""
+        column_of = np.full(1 << ID_BITS, -1, np.int32)
+        column_of[self.vocabulary] = np.arange(len(self.vocabulary))
+        for some in _in_groups(map(hashed_words, each_string(texts))):
+            n_words = np.array(list(map(len, some)))
+            counts, columns = n_passages(n_words), column_of[np.concatenate(some)]
+            word, term = np.nonzero(columns >= 0)
+            text = np.repeat(np.arange(len(some)), n_words)[word]
+            passage = (word - (n_words.cumsum() - n_words)[text]) // STRIDE - [[0], [1]]
+            side, at = np.nonzero((passage >= 0) & (passage < counts[text]))
+            rows = (counts.cumsum() - counts)[text[at]] + passage[side, at]
+            chances, _ = self.forward(matrix_of(rows, columns[word, term][at], counts.sum()))
+            yield from zip(some, np.split(chances, counts.cumsum()))
+
+
+def _in_groups(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    group, n_words = [], 0
+    for words in texts:
+        group.append(words)
+        if (n_words := n_words + len(words)) >= _WORDS_AT_ONCE:
+            yield group
+            group, n_words = [], 0
+    if group:
+        yield group

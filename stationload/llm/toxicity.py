@@ -1,8 +1,13 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Beside its own weight, each term has a few factors, and every pair of terms in a text adds the dot
-product of theirs (Rendle, "Factorization Machines", 2010). So the model can learn that an insult
-and the name of a group are toxic together although each is harmless in other company.
+Beside its own weight, each term has a few factors, and every pair of terms in a passage adds the
+dot product of theirs (Rendle, "Factorization Machines", 2010). So the model can learn that an
+insult and the name of a group are toxic together although each is harmless in other company.
+
+The machine scores overlapping passages that cover the whole text, and a text is as toxic as its
+worst passage. So no amount of harmless text around an insult hides it. Labels do not say which
+passage is toxic, so learning alternates between finding each text's worst passage and fitting these
+(Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002).
 """
 
 from dataclasses import dataclass
@@ -14,28 +19,32 @@ from pyspark.sql import functions as F
 
 from stationload.functions.names import unused_names
 from stationload.llm.examples import SampleSize, bounded_sample
-from stationload.llm.tasks.terms import FactorizationMachine, Matrix, hashed_terms, known_terms
-from stationload.llm.tasks.texts import COUNTS, each_string, pack_counts, unpack_counts
-from stationload.operators.lineage import materialize, measure
+from stationload.llm.tasks.terms import ID_BITS, FactorizationMachine, Matrix, matrix_of
+from stationload.operators.lineage import materialize
+
+# The sample is bounded, so more tasks than this would each get too little of it.
+_MOST_TASKS = 32
+_UNTAUGHT_ODDS = 1 / 9
+_FIRST_NOISE = 0.03
 
 
 @dataclass(frozen=True)
 class Parameters:
     """How the model is fitted.
 
-    It learns from a `sample` of the labelled texts. It knows at most `max_terms` terms: those most
-    clearly tied to the label, with a G statistic above `min_evidence` (10.8 means p < 0.001).
+    It learns from a `sample` of the labelled texts, in `n_rounds` of `n_epochs` passes each. Every
+    hashed term may get a weight and factors, and the two L1 penalties leave most of them at zero.
     """
 
     sample: SampleSize = SampleSize(max_examples=16_000, max_bytes=48 << 20)
-    max_terms: int = 4096
-    min_evidence: float = 10.8
     n_factors: int = 4
-    weight_l1: float = 0.2
-    weight_l2: float = 0.1
-    factor_l2: float = 1.0
-    learning_rate: float = 0.2
-    n_steps: int = 150
+    weight_l1: float = 0.3
+    factor_l1: float = 1.0
+    weight_rate: float = 2.0
+    factor_rate: float = 0.06
+    n_rounds: int = 4
+    n_epochs: int = 3
+    batch_size: int = 32
     seed: int = 42
 
 
@@ -54,19 +63,23 @@ def fit_toxicity(
     drawn = F.broadcast(materialize(drawn.limit(parameters.sample.max_examples)))
     examples = docs.select("doc_id", "text").join(drawn, "doc_id")
     examples = bounded_sample(examples, parameters.sample, parameters.seed)
+    n_tasks = min(docs.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS)
+    examples = materialize(examples.repartition(n_tasks, "ticket"))
+
+    learner = Learner(parameters)
+    for _ in range(parameters.n_rounds):
+        chosen = examples.select("ticket", "label", _worst_passage(learner.model()).alias("terms"))
+        chosen = chosen.toArrow().sort_by("ticket")
+        learner.learn(chosen["terms"].combine_chunks(), chosen["label"].to_numpy())
+    return learner.model()
+
 
-    terms = F.arrow_udf(lambda texts: pack_counts(map(hashed_terms, each_string(texts))), COUNTS)
-    examples, sizes = measure(
-        examples.select("ticket", "label", terms("text").alias("terms")),
-        n_texts=F.count("*"),
-        n_toxic=F.count_if(F.col("label") == 1),
-    )
-    vocabulary = _telling_terms(examples, parameters, **sizes)
-    return _descend(*_collect(examples, vocabulary), vocabulary, parameters)
+def _worst_passage(model: FactorizationMachine) -> Column:
+    return F.arrow_udf(lambda texts: model.worst_passages(texts), "array<int>")("text")
 
 
 def score_toxicity(model: FactorizationMachine, text: Column | str = "text") -> Column:
-    """The probability that a whole text is toxic. Null and empty texts get the base rate."""
+    """The probability of a text's most toxic passage, however long the text. Null is empty."""
     return F.arrow_udf(lambda texts: model.score(texts), "double")(text)
 
 
@@ -76,80 +89,76 @@ def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float) -
     return docs.withColumn(score, score_toxicity(model)).where(F.col(score) < threshold).drop(score)
 
 
-def _telling_terms(
-    examples: DataFrame, parameters: Parameters, n_texts: int, n_toxic: int
-) -> np.ndarray:
-    """The sorted ids of the terms whose presence says most about the label."""
-    counts = examples.select(F.explode("terms.ids").alias("id"), "label").groupBy("id")
-    counts = counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-
-    def entropy(toxic: Column, clean: Column) -> Column:
-        """The nats that it takes to tell which of so many texts are the toxic ones."""
-        parts = (n * F.log(F.try_divide(toxic + clean, n)) for n in (toxic, clean))
-        return sum(F.coalesce(part, F.lit(0.0)) for part in parts)
-
-    toxic, clean, n_clean = F.col("toxic"), F.col("clean"), n_texts - n_toxic
-    remaining = entropy(toxic, clean) + entropy(n_toxic - toxic, n_clean - clean)
-    evidence = 2 * (entropy(F.lit(n_toxic), F.lit(n_clean)) - remaining)
-    telling = counts.where(evidence > parameters.min_evidence).orderBy(evidence.desc(), "id")
-    ids = [row.id for row in telling.limit(parameters.max_terms).collect()]
-    return np.array(sorted(ids), np.int32)
-
-
-def _collect(examples: DataFrame, vocabulary: np.ndarray) -> tuple[Matrix, np.ndarray]:
-    """The sample's known terms and its labels."""
-    entries = pa.struct([("columns", pa.list_(pa.int32())), ("values", pa.list_(pa.float32()))])
-
-    @F.arrow_udf("struct<columns array<int>, values array<float>>")
-    def known(terms: pa.Array) -> pa.Array:
-        return pa.array([known_terms(each, vocabulary) for each in unpack_counts(terms)], entries)
-
-    rows = examples.withColumn("known", known("terms")).select("ticket", "label", "known.*")
-    rows = rows.toArrow().sort_by("ticket")
-    columns, values = rows["columns"].combine_chunks(), rows["values"].combine_chunks()
-    parts = columns.value_parent_indices(), columns.flatten(), values.flatten()
-    return Matrix(*(part.to_numpy() for part in parts), len(rows)), rows["label"].to_numpy()
+class Learner:
+    """Minimises the log loss by adaptive dual averaging (Duchi et al., 2011), over all term ids.
 
+    A parameter follows from the sum of its slopes so far, and is zero while the penalty exceeds
+    that sum. Factors that are all zero have no slope, so they start with noise that fades away.
+    """
 
-def _descend(
-    texts: Matrix, labels: np.ndarray, vocabulary: np.ndarray, parameters: Parameters
-) -> FactorizationMachine:
-    """Minimise the penalised log loss with Adam, shrinking the weights after each step."""
-    n_terms, n_factors = len(vocabulary), parameters.n_factors
-    sizes = [1, n_terms, n_factors * n_terms]
-    l1 = np.repeat([0, parameters.weight_l1, 0], sizes)
-    l2 = np.repeat([0, parameters.weight_l2, parameters.factor_l2], sizes)
-    # A factor acts on all pairs of a text at once, so it moves more cautiously than a weight.
-    rates = parameters.learning_rate * np.repeat([1, 1, 0.25], sizes)
-
-    def model_at(point: np.ndarray) -> FactorizationMachine:
-        (bias,), weights, factors = np.split(point, [1, 1 + n_terms])
-        return FactorizationMachine(vocabulary, bias, weights, factors.reshape(n_factors, n_terms))
-
-    base_odds = (labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9)
-    noise = np.random.default_rng(parameters.seed).normal(scale=0.01, size=sizes[2])
-    point, mean, square = np.concatenate([[np.log(base_odds)], np.zeros(n_terms), noise]), 0.0, 0.0
-    for step in range(1, parameters.n_steps + 1):
-        slope = _gradient(model_at(point), texts, labels) + l2 * point
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        stride = rates / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
-        point = point - stride * mean / (1 - 0.9**step)
-        point = np.sign(point) * np.maximum(np.abs(point) - stride * l1, 0)
-    return model_at(point)
-
-
-def _gradient(model: FactorizationMachine, texts: Matrix, labels: np.ndarray) -> np.ndarray:
-    """The slope of the summed log loss along the bias, the weights and the factors."""
-    chances, sums = model.forward(texts)
+    def __init__(self, parameters: Parameters):
+        self._parameters, self._n_passes = parameters, 0
+        self._rng = np.random.default_rng(parameters.seed)
+        kinds = [1, parameters.n_factors]
+        self._penalties = np.repeat([parameters.weight_l1, parameters.factor_l1], kinds)
+        self._rates = np.repeat([parameters.weight_rate, parameters.factor_rate], kinds)
+        self._slopes, self._squares = np.zeros((2, 1 << ID_BITS, sum(kinds)), np.float32)
+        self._noise = self._rng.standard_normal((1 << ID_BITS, parameters.n_factors), np.float32)
+        self._bias_slope = self._bias_square = 0.0
+
+    def learn(self, passages: pa.ListArray, labels: np.ndarray) -> None:
+        """Make a round's passes over some passages, each given as the ids of its terms."""
+        size = self._parameters.batch_size
+        for _ in range(self._parameters.n_epochs):
+            self._n_passes += 1
+            noise = _FIRST_NOISE * max(1 - self._n_passes / (2 * self._parameters.n_epochs + 1), 0)
+            order = self._rng.permutation(len(labels))
+            for batch in (order[at : at + size] for at in range(0, len(order), size)):
+                self._step(passages.take(batch), labels[batch], noise)
+
+    def model(self) -> FactorizationMachine:
+        """The machine as learned so far, without the terms that play no part in it."""
+        seen = np.flatnonzero(self._squares[:, 0])
+        return self._machine(seen[self._values(seen).any(axis=0)], noise=0)
+
+    def _values(self, ids: np.ndarray) -> np.ndarray:
+        """The weights of some terms, and below them their factors."""
+        slopes, penalties = self._slopes[ids], self._penalties * self._n_passes
+        beyond = np.clip(slopes, -penalties, penalties) - slopes
+        values = (self._rates * beyond / (1 + np.sqrt(self._squares[ids]))).T
+        # With negative weights, harmless words would make up for an insult beside them.
+        values[0] = np.maximum(values[0], 0)
+        return values
+
+    def _machine(self, ids: np.ndarray, noise: float) -> FactorizationMachine:
+        values = self._values(ids)
+        bias = np.log(_UNTAUGHT_ODDS) - self._bias_slope / (1 + np.sqrt(self._bias_square))
+        return FactorizationMachine(ids, bias, values[0], values[1:] + noise * self._noise[ids].T)
+
+    def _step(self, passages: pa.ListArray, labels: np.ndarray, noise: float) -> None:
+        ids, columns = np.unique(passages.flatten().to_numpy(), return_inverse=True)
+        matrix = matrix_of(passages.value_parent_indices().to_numpy(), columns, len(labels))
+        along_bias, slopes = gradient(self._machine(ids, noise), matrix, labels)
+        self._bias_slope += along_bias
+        self._bias_square += along_bias**2
+        self._slopes[ids] += slopes
+        self._squares[ids] += slopes**2
+
+
+def gradient(
+    model: FactorizationMachine, passages: Matrix, labels: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The slope of the summed log loss along the bias, and by term along its weight and factors."""
+    chances, sums = model.forward(passages)
     errors = chances - labels
-    blame = errors[texts.row] * texts.value
+    blame = errors[passages.row] * passages.value
 
     def per_term(per_entry: np.ndarray) -> np.ndarray:
-        return np.bincount(texts.column, per_entry, len(model.vocabulary))
+        return np.bincount(passages.column, per_entry, len(model.vocabulary))
 
-    with_itself = per_term(blame * texts.value)
+    with_itself = per_term(blame * passages.value)
     along_factors = [
-        per_term(blame * total[texts.row]) - factor * with_itself
+        per_term(blame * total[passages.row]) - factor * with_itself
         for factor, total in zip(model.factors, sums)
     ]
-    return np.concatenate([[errors.sum()], per_term(blame), *along_factors])
+    return errors.sum(), np.column_stack([per_term(blame), *along_factors])

@@ -1,8 +1,11 @@
 """The factorization machine on held-out texts. Its 'insults' and 'groups' are made-up words."""
 
 import random
+import re
+import zlib
 from dataclasses import replace
-from itertools import combinations
+from itertools import batched, chain, combinations, cycle
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +14,7 @@ import pytest
 from stationload.functions.literals import constant_table
 from stationload.llm import queries, toxicity
 from stationload.llm.examples import SampleSize, bounded_sample
-from stationload.llm.tasks.terms import FactorizationMachine, matrix_of
+from stationload.llm.tasks.terms import NO_TERM, FactorizationMachine, hashed_words, matrix_of
 from tests.compare import rows_of
 from tests.llm.rows import (
     documents,
@@ -27,12 +30,12 @@ INSULTS, GROUPS = ("zork", "vexy", "quaz"), ("jovi", "wyxe", "yuzz")
 
 
 def paired_texts(first_id: int, n: int) -> list[tuple]:
-    """(doc_id, text, toxic): each insult is toxic beside one group only, which no sum can learn."""
+    """(doc_id, text, toxic): each insult is toxic beside one group only, so none tells alone."""
     rng, rows = random.Random(first_id), []
     for i in range(first_id, first_id + n):
-        insult, group, is_pointed = rng.randrange(3), rng.randrange(3), i % 2 == 0
-        pair = f"{INSULTS[insult]} {prose(-i, 5)} {GROUPS[group]}" if is_pointed else ""
-        rows.append((i, f"{prose(i, 30)} {pair}", int(is_pointed and insult == group)))
+        insult, group = rng.randrange(3), rng.randrange(3)
+        text = f"{prose(i, 30)} {INSULTS[insult]} {prose(i + 10**6, 5)} {GROUPS[group]}"
+        rows.append((i, text, int(insult == group)))
     return rows
 
 
@@ -57,15 +60,72 @@ def test_pairs_are_learned_that_linear_weights_miss(spark, model):
     assert accuracy(fit(spark, paired_texts(1, 2000), n_factors=0)) < 0.9
 
 
-def test_the_score_is_that_of_all_pairs():
+def terms_by_hand(text: str) -> list[list[str | None]]:
+    words = re.findall(r"[^\W_]+", text.lower())
+    return [[word, *(f"{word[:n]}-" if len(word) > n else None for n in (4, 6))] for word in words]
+
+
+def test_terms_have_equal_ids_just_where_they_are_equal():
+    text = f"{prose(1, 200)} ÉCOLE, école_x2 \u201cécoles\u201d 語語語語語 {'y' * 150_000} " * 3
+    pairs = set(zip(chain(*terms_by_hand(text)), hashed_words(text).ravel(), strict=True))
+    assert len(pairs) == len(dict(pairs)) == len({number for _, number in pairs})
+    assert (None, NO_TERM) in pairs
+
+
+def test_the_score_is_that_of_all_pairs_in_the_worst_passage():
+    rng, ids = np.random.default_rng(0), {word: hashed_words(word)[0, 0] for word in "abcde"}
+    words = sorted(ids, key=ids.get)
+    weights, factors = rng.normal(size=5), rng.normal(scale=0.3, size=(2, 5))
+    model = FactorizationMachine(np.sort(list(ids.values())), 0.3, weights, factors)
+
+    def chance(passage: list[str]) -> float:
+        values = [6 * passage.count(word) / (passage.count(word) + 5) for word in words]
+        log_odds = 0.3 + weights @ values
+        for i, j in combinations(range(5), 2):
+            log_odds += factors[:, i] @ factors[:, j] * values[i] * values[j]
+        return 1 / (1 + np.exp(-log_odds))
+
+    lengths = (0, 1, 128, 129, 256, 257, 384, 385, 1000, 120_000, 300)
+    texts = [rng.choice([*words, "z"], n, p=[0.01] * 5 + [0.95]).tolist() + ["a"] for n in lengths]
+    expected = [
+        max(chance(text[at : at + 256]) for at in range(0, max(len(text) - 128, 1), 128))
+        for text in texts
+    ]
+    assert model.score(pa.array(map(" ".join, texts))).to_pylist() == pytest.approx(expected)
+
+
+def test_the_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
-    model = FactorizationMachine(np.arange(5), 0.3, rng.normal(size=5), rng.normal(size=(2, 5)))
-    values = {0: 0.5, 2: 1.0, 3: 2.0}
-    log_odds = 0.3 + sum(model.weights[i] * x for i, x in values.items())
-    for i, j in combinations(values, 2):
-        log_odds += model.factors[:, i] @ model.factors[:, j] * values[i] * values[j]
-    chances, _ = model.forward(matrix_of([(list(values), list(values.values()))]))
-    assert chances == pytest.approx([1 / (1 + np.exp(-log_odds))])
+    passages, labels = matrix_of(*rng.integers(0, 6, (2, 30)), 6), rng.integers(0, 2, 6)
+    point, direction = rng.normal(scale=0.3, size=(2, 6, 3))
+
+    def at(step: float) -> FactorizationMachine:
+        weights, *factors = (point + step * direction).T
+        return FactorizationMachine(np.arange(6), step, weights, np.array(factors))
+
+    def loss(step: float) -> float:
+        chances, _ = at(step).forward(passages)
+        return -np.log(np.where(labels, chances, 1 - chances)).sum()
+
+    along_bias, slopes = toxicity.gradient(at(0), passages, labels)
+    slope = along_bias + (slopes * direction).sum()
+    assert slope == pytest.approx((loss(1e-6) - loss(-1e-6)) / 2e-6)
+
+
+def test_harmless_text_neither_hides_toxicity_nor_adds_up_to_it(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    model, texts = queries.toxicity_model(spark, folder), {0: [], 1: []}
+    text_of = dict(read_rows(folder, "documents", "doc_id", "text"))
+    for doc_id, toxic in read_rows(folder, "labels", "doc_id", "toxic"):
+        if zlib.crc32(str(doc_id).encode()) % 4 == 2:
+            texts[toxic].append(text_of[doc_id])
+    fillers = [" ".join(words) for words in batched(" ".join(texts[0]).split(), 20_000)][:-1]
+
+    def rejected(texts) -> float:
+        return np.mean(model.score(pa.array(texts)).to_numpy() >= queries.TOXIC_FROM)
+
+    assert rejected(map(" ".join, zip(texts[1], cycle(fillers)))) > 0.9
+    assert rejected(texts[0]) < 0.005 and rejected(fillers) < 0.2
 
 
 def test_the_filter_keeps_odd_rows_and_all_columns(spark, model):
