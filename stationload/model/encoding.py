@@ -25,6 +25,7 @@ from stationload.functions import clock
 from stationload.functions.estimates import log_target
 from stationload.functions.literals import constant
 from stationload.model.features import NUMERIC_FEATURES, feature_columns
+from stationload.operators.joins import lookup_join
 
 CELL = ("nlc", "day_type", "hour", "is_peak")
 ENCODED = ("daytime_effect", "hourly_effects", "day_type_effects")
@@ -105,11 +106,17 @@ def usual_demand(slots: DataFrame) -> Usual:
 
 
 def demand_cells(slots: DataFrame, usual: Usual, is_holdout: Column | bool = False) -> DataFrame:
-    """Merge a line's slots with equal features into a *cell*, which trees predict only once.
+    """Merge slots with equal features into a *cell*, which trees predict only once.
 
-    It has its slots' `targets`, their number `n_slots`, and their sum `above` the usual demand.
+    It has its slots' `targets`, their number `n_slots`, and their sum `above` the usual demand. A
+    station and day type with more lines than there are years has cells for each `line` apart, so no
+    cell is large however often a station is repeated.
     """
-    return slots.groupBy(*CELL, "row_id", F.lit(is_holdout).alias("is_holdout")).agg(
+    days = slots.groupBy("nlc", "day_type").count()
+    crowded = days.where(F.col("count") > len(domain.FACT_YEARS) * domain.SLOTS_PER_DAY)
+    slots = lookup_join(slots, crowded, ["nlc", "day_type"])
+    line = F.expr("nvl2(count, row_id, NULL) AS line")
+    return slots.groupBy(*CELL, line, F.lit(is_holdout).alias("is_holdout")).agg(
         F.sort_array(F.collect_list(_target())).alias("targets"),
         F.count("*").alias("n_slots"),
         F.sum(_target() - constant(usual.by_slot, "array<double>")[_slot_number()]).alias("above"),

@@ -93,7 +93,7 @@ class TrainingSet:
         by_fold = stations.select("nlc", *STATION_FEATURES, every_fold)
         encoded = Lookup(by_fold.join(effects, ["nlc", "fold"], "left"))
         fold = F.when(F.col("is_holdout"), encoding.ALL_FOLDS).otherwise(encoding.own_fold())
-        ticket = F.xxhash64(*encoding.CELL, "row_id", "is_holdout").alias("ticket")
+        ticket = F.xxhash64(*encoding.CELL, "line", "is_holdout").alias("ticket")
         inputs = encoding.inputs(self.usual.by_time).alias("inputs")
         self.cells = materialize(
             encoded.join(cells.withColumn("fold", fold), ["nlc", "fold"])
@@ -123,7 +123,7 @@ class TrainingSet:
 
 def _task_count(n_cells: int) -> int:
     """Many small jobs follow, so tasks are small while they are few, and large after that."""
-    return max(2, min(math.ceil(n_cells / 45_000), 32), math.ceil(n_cells / 2_000_000))
+    return max(2, min(math.ceil(n_cells / 35_000), 32), math.ceil(n_cells / 2_000_000))
 
 
 def early_stop(errors: Sequence[float], patience: int) -> tuple[int, int | None]:
