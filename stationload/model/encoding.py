@@ -109,14 +109,14 @@ def demand_cells(slots: DataFrame, usual: Usual, is_holdout: Column | bool = Fal
     """Merge slots with equal features into a *cell*, which trees predict only once.
 
     It has its slots' `targets`, their number `n_slots`, and their sum `above` the usual demand. A
-    station and day type with more lines than there are years has cells for each `line` apart, so no
-    cell is large however often a station is repeated.
+    station that comes twice in a sheet has cells for each line apart, told by their first `row_id`,
+    so no cell is large however often a station is repeated.
     """
-    days = slots.groupBy("nlc", "day_type").count()
-    crowded = days.where(F.col("count") > len(domain.FACT_YEARS) * domain.SLOTS_PER_DAY)
-    slots = lookup_join(slots, crowded, ["nlc", "day_type"])
-    line = F.expr("nvl2(count, row_id, NULL) AS line")
-    return slots.groupBy(*CELL, line, F.lit(is_holdout).alias("is_holdout")).agg(
+    line = ["nlc", "day_type", "survey_year"]
+    repeated = slots.groupBy(line).count().where(F.col("count") > domain.SLOTS_PER_DAY)
+    slots, apart = lookup_join(slots, repeated, line), F.expr("nvl2(count, row_id, NULL) AS apart")
+    return slots.groupBy(*CELL, apart, F.lit(is_holdout).alias("is_holdout")).agg(
+        F.min("row_id").alias("row_id"),
         F.sort_array(F.collect_list(_target())).alias("targets"),
         F.count("*").alias("n_slots"),
         F.sum(_target() - constant(usual.by_slot, "array<double>")[_slot_number()]).alias("above"),
