@@ -134,7 +134,7 @@ def assess_quality(
 
     Every row gets a result and takes part in the estimate, repeats and null ids included. A null
     text is judged as an empty one, and an empty table gives no rows. Texts are read once and
-    whole, each in about ten times its size of memory at most.
+    whole, and a text of ordinary words takes about nine times its size in memory.
     """
     each = (
         F.when(F.expr(rule.bad), BAD).when(F.expr(rule.good or "false"), GOOD).otherwise(ABSTAIN)
