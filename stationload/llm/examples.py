@@ -3,9 +3,15 @@
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from stationload.functions.literals import constant_table
+from stationload.operators.joins import lookup_join
+from stationload.operators.lineage import stage
+
+_N_BYTES = "coalesce(octet_length(text), 0) AS n_bytes"
+
 
 @dataclass(frozen=True)
 class SampleSize:
@@ -21,10 +27,37 @@ def bounded_sample(examples: DataFrame, size: SampleSize, seed: int) -> DataFram
     Each pair has a `ticket`, a seeded hash, and the lowest tickets are taken. The tickets give a
     random order that does not depend on how the rows are stored. Only chosen texts are shuffled.
     """
+    examples = _with_tickets(examples, seed)
+    taken = _first(examples.selectExpr("ticket", _N_BYTES).distinct().orderBy("ticket"), size)
+    if not taken:
+        return examples.limit(0)
+    return examples.where(F.col("ticket") <= taken[-1].ticket).distinct()
+
+
+def balanced_sample(examples: DataFrame, size: SampleSize, seed: int) -> DataFrame:
+    """Like `bounded_sample`, but with about equally many texts of each label, however rare it is.
+
+    A label with fewer texts than its share gives them all and leaves the rest to the others. Texts
+    are taken by their expected rank within their label, so no label's texts are sorted together.
+    They then get new tickets, by which the labels are evenly mixed.
+    """
+    examples = _with_tickets(examples, seed)
+    listed = stage(examples.selectExpr("ticket", "label", _N_BYTES).distinct())
+    rank = (F.col("ticket") / 2.0**64 + 0.5) * F.col("count")
+    ranked = lookup_join(listed, listed.groupBy("label").count(), ["label"], "inner")
+    taken = [(row.ticket,) for row in _first(ranked.orderBy(rank, "ticket"), size)]
+    chosen = F.broadcast(constant_table(examples.sparkSession, taken, "ticket bigint"))
+    sample = examples.join(chosen, "ticket", "left_semi").distinct()
+    return sample.withColumn("ticket", F.xxhash64("ticket"))
+
+
+def _with_tickets(examples: DataFrame, seed: int) -> DataFrame:
     ticket = F.xxhash64(F.lit(seed), "text", "label").alias("ticket")
-    examples = examples.select(ticket, "text", "label")
-    lengths = examples.selectExpr("ticket", "coalesce(octet_length(text), 0)").distinct()
-    lowest = lengths.orderBy("ticket").limit(size.max_examples).collect()
-    spent = accumulate((n_bytes for _, n_bytes in lowest), initial=0)
-    taken = [ticket for (ticket, _), before in zip(lowest, spent) if before < size.max_bytes]
-    return examples.where(F.col("ticket") <= taken[-1]).distinct() if taken else examples.limit(0)
+    return examples.select(ticket, "text", "label")
+
+
+def _first(ordered: DataFrame, size: SampleSize) -> list[Row]:
+    """As many of some sorted rows with `n_bytes` as a sample may hold."""
+    rows = ordered.limit(size.max_examples).collect()
+    spent = accumulate((row.n_bytes for row in rows), initial=0)
+    return [row for row, before in zip(rows, spent) if before < size.max_bytes]

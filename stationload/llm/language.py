@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationload.llm.examples import SampleSize, bounded_sample
+from stationload.llm.examples import SampleSize, balanced_sample
 from stationload.llm.tasks import grams
 from stationload.llm.tasks.grams import LanguageModel, hashed_grams
 from stationload.llm.tasks.texts import COUNTS, each_string, pack_counts, unpack_counts
@@ -27,8 +27,10 @@ class Parameters:
     """How the model is fitted.
 
     The rarity of n-grams is counted in all labelled texts. The weights are learned from a `sample`
-    of them, less its `calibration_share`, on which the temperature is chosen. `alpha` and `beta`
-    set each weight's step: alpha / (beta + the root of its summed squared gradients).
+    of them, less its `calibration_share`, on which the temperature is chosen. The languages share
+    the sample equally, so rare ones are learned too and a score does not favour the common ones.
+    `alpha` and `beta` set each weight's step: alpha / (beta + the root of its summed squared
+    gradients).
     """
 
     sample: SampleSize = SampleSize(max_examples=6000, max_bytes=24 << 20)
@@ -54,7 +56,7 @@ def fit_language(docs: DataFrame, parameters: Parameters = Parameters()) -> Lang
     idf = _inverse_frequencies(labelled)
 
     count = F.arrow_udf(lambda texts: pack_counts(map(hashed_grams, each_string(texts))), COUNTS)
-    sample = bounded_sample(labelled, parameters.sample, parameters.seed)
+    sample = balanced_sample(labelled, parameters.sample, parameters.seed)
     sample = sample.select("ticket", "label", count("text").alias("grams"))
     sample = sample.toArrow().sort_by("ticket")
     labels, counted = sample["label"].to_pylist(), sample["grams"].combine_chunks()

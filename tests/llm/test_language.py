@@ -12,6 +12,7 @@ import pytest
 
 from stationload.functions.literals import constant_table
 from stationload.llm import language, queries
+from stationload.llm.examples import SampleSize, balanced_sample
 from stationload.llm.tasks.grams import hashed_grams
 from tests.compare import rows_of
 from tests.llm.rows import prose, read_rows, with_clashing_columns, write_corpus
@@ -111,3 +112,20 @@ def test_the_query_is_accurate_and_blind_to_held_out_labels(spark, sample_dir, t
     masked = [(*doc[:2], "xx" if row[1] else doc[2]) for doc, row in zip(docs, found)]
     again = queries.document_languages(spark, write_corpus(tmp_path, documents=masked[::-1]))
     assert rows_of(again) == found
+
+
+def test_a_language_of_three_texts_in_thousands_is_learned(spark):
+    rare = [(prose(i, 30, "qvwxyz"), "rare") for i in range(3)]
+    model = fit(spark, [*texts(0, 5000), *rare], sample=SampleSize(60, 1 << 20))
+    assert model.predict(pa.array([prose(9, 30, "qvwxyz")])).field(0).to_pylist() == ["rare"]
+
+
+def test_labels_share_a_sample_equally_and_copies_count_once(spark):
+    sizes = {"common": 9000, "usual": 900, "rare": 4}
+    rows = [(f"text {i}", label) for label, n in sizes.items() for i in range(n)]
+    examples = constant_table(spark, rows + rows[-1:] * 5000, "text string, label string")
+    sample = balanced_sample(examples, SampleSize(404, 1 << 20), seed=1)
+    counts = Counter(label for (label,) in rows_of(sample, "label"))
+    assert (counts.total(), counts["rare"]) == (404, 4)
+    assert counts["common"] == pytest.approx(200, abs=35)
+    assert balanced_sample(examples.limit(0), SampleSize(404, 1 << 20), seed=1).isEmpty()
