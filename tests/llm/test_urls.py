@@ -1,5 +1,6 @@
 """URL rules and their spread over aliases. All addresses and pages are made up."""
 
+import random
 import re
 
 from stationload.functions.literals import constant_table
@@ -101,3 +102,21 @@ def test_links_are_read_from_real_tags_only(spark):
     without += [canonical(""), "<link " * 50_000, "<!--" * 50_000]
     pages = constant_table(spark, [(1, base, html) for html in [*cases, *without]], PAGES)
     assert rows_of(urls.page_links(pages), "target") == in_order(zip(cases.values()))
+
+
+def test_blocks_spread_over_a_random_graph_as_in_a_plain_search(spark):
+    rng, sites = random.Random(5), ("http://a.org/", "http://a.com/", "http://a.net/es/")
+    found = [f"{site}{i}" for i, site in enumerate(rng.choices(sites, (90, 6, 4), k=600))]
+    links = [tuple(rng.choices(found, k=2)) for _ in range(330)]
+    reached = {url for url in found if by_rules(url)[-1] == "block"}
+    while beyond := {url for link in links if reached & set(link) for url in link} - reached:
+        reached |= beyond
+
+    def verdict(url: str) -> str:
+        *_, rule, own = by_rules(url)
+        return "block" if url in reached and not rule else own
+
+    pages = [(i, url, None) for i, url in enumerate(found[:500])]
+    expected = [(i, verdict(url)) for i, url, _ in pages]
+    assert 100 < sum(each == "block" for _, each in expected) < 400
+    assert rows_of(judge(spark, pages, redirects=links), "page_id", "verdict") == expected
