@@ -101,6 +101,8 @@ class Booster:
         self._derived = sample_columns(settings.row_sampling, width)
         self._derived["error"] = _squared_error(width)
         fresh = {"ticket": F.xxhash64("ticket", F.lit(settings.seed)), "estimate": F.lit(start)}
+        # Every tree reads its rows four times, so they are stored in the form that MLlib takes.
+        cells = with_features(cells, F.col("inputs")).drop("inputs")
         self._keep(cells.withColumns(fresh).withColumns(self._derived))
         if path:
             origin = {"cells": contents, "start": start, **asdict(settings)}
@@ -140,13 +142,12 @@ class Booster:
             featureSubsetStrategy=str(float(settings.feature_sampling)),
             seed=settings.seed + len(self.trees),
         )
-        (tree,) = regressor.fit(with_features(sample, F.col("inputs"))).trees
+        (tree,) = regressor.fit(sample).trees
         return tree
 
     def _advanced(self, cells: DataFrame, tree: DecisionTreeRegressionModel) -> DataFrame:
-        scored = tree.transform(with_features(cells, F.col("inputs")))
         estimate = F.col("estimate") + self._settings.learning_rate * F.col("prediction")
-        moved = scored.withColumn("estimate", estimate).drop("features", "prediction")
+        moved = tree.transform(cells).withColumn("estimate", estimate).drop("prediction")
         return moved.withColumns(self._derived)
 
     def _keep(self, cells: DataFrame) -> None:
