@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 
 from stationload.functions.literals import constant
 from stationload.functions.names import unused_names
-from stationload.llm.columns import bind, count_spaced_words, stored_place, total_before
-from stationload.operators.joins import shuffle_partitions
+from stationload.llm.columns import (
+    bind,
+    count_spaced_words,
+    parquet_origin,
+    stored_place,
+    total_before,
+)
+from stationload.operators.joins import Lookup, shuffle_partitions
 from stationload.operators.lineage import materialize, measure, stage
 from stationload.operators.ranking import number_rows
 
 _STRETCHES_PER_PARTITION = 4
+# Routes are listed for sections of 2⁸ stretches, so that a row searches some tens of them.
+_SECTION_BITS = 8
+_LOT = ["group", "ticket", "salt"]
 # Sums of decimals, unlike those of doubles, come out the same in any order.
 _EXACT = "decimal(36, 15)"
 
@@ -59,21 +68,114 @@ def plan_curriculum(
     side; if they are read from Parquet, their `stored_place` spreads them over tasks. An empty
     table gives no rows. The result does not depend on how rows are partitioned or stored.
     """
-    working = unused_names(docs, wanted="group ticket salt plan ahead")
-    group, ticket, salt, plan, ahead = working
-    n_bits = (_STRETCHES_PER_PARTITION * shuffle_partitions(docs.sparkSession)).bit_length()
-    queued = docs.withColumns({
-        "size": count_spaced_words(F.col("text")),
-        group: F.struct("source"),
-        ticket: F.xxhash64(F.lit(parameters.seed), "doc_id", "text"),
-        salt: F.pmod(F.hash(stored_place(docs)), F.lit(1 << n_bits)),
-    })
+    lot = unused_names(docs, wanted=" ".join(_LOT))
+    queued = docs.withColumns(dict(zip(["size", *lot], _queue_columns(docs, parameters.seed))))
+    return _planned(queued, lot, schedules, parameters).drop(*lot)
+
+
+def plan_by_id(
+    docs: DataFrame, schedules: DataFrame, parameters: Parameters = Parameters()
+) -> DataFrame:
+    """`plan_curriculum` with only `doc_id` kept. The texts are read once and never shuffled."""
+    return _narrow_plan(docs, stored_place(docs), schedules, parameters).drop(*_LOT, "place")
+
+
+def training_order(planned: DataFrame) -> DataFrame:
+    """One row for each time that a planned document is taken, range-sorted by its `position`."""
+    taken = planned.withColumn("position", F.explode("positions")).drop("positions")
+    return taken.orderBy("position", "doc_id")
+
+
+def mix_documents(
+    docs: DataFrame, schedules: DataFrame, parameters: Parameters = Parameters()
+) -> DataFrame:
+    """The documents in `training_order`, repeats included, with just their own columns.
+
+    The plan is made without the texts, and the stream is cut into spans of equally many words, one
+    for each shuffle partition. A span takes one run of each source's queue in each epoch. So the
+    ends of these runs, whose number does not grow with the documents, send a text straight to its
+    spans, where it meets its positions. That is its only shuffle, unless there are so many sources
+    that these routes may not be broadcast. Rows that are not read from Parquet are stored first.
+    """
+    needed, names = ("doc_id", "text", "source"), docs.columns
+    aliases = [name if name in needed else f"column_{at}" for at, name in enumerate(names)]
+    docs, n_spans = docs.toDF(*aliases), shuffle_partitions(docs.sparkSession)
+    if parquet_origin(docs) is None:
+        docs = stage(docs)
+    origin = parquet_origin(docs)
+    place = F.xxhash64(origin["file_path"]).bitwiseXOR(origin["row_index"])
+    takes = _takes(_narrow_plan(docs, place, schedules, parameters), n_spans)
+
+    _, *lot = _queue_columns(docs, parameters.seed)
+    keyed = docs.withColumns({**dict(zip(_LOT, lot)), "place": place})
+    keyed = keyed.withColumn("group", F.col("group").cast(takes.schema["group"].dataType))
+    routed, takes = (
+        rows.repartitionById(n_spans, F.col("span")) for rows in (_routed(keyed, takes), takes)
+    )
+    placed = routed.join(takes.hint("merge"), ["span", "ticket", "place"])
+    return placed.sortWithinPartitions("position", "doc_id").select(aliases).toDF(*names)
+
+
+def _stretch_bits(rows: DataFrame) -> int:
+    return (_STRETCHES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
+
+
+def _queue_columns(docs: DataFrame, seed: int) -> list[Column]:
+    """A document's size, followed by the columns of its `_LOT`."""
+    return [
+        count_spaced_words(F.col("text")),
+        F.struct("source"),
+        F.xxhash64(F.lit(seed), "doc_id", "text"),
+        F.pmod(F.hash(stored_place(docs)), F.lit(1 << _stretch_bits(docs))),
+    ]
+
+
+def _narrow_plan(
+    docs: DataFrame, place: Column, schedules: DataFrame, parameters: Parameters
+) -> DataFrame:
+    """Each row's `doc_id`, lot and plan, and a `place` that orders the repeats within a lot."""
+    queued = docs.select("doc_id", place, *_queue_columns(docs, parameters.seed))
+    queued = stage(queued.toDF("doc_id", "place", "size", *_LOT))
+    return _planned(queued, _LOT, schedules, parameters, ties=["place"])
+
+
+def _takes(planned: DataFrame, n_spans: int) -> DataFrame:
+    """Each time a row is taken: its lot and `place`, and the `epoch`, `position` and `span`."""
+    each = F.posexplode("positions").alias("epoch", "position")
+    takes = stage(planned.select(*_LOT, "place", each))
+    width = (takes.agg(F.max("position")).first()[0] or 0) // n_spans + 1
+    return takes.withColumn("span", F.expr(f"int(position DIV {width})"))
+
+
+def _routed(keyed: DataFrame, takes: DataFrame) -> DataFrame:
+    """Each row once for every `span` that takes a run of the queue in which the row stands."""
+    turn = F.struct("ticket", "salt", "place")
+    section = F.shiftright("ticket", 64 - max(_stretch_bits(keyed) - _SECTION_BITS, 1))
+    runs = takes.groupBy("group", section.alias("section"), "epoch", "span")
+    runs = runs.agg(F.min(turn).alias("first"), F.max(turn).alias("last"))
+    listed = F.collect_list(F.struct("first", "last", "span")).alias("runs")
+    routes = Lookup(runs.groupBy("group", "section").agg(listed))
+
+    keyed, counted = (rows.withColumn("section", section) for rows in (keyed, takes))
+    found = routes.join(keyed, ["group", "section"], "inner", counted, row_key=["place"])
+    own = F.filter("runs", lambda run: turn.between(run["first"], run["last"]))
+    return found.withColumn("span", F.explode(F.array_distinct(own["span"]))).drop("runs")
+
+
+def _planned(
+    queued: DataFrame,
+    lot: list[str],
+    schedules: DataFrame,
+    parameters: Parameters,
+    ties: Sequence[str] = (),
+) -> DataFrame:
+    """Add the plan to rows with `doc_id`, `size` and a lot, within which `ties` order repeats."""
+    group, (plan, ahead) = lot[0], unused_names(queued, wanted="plan ahead")
 
     # Tickets order a source's queue, and their leading bits cut it into stretches. A lot is one
     # document or a share of its repeats, so however many these are, they add few lots to a stretch.
-    lot = [group, ticket, salt]
     lots = stage(queued.groupBy(lot).agg(F.sum("size")).toDF("group", "ticket", "salt", "words"))
-    lots = lots.withColumn("stretch", F.shiftright("ticket", 64 - n_bits))
+    lots = lots.withColumn("stretch", F.shiftright("ticket", 64 - _stretch_bits(queued)))
     stretches = materialize(lots.groupBy("group", "stretch").agg(F.sum("words").alias("words")))
     sources = _with_targets(_sources(stretches, schedules), parameters)
     plans = _plans(lots, stretches, sources).toDF(*lot, plan)
@@ -82,7 +184,7 @@ def plan_curriculum(
     queued = queued.withColumn(group, F.col(group).cast(plans.schema[group].dataType))
     planned = queued.join(plans.hint("merge"), lot)
     own, size = F.col(plan), F.col("size")
-    in_lot = total_before("size", lot, ["doc_id", "size"])
+    in_lot = total_before("size", lot, ["doc_id", "size", *ties])
     planned = planned.withColumn(ahead, own["ahead"] + in_lot)
 
     epochs = constant(list(range(parameters.max_epochs)), "array<bigint>")
@@ -100,23 +202,7 @@ def plan_curriculum(
         "target": own["target"],
         "taken": size * F.size(middles),
         "positions": F.transform(middles, position),
-    }).drop(*working)
-
-
-def training_order(planned: DataFrame) -> DataFrame:
-    """One row for each time that a planned document is taken, range-sorted by its `position`."""
-    taken = planned.withColumn("position", F.explode("positions")).drop("positions")
-    return taken.orderBy("position", "doc_id")
-
-
-def mix_documents(
-    docs: DataFrame, schedules: DataFrame, parameters: Parameters = Parameters()
-) -> DataFrame:
-    """The documents in `training_order`, repeats included, with just their own columns."""
-    needed = ("doc_id", "text", "source")
-    aliases = [name if name in needed else f"column_{at}" for at, name in enumerate(docs.columns)]
-    planned = plan_curriculum(docs.toDF(*aliases), schedules, parameters)
-    return training_order(planned).select(aliases).toDF(*docs.columns)
+    }).drop(plan, ahead)
 
 
 def _plans(lots: DataFrame, stretches: DataFrame, sources: DataFrame) -> DataFrame:
