@@ -74,7 +74,7 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document and where, in order of first use."""
     docs = Corpus(spark, data_dir).read("documents")
-    planned = mixing.plan_curriculum(docs, mixing.cycled_schedules(docs, SCHEDULE_CYCLE))
+    planned = mixing.plan_by_id(docs, mixing.cycled_schedules(docs, SCHEDULE_CYCLE))
     return planned.selectExpr(
         *("doc_id", "size", "source_size", "target", "taken"),
         "array_min(positions) AS first_position",
