@@ -138,15 +138,3 @@ def _documents(doc_ids: pa.Array, offsets: np.ndarray, ids: pa.Array) -> pa.Reco
         "ids": pa.ListArray.from_arrays(offsets, ids),
         "id_bytes": pa.Array.from_buffers(pa.binary(), len(doc_ids), buffers),
     })
-
-
-def join_pieces(ids: pa.Array, table: pa.RecordBatch) -> pa.Array:
-    """Each array of ids as a text, by a hash join with a table of `id` and `piece`."""
-    starts, texts = _offsets(ids.value_lengths().fill_null(0).to_numpy()), []
-    for first, end in _portions(starts):
-        matches = pc.index_in(ids[first:end].flatten(), table["id"])
-        pieces = table["piece"].take(matches).fill_null(b"")
-        pieces = pa.ListArray.from_arrays(starts[first : end + 1] - starts[first], pieces)
-        joined = pc.binary_join(pieces, b"").to_pylist()
-        texts.append(pa.array([text.decode(errors="replace") for text in joined], pa.string()))
-    return pa.chunked_array(texts, pa.string()).combine_chunks()

@@ -1,7 +1,7 @@
 """The little Python that runs inside Spark tasks, on Arrow batches.
 
-These modules import nothing else from the package and travel with the tasks, so executors need
-only NumPy and PyArrow installed.
+These modules import nothing from the rest of the package and travel with the tasks, so executors
+need only NumPy and PyArrow installed.
 """
 
 import sys

@@ -44,7 +44,12 @@ def forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def gradient(weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The gradient of the absolute error in passengers, back through time. NaN adds nothing."""
-    outputs, seen = forward(weights, inputs)
+    return _backward(weights, *forward(weights, inputs), targets)
+
+
+def _backward(
+    weights: np.ndarray, outputs: np.ndarray, seen: np.ndarray, targets: np.ndarray
+) -> np.ndarray:
     blame = np.zeros((*outputs.shape, weights.shape[1]))
     blame[..., -1] = np.nan_to_num(np.sign(outputs - targets)) * np.exp(outputs)
     for slot in range(len(seen) - 1, 0, -1):
@@ -62,10 +67,10 @@ def assess(
         inputs, targets = _inputs(days, usual), np.log1p(_matrix(days["slots"])).T
         slots = days["held_out"]
         held_out = slots.flatten().to_numpy(), slots.value_parent_indices().to_numpy()
-        outputs, _ = forward(weights, inputs)
+        outputs, seen = forward(weights, inputs)
         error += np.abs(np.exp(outputs[held_out]) - np.exp(targets[held_out])).sum()
         targets[held_out] = np.nan
-        slope += gradient(weights, inputs, targets)
+        slope += _backward(weights, outputs, seen, targets)
     yield pa.record_batch({"place": np.arange(slope.size + 1), "share": np.append(slope, error)})
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 from queue import SimpleQueue
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -318,6 +319,16 @@ def test_the_recurrent_gradient_matches_finite_differences():
     assert slope == pytest.approx((loss(1e-6) - loss(-1e-6)) / 2e-6, rel=1e-5)
 
 
+def test_a_recurrent_step_runs_the_network_once_for_gradient_and_error(monkeypatch):
+    day = dict.fromkeys(("slots", "hourly", "daytime"), [1.0, 2.0, 3.0])
+    days = pa.RecordBatch.from_pylist([day | {"day_code": 0, "is_working_day": 1, "held_out": [1]}])
+    runs, forward = [], recurrent.forward
+    monkeypatch.setattr(recurrent, "forward", lambda *given: runs.append(1) or forward(*given))
+    (shares,) = recurrent.assess([days], np.zeros((recurrent.N_INPUTS + 1, 2)), np.zeros((1, 3)))
+    *slope, error = shares["share"].to_pylist()
+    assert len(runs) == 1 and error == pytest.approx(2) and slope[3] == -4
+
+
 def errors_of(network: Network, weights: np.ndarray):
     squared_log = "avg(pow(log1p(actual) - log1p(predicted), 2)) AS loss"
     daytime = "avg(abs_residual) FILTER (WHERE NOT is_night) AS mae"
