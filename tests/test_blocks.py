@@ -74,3 +74,25 @@ def test_blocks_go_on_from_the_saved_runs_of_either_kind(spark, monkeypatch, tmp
         assert len(resumed.trees) == n_saved
         assert_same_course(grown(resumed, 5), never_stopped)
     assert predictions(resumed, cells) == predictions(never_stopped, cells)
+
+
+def test_a_tree_on_blocks_takes_one_job_per_level(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_ROW_CELLS", 0)
+    booster = Booster(random_cells(spark, 600), 0.0, replace(DEFAULT, max_depth=3))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "two trees")
+    try:
+        grown(booster, 2)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup("two trees")) == 2 * 3
+
+
+def test_the_trees_do_not_depend_on_how_far_ahead_slots_are_drawn(spark, monkeypatch, tmp_path):
+    cells, settings = random_cells(spark, 30_000), replace(DEFAULT, max_depth=2)
+    expected = grown(Booster(cells, 0.0, settings, str(tmp_path), trees_per_run=3), 5)
+    monkeypatch.setattr(boosting, "MAX_ROW_CELLS", 0)
+    monkeypatch.setattr(blocks, "_TREES_PER_DRAW", 2)
+    for saved in (None, str(tmp_path)):
+        assert_same_course(grown(Booster(cells, 0.0, settings, saved, 3), 5), expected)
