@@ -2,13 +2,14 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from stationload.model import blocks, boosting
+from stationload.model import blocks, boosting, splits
 from stationload.model.boosting import Booster, TreeSettings
 from stationload.sources.scratch import application_folder
 from tests.test_boosting import grown, predictions
@@ -96,3 +97,17 @@ def test_the_trees_do_not_depend_on_how_far_ahead_slots_are_drawn(spark, monkeyp
     monkeypatch.setattr(blocks, "_TREES_PER_DRAW", 2)
     for saved in (None, str(tmp_path)):
         assert_same_course(grown(Booster(cells, 0.0, settings, saved, 3), 5), expected)
+
+
+def test_histograms_take_two_passes_for_each_group_of_coarse_inputs(monkeypatch):
+    rng, sizes = np.random.default_rng(0), (300, 5, 1, 24, 100, 2)
+    bins = np.array([rng.integers(size, size=999) for size in sizes], np.uint16)
+    weights, labels = rng.integers(1, 5, 999, np.uint8), rng.integers(-999, 999, 999) / 2**10
+    thresholds, root = [np.arange(size - 1.0) for size in sizes], splits.leaves(np.zeros((4, 1)))
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", add := Mock(wraps=np.add))
+        (found,) = blocks.in_tasks.histograms([(bins, weights, labels, [])], root, [0], thresholds)
+    assert add.at.call_count == 2 * 3
+    for power, sums in enumerate((found[0], found[1], found[2] + found[3])):
+        expected = [np.bincount(own, weights * labels**power, n) for own, n in zip(bins, sizes)]
+        assert sums[:, 0].tolist() == np.concatenate(expected).tolist()
