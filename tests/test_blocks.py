@@ -7,7 +7,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
 
 from stationload.model import blocks, boosting, splits
 from stationload.model.boosting import Booster, TreeSettings
@@ -111,3 +111,13 @@ def test_histograms_take_two_passes_for_each_group_of_coarse_inputs(monkeypatch)
     for power, sums in enumerate((found[0], found[1], found[2] + found[3])):
         expected = [np.bincount(own, weights * labels**power, n) for own, n in zip(bins, sizes)]
         assert sums[:, 0].tolist() == np.concatenate(expected).tolist()
+
+
+def test_a_run_of_trees_is_written_once_and_mllib_can_load_it(spark, monkeypatch, tmp_path):
+    cells, settings = random_cells(spark, 600), replace(DEFAULT, max_depth=3)
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "MAX_ROW_CELLS", 0)
+        patch.setattr(GBTRegressionModel, "load", lambda *_: pytest.fail("loaded to be saved"))
+        first = grown(Booster(cells, 0.0, settings, str(tmp_path), trees_per_run=2), 2)
+    resumed = Booster(cells, 0.0, settings, str(tmp_path), trees_per_run=2)
+    assert len(resumed.trees) == 2 and predictions(resumed, cells) == predictions(first, cells)
