@@ -10,7 +10,7 @@ from stationload.jobs import prepare, sync, train
 from stationload.model.bundle import PRODUCTION, load_bundle
 from stationload.model.forecasts import forecast_grid
 from stationload.model.training import Parameters, fit_production, forget_progress
-from stationload.operators.lineage import materialize
+from stationload.operators.lineage import materialize, releasing_staged, stage
 from stationload.sources import landing, schemas, store, workbooks
 
 # The part that lists the missing or undersized files of the networks that they block.
@@ -19,6 +19,7 @@ BLOCKED = "blocked"
 TIMELESS = "timeless_slots"
 
 _CELL = ["nlc", "day_type", "hour"]
+_LEARNED_FROM = [*_CELL, "row_id", "slot_index", "survey_year", "is_peak", "is_night", "passengers"]
 _FORECAST = {
     "nlc": "bigint",
     "day_type": "string",
@@ -29,6 +30,7 @@ _FORECAST = {
 }
 
 
+@releasing_staged()
 def forecast_from_workbooks(
     published: DataFrame,
     manifest: DataFrame,
@@ -52,6 +54,8 @@ def forecast_from_workbooks(
     forecasts = constant_table(spark, [], schemas.ddl(_FORECAST))
     if not observed_slots(rows).isEmpty():
         stations, progress = materialize(station_table(rows)), f"{folder}/{train.PROGRESS}"
+        # Training scans the slots many times, and each scan would join them to their files anew.
+        rows = stage(rows.select(_LEARNED_FROM))
         fit_production(rows, stations, parameters, progress_folder=progress).save(bundle_path)
         forget_progress(spark, progress)
         grid = forecast_grid(load_bundle(spark, bundle_path, PRODUCTION))

@@ -101,6 +101,22 @@ def test_forecasts_come_from_what_the_networks_have_delivered(spark, files, mani
     assert answer.first().estimate == 1000
 
 
+def test_training_does_not_join_slots_to_their_files(spark, files, manifest, tmp_path, monkeypatch):
+    fit, plans = forecast.fit_production, []
+
+    def watched(*given, **named):
+        with executed_plans(spark) as found:
+            bundle = fit(*given, **named)
+        plans.extend(found)
+        return bundle
+
+    monkeypatch.setattr(forecast, "fit_production", watched)
+    headers, quick = workbooks.with_renamed(RENAMED), Parameters(max_trees=1)
+    stored = forecast.forecast_from_workbooks(files, manifest, str(tmp_path), quick, headers)
+    assert plans and not any("file_path" in plan for plan in plans)
+    assert stored.read().count() == 2 * 120
+
+
 def test_slots_without_a_time_of_day_are_reported_and_not_learned_from(spark, manifest, tmp_path):
     sheet = entries_sheet([sheet_row(1, 7, 2.0)], (*SLOT_LABELS[:-1], "2500-2515"))
     content = workbook({workbooks.ENTRIES_SHEET: sheet})
