@@ -1,5 +1,6 @@
 """Trees fitted to packed blocks against those that MLlib fits to the same cells."""
 
+import pickle
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -7,6 +8,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
 
 from stationload.model import blocks, boosting, splits
@@ -121,3 +123,34 @@ def test_a_run_of_trees_is_written_once_and_mllib_can_load_it(spark, monkeypatch
         first = grown(Booster(cells, 0.0, settings, str(tmp_path), trees_per_run=2), 2)
     resumed = Booster(cells, 0.0, settings, str(tmp_path), trees_per_run=2)
     assert len(resumed.trees) == 2 and predictions(resumed, cells) == predictions(first, cells)
+
+
+def test_a_tree_writes_far_fewer_bytes_than_its_cells_have(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_ROW_CELLS", 0)
+    booster = Booster(random_cells(spark, 20_000), 0.0, replace(DEFAULT, max_depth=2))
+    written, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda *given: written.append(given[0]) or persist(*given))
+    booster.grow()
+    # A cell's four targets alone take 32 bytes.
+    assert 0 < sum(each.map(pickle.dumps).map(len).sum() for each in written) < 32 * 20_000
+
+
+def test_lost_blocks_and_states_are_rebuilt_to_the_same_trees(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_ROW_CELLS", 0)
+    monkeypatch.setattr(blocks, "_STEPS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(blocks, "_TREES_PER_DRAW", 4)
+    cells, settings = random_cells(spark, 600), replace(DEFAULT, max_depth=2)
+    expected, found = (grown(Booster(cells, 0.0, settings), n_trees) for n_trees in (5, 3))
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert grown(found, 5).iterations == expected.iterations
+
+
+@pytest.mark.parametrize("target", [16 - 2.0**-20, 16 + 2.0**-20, -700 - 2.0**-20])
+def test_a_label_keeps_all_its_digits(target):
+    block = {"values": [np.zeros(1)], "codes": [np.zeros(1, np.uint8)], "estimate": np.zeros(1)}
+    block |= {"targets": np.full((3, 1), target), "is_holdout": np.zeros(1, bool)}
+    block["draws"], thresholds = [np.packbits(np.ones((3, 1), bool), axis=1)], [np.zeros(0)]
+    binned, root = blocks.in_tasks.in_bins(block, thresholds), splits.leaves(np.zeros((4, 1)))
+    (found,) = blocks.in_tasks.histograms([binned], root, [0], thresholds)
+    assert found[:2].ravel().tolist() == [3, 3 * target]
