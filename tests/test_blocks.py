@@ -1,5 +1,6 @@
 """Trees fitted to packed blocks against those that MLlib fits to the same cells."""
 
+import gc
 import pickle
 from dataclasses import replace
 from pathlib import Path
@@ -154,3 +155,8 @@ def test_a_label_keeps_all_its_digits(target):
     binned, root = blocks.in_tasks.in_bins(block, thresholds), splits.leaves(np.zeros((4, 1)))
     (found,) = blocks.in_tasks.histograms([binned], root, [0], thresholds)
     assert found[:2].ravel().tolist() == [3, 3 * target]
+
+
+def test_a_scan_leaves_the_garbage_collector_few_objects_to_visit(spark):
+    parts = spark.sparkContext.parallelize(range(4), 4)
+    assert blocks.added(parts, lambda _: [np.array(len(gc.get_objects()) > 25_000, int)]) == 0
