@@ -16,6 +16,7 @@ from stationload.plans import modelling
 from stationload.session import with_settings
 from tests.builders import sheet_row, write_tables
 from tests.compare import rows_of
+from tests.plans import executed_plans
 
 EFFECTS = ("daytime_effect", "hourly_effect", "day_type_effect")
 
@@ -118,3 +119,12 @@ def test_shares_are_shapley_values_and_a_constant_column_has_none(spark):
     assert shares["x"] == pytest.approx(shapley_by_hand(weighted, sources["x"]))
     assert shares["y"] == pytest.approx(shapley_by_hand(weighted, sources["y"]))
     assert (shares["x"]["same"], shares["flat"], shares["a"]) == (0, {"a": 0, "b": 0}, {"a": 1})
+
+
+def test_shares_build_no_list_of_names_for_each_group(spark, configure):
+    configure("spark.sql.ui.explainMode", "formatted")
+    table = spark.range(60).selectExpr("id % 3 AS a", "id % 4 AS b")
+    with executed_plans(spark) as plans:
+        shares = attribution.variance_shares(table, F.array("a"), {"x": ("a", "b")}, F.lit(1))
+    assert shares == {"x": {"a": 1, "b": 0}}
+    assert plans and not any("lambdafunction" in plan for plan in plans)
