@@ -8,9 +8,11 @@ of the slot plus the station's effect, and that lookup is judged too, to show wh
 """
 
 import math
+import pickle
 from functools import partial
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from stationload.demand.sheets import observed_slots, of_year
 from stationload.functions import clock
 from stationload.functions.estimates import inverse_target, log_target
 from stationload.model import encoding, evaluation
+from stationload.model.blocks import added
 from stationload.model.bundle import Bundle
 from stationload.model.features import draw_holdout
 from stationload.model.forecasts import last_year_residuals, model_residuals, with_residuals
@@ -60,7 +63,10 @@ class Network:
         held_out = slots.where(is_holdout).groupBy("row_id")
         held_out = held_out.agg(F.collect_list("slot_index").alias("held_out"))
         examples = lookup_join(of_year(self._days, domain.TRAIN_YEAR), held_out, ["row_id"])
-        self._examples = materialize(examples)
+        # Every step reads all days, so they are kept in the form that the tasks take.
+        packed = materialize(examples).mapInArrow(recurrent.pack, "days binary").rdd
+        packed = packed.coalesce(lines.sparkSession.sparkContext.defaultParallelism)
+        self._examples = packed.map(lambda row: pickle.loads(row.days))
 
         shape = recurrent.N_INPUTS + hidden_units, hidden_units + 1
         self.untrained = np.random.default_rng(parameters.seed).normal(scale=0.15, size=shape)
@@ -72,6 +78,7 @@ class Network:
 
         The run ends when `patience` steps have not lowered that error by the share `min_gain`.
         """
+        self._examples.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         weights, mean, square, least = self.untrained, 0.0, 0.0, [math.inf]
         while len(least) <= patience or least[-1] < (1 - min_gain) * least[-1 - patience]:
             slope, error = self._measure(weights)
@@ -82,14 +89,13 @@ class Network:
             mean, square = 0.8 * mean + 0.2 * slope, 0.95 * square + 0.05 * slope**2
             scale = np.sqrt(square / (1 - 0.95**step)) + 1e-6
             weights = weights - rate * mean / (1 - 0.8**step) / scale
+        self._examples.unpersist()
         return best
 
     def _measure(self, weights: np.ndarray) -> tuple[np.ndarray, float]:
         """The gradient on all fitted slots and the absolute error on all held-out ones."""
         assess = partial(recurrent.assess, weights=weights, usual=self._usual)
-        shares = self._examples.mapInArrow(assess, "place bigint, share double")
-        totals = sorted(shares.groupBy("place").sum("share").collect())
-        *slope, error = (total for _, total in totals)
+        *slope, error = added(self._examples, lambda days: [next(assess(days))["share"].to_numpy()])
         return np.reshape(slope, weights.shape), error
 
     def residuals(self, weights: np.ndarray) -> DataFrame:

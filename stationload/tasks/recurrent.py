@@ -4,6 +4,7 @@ The weights are one matrix. Its rows belong to the inputs and then the hidden un
 column gives the output and the others give the next hidden state.
 """
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,8 @@ def _inputs(days: pa.RecordBatch, usual: np.ndarray) -> np.ndarray:
     hourly, daytime = (_matrix(days[name]).T for name in ("hourly", "daytime"))
     changes = (np.roll(hourly, shift, axis=0) - hourly for shift in (2, -2))
     inputs = usual[days["day_code"].to_numpy()].T, hourly, *changes, daytime
-    return np.stack(np.broadcast_arrays(*inputs, days["is_working_day"].to_numpy(), 1.0), axis=-1)
+    inputs = np.broadcast_arrays(*inputs, days["is_working_day"].to_numpy(), 1.0)
+    return np.array(inputs).transpose(1, 2, 0)
 
 
 def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,13 +35,23 @@ def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(at, _DAYS_AT_ONCE) for at in range(0, len(batch), _DAYS_AT_ONCE))
 
 
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's days as pickled batches."""
+    for days in _in_pieces(batches):
+        # A slice would be pickled with all of the batch that it is cut from.
+        yield pa.record_batch({"days": [pickle.dumps(days.take(np.arange(len(days))))]})
+
+
 def forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The outputs, and what each slot saw: its inputs and the hidden state of the slots before."""
-    seen = np.zeros((*inputs.shape[:2], len(weights)))
-    seen[..., :N_INPUTS] = inputs
+    """The outputs, and what each slot saw: its inputs and the hidden state of the slots before.
+
+    That is by slot, feature and sequence, so that each step works on one stretch of memory.
+    """
+    seen = np.empty((len(inputs), len(weights), inputs.shape[1]))
+    seen[:, :N_INPUTS], seen[0, N_INPUTS:] = inputs.transpose(0, 2, 1), 0
     for slot in range(1, len(seen)):
-        seen[slot, :, N_INPUTS:] = np.tanh(seen[slot - 1] @ weights[:, :-1])
-    return seen @ weights[:, -1], seen
+        np.tanh(weights[:, :-1].T @ seen[slot - 1], out=seen[slot, N_INPUTS:])
+    return weights[:, -1] @ seen, seen
 
 
 def gradient(weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -50,12 +62,13 @@ def gradient(weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np
 def _backward(
     weights: np.ndarray, outputs: np.ndarray, seen: np.ndarray, targets: np.ndarray
 ) -> np.ndarray:
-    blame = np.zeros((*outputs.shape, weights.shape[1]))
-    blame[..., -1] = np.nan_to_num(np.sign(outputs - targets)) * np.exp(outputs)
-    for slot in range(len(seen) - 1, 0, -1):
-        slope = 1 - seen[slot, :, N_INPUTS:] ** 2
-        blame[slot - 1, :, :-1] = blame[slot] @ weights[N_INPUTS:].T * slope
-    return (seen.transpose(0, 2, 1) @ blame).sum(axis=0)
+    of_outputs = np.where(np.isnan(targets), 0, np.sign(outputs - targets)) * np.exp(outputs)
+    blame, total = np.zeros((weights.shape[1], outputs.shape[1])), np.zeros_like(weights)
+    for slot in reversed(range(len(seen))):
+        blame[-1] = of_outputs[slot]
+        total += seen[slot] @ blame.T
+        blame[:-1] = weights[N_INPUTS:] @ blame * (1 - seen[slot, N_INPUTS:] ** 2)
+    return total
 
 
 def assess(

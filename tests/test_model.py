@@ -351,3 +351,17 @@ def test_the_recurrent_network_does_not_depend_on_partitioning(spark, inputs, va
 
     one, four, many = concurrently(spark, *(partial(trained_on, n) for n in (1, 4, 32)))
     assert four == pytest.approx(one, rel=1e-9) and many == pytest.approx(one, rel=1e-9)
+
+
+def test_the_steps_of_the_network_run_no_query_and_leave_nothing_cached(spark, tmp_path):
+    rows = [sheet_row(i, 100 + i, 2.0**i, survey_year=2023) for i in range(8)]
+    lines = Inputs(spark, write_tables(tmp_path, station_entries=rows)).lines
+    slots = observed_slots(lines)
+    effects = encoding.station_effects(encoding.demand_cells(slots, encoding.usual_demand(slots)))
+    network, cached = Network(lines, effects, QUICK), spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    with executed_plans(spark) as plans:
+        weights = network.train(patience=3, min_gain=0.9)
+        # The only query to be seen.
+        spark.range(1).collect()
+    assert np.isfinite(weights).all() and len(plans) == 1 and set(cached()) <= before
