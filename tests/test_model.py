@@ -17,7 +17,7 @@ from stationload.demand.stored import open_fact
 from stationload.functions.literals import constant_table
 from stationload.jobs import prepare, score, train
 from stationload.jobs.report import diagnose_model
-from stationload.model import encoding, evaluation, features, forecasts, training
+from stationload.model import boosting, encoding, evaluation, features, forecasts, training
 from stationload.model.boosting import Booster
 from stationload.model.bundle import PRODUCTION, VALIDATION, load_bundle
 from stationload.model.intervals import LEVELS, prediction_intervals
@@ -211,6 +211,21 @@ def test_tuning_agrees_with_the_default_fit(validation):
     assert len(trials) == 4 and list(trials.index[trials.is_best]) == [trials.holdout_rmse.idxmin()]
 
 
+def test_tuning_packs_the_cells_once_for_all_candidates(spark, tmp_path, monkeypatch):
+    rows = [sheet_row(i, 100 + i, 2.0**i, survey_year=2023) for i in range(8)]
+    source = Inputs(spark, write_tables(tmp_path, station_entries=rows))
+    data = training.validation_set(source.lines, source.stations, QUICK)
+    frame, cached = type(data.cells), spark.sparkContext._jsc.getPersistentRDDs
+    packs, pack, before = [], frame.mapInArrow, set(cached())
+    monkeypatch.setattr(boosting, "MAX_ROW_CELLS", 0)
+    monkeypatch.setattr(frame, "mapInArrow", lambda *given: packs.append(1) or pack(*given))
+    trials = training.tune(data, QUICK, [(1, 0.3), (2, 0.7)])
+    assert len(packs) == 1 and set(cached()) <= before
+    for depth, rate, error in rows_of(trials, "max_depth", "learning_rate", "holdout_rmse"):
+        alone = training.validate(data, replace(QUICK, max_depth=depth, learning_rate=rate))
+        assert error == min(alone.holdout_errors)
+
+
 def test_diagnosis_agrees_with_the_scored_rows(spark, inputs, run, residuals, sample_dir):
     slices = {
         "all": "'all'",
