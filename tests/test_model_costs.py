@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationload.demand.inputs import Inputs
+from stationload.functions.literals import constant_table
+from stationload.model import encoding
 from stationload.model.bundle import VALIDATION, Bundle
 from stationload.plans import modelling
 from stationload.session import with_settings
 from tests.builders import sheet_row, write_tables
+from tests.plans import executed_plans
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +40,16 @@ def test_the_trees_of_joined_stations_run_in_many_tasks(source, bundle):
     found = outputs.select(F.spark_partition_id(), F.size("outputs")).collect()
     assert [size for _, size in found] == [240] * 12
     assert len({task for task, _ in found}) > 3
+
+
+def test_effects_of_all_folds_need_no_interpreted_loops(spark, configure):
+    configure("spark.sql.ui.explainMode", "formatted")
+    rows = [(7, "MON", 8, 17.0, 4), (9, "MON", 8, 16.5, 4), (9, "SUN", 8, None, 4)]
+    schema = "nlc bigint, day_type string, hour int, above double, n_slots bigint"
+    with executed_plans(spark) as plans:
+        effects = encoding.station_effects(constant_table(spark, rows, schema), with_folds=True)
+        found = {(row.nlc, row.fold): row for row in effects.collect()}
+    assert plans and not any("lambdafunction" in plan for plan in plans)
+    assert len(found) == 11 and (7, 3) not in found and found[7, 0].daytime_effect == 17 / 4.25
+    hourly = found[9, encoding.ALL_FOLDS].hourly_effects
+    assert hourly == ([2] * 8 + [4] + [2] * 15) * 2
