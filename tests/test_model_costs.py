@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationload.demand.inputs import Inputs
 from stationload.functions.literals import constant_table
-from stationload.model import encoding
+from stationload.model import attribution, encoding
 from stationload.model.bundle import VALIDATION, Bundle
 from stationload.plans import modelling
 from stationload.session import with_settings
@@ -53,3 +53,13 @@ def test_effects_of_all_folds_need_no_interpreted_loops(spark, configure):
     assert len(found) == 11 and (7, 3) not in found and found[7, 0].daytime_effect == 17 / 4.25
     hourly = found[9, encoding.ALL_FOLDS].hourly_effects
     assert hourly == ([2] * 8 + [4] + [2] * 15) * 2
+
+
+def test_shares_are_summed_without_decimals(spark, configure):
+    configure("spark.sql.ui.explainMode", "formatted")
+    table = spark.range(4000).selectExpr("id DIV 4 AS a", "nullif(id % 4, 0) AS b")
+    inputs = F.expr("array(a % 2 + 2 * int(nvl(b, 0) > 1))")
+    with executed_plans(spark) as plans:
+        shares = attribution.variance_shares(table, inputs, {"x": ("a", "b")}, F.lit(3))
+    assert shares == {"x": {"a": 0.2, "b": 0.8}}
+    assert plans and not any("decimal" in plan for plan in plans)
