@@ -1,15 +1,18 @@
 """Training and scoring do no needless work, and spread the rest over the cluster."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from stationload.demand.inputs import Inputs
 from stationload.functions.literals import constant_table
-from stationload.model import attribution, encoding
+from stationload.model import attribution, encoding, forecasts
 from stationload.model.bundle import VALIDATION, Bundle
 from stationload.plans import modelling
 from stationload.session import with_settings
 from tests.builders import sheet_row, write_tables
+from tests.compare import rows_of
 from tests.plans import executed_plans
 
 
@@ -42,6 +45,17 @@ def test_the_trees_of_joined_stations_run_in_many_tasks(source, bundle):
     assert len({task for task, _ in found}) > 3
 
 
+def test_the_test_year_is_predicted_only_at_the_times_of_slots(source, bundle, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(bundle, "log_output", log_output := Mock(wraps=bundle.log_output))
+        scored = forecasts.model_residuals(source.lines, source.stations, bundle)
+    # On the three working days, each of the two rush hours ends within an hour.
+    assert log_output.call_args.args[0].count() == 12 * (5 * 24 + 3 * 2)
+    stretches = forecasts.by_stretch(source.lines.where("survey_year = 2024"), bundle.stations)
+    direct, compared = forecasts.observed_in(bundle.predict(stretches)), ("row_id", "slot")
+    assert rows_of(scored, *compared, "predicted") == rows_of(direct, *compared, "predicted")
+
+
 def test_effects_of_all_folds_need_no_interpreted_loops(spark, configure):
     configure("spark.sql.ui.explainMode", "formatted")
     rows = [(7, "MON", 8, 17.0, 4), (9, "MON", 8, 16.5, 4), (9, "SUN", 8, None, 4)]
