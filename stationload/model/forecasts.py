@@ -56,11 +56,11 @@ def _stretches() -> list[dict[str, int]]:
     return [{"first_slot": run[0], "n_slots": len(run)} for run in runs]
 
 
-def by_stretch(lines: DataFrame, stations: DataFrame) -> DataFrame:
-    """Cut lines into runs of slots with equal features, ready for one prediction per run."""
+def by_stretch(lines: DataFrame, stations: DataFrame, *extra: str) -> DataFrame:
+    """Cut lines into runs of slots with equal features, which get `extra` columns of stations."""
     described = lookup_join(
         lines.select("row_id", "nlc", "day_type", "slots"),
-        stations.select("nlc", "unique_name", *STATION_FEATURES, *ENCODED),
+        stations.select("nlc", "unique_name", *STATION_FEATURES, *ENCODED, *extra),
         ["nlc"],
     )
     stretches = constant(_stretches(), "array<struct<first_slot int, n_slots int>>")

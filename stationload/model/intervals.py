@@ -7,14 +7,15 @@ residual quantiles are added back, as in Meinshausen, "Quantile Regression Fores
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationload.domain import SLOTS_PER_HOUR
 from stationload.functions.estimates import inverse_target, log_target, round_even
 from stationload.model.boosting import weight_share
-from stationload.model.bundle import Bundle
+from stationload.model.bundle import Bundle, stored_output
 from stationload.model.encoding import CELL
-from stationload.model.forecasts import by_stretch, observed_in
+from stationload.model.forecasts import by_stretch, observed_in, slot_times
 from stationload.operators.lineage import materialize, measure, stage
 
 LEVELS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -31,7 +32,12 @@ def prediction_intervals(lines: DataFrame, centre: Bundle) -> DataFrame:
 
     `centre` is the production bundle of the same lines.
     """
-    stretches = centre.log_output(by_stretch(lines, centre.stations))
+    # The trees run once per station and time, however many lines share these.
+    keys = lines.select("nlc").distinct()
+    stations = materialize(keys.join(centre.stations.drop("outputs"), "nlc", "left"))
+    stations = stations.join(centre.outputs(stations, slot_times()), "nlc")
+    stretches = by_stretch(lines, stations, "outputs")
+    stretches = stretches.withColumn("prediction", stored_output(slot_times()))
     kept = (*CELL, "is_night", "prediction", "first_slot", "slots", centre.inputs().alias("inputs"))
     seed = centre.properties["parameters"]["seed"]
     stretches = _with_spread(stage(stretches.select(*kept)), seed)
@@ -45,20 +51,33 @@ def prediction_intervals(lines: DataFrame, centre: Bundle) -> DataFrame:
     }
     # There are at most two groups per leaf of the shallow tree, 64 in all.
     bounded = stretches.join(F.broadcast(margins), list(_GROUP)).withColumns(bounds)
-    cells = observed_in(bounded).groupBy(*CELL)
-    return cells.agg(
-        F.count("*").alias("n"),
+    return _observed(bounded).groupBy(*CELL).agg(
+        _slot_sum("int({} IS NOT NULL)").alias("n"),
         *(F.min(name).alias(name) for name in LEVELS),
-        F.expr("count_if(passengers BETWEEN p10 AND p90) AS n_inside"),
+        _slot_sum("int({} BETWEEN p10 AND p90)").alias("n_inside"),
     )
 
 
+def _observed(stretches: DataFrame) -> DataFrame:
+    return stretches.where("array_max(slots) IS NOT NULL")
+
+
+def _slot_sum(term: str) -> Column:
+    """The sum of a term over a group's slots, whose passengers go in its braces. Nulls count as 0.
+
+    A stretch is an hour at most, so its slots are added up without a row for each.
+    """
+    terms = (f"nvl({term.format(f'get(slots, {at})')}, 0)" for at in range(SLOTS_PER_HOUR))
+    return F.expr(f"nvl(sum({' + '.join(terms)}), 0)")
+
+
 def _with_spread(stretches: DataFrame, seed: int) -> DataFrame:
     """Add `usual_spread`: a shallow tree's estimate of how far the slots lie from the centre."""
+    squares = _slot_sum("pow(log1p({}) - prediction, 2)")
     cells, sizes = measure(
-        observed_in(stretches).groupBy(*CELL, "inputs").agg(
-            F.expr("count(*) AS weight"),
-            F.expr("sqrt(avg(pow(log1p(passengers) - prediction, 2))) AS label"),
+        _observed(stretches).groupBy(*CELL, "inputs").agg(
+            _slot_sum("int({} IS NOT NULL)").alias("weight"),
+            F.sqrt(F.try_divide(squares, _slot_sum("int({} > -1)"))).alias("label"),
         ),
         n_slots=F.sum("weight"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationload.demand.inputs import Inputs
 from stationload.functions.literals import constant_table
-from stationload.model import attribution, encoding, forecasts
+from stationload.model import attribution, encoding, forecasts, intervals
 from stationload.model.bundle import VALIDATION, Bundle
 from stationload.plans import modelling
 from stationload.session import with_settings
@@ -77,3 +77,17 @@ def test_shares_are_summed_without_decimals(spark, configure):
         shares = attribution.variance_shares(table, inputs, {"x": ("a", "b")}, F.lit(3))
     assert shares == {"x": {"a": 0.2, "b": 0.8}}
     assert plans and not any("decimal" in plan for plan in plans)
+
+
+def test_intervals_predict_each_cell_once_and_unroll_the_slots_once(source, bundle, monkeypatch):
+    monkeypatch.setattr(bundle, "log_output", log_output := Mock(wraps=bundle.log_output))
+    with executed_plans(source.spark) as plans:
+        cells = intervals.prediction_intervals(source.lines, bundle).toPandas()
+    assert sum("posexplode" in plan for plan in plans) == 1
+    predicted = rows_of(log_output.call_args.args[0], *encoding.CELL)
+    assert len(predicted) == len(set(predicted))
+    slots = forecasts.observed_slots(source.lines).select(*encoding.CELL, "passengers").toPandas()
+    slots = slots.merge(cells).eval("inside = p10 <= passengers <= p90")
+    counted = slots.groupby(list(encoding.CELL)).inside.agg(["size", "sum"])
+    found = cells.sort_values(list(encoding.CELL))[["n", "n_inside"]]
+    assert len(slots) == 48 * 90 and found.values.tolist() == counted.values.tolist()
