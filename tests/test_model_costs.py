@@ -1,16 +1,20 @@
 """Training and scoring do no needless work, and spread the rest over the cluster."""
 
+import pickle
+from functools import partial
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stationload.demand.inputs import Inputs
 from stationload.functions.literals import constant_table
-from stationload.model import attribution, encoding, forecasts, intervals
+from stationload.model import attribution, blocks, encoding, forecasts, intervals, splits
 from stationload.model.bundle import VALIDATION, Bundle
 from stationload.plans import modelling
 from stationload.session import with_settings
+from stationload.tasks import cells as in_tasks
 from tests.builders import sheet_row, write_tables
 from tests.compare import rows_of
 from tests.plans import executed_plans
@@ -91,3 +95,14 @@ def test_intervals_predict_each_cell_once_and_unroll_the_slots_once(source, bund
     counted = slots.groupby(list(encoding.CELL)).inside.agg(["size", "sum"])
     found = cells.sort_values(list(encoding.CELL))[["n", "n_inside"]]
     assert len(slots) == 48 * 90 and found.values.tolist() == counted.values.tolist()
+
+
+def test_empty_bins_are_not_sent_to_the_driver(spark, monkeypatch):
+    cells = [(np.array([[at, 7]]), np.array([1, 2]), np.array([0.5, 0]), []) for at in range(3)]
+    root, thresholds = splits.leaves(np.zeros((4, 1))), [np.arange(9999.0)]
+    count = partial(in_tasks.histograms, tree=root, nodes=[0], thresholds=thresholds)
+    (expected,), parts = count(cells), spark.sparkContext.parallelize(cells, 4)
+    assert len(pickle.dumps(list(in_tasks.filled_bins([expected])))) < expected.nbytes / 20
+    for n_direct in (4, 3):
+        monkeypatch.setattr(blocks, "_MAX_DIRECT_TASKS", n_direct)
+        assert np.array_equal(blocks.added_histograms(parts, count), expected)
