@@ -1,6 +1,7 @@
 """Training and scoring do no needless work, and spread the rest over the cluster."""
 
 import pickle
+import tracemalloc
 from functools import partial
 from unittest.mock import Mock
 
@@ -97,6 +98,24 @@ def test_intervals_predict_each_cell_once_and_unroll_the_slots_once(source, bund
     assert len(slots) == 48 * 90 and found.values.tolist() == counted.values.tolist()
 
 
+def test_binning_makes_no_copy_of_all_targets():
+    rng = np.random.default_rng(0)
+    targets = rng.integers(1, 9, (32, 5000)) / np.where(rng.random((32, 5000)) < 0.2, np.nan, 4)
+    drawn, codes = ~np.isnan(targets) & (rng.random((32, 5000)) < 0.85), np.arange(5000) % 9
+    block = {"values": [np.arange(9.0)], "codes": [codes], "targets": targets}
+    block |= {"estimate": np.ones(5000), "is_holdout": codes < 0, "draws": [np.packbits(drawn, 1)]}
+    cuts = np.array([-1, 2, 2.5, 6.5, 20])
+    tracemalloc.start()
+    try:
+        (bins,), _, labels, (error, _) = in_tasks.in_bins(block, [cuts])
+        assert tracemalloc.get_traced_memory()[1] < targets.nbytes / 2
+    finally:
+        tracemalloc.stop()
+    assert bins.tolist() == cuts.searchsorted(codes).tolist()
+    assert labels == pytest.approx(targets.mean(0, where=drawn) - 1, abs=in_tasks.RESIDUAL_STEP)
+    assert error * in_tasks.ERROR_STEP == np.nansum((targets - 1) ** 2)
+
+
 def test_empty_bins_are_not_sent_to_the_driver(spark, monkeypatch):
     cells = [(np.array([[at, 7]]), np.array([1, 2]), np.array([0.5, 0]), []) for at in range(3)]
     root, thresholds = splits.leaves(np.zeros((4, 1))), [np.arange(9999.0)]
