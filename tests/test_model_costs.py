@@ -1,8 +1,10 @@
 """Training and scoring do no needless work, and spread the rest over the cluster."""
 
 import pickle
+import sys
 import tracemalloc
 from functools import partial
+from itertools import repeat
 from unittest.mock import Mock
 
 import numpy as np
@@ -125,3 +127,31 @@ def test_empty_bins_are_not_sent_to_the_driver(spark, monkeypatch):
     for n_direct in (4, 3):
         monkeypatch.setattr(blocks, "_MAX_DIRECT_TASKS", n_direct)
         assert np.array_equal(blocks.added_histograms(parts, count), expected)
+
+
+def with_lines_run(action) -> tuple:
+    """An action's result, and how many lines of `splits` it has run."""
+    events, before = [], sys.gettrace()
+
+    def trace(frame, event, _):
+        events.append(event)
+        return trace if frame.f_code.co_filename == splits.__file__ else None
+
+    sys.settrace(trace)
+    try:
+        return action(), events.count("line")
+    finally:
+        sys.settrace(before)
+
+
+def test_the_nodes_of_a_level_are_split_all_at_once():
+    values, thresholds = np.arange(512), [np.arange(511) + 0.5]
+    cells = [(values[None], np.ones(512, int), values / 4, [])]
+
+    def histograms(tree, nodes):
+        return next(in_tasks.histograms(cells, tree, nodes, thresholds))
+
+    grow = partial(splits.grow_tree, histograms, thresholds, repeat([0]), 9, 1)
+    tree, n_lines = with_lines_run(grow)
+    assert sorted(tree["prediction"][tree["input"] < 0]) == list(values / 4)
+    assert n_lines < len(tree)
