@@ -2,6 +2,7 @@
 
 import pickle
 import sys
+import threading
 import tracemalloc
 from functools import partial
 from itertools import repeat
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationload.demand.inputs import Inputs
 from stationload.functions.literals import constant_table
-from stationload.model import attribution, blocks, encoding, forecasts, intervals, splits
+from stationload.model import attribution, blocks, boosting, encoding, forecasts, intervals, splits
 from stationload.model.bundle import VALIDATION, Bundle
 from stationload.plans import modelling
 from stationload.session import with_settings
@@ -100,6 +101,22 @@ def test_intervals_predict_each_cell_once_and_unroll_the_slots_once(source, bund
     assert len(slots) == 48 * 90 and found.values.tolist() == counted.values.tolist()
 
 
+@pytest.fixture
+def trees_wait_for_shares(monkeypatch):
+    begun, shares, grow = threading.Event(), attribution.variance_shares, boosting.Booster.grow
+
+    def waiting(booster):
+        assert begun.wait(timeout=30)
+        grow(booster)
+
+    monkeypatch.setattr(attribution, "variance_shares", lambda *own: begun.set() or shares(*own))
+    monkeypatch.setattr(boosting.Booster, "grow", waiting)
+
+
+def test_a_new_bundle_gets_its_shares_while_its_trees_grow(source, bundle, trees_wait_for_shares):
+    assert modelling.new_bundle(source, VALIDATION).importances() == bundle.importances()
+
+
 def test_binning_makes_no_copy_of_all_targets():
     rng = np.random.default_rng(0)
     targets = rng.integers(1, 9, (32, 5000)) / np.where(rng.random((32, 5000)) < 0.2, np.nan, 4)
