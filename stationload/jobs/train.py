@@ -42,8 +42,8 @@ def _validate(
 ) -> dict:
     """Fit, save and judge the validation model. Returns its part of the report."""
     data = training.validation_set(fact.slots(), stations, parameters)
-    started = time.monotonic()
-    validation = training.validate(data, parameters, listener, f"{models_folder}/{PROGRESS}")
+    started, progress = time.monotonic(), f"{models_folder}/{PROGRESS}"
+    validation = training.validate_for_bundle(data, parameters, listener, progress)
     seconds = time.monotonic() - started
     bundle = validation.bundle()
     _, strata = concurrently(

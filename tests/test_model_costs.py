@@ -117,6 +117,11 @@ def test_a_new_bundle_gets_its_shares_while_its_trees_grow(source, bundle, trees
     assert modelling.new_bundle(source, VALIDATION).importances() == bundle.importances()
 
 
+def test_the_training_job_gets_its_shares_while_trees_grow(source, folder, trees_wait_for_shares):
+    metrics = modelling.train_demand_model(source.spark, folder)
+    assert metrics.where("stratum = 'global'").first().n == 24 * 90
+
+
 def test_binning_makes_no_copy_of_all_targets():
     rng = np.random.default_rng(0)
     targets = rng.integers(1, 9, (32, 5000)) / np.where(rng.random((32, 5000)) < 0.2, np.nan, 4)
