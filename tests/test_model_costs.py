@@ -22,6 +22,7 @@ from stationload.tasks import cells as in_tasks
 from tests.builders import sheet_row, write_tables
 from tests.compare import rows_of
 from tests.plans import executed_plans
+from tests.test_blocks import random_cells
 
 
 @pytest.fixture(scope="module")
@@ -151,6 +152,15 @@ def test_empty_bins_are_not_sent_to_the_driver(spark, monkeypatch):
         assert np.array_equal(blocks.added_histograms(parts, count), expected)
 
 
+def test_a_tree_does_not_pickle_the_code_of_its_tasks_again(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_ROW_CELLS", 0)
+    booster = boosting.Booster(random_cells(spark, 600), 0.0, boosting.TreeSettings(max_depth=2))
+    # A lock cannot be pickled.
+    monkeypatch.setattr(in_tasks, "_reached", threading.Lock())
+    booster.grow()
+    assert booster.finish(1).model.totalNumNodes == 7
+
+
 def with_lines_run(action) -> tuple:
     """An action's result, and how many lines of `splits` it has run."""
     events, before = [], sys.gettrace()
