@@ -187,3 +187,9 @@ def test_the_nodes_of_a_level_are_split_all_at_once():
     tree, n_lines = with_lines_run(grow)
     assert sorted(tree["prediction"][tree["input"] < 0]) == list(values / 4)
     assert n_lines < len(tree)
+
+
+def test_bins_are_cut_without_a_step_for_each_value():
+    cut = partial(splits.bin_thresholds, np.arange(1.0, 10_001), np.ones(10_000), 10_000, 10)
+    thresholds, n_lines = with_lines_run(cut)
+    assert thresholds.tolist() == [1000 * n + 0.5 for n in range(1, 10)] and n_lines < 200
